@@ -1,0 +1,128 @@
+"""Folders on any Hadoop-compatible file system, and publishing a write by renaming it into place.
+
+Output is never overwritten. A job writes to a fresh hidden folder and renames it when it is complete, so
+readers see all of it or none. Like Spark's own streaming checkpoints, this needs an atomic rename.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cached_property
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path, with the few operations on names that the jobs need. No data passes through here."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def __repr__(self) -> str:
+        return f"Folder({self.path!r})"
+
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def absolute(self) -> Folder:
+        return Folder(self.spark, self._file_system.makeQualified(self._hadoop_path).toString())
+
+    def uri_path(self) -> str:
+        """The path without scheme and host, escaped as in the file paths that Spark reports."""
+        return self._hadoop_path.toUri().getRawPath()
+
+    def size(self) -> int:
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def create(self) -> Folder:
+        if not self._file_system.mkdirs(self._hadoop_path):
+            raise OSError(f"cannot create {self.path}")
+        return self
+
+    def names(self) -> list[str]:
+        """The entries that Spark does not treat as hidden, in order. A missing folder has none."""
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths of the entries below this folder that match a Hadoop glob pattern."""
+        entries = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        return sorted(entry.getPath().toString() for entry in entries)
+
+    def staging(self) -> Folder:
+        """A new, hidden place in this folder for a write that is not to be seen yet."""
+        return self / f"_staging-{uuid4().hex}"
+
+    def rename(self, target: Folder) -> None:
+        """Give this folder a name that is not taken, in a folder that exists."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    @contextmanager
+    def publishing(self) -> Iterator[Folder]:
+        """Give a hidden folder to write to, and turn it into this one, which must be new, if all goes well."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        staged = Folder(self.spark, self.absolute().path.rsplit("/", 1)[0]).staging()
+        yield staged
+        staged.rename(self)
+
+
+class Loads:
+    """Applies each named load exactly once, even if it spans several destinations and the job dies midway.
+
+    A load is first written whole, one ``part=NAME`` folder per destination, and renamed to ``_loads/LOAD_ID``.
+    That rename decides that it happened. Its parts then move to their destinations, a step that any later
+    run can finish, and the emptied folder stays as the record that makes a repeat do nothing.
+    """
+
+    PART = "part"
+
+    def __init__(self, root: Folder, destination: Callable[[str], Folder]) -> None:
+        self._decided = root / "_loads"
+        self._destination = destination
+
+    @staticmethod
+    def folder_name(load_id: str) -> str:
+        """What a load's folder is called in each of its destinations."""
+        return f"load-{load_id}"
+
+    def apply(self, load_id: str, write: Callable[[Folder], object]) -> None:
+        if not self.finish(load_id):
+            staged = self._decided.staging()
+            write(staged)
+            staged.rename(self._decided / load_id)
+            self.finish(load_id)
+
+    def finish(self, load_id: str) -> bool:
+        """Whether the load has happened. If so, all its parts are in place afterwards."""
+        load = self._decided / load_id
+        if not load.exists():
+            return False
+        for part in load.names():
+            destination = self._destination(part.removeprefix(f"{self.PART}="))
+            (load / part).rename(destination / self.folder_name(load_id))
+        return True
+
+    def finish_all(self) -> None:
+        """Complete every load that a stopped run left half moved."""
+        for load_id in {path.split("/")[-2] for path in self._decided.glob(f"[^_]*/{self.PART}=*")}:
+            self.finish(load_id)

@@ -1,0 +1,51 @@
+"""Working folders on the cluster's shared storage, for intermediate results that outlive any executor."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.sources.folders import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session may do without one."""
+    if named := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return named
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+class Scratch(Folder):
+    """A newly made working folder. It is removed when its ``with`` block ends, or else with the application."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.name = f"rollbook_{uuid4().hex}"
+        super().__init__(spark, f"{shared_root(spark)}/{self.name}")
+        self.create()
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and read them back. That cuts their lineage and tells the planner their true size."""
+        path = (self / uuid4().hex).path
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """:meth:`Scratch.materialize` for a result that must stay readable until the application ends."""
+    return Scratch(rows.sparkSession).materialize(rows)
