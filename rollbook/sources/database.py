@@ -19,7 +19,7 @@ class _IdRange(NamedTuple):
 
 
 class SourceDatabase:
-    """A database whose JDBC driver is on the class path and which every executor can reach.
+    """A database whose JDBC connector is on the class path and which every executor can reach.
 
     ``options`` are Spark's JDBC options, such as ``user``, ``password`` or ``sessionInitStatement``.
     """
