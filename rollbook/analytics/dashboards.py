@@ -18,7 +18,8 @@ def attendance_rollup(fact: DataFrame) -> DataFrame:
         _course_totals(fact)
         .cube("semester", "course_name")
         .agg(F.expr(grain), *(F.sum(total).alias(total) for total in totals))
-        .select("grain", "semester", "course_name", *totals, percentage("present", "places").alias("attendance_percentage"))
+        .select("grain", "semester", "course_name", *totals)
+        .withColumn("attendance_percentage", percentage("present", "places"))
     )
 
 

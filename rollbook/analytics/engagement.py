@@ -84,7 +84,7 @@ def lecturer_attendance(school: School) -> DataFrame:
         lecturers.join(_count_per_schedule(held, "sessions_held"), "schedule_id", "left")
         .join(_count_per_schedule(rosters, "roster_size"), "schedule_id", "left")
         .join(present, "schedule_id", "left")
-        .selectExpr("lecturer_id", "1L AS schedules", "sessions_held", "sessions_held * roster_size AS places", "present")
+        .selectExpr("*", "1L AS schedules", "sessions_held * roster_size AS places")
     )
     students = (
         skew_join(rosters, lecturers, ["schedule_id"])
@@ -114,10 +114,11 @@ def cohort_retention(school: School) -> DataFrame:
     )
     cohort = semester_label("intake.academic_year", "intake.semester")
     # All of a cohort is enrolled in its own term, so its size is its greatest enrollment.
+    size = "max(enrolled) OVER (PARTITION BY cohort) AS cohort_size"
     return (
         student_terms.groupBy(cohort.alias("cohort"), semester_label().alias("semester_id"))
         .agg(F.count("*").alias("enrolled"), F.count("came").alias("attending"))
-        .selectExpr("cohort", "semester_id", "max(enrolled) OVER (PARTITION BY cohort) AS cohort_size", "enrolled", "attending")
+        .selectExpr("cohort", "semester_id", size, "enrolled", "attending")
         .withColumn("retention_pct", percentage("enrolled", "cohort_size"))
     )
 

@@ -54,7 +54,9 @@ def student_groups(enrollment: DataFrame) -> DataFrame:
     """
     seats = enrollment.select(semester_label().alias("semester_id"), "student_id", "schedule_id").dropna()
     anchors = materialize(seats.groupBy(_STUDENT_TERM).agg(F.min("schedule_id").alias("node")))
-    ties = skew_join(seats, anchors, _STUDENT_TERM).selectExpr("semester_id AS graph", "node", "schedule_id AS neighbour")
+    ties = skew_join(seats, anchors, _STUDENT_TERM).selectExpr(
+        "semester_id AS graph", "node", "schedule_id AS neighbour"
+    )
     components = connected_components(ties).withColumnRenamed("graph", "semester_id")
 
     students = skew_join(anchors, components, ["semester_id", "node"], "left")

@@ -9,6 +9,7 @@ WITH usable AS (
     SELECT cohort, count(*) AS cohort_size FROM intakes GROUP BY ALL
 )
 SELECT cohort, semester_id, cohort_size, count(DISTINCT student_id) AS enrolled,
-    count(DISTINCT student_id) FILTER (came) AS attending, 100 * count(DISTINCT student_id) / cohort_size AS retention_pct
+    count(DISTINCT student_id) FILTER (came) AS attending,
+    100 * count(DISTINCT student_id) / cohort_size AS retention_pct
 FROM usable JOIN intakes USING (student_id) JOIN sizes USING (cohort)
 GROUP BY cohort, semester_id, cohort_size

@@ -6,7 +6,8 @@ WITH courses AS (
     GROUP BY ALL
 )
 SELECT semester,
-    (row_number() OVER (PARTITION BY semester ORDER BY attendance_percentage, places DESC, course_name))::INT AS rank_no,
+    (row_number() OVER (PARTITION BY semester ORDER BY attendance_percentage, places DESC, course_name))::INT
+        AS rank_no,
     course_name, places, attendance_percentage
 FROM courses
 QUALIFY rank_no <= 10

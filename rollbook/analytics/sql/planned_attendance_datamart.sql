@@ -1,5 +1,7 @@
 WITH members AS (
-    SELECT DISTINCT schedule_id, student_id, coalesce(semester, 0) AS semester FROM enrollment WHERE student_id IS NOT NULL
+    SELECT DISTINCT schedule_id, student_id, coalesce(semester, 0) AS semester
+    FROM enrollment
+    WHERE student_id IS NOT NULL
 ), visits AS (
     SELECT DISTINCT schedule_id, student_id, attend_dt AS session_dt, true AS came FROM course_attendance
 )

@@ -22,7 +22,8 @@ def topic_health(messages: DataFrame) -> DataFrame:
 
     Replays are found by the SHA-256 digests of keys and values, so the bytes themselves are never shuffled.
     """
-    contents = messages.groupBy(*_PARTITION, F.expr("unhex(sha2(msg_key, 256))"), F.expr("unhex(sha2(msg_value, 256))")).agg(
+    digests = (F.expr(f"unhex(sha2({raw}, 256))") for raw in ("msg_key", "msg_value"))
+    contents = messages.groupBy(*_PARTITION, *digests).agg(
         F.count("*").alias("copies"),
         F.count("msg_value").alias("with_value"),
         F.sum(F.octet_length("msg_value")).alias("value_bytes"),
@@ -71,10 +72,11 @@ def column_changes(messages: DataFrame, tables: Sequence[SourceTable] = TABLES)
     """One row per declared column that an update changed, with both values as text. Both images must be valid."""
     columns = all_columns(tables)
     updates = parse_envelopes(messages).where(f"reason IS NULL AND op = 'u' AND {is_captured(tables)}")
-    typed = with_typed_row(with_typed_row(updates, "image", tables), "before", tables).where("image_fits AND before_fits")
+    typed = with_typed_row(with_typed_row(updates, "image", tables), "before", tables)
     compared = ", ".join(f"'{name}', CAST(before_{name} AS string), CAST(image_{name} AS string)" for name in columns)
     return (
-        typed.selectExpr("*", f"stack({len(columns)}, {compared}) AS (column_name, old_value, new_value)")
+        typed.where("image_fits AND before_fits")
+        .selectExpr("*", f"stack({len(columns)}, {compared}) AS (column_name, old_value, new_value)")
         .where("old_value IS DISTINCT FROM new_value")
         .selectExpr(
             *POSITION,

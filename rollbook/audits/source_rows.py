@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.expressions import quoted
 from rollbook.operators.joins import skew_join
 from rollbook.schemas import ENROLLMENT, School
-from rollbook.session import cached, map_concurrently
+from rollbook.session import cached, run_together
 from rollbook.sources.tables import Namespace, save_table
 
 _WEEKDAY_LIST = quoted(r"\A[1-7](?:,[1-7])*+\z")
@@ -89,11 +89,11 @@ def validate_attendance(school: School) -> DataFrame:
 def split_attendance(school: School, namespace: Namespace) -> tuple[DataFrame, DataFrame]:
     """Store the 'ok' rows as ``clean_attendance`` and the rest as ``suspect_attendance``, and return both."""
     with cached(validate_attendance(school)) as checked:
-        tables = {
-            "clean_attendance": checked.where("status = 'ok'").drop("status"),
-            "suspect_attendance": checked.where("status != 'ok'"),
-        }
-        clean, suspect = map_concurrently(namespace.spark, lambda name: save_table(tables[name], namespace, name), tables)
+        clean, suspect = run_together(
+            namespace.spark,
+            lambda: save_table(checked.where("status = 'ok'").drop("status"), namespace, "clean_attendance"),
+            lambda: save_table(checked.where("status != 'ok'"), namespace, "suspect_attendance"),
+        )
     return clean, suspect
 
 

@@ -15,7 +15,8 @@ WITH versions AS ${plans/extended_versions}, compared AS (
     FROM ${plans/current_of_versions} h FULL JOIN ${plans/source_rows} s USING (source_table, id)
 )
 SELECT source_table, id,
-    CASE WHEN NOT in_history THEN 'only_in_source' WHEN NOT in_source THEN 'only_in_history' ELSE 'differs' END AS status,
+    CASE WHEN NOT in_history THEN 'only_in_source' WHEN NOT in_source THEN 'only_in_history' ELSE 'differs' END
+        AS status,
     if(in_history AND in_source, unequal, NULL) AS differing_columns
 FROM compared
 WHERE NOT in_history OR NOT in_source OR unequal <> ''

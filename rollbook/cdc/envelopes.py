@@ -45,6 +45,9 @@ from rollbook.schemas import (
 
 OPERATIONS = ("c", "u", "d", "r")
 
+# Nearly every key looks like {"id":7}, and is then known to be an object without being parsed.
+_PLAIN_KEY = quoted(r'\A\{"\w++":[1-9][0-9]{0,18}\}\z')
+
 
 def is_captured(tables: Sequence[SourceTable] = TABLES, schema: str = SOURCE_SCHEMA) -> str:
     """The SQL condition that ``source_schema`` and ``source_table`` name one of the tables."""
@@ -54,9 +57,11 @@ def is_captured(tables: Sequence[SourceTable] = TABLES, schema: str = SOURCE_SCH
 def parse_envelopes(messages: DataFrame) -> DataFrame:
     """All messages but tombstones, with the parts of their envelope and a ``reason`` if they are not one.
 
-    Adds ``op``, ``ts_ms``, ``commit_ms``, ``source_schema``, ``source_table`` and the variants ``image`` and ``before``.
+    Adds ``op``, ``ts_ms``, ``commit_ms``, ``source_schema``, ``source_table``, and as variants the row ``image``
+    and ``before``.
     """
-    parsed = with_document(messages.where("msg_value IS NOT NULL"), "msg_key", "_key")
+    other_key = f"IF(CAST(msg_key AS string) RLIKE {_PLAIN_KEY}, NULL, msg_key) AS _other_key"
+    parsed = with_document(messages.where("msg_value IS NOT NULL").selectExpr("*", other_key), "_other_key", "_key")
     parsed = evaluate_once(
         with_document(parsed, "msg_value", "_value"),
         op=json_string(member("_value", "op")),
@@ -68,12 +73,12 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
     parsed = evaluate_once(parsed, ts_ms=json_millis("_time"), image=f"IF(op = 'd', {before}, {after})")
     has_header = f"op IN ({quoted_list(OPERATIONS)}) AND ts_ms IS NOT NULL AND source_table IS NOT NULL"
     reason = f"""CASE
-        WHEN _value IS NULL OR (_key IS NULL AND msg_key IS NOT NULL)
+        WHEN _value IS NULL OR (_key IS NULL AND _other_key IS NOT NULL)
             THEN IF({bad_utf8("msg_key")} OR {bad_utf8("msg_value")}, 'bad_utf8', 'bad_json')
         WHEN ({has_header}) IS NOT TRUE THEN 'bad_envelope'
         WHEN NOT {is_object("image")} THEN 'no_row' END"""
     return evaluate_once(parsed, reason=reason).selectExpr(
-        "* EXCEPT (_key, _value, _time)",
+        "* EXCEPT (_other_key, _key, _value, _time)",
         f"{before} AS before",
         f"{json_millis(member('_value', 'source.ts_ms'))} AS commit_ms",
     )
@@ -95,9 +100,9 @@ def with_typed_row(
     checks = [f"{image}_id IS NOT NULL"] + [
         f"({name} IS NOT NULL OR {is_missing(f'_{name}')})" for name, field in fields.items() if not field.lenient
     ]
-    rows = evaluate_once(envelopes, **{f"_{name}": if_declared(field) for name, field in fields.items()})
-    rows = evaluate_once(rows, **{name: json_typed(f"_{name}", field.kind, text_dates) for name, field in fields.items()})
-    return evaluate_once(rows, **{f"{image}_fits": " AND ".join(checks)})
+    values = {name: json_typed(f"_{name}", field.kind, text_dates) for name, field in fields.items()}
+    members = envelopes.selectExpr("*", *(f"{if_declared(field)} AS _{name}" for name, field in fields.items()))
+    return evaluate_once(evaluate_once(members, **values), **{f"{image}_fits": " AND ".join(checks)})
 
 
 def decode_changes(messages: DataFrame, tables: Sequence[SourceTable] = TABLES, text_dates: bool = False) -> DataFrame:

@@ -22,7 +22,7 @@ SOURCE_READ_TIME = datetime(2025, 5, 12, tzinfo=timezone.utc)
 
 def cdc_snapshot(spark: SparkSession, data_dir: str, run_time: datetime = SOURCE_READ_TIME) -> DataFrame:
     """Publish every source row as a snapshot message, and decode what was written."""
-    topics = FolderTopics.temporary(spark)
+    topics = FolderTopics.temporary(spark, partition_folders=True)
     capture.publish_snapshot(read_sources(spark, data_dir).by_table(), topics, Scratch(spark).path, run_time)
     row = ", ".join(f"{f.name} {'int' if f.kind is Kind.DATE else f.kind.source_type}" for f in all_fields())
     return _decoded(topics, row).selectExpr("topic", "partition_id", "op", "ts_ms", "after.*")
@@ -61,7 +61,10 @@ def cdc_table_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_route(
-    spark: SparkSession, data_dir: str, pattern: str = routing.ROUTE_PATTERN, replacement: str = routing.ROUTE_REPLACEMENT
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = routing.ROUTE_PATTERN,
+    replacement: str = routing.ROUTE_REPLACEMENT,
 ) -> DataFrame:
     """Route the change messages to one topic per table."""
     topics = FolderTopics.temporary(spark)
@@ -71,7 +74,7 @@ def cdc_route(
 
 def keyed_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread each topic over five partitions by key, keeping the order of every key."""
-    topics = FolderTopics.temporary(spark)
+    topics = FolderTopics.temporary(spark, partition_folders=True)
     topics.publish(routing.repartition_by_key(change_topics(spark, data_dir).read()), "archive")
     return by_origin(topics.read(), "msg_key", "partition_id AS new_partition", "msg_offset AS new_offset")
 

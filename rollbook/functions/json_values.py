@@ -26,6 +26,7 @@ MAX_DEPTH = 250
 _PARSER_MAX_DEPTH = 1000
 
 _MEMBER_MAP = "map<string, variant>"
+_UNICODE_ESCAPE = quoted(r"\u")
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Everything up to the next number outside a string that is not a short integer, then that number.
@@ -148,8 +149,7 @@ def prints_exactly(value: str, text: str) -> str:
 
     Texts with Unicode escapes are not examined: a broken one in a member name makes ``schema_of_variant`` raise.
     """
-    schema = f"schema_of_variant({value})"
-    return f"IF(contains({text}, '\\\\u'), false, NOT contains({schema}, 'DECIMAL') AND NOT contains({schema}, 'DOUBLE'))"
+    return f"IF(contains({text}, {_UNICODE_ESCAPE}), false, schema_of_variant({value}) NOT RLIKE 'DECIMAL|DOUBLE')"
 
 
 def protect_numbers(text: str) -> str:

@@ -40,7 +40,8 @@ def with_expected_changes(hours: DataFrame) -> DataFrame:
         .agg(F.expr("try_divide(sum(changes), sum(typical)) AS own_level"))
         .selectExpr("source_table", "day", f"percentile(own_level, 0.5) OVER ({around}) AS level")
     )
-    return profiled.join(levels, ["source_table", "day"]).selectExpr(*hours.columns, "coalesce(typical * level, 0) AS expected")
+    expected = "coalesce(typical * level, 0) AS expected"
+    return profiled.join(levels, ["source_table", "day"]).selectExpr(*hours.columns, expected)
 
 
 def volume_anomalies(versions: DataFrame) -> DataFrame:
@@ -61,6 +62,7 @@ def volume_anomalies(versions: DataFrame) -> DataFrame:
         .selectExpr("*", f"changes * {SILENCE_FACTOR} <= expected AS silent")
         .selectExpr("*", f"count_if(NOT silent) {in_time_order} AS stretch")
         .selectExpr("*", f"2 * (sqrt(sum(changes) {in_stretch}) - sqrt(sum(expected) {in_stretch})) AS deviations")
-        .selectExpr("source_table", "timestamp_seconds(hour * 3600) AS hour_start", "changes", "expected", "deviations", finding)
+        .selectExpr("*", "timestamp_seconds(hour * 3600) AS hour_start", finding)
         .where("finding IS NOT NULL")
+        .select("source_table", "hour_start", "changes", "expected", "deviations", "finding")
     )

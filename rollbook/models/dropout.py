@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from math import log
 
@@ -65,9 +66,9 @@ def fit_dropout_model(cases: DataFrame) -> LinearScore:
     The features take few values, so equal cases are counted first and the optimizer iterates over the counts.
     """
     counted = materialize(cases.groupBy(*FEATURES, "dropped").count())
-    dropped, stayed = counted.selectExpr(*(f"coalesce(sum(count) FILTER (WHERE {c}), 0)" for c in ("dropped", "NOT dropped"))).first()
-    if not dropped or not stayed:
-        return LinearScore(log((dropped + 1) / (stayed + 1)), {})
+    outcomes = Counter(dict(counted.groupBy("dropped").sum("count").take(2)))
+    if len(outcomes) < 2:
+        return LinearScore(log((outcomes[True] + 1) / (outcomes[False] + 1)), {})
     training = counted.select(feature_vector(FEATURES), F.col("dropped").cast("double").alias("label"), "count")
     model = LogisticRegression(weightCol="count", regParam=0.001).fit(training)
     return LinearScore(model.intercept, dict(zip(FEATURES, model.coefficients.toArray())))

@@ -24,7 +24,8 @@ def session_features(school: School) -> DataFrame:
     out of those of others.
     """
     joined_on = school.enrollment.dropna(subset=[*PAIR, "enroll_dt"]).groupBy(PAIR).agg(F.min("enroll_dt").alias("day"))
-    joiners = joined_on.groupBy("schedule_id", F.date_add("day", 1).alias("attend_dt")).agg(F.count("*").alias("joined"))
+    known_from = F.date_add("day", 1).alias("attend_dt")
+    joiners = joined_on.groupBy("schedule_id", known_from).agg(F.count("*").alias("joined"))
     sessions = (
         session_headcounts(school.attendance)
         .withColumnRenamed("student_attending", "attendees")

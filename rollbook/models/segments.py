@@ -13,22 +13,24 @@ from rollbook.schemas import School
 from rollbook.session import map_concurrently
 from rollbook.sources.scratch import materialize
 
+HALVES = ("early", "late")
 RATES = ["early_rate", "late_rate"]
 
 
 def half_term_rates(school: School) -> DataFrame:
     """For each enrolled student, the share attended of the first half of a schedule's held sessions and of the rest."""
-    is_early = "2 * row_number() OVER (PARTITION BY schedule_id ORDER BY attend_dt) <= count(*) OVER (PARTITION BY schedule_id)"
-    sessions = held_sessions(school).selectExpr("*", f"{is_early} AS early")
-    held = sessions.groupBy("schedule_id").agg(F.expr("count_if(early) AS held_early"), F.expr("count_if(NOT early) AS held_late"))
+    place = "row_number() OVER (PARTITION BY schedule_id ORDER BY attend_dt)"
+    half = f"IF(2 * {place} <= count(*) OVER (PARTITION BY schedule_id), 'early', 'late') AS half"
+    sessions = held_sessions(school).selectExpr("*", half)
+    held = sessions.groupBy("schedule_id").agg(*(F.expr(f"count_if(half = '{h}') AS held_{h}") for h in HALVES))
     attended = (
-        among_sessions(attended_days(school.attendance), sessions, ["early"])
+        among_sessions(attended_days(school.attendance), sessions, ["half"])
         .groupBy(PAIR)
-        .agg(F.expr(f"sum(IF(early, {DAY_COUNT}, 0)) AS came_early"), F.expr(f"sum(IF(early, 0, {DAY_COUNT})) AS came_late"))
+        .agg(*(F.expr(f"sum(IF(half = '{h}', {DAY_COUNT}, 0)) AS came_{h}") for h in HALVES))
     )
     students = enrolled_pairs(school.enrollment).join(attended, PAIR, "left")
     return skew_join(students, held.where("held_early > 0"), ["schedule_id"]).selectExpr(
-        *PAIR, *(f"coalesce(came_{half}, 0) / held_{half} AS {half}_rate" for half in ("early", "late"))
+        *PAIR, *(f"coalesce(came_{h}, 0) / held_{h} AS {h}_rate" for h in HALVES)
     )
 
 

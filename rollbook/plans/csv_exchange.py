@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from rollbook.operators.joins import skew_join
 from rollbook.operators.layout import clustered
 from rollbook.plans.datamart import export_datamart
 from rollbook.schemas import TABLES, Field, Kind, School, SourceTable, all_columns, all_fields, stack
-from rollbook.session import cached, map_concurrently
+from rollbook.session import cached, run_together
 from rollbook.sources.csv_files import number_lines, scan_exports, write_exchange_files
 from rollbook.sources.folders import Folder
 from rollbook.sources.scratch import Scratch
@@ -48,6 +49,7 @@ def parse_lines(lines: DataFrame, tables: Sequence[SourceTable] = TABLES) -> Dat
         tests = (f"(_{field.name} IS NOT NULL AND {field.name} IS NULL)" for field in fields if field.kind in kinds)
         return " OR ".join(["false", *tests])
 
+    values = {field.name: csv_fields.parse_field(f"_{field.name}", field.kind) for field in fields}
     width = per_table(lambda table: len(table.fields))
     verdict = f"""CASE
         WHEN line_no = 1 OR _line IN ('', {per_table(lambda table: quoted(csv_fields.header(table)))}) THEN 'skipped'
@@ -61,7 +63,7 @@ def parse_lines(lines: DataFrame, tables: Sequence[SourceTable] = TABLES) -> Dat
     parsed = evaluate_once(lines, _line=csv_fields.without_carriage_return("line_text"))
     parsed = evaluate_once(parsed, _fields=csv_fields.split_fields("_line"))
     parsed = evaluate_once(parsed, **{f"_{field.name}": text_of(field) for field in fields})
-    parsed = evaluate_once(parsed, **{field.name: csv_fields.parse_field(f"_{field.name}", field.kind) for field in fields})
+    parsed = evaluate_once(parsed, **values)
     accepted = "_verdict IN ('skipped', 'loaded')"
     return evaluate_once(parsed, _verdict=verdict).selectExpr(
         "file_name",
@@ -146,9 +148,9 @@ def export_tables(sources: Mapping[SourceTable, DataFrame], folder: str) -> None
         return " AND ".join(["true", *dates])
 
     held_back = stack({table: rows.where(f"NOT ({exportable(table)})") for table, rows in sources.items()})
-    spark = held_back.sparkSession
-    with Folder(spark, folder).publishing() as staged:
-        map_concurrently(
-            spark, lambda table: write_exchange_files(sources[table].where(exportable(table)), table, staged / table.name), sources
+    with Folder(held_back.sparkSession, folder).publishing() as staged:
+        exports = (
+            partial(write_exchange_files, rows.where(exportable(table)), table, staged / table.name)
+            for table, rows in sources.items()
         )
-        held_back.write.parquet((staged / HELD_BACK_FOLDER).path)
+        run_together(staged.spark, *exports, lambda: held_back.write.parquet((staged / HELD_BACK_FOLDER).path))

@@ -48,9 +48,11 @@ def named_schedules(schedule: DataFrame, course: DataFrame) -> DataFrame:
 
 def course_day_items(schedule: DataFrame, course: DataFrame) -> DataFrame:
     """Each schedule once per item of its weekday list, as written. A schedule without a list keeps one row."""
-    items = named_schedules(schedule, course).selectExpr("*", "posexplode_outer(split(course_days, ',')) AS (place, course_day)")
-    return items.selectExpr(
-        "schedule_id", "coalesce(place, 0) + 1 AS item_no", "course_day", "course_id", "lecturer_id", "start_dt", "end_dt", "name"
+    return (
+        named_schedules(schedule, course)
+        .selectExpr("*", "posexplode_outer(split(course_days, ',')) AS (place, course_day)")
+        .withColumn("item_no", F.expr("coalesce(place, 0) + 1"))
+        .select("schedule_id", "item_no", "course_day", "course_id", "lecturer_id", "start_dt", "end_dt", "name")
     )
 
 
@@ -60,7 +62,8 @@ def attendance_fact(school: School, unique_ids: bool = True) -> DataFrame:
     A session outside its schedule's dates, or of an unknown schedule, stays, with semester 0, no name and no
     places. Pass ``unique_ids=False`` where course or schedule ids may repeat, as they do in loaded exports.
     """
-    course, schedule = school.course.select("id", "name"), school.schedule.select("id", "course_id", "start_dt", "end_dt")
+    course = school.course.select("id", "name")
+    schedule = school.schedule.select("id", "course_id", "start_dt", "end_dt")
     if not unique_ids:
         course, schedule = course.distinct(), schedule.distinct()
     offerings = named_schedules(schedule, course).join(roster_sizes(school.enrollment), "schedule_id", "left")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from rollbook.operators.joins import matching
 from rollbook.operators.versions import current_rows, current_rows_within, values_ever_held
 from rollbook.plans.weekly import REPORT_KEY, REPORT_SCHEMA, report_from_members, roster_members, schedule_names
 from rollbook.schemas import School
+from rollbook.session import map_concurrently
 from rollbook.sources.keyed_tables import DerivedTable
 from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import Namespace
@@ -24,8 +27,9 @@ class LiveReport:
     members or names changed are then summed up anew. Keys that no longer arise are removed.
     """
 
-    def __init__(self, namespace: Namespace) -> None:
+    def __init__(self, namespace: Namespace, rebuild_share: float = 0.05) -> None:
         self.namespace = namespace
+        self._rebuild_share = rebuild_share
         self._members = DerivedTable(namespace, "live_report_members", _MEMBER_SCHEMA, [*_PAIR, "semester_id"])
         self._report = DerivedTable(namespace, "live_report", REPORT_SCHEMA, REPORT_KEY)
 
@@ -41,6 +45,14 @@ class LiveReport:
         self._members.replace(roster_members(school.enrollment, school.attendance))
         self._report.replace(report_from_members(self._members.read(), schedule_names(school.schedule, school.course)))
 
+    def refresh(self, histories: School, changed: School, load_id: str) -> None:
+        """Update, or rebuild after a backlog of more than ``rebuild_share`` of all versions, where that is cheaper."""
+        new, total = map_concurrently(self.namespace.spark, _row_count, [changed, histories])
+        if new > self._rebuild_share * total:
+            self.build(histories)
+        elif new:
+            self.update(histories, changed, load_id)
+
     def update(self, histories: School, changed: School, load_id: str) -> None:
         """Make the report that of ``histories``. ``changed`` lists every ``id`` that gained a version since."""
         if self.namespace.loads.finish(load_id):
@@ -50,14 +62,15 @@ class LiveReport:
             members = roster_members(
                 current_rows_within(histories.enrollment, pairs), current_rows_within(histories.attendance, pairs)
             )
-            member_load = scratch.materialize(self._members.as_load(self._members.differences(members, pairs)))
-
-            courses = scratch.materialize(_affected_course_names(histories, changed, member_load))
-            names = matching(schedule_names(current_rows(histories.schedule), current_rows(histories.course)), courses)
-            names = scratch.materialize(names)
-            report = report_from_members(self._members.read(names.select("schedule_id"), pending=member_load), names)
-            report_load = self._report.as_load(self._report.differences(report, courses))
-            self.namespace.append(load_id, {self._members.versions: member_load, self._report.versions: report_load})
+            member_load = self._members.as_load(self._members.differences(members, pairs))
+            courses = _affected_courses(histories, changed, pairs)
+            member_load, courses = map_concurrently(scratch.spark, scratch.materialize, [member_load, courses])
+
+            rosters = self._members.read(courses.select("schedule_id"), pending=member_load)
+            report = report_from_members(rosters, courses)
+            moved = self._report.differences(report, courses.select("course_name").distinct())
+            loads = {self._members.versions: member_load, self._report.versions: self._report.as_load(moved)}
+            self.namespace.append(load_id, loads)
         self._members.compact_if_due()
         self._report.compact_if_due()
 
@@ -77,8 +90,15 @@ def _affected_pairs(histories: School, changed: School) -> DataFrame:
     return enrolled.union(values_ever_held(histories.attendance, changed.attendance, _PAIR)).dropna().distinct()
 
 
-def _affected_course_names(histories: School, changed: School, changed_members: DataFrame) -> DataFrame:
-    """Every name under which a changed course, schedule or roster is or ever was reported."""
-    schedules = changed.schedule.select("id").union(changed_members.select("schedule_id"))
+def _affected_courses(histories: School, changed: School, pairs: DataFrame) -> DataFrame:
+    """Every name under which a changed course, schedule or roster ever was reported, with its present schedules."""
+    schedules = changed.schedule.select("id").union(pairs.select("schedule_id"))
     courses = changed.course.select("id").union(values_ever_held(histories.schedule, schedules, ["course_id"]))
-    return values_ever_held(histories.course, courses, ["name"]).selectExpr("coalesce(name, '') AS course_name").distinct()
+    names = values_ever_held(histories.course, courses, ["name"]).selectExpr("coalesce(name, '') AS course_name")
+    present = schedule_names(current_rows(histories.schedule), current_rows(histories.course))
+    # A name that no schedule has any more is listed without one, so that its figures are removed.
+    return matching(present, names.distinct()).unionByName(names.distinct(), allowMissingColumns=True)
+
+
+def _row_count(school: School) -> int:
+    return reduce(DataFrame.union, school.map(lambda rows: rows.select("id"))).count()

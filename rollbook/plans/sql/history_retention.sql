@@ -1,3 +1,3 @@
 SELECT * FROM (SELECT DISTINCT * FROM enrollment_history)
-QUALIFY cdc_ts >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
-    OR coalesce(lead(cdc_ts) OVER (PARTITION BY id ORDER BY cdc_ts, cdc_seq) >= TIMESTAMPTZ '2024-01-01 00:00:00+00', true)
+WINDOW w AS (PARTITION BY id ORDER BY cdc_ts, cdc_seq)
+QUALIFY (lead(cdc_ts) OVER w < TIMESTAMPTZ '2024-01-01 00:00:00+00') IS NOT TRUE

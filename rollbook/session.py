@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch needs more than the default 100 generated classes, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -33,14 +36,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit one independent Spark job per item at the same time, so that small ones leave no core idle."""
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark jobs at the same time, so that small ones leave no core idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        # Each thread needs its own copy of the caller's job group, hence one wrapper per item.
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]
 
 
+def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    return run_together(spark, *(partial(job, item) for item in items))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for several writes. Lineage is kept, so a lost executor's blocks are rebuilt."""

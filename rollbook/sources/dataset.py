@@ -8,7 +8,12 @@ from rollbook.operators.layout import spread
 from rollbook.schemas import ATTENDANCE, COURSE, CSV_LINE_SCHEMA, ENROLLMENT, SCHEDULE, TABLES, School, SourceTable
 from rollbook.sources.topics import FolderTopics
 
-_SOURCE_FILES = {COURSE: "course", SCHEDULE: "course_schedule", ENROLLMENT: "enrollment", ATTENDANCE: "course_attendance"}
+_SOURCE_FILES = {
+    COURSE: "course",
+    SCHEDULE: "course_schedule",
+    ENROLLMENT: "enrollment",
+    ATTENDANCE: "course_attendance",
+}
 _HISTORY_FILES = {
     COURSE: "course_history",
     SCHEDULE: "schedule_history",

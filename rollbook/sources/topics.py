@@ -41,9 +41,10 @@ class Topics(Protocol):
 class FolderTopics:
     """Topics as Parquet files: any file or folder of messages can be read, and a folder can be published to.
 
-    Messages are written to ``TOPIC/LOAD/partition=N/``, each load exactly once. A forwarded message keeps its
-    partition and offset, and with them the order of its key, and names its source in ``origin_topic``. A new
-    message gets a partition by its key and an offset beyond all earlier ones. Neither needs a shuffle.
+    Messages are written to ``TOPIC/LOAD/``, each load exactly once. A forwarded message keeps its partition and
+    offset, and with them the order of its key, and names its origin. A new message gets a partition by its key and
+    an offset beyond all earlier ones. Neither needs a shuffle. With ``partition_folders`` each partition has files
+    of its own, in order of offset, for consumers that read them one by one.
 
     ``options`` go to the file stream; ``maxBytesPerTrigger`` cuts a backlog into batches of a bounded size.
     """
@@ -52,16 +53,19 @@ class FolderTopics:
     # A topic name may come from a message, so it is made safe for a path. The files hold the true name.
     _TOPIC_FOLDER = r"regexp_replace(left(topic, 200), '^[._]|^$|[^A-Za-z0-9._-]', '-')"
 
-    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None, partition_folders: bool = False
+    ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._partition_folders = partition_folders
         self._options = {"recursiveFileLookup": "true", **(options or {})}
         self._loads = Loads(self.folder, lambda topic: (self.folder / topic).create())
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> FolderTopics:
+    def temporary(cls, spark: SparkSession, partition_folders: bool = False) -> FolderTopics:
         """New, empty topics on shared storage that last as long as the application."""
-        return cls(spark, Scratch(spark).path)
+        return cls(spark, Scratch(spark).path, partition_folders=partition_folders)
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         return _only(self.spark.read.schema(self._SCHEMA).options(**self._options).parquet(self.folder.path), topics)
@@ -73,20 +77,12 @@ class FolderTopics:
     def publish(self, messages: DataFrame, load_id: str) -> None:
         def write(staged: Folder) -> None:
             placed = messages if "msg_offset" in messages.columns else self._placed(messages)
-            (
-                placed.selectExpr(
-                    f"{self._TOPIC_FOLDER} AS {Loads.PART}",
-                    "partition_id AS partition",
-                    *POSITION,
-                    "msg_key",
-                    "msg_value",
-                    "current_timestamp() AS arrived_at",
-                    *ORIGIN,
-                )
-                .sortWithinPartitions(Loads.PART, "partition", "msg_offset")
-                .write.partitionBy(Loads.PART, "partition")
-                .parquet(staged.path)
-            )
+            columns = [*POSITION, "msg_key", "msg_value", "current_timestamp() AS arrived_at", *ORIGIN]
+            rows, folders = placed.selectExpr(*columns, f"{self._TOPIC_FOLDER} AS {Loads.PART}"), [Loads.PART]
+            if self._partition_folders:
+                folders.append("partition")
+                rows = rows.withColumn("partition", F.col("partition_id")).sortWithinPartitions(*folders, "msg_offset")
+            rows.write.parquet(staged.path, partitionBy=folders)
 
         self._loads.apply(load_id, write)
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.cdc.flat import FLAT_TOPIC_PREFIX
 from rollbook.plans.weekly import refresh_report
-from rollbook.schemas import SCHEDULE, SOURCE_SCHEMA, TABLES, VERSION_COLUMNS, all_columns, stack
+from rollbook.schemas import POSITION, SCHEDULE, SOURCE_SCHEMA, TABLES, VERSION_COLUMNS, all_columns, stack
+from rollbook.session import run_together
 from rollbook.sources.dataset import change_topics, flat_topics, read_histories, read_sources
 from rollbook.sources.histories import HistoryStore
 from rollbook.sources.scratch import Scratch
@@ -38,11 +39,9 @@ def cdc_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, then retry the quarantined rows with dates as text allowed, and show which were recovered."""
-    recovered_values = ["CAST(id AS string)", "start_dt", "end_dt", "enroll_dt", "attend_dt"]
-    names = ["id", *recovered_values[1:]]
+    dates = (f"IF(recovered, {day}, NULL) AS {day}" for day in ("start_dt", "end_dt", "enroll_dt", "attend_dt"))
     return replay_dead_letters(_ingested(spark, data_dir)).selectExpr(
-        *("topic", "partition_id", "msg_offset", "source_table", "op", "cdc_ts", "recovered"),
-        *(f"IF(recovered, {value}, NULL) AS {name}" for value, name in zip(recovered_values, names)),
+        *POSITION, "source_table", "op", "cdc_ts", "recovered", "IF(recovered, CAST(id AS string), NULL) AS id", *dates
     )
 
 
@@ -50,8 +49,9 @@ def cdc_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the histories and their report, stream the new changes onto them and refresh the report."""
     histories, namespace = read_histories(spark, data_dir), Namespace.temporary(spark)
     store = HistoryStore(namespace)
-    store.seed(histories.by_table())
-    refresh_report(histories, namespace, RUN_BEFORE_STREAM)
+    run_together(
+        spark, lambda: store.seed(histories.by_table()), lambda: refresh_report(histories, namespace, RUN_BEFORE_STREAM)
+    )
     return ingest_and_refresh(change_topics(spark, data_dir).stream(), store, namespace, RUN_AFTER_STREAM)
 
 
@@ -59,9 +59,8 @@ def cdc_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the change messages of any table and publish them to one flat topic per table."""
     flat = FolderTopics.temporary(spark)
     start_relay(change_topics(spark, data_dir).stream(), flat, Namespace.temporary(spark)).awaitTermination()
-    published = by_origin(
-        flat.read(), "topic AS out_topic", "CAST(msg_key AS string) AS out_key", "CAST(msg_value AS string) AS out_value"
-    )
+    as_text = (f"CAST(msg_{part} AS string) AS out_{part}" for part in ("key", "value"))
+    published = by_origin(flat.read(), "topic AS out_topic", *as_text)
     return published.selectExpr("*", "inline(array(from_json(out_value, 'op string, cdc_ts bigint')))")
 
 
@@ -76,7 +75,8 @@ def cdc_relay_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry schedule changes through both hops: raw topic to flat topic, and flat topic to history."""
     flat, store = FolderTopics.temporary(spark), HistoryStore(Namespace.temporary(spark), [SCHEDULE])
     start_relay(change_topics(spark, data_dir).stream([RAW_SCHEDULE_TOPIC]), flat, store.namespace).awaitTermination()
-    start_materialize(flat.stream([FLAT_TOPIC_PREFIX + SCHEDULE.name]), store, SCHEDULE, relayed=True).awaitTermination()
+    records = flat.stream([FLAT_TOPIC_PREFIX + SCHEDULE.name])
+    start_materialize(records, store, SCHEDULE, relayed=True).awaitTermination()
     return store.read(SCHEDULE).selectExpr(*SCHEDULE.columns, *VERSION_COLUMNS)
 
 

@@ -27,6 +27,8 @@ def replica_table(namespace: Namespace, table: SourceTable, name: str | None = N
 class Replicas:
     """One view ``NAME_replica`` per source table, kept up to date from the change stream."""
 
+    name = "replicas"
+
     def __init__(self, namespace: Namespace, tables: Sequence[SourceTable] = TABLES) -> None:
         self._namespace = namespace
         self._replicas = {table: replica_table(namespace, table) for table in tables}
@@ -35,7 +37,7 @@ class Replicas:
         return self._replicas[table].read()
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_message_job(messages, self._namespace, "replicas", self._apply, every)
+        return start_message_job(messages, self._namespace, self.name, self._apply, every)
 
     def _apply(self, messages: DataFrame, load_id: str) -> None:
         changes = valid_changes(messages, list(self._replicas)).drop("msg_key", "msg_value", "commit_ms")
@@ -57,11 +59,11 @@ class DistinctChanges(LiveTable):
     """
 
     name = "distinct_changes"
-    _SCHEMA = "msg_value binary, source_table string, id bigint, op string, cdc_ts timestamp, ts_ms bigint, digest binary"
+    _SCHEMA = "msg_value binary, source_table string, id bigint, op string, cdc_ts timestamp"
 
     def __init__(self, namespace: Namespace) -> None:
         super().__init__(namespace)
-        self._table = Table(namespace, self.name, self._SCHEMA)
+        self._table = Table(namespace, self.name, f"{self._SCHEMA}, ts_ms bigint, digest binary")
 
     def read(self) -> DataFrame:
         return self._table.read().drop("ts_ms", "digest")

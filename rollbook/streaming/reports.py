@@ -38,6 +38,6 @@ def start_live_report(
         ingest_id = f"{load_id}-ingest"
         ingest_batch(batch, store, ingest_id)
         changed = School(*(store.histories[table].read_load(ingest_id) for table in TABLES))
-        report.update(store.read_school(), changed, load_id)
+        report.refresh(store.read_school(), changed, load_id)
 
     return start_message_job(messages, report.namespace, "live-report", apply, every)

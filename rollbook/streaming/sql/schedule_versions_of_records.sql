@@ -8,7 +8,9 @@ WITH well_typed AS (
             (doc ->> m) IS NULL OR (json_type(doc, m) LIKE '%BIGINT' AND try_cast(doc ->> m AS BIGINT) IS NOT NULL)
             FOR m IN ['id', 'course_id', 'lecturer_id', 'start_dt', 'end_dt', 'cdc_ts']
         ])
-        AND list_bool_and([(doc ->> m) IS NULL OR json_type(doc, m) = 'VARCHAR' FOR m IN ['course_days', 'source_table']])
+        AND list_bool_and([
+            (doc ->> m) IS NULL OR json_type(doc, m) = 'VARCHAR' FOR m IN ['course_days', 'source_table']
+        ])
 )
 SELECT doc ->> 'id' AS id, doc ->> 'course_id' AS course_id, doc ->> 'lecturer_id' AS lecturer_id,
     DATE '1970-01-01' + start_day::INT AS start_dt, DATE '1970-01-01' + end_day::INT AS end_dt,

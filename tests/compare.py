@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -26,9 +27,17 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple] | DataFrame, *colum
     assert not missing and not surplus, f"missing {len(missing)}: {missing[:5]}\nsurplus {len(surplus)}: {surplus[:5]}"
 
 
-def assert_matches_sql(result: DataFrame, duck: duckdb.DuckDBPyConnection, sql: str) -> None:
+def run_sql(data_dir: str, sql: str) -> pa.Table:
+    """Run a statement in DuckDB, with a view over each table of a data folder."""
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
+        return connection.sql(sql).to_arrow_table()
+
+
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the columns, the types and, to the last bit, the rows of a statement."""
-    expected = duck.sql(sql).to_arrow_table()
+    expected = run_sql(data_dir, sql)
     assert _types(result.limit(0).toArrow()) == _types(expected)
     assert_rows(result, rows_of(expected))
 

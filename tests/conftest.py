@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from rollbook.session import build_session
 from rollbook.sources.tables import Namespace
+from tests.awkward_data import AwkwardData
 
 
 @pytest.fixture(scope="session")
@@ -20,9 +19,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={root / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={root / 'derby.log'}",
         "spark.checkpoint.dir": str(root / "checkpoints"),
         "spark.sql.warehouse.dir": str(root / "warehouse"),
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # No result may depend on the zone of the session, so the tests run in an awkward one.
@@ -37,15 +39,17 @@ def namespace(spark: SparkSession) -> Namespace:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    """The sample data set named by ``TEST_DATA_SET``, in the folder ``TEST_DATA_DIR``."""
+def sample_dir() -> str:
+    """The realistic data set named by ``TEST_DATA_SET``, in the folder ``TEST_DATA_DIR``."""
     return str(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SET", "sf0.01")))
 
 
 @pytest.fixture(scope="session")
-def duck(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
-    """DuckDB with a view over each table of the sample data set."""
-    with duckdb.connect() as connection:
-        for table in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(table)).create_view(table.stem)
-        yield connection
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data set full of rare cases. ``TEST_SEED`` gives another one."""
+    return AwkwardData(int(os.environ.get("TEST_SEED", "1"))).write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from importlib import import_module
 from importlib.resources import files
+from inspect import getmembers, isfunction
 
 import pytest
 
 from rollbook.plain_sql import plain_sql
 from tests.compare import assert_matches_sql
 
-STATED_QUERIES = [
-    (package, name)
-    for package in ("plans", "cdc", "streaming", "audits", "analytics")
-    for name in sorted(file.name.removesuffix(".sql") for file in files(f"rollbook.{package}").joinpath("sql").iterdir())
-    if getattr(getattr(import_module(f"rollbook.{package}.queries"), name, None), "__module__", "").endswith(".queries")
-]
 
+def stated_queries() -> Iterator:
+    """The queries that have a statement of their own name."""
+    for package in ("plans", "cdc", "streaming", "audits", "analytics"):
+        queries = import_module(f"rollbook.{package}.queries")
+        for name, query in getmembers(queries, isfunction):
+            statement = files(f"rollbook.{package}").joinpath("sql", f"{name}.sql")
+            if query.__module__ == queries.__name__ and statement.is_file():
+                yield pytest.param(query, f"{package}/{name}", id=name)
 
-@pytest.mark.parametrize(("package", "name"), STATED_QUERIES)
-def test_query_matches_its_statement(spark, duck, data_dir, package, name):
-    query = getattr(import_module(f"rollbook.{package}.queries"), name)
-    assert_matches_sql(query(spark, data_dir), duck, plain_sql(f"{package}/{name}"))
+
+@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
+def test_query_matches_its_statement(spark, data_dir, query, statement):
+    assert_matches_sql(query(spark, data_dir), data_dir, plain_sql(statement))
