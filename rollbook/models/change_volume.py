@@ -32,8 +32,12 @@ def hourly_changes(versions: DataFrame) -> DataFrame:
 
 
 def with_expected_changes(hours: DataFrame) -> DataFrame:
-    slot_mean = f"avg(changes) OVER (PARTITION BY source_table, pmod(hour, {HOURS_PER_WEEK})) AS typical"
-    profiled = hours.selectExpr("*", "floor(hour / 24) AS day", slot_mean)
+    """Add ``expected``. An hour far above its peers in other weeks is damped before the typical week is learned."""
+    same_slot = f"OVER (PARTITION BY source_table, pmod(hour, {HOURS_PER_WEEK}))"
+    damped = f"least(changes, {BURST_FACTOR} * percentile(changes, 0.8) {same_slot} + 1) AS damped"
+    profiled = hours.selectExpr("*", "floor(hour / 24) AS day", damped).selectExpr(
+        "*", f"avg(damped) {same_slot} AS typical"
+    )
     around = f"PARTITION BY source_table ORDER BY day RANGE BETWEEN {DAYS_AROUND} PRECEDING AND {DAYS_AROUND} FOLLOWING"
     levels = (
         profiled.groupBy("source_table", "day")

@@ -8,6 +8,8 @@ table never grows.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,22 +19,23 @@ from rollbook.sources.scratch import materialize
 _JOINS_PER_PLAN = 6
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """Label the nodes of undirected ``(graph, node, neighbour)`` edges as ``(graph, node, component)``.
 
     Each value of ``graph`` is a graph of its own. A component is named after one of its nodes. Nodes whose only
-    edges lead to themselves are left out.
+    edges lead to themselves are left out. Once no more than ``edges_per_task`` edges remain in all, one task per
+    graph finishes the job, which saves a long tail of nearly empty passes.
     """
     merges: list[DataFrame] = []
     edges = materialize(_simplified(edges))
-    while not edges.isEmpty():
+    while edges.count() > edges_per_task:
         merges.append(_merge_targets(edges, seed=len(merges)))
         for end in ("node", "neighbour"):
             edges = _renamed(edges, end, merges[-1])
         edges = materialize(_simplified(edges))
 
     # Later merges are far smaller than earlier ones, so they are folded in from the last to the first.
-    labels = merges.pop() if merges else edges.withColumnRenamed("neighbour", "component")
+    labels = _label_small_graphs(edges)
     for done, merge in enumerate(reversed(merges), start=1):
         labels = _renamed(merge, "component", labels)
         if done % _JOINS_PER_PLAN == 0:
@@ -40,6 +43,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _label_small_graphs(edges: DataFrame) -> DataFrame:
+    def label(graph: pa.Table) -> pa.Table:
+        nodes, ends = np.unique([graph["node"].to_numpy(), graph["neighbour"].to_numpy()], return_inverse=True)
+        left, right = ends.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[left] != root[right]).any():
+            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+            while (root[root] != root).any():
+                root = root[root]
+        return pa.table({"graph": pa.repeat(graph["graph"][0], len(nodes)), "node": nodes, "component": nodes[root]})
+
+    return edges.groupBy("graph").applyInArrow(label, edges.withColumnRenamed("neighbour", "component").schema)
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     return (
         edges.where("node != neighbour")

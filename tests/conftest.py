@@ -12,6 +12,9 @@ from rollbook.session import build_session
 from rollbook.sources.tables import Namespace
 from tests.awkward_data import AwkwardData
 
+# The tests run many short jobs, for which the JVM's optimizing compiler costs more than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=512m -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -19,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={root / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.stream.error.file={root / 'derby.log'}",
         "spark.checkpoint.dir": str(root / "checkpoints"),
         "spark.sql.warehouse.dir": str(root / "warehouse"),
         "spark.buffer.pageSize": "1m",
@@ -50,6 +53,7 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return AwkwardData(int(os.environ.get("TEST_SEED", "1"))).write(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="session")
 def data_dir(request: pytest.FixtureRequest) -> str:
-    return request.getfixturevalue(request.param)
+    """For tests that hold on any data: the rare cases, unless ``TEST_DATA_SET`` asks for a realistic data set."""
+    return request.getfixturevalue("sample_dir" if "TEST_DATA_SET" in os.environ else "awkward_dir")
