@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.cdc.envelopes import is_captured, parse_envelopes, with_typed_row
+from rollbook.functions.calendar import utc_date
 from rollbook.functions.expressions import evaluate_once, quoted, quoted_list
 from rollbook.functions.json_values import all_children, json_type
-from rollbook.operators.ordered import OFFSET_BLOCK, BlockedWindow
+from rollbook.operators.ordered import OFFSET_BLOCK, VERSIONS_OF_ID, BlockedWindow
 from rollbook.schemas import POSITION, TABLES, SourceTable, all_columns
 from rollbook.sources.scratch import materialize
 
@@ -49,6 +51,54 @@ def topic_health(messages: DataFrame) -> DataFrame:
     return volumes.join(out_of_order, _PARTITION, "left").fillna({"out_of_order": 0})
 
 
+def message_outcomes(messages: DataFrame, tables: Sequence[SourceTable] = TABLES) -> DataFrame:
+    """The messages per topic, day of arrival and ``outcome``, for checking that an ingest accounts for them all.
+
+    An outcome is 'change', 'tombstone', 'not_captured' or the reason of a dead letter.
+    """
+    outcome = f"""CASE
+        WHEN reason IS NOT NULL THEN reason
+        WHEN {is_captured(tables)} THEN IF(image_fits, 'change', 'bad_row')
+        ELSE 'not_captured' END AS outcome"""
+    judged = with_typed_row(parse_envelopes(messages), "image", tables).selectExpr("topic", "arrived_at", outcome)
+    tombstones = messages.where("msg_value IS NULL").selectExpr("topic", "arrived_at", "'tombstone'")
+    by_day = judged.union(tombstones).groupBy("topic", utc_date("arrived_at").alias("arrival_dt"), "outcome")
+    return by_day.agg(F.count("*").alias("messages"))
+
+
+def lost_updates(messages: DataFrame, tables: Sequence[SourceTable] = TABLES) -> DataFrame:
+    """The updates and deletes that found their row other than the previous change had left it.
+
+    A change to that row was lost between ``lost_after`` and ``lost_before``. The histories cannot show this, since
+    they keep no old values and a missing update leaves a plausible sequence. Replays count once.
+    """
+
+    def row(image: str) -> str:
+        return f"struct({', '.join(f'{image}_{name} AS {name}' for name in all_columns(tables))})"
+
+    captured = parse_envelopes(messages).where(f"reason IS NULL AND {is_captured(tables)}")
+    steps = (
+        with_typed_row(with_typed_row(captured, "image", tables), "before", tables)
+        .where("image_fits")
+        .selectExpr(
+            "*",
+            "image_id AS id",
+            "timestamp_millis(ts_ms) AS cdc_ts",
+            f"CASE WHEN op = 'd' THEN {row('image')} WHEN op = 'u' AND before_fits THEN {row('before')} END AS found",
+            f"IF(op = 'd', NULL, {row('image')}) AS made",
+        )
+        .groupBy("source_table", "id", "cdc_ts", "op", "found", "made")
+        .agg(F.expr("min(struct(msg_offset, topic, partition_id)) AS sent"))
+    )
+    changes_of_row = replace(VERSIONS_OF_ID, keys=["source_table", "id"], order=["cdc_ts", "sent"])
+    return (
+        changes_of_row.lag(steps, "struct(made, cdc_ts)", "previous")
+        .where("found != previous.made")
+        .selectExpr("*", "sent.*", "previous.cdc_ts AS lost_after", "cdc_ts AS lost_before")
+        .select(*POSITION, "source_table", "id", "op", "lost_after", "lost_before")
+    )
+
+
 def schema_drift(messages: DataFrame, tables: Sequence[SourceTable] = TABLES) -> DataFrame:
     """Each member and JSON type seen in a table's row images, with declared columns that were 'absent'."""
     declared = " ".join(f"WHEN {quoted(table.name)} THEN array({quoted_list(table.columns)})" for table in tables)

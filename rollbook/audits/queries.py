@@ -28,6 +28,16 @@ def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.topic_health(read_messages(spark, data_dir))
 
 
+def message_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the ingest makes of every message, counted per topic and day of arrival."""
+    return messages.message_outcomes(read_messages(spark, data_dir))
+
+
+def before_image_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates and deletes whose old values show that an earlier update was lost."""
+    return messages.lost_updates(read_messages(spark, data_dir))
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types seen in change messages, against the declared ones."""
     return messages.schema_drift(read_messages(spark, data_dir))

@@ -31,6 +31,16 @@ RETENTION_CUT_OFF = datetime(2024, 1, 1, tzinfo=timezone.utc)
 RESTORE_MOMENT = datetime(2024, 2, 1, tzinfo=timezone.utc)
 
 
+def roster_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct students enrolled per schedule and semester."""
+    return datamart.roster_sizes(read_source(spark, data_dir, ENROLLMENT))
+
+
+def daily_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct students present per schedule and day."""
+    return datamart.session_headcounts(read_source(spark, data_dir, ATTENDANCE))
+
+
 def attendance_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table of attendees and roster size per class session."""
     fact = datamart.attendance_fact(read_sources(spark, data_dir))
@@ -68,6 +78,13 @@ def weekly_report_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.legacy_weekly_report(read_histories(spark, data_dir))
 
 
+def report_migration_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that readers of the legacy weekly report will see change when they move to the present one."""
+    histories = read_histories(spark, data_dir)
+    legacy, present = weekly.legacy_weekly_report(histories), weekly.weekly_report(histories)
+    return moved_figures(diff_rows(legacy, present, weekly.REPORT_KEY))
+
+
 def schedule_week_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster size and weekly attendees of each schedule, which the weekly report sums up."""
     school = read_histories(spark, data_dir).map(current_rows)

@@ -1,17 +1,6 @@
-WITH sessions AS (
-    SELECT schedule_id, attend_dt, count(DISTINCT student_id) AS student_attending
-    FROM course_attendance
-    WHERE student_id IS NOT NULL AND schedule_id IS NOT NULL AND attend_dt IS NOT NULL
-    GROUP BY ALL
-), rosters AS (
-    SELECT schedule_id, coalesce(semester, 0) AS semester_id, count(DISTINCT student_id) AS total_student
-    FROM enrollment
-    WHERE student_id IS NOT NULL
-    GROUP BY ALL
-)
 SELECT DISTINCT a.attend_dt, a.schedule_id, a.student_attending, coalesce(c.name, '') AS name,
     coalesce(r.semester_id, 0) AS semester_id, coalesce(r.total_student, 0) AS total_student
-FROM sessions a
+FROM ${plans/daily_attendees} a
 LEFT JOIN course_schedule s ON s.id = a.schedule_id AND a.attend_dt BETWEEN s.start_dt AND s.end_dt
 LEFT JOIN course c ON c.id = s.course_id
-LEFT JOIN rosters r ON r.schedule_id = s.id
+LEFT JOIN ${plans/roster_size} r ON r.schedule_id = s.id

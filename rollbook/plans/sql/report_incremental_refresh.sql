@@ -1,15 +1,5 @@
 WITH earlier AS (
     WITH versions AS (SELECT * FROM ${plans/stored_versions} WHERE cdc_ts < TIMESTAMPTZ '2024-12-01 00:00:00+00')
-    SELECT * RENAME (attendance_pct AS old_pct) FROM ${plans/weekly_report_of_versions}
-), later AS (
-    SELECT * RENAME (attendance_pct AS new_pct) FROM ${plans/weekly_report}
-), compared AS (
-    SELECT semester_id, week_id, course_name, max(old_pct) AS old_pct, max(new_pct) AS new_pct
-    FROM (FROM earlier UNION ALL BY NAME FROM later)
-    GROUP BY ALL
-)
-SELECT semester_id, week_id, course_name,
-    CASE WHEN old_pct IS NULL THEN 'added' WHEN new_pct IS NULL THEN 'removed' ELSE 'revised' END AS action,
-    old_pct, new_pct
-FROM compared
-WHERE (abs(new_pct - old_pct) <= 1e-9) IS NOT TRUE
+    SELECT * FROM ${plans/weekly_report_of_versions}
+), later AS ${plans/weekly_report}
+SELECT * FROM ${plans/moves_of_reports}
