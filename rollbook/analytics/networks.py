@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from rollbook.operators.components import connected_components
 from rollbook.operators.joins import matching, skew_join
 from rollbook.plans.datamart import presences, session_headcounts
 from rollbook.schemas import School
-from rollbook.sources.scratch import Scratch, materialize
+from rollbook.scratch import Scratch, materialize
 
 _SESSION = ["schedule_id", "attend_dt"]
 _STUDENT_TERM = ["semester_id", "student_id"]
@@ -84,7 +82,7 @@ def trace_contacts(attendance: DataFrame, origin: DataFrame, days: int = 28) ->
     if start is None:
         return attendance.selectExpr("student_id", "0 AS hops", "attend_dt AS exposed_on").where("false")
     scratch = Scratch(attendance.sparkSession)
-    in_period = F.col("attend_dt").between(start.attend_dt, start.attend_dt + timedelta(days))
+    in_period = F.col("attend_dt").between(start.attend_dt, F.date_add(F.lit(start.attend_dt), days))
     visits = scratch.materialize(presences(attendance).where(in_period).distinct())
 
     at_origin = (F.col("schedule_id") == start.schedule_id) & (F.col("attend_dt") == start.attend_dt)

@@ -14,7 +14,7 @@ from rollbook.functions.expressions import evaluate_once, quoted, quoted_list
 from rollbook.functions.json_values import all_children, json_type
 from rollbook.operators.ordered import OFFSET_BLOCK, VERSIONS_OF_ID, BlockedWindow
 from rollbook.schemas import POSITION, TABLES, SourceTable, all_columns
-from rollbook.sources.scratch import materialize
+from rollbook.scratch import materialize
 
 _PARTITION = ["topic", "partition_id"]
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.audits import histories, messages, source_rows
 from rollbook.cdc.envelopes import history_versions, valid_changes
 from rollbook.schemas import ATTENDANCE, TABLES, stack
+from rollbook.scratch import materialize
 from rollbook.sources.dataset import read_history, read_messages, read_source, read_sources
-from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import Namespace
 
 

@@ -32,6 +32,7 @@ from rollbook.functions.json_values import (
     member,
     with_document,
 )
+from rollbook.operators.layout import gathered
 from rollbook.schemas import (
     POSITION,
     SOURCE_SCHEMA,
@@ -132,7 +133,7 @@ def valid_changes(messages: DataFrame, tables: Sequence[SourceTable] = TABLES) -
 
 def dead_letters(decoded: DataFrame) -> DataFrame:
     """The dead letters among decoded messages, with their reason and their original bytes."""
-    return decoded.where("reason IS NOT NULL").selectExpr(*POSITION, "reason", "msg_key", "msg_value")
+    return gathered(decoded.where("reason IS NOT NULL").selectExpr(*POSITION, "reason", "msg_key", "msg_value"))
 
 
 def without_accepted_bytes(decoded: DataFrame) -> DataFrame:

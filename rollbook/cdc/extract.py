@@ -21,9 +21,9 @@ from rollbook.functions.expressions import quoted
 from rollbook.operators.joins import skew_join
 from rollbook.operators.versions import IS_LIVE, newest_versions
 from rollbook.schemas import SourceTable
+from rollbook.scratch import Scratch
 from rollbook.session import map_concurrently
 from rollbook.sources.histories import HistoryStore
-from rollbook.sources.scratch import Scratch
 from rollbook.sources.topics import Topics
 
 EXTRACT_LOAD = "extract"

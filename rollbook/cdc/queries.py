@@ -11,9 +11,9 @@ from rollbook.cdc.envelopes import dead_letters, decode_changes
 from rollbook.cdc.extract import extract_database
 from rollbook.cdc.members import merged_members
 from rollbook.schemas import ATTENDANCE, POSITION, Kind, all_columns, all_fields, stack
+from rollbook.scratch import Scratch
 from rollbook.sources.dataset import change_topics, read_history, read_messages, read_source, read_sources
 from rollbook.sources.histories import HistoryStore
-from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import Namespace, save_table
 from rollbook.sources.topics import FolderTopics, by_origin
 

@@ -151,15 +151,13 @@ def materialize(
 ) -> None:
     """Append a table's flat topic to its history."""
     records = source.stream([FLAT_TOPIC_PREFIX + table.name])
-    start_materialize(records, HistoryStore(namespace, [table]), table, relayed, every).awaitTermination()
+    start_materialize(records, _store_with_views(namespace, [table]), table, relayed, every).awaitTermination()
 
 
 @command
 def ingest(source: Topics, namespace: Namespace, topics: Names = None, every: str | None = None) -> None:
     """Append raw change messages to the four histories."""
-    store = HistoryStore(namespace)
-    store.create_current_views()
-    start_ingest(source.stream(topics), store, every).awaitTermination()
+    start_ingest(source.stream(topics), _store_with_views(namespace), every).awaitTermination()
 
 
 @command
@@ -179,7 +177,7 @@ def ingest_and_report(
     source: Topics, namespace: Namespace, reports: Namespace, topics: Names = None, run_time: datetime | None = None
 ) -> None:
     """Catch up with the change messages, then refresh the weekly report."""
-    ingest_and_refresh(source.stream(topics), HistoryStore(namespace), reports, run_time)
+    ingest_and_refresh(source.stream(topics), _store_with_views(namespace), reports, run_time)
 
 
 @command
@@ -187,7 +185,8 @@ def live_report(
     source: Topics, namespace: Namespace, reports: Namespace, topics: Names = None, every: str | None = None
 ) -> None:
     """Ingest change messages and update the weekly report after each batch."""
-    start_live_report(source.stream(topics), HistoryStore(namespace), LiveReport(reports), every).awaitTermination()
+    store = _store_with_views(namespace)
+    start_live_report(source.stream(topics), store, LiveReport(reports), every).awaitTermination()
 
 
 @command
@@ -211,6 +210,7 @@ def compact(namespace: Namespace, tables: Sequence[SourceTable] = TABLES, cut_of
     """Rewrite histories sorted and without copies, and purge the versions superseded before a cut-off."""
     for history in HistoryStore(namespace, tables).histories.values():
         compact_history(history, cut_off=cut_off)
+        print("no longer needed:", *history.superseded_folders())
 
 
 @command
@@ -243,6 +243,12 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def _store_with_views(namespace: Namespace, tables: Sequence[SourceTable] = TABLES) -> HistoryStore:
+    store = HistoryStore(namespace, tables)
+    store.create_current_views()
+    return store
+
+
 def _source_table(name: str) -> SourceTable:
     by_name = {table.name: table for table in TABLES}
     if name not in by_name:

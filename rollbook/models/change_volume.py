@@ -1,8 +1,9 @@
 """The usual rhythm of changes per table, and the hours that break it.
 
 An hour is expected to bring its share of a typical week, times the level of the days around it. The level is a
-median, so it follows terms and holidays and is not dragged along by the incident that is to be found. After the
-first aggregation a table has one row per hour, so all windows are bounded by the calendar.
+median, so it follows terms and holidays and is not dragged along by the incident that is to be found. How far
+counts stray in ordinary times is learned too, since changes come in clumps such as a whole class checking in.
+After the first aggregation a table has one row per hour, so all windows are bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from rollbook.functions.calendar import epoch_hour
 
 HOURS_PER_WEEK = 168
 DAYS_AROUND = 3
-# Bursts and silences must be off by these factors, and by this many standard deviations of a Poisson count.
+# Bursts and silences must be off by these factors, and by this many standard deviations.
 BURST_FACTOR = 3
 SILENCE_FACTOR = 10
-DEVIATIONS = 7
+DEVIATIONS = 6
+# The square of a standard normal value exceeds this one time in twenty.
+_NORMAL_SQUARE_95 = 3.84
 
 
 def hourly_changes(versions: DataFrame) -> DataFrame:
@@ -48,6 +51,14 @@ def with_expected_changes(hours: DataFrame) -> DataFrame:
     return profiled.join(levels, ["source_table", "day"]).selectExpr(*hours.columns, expected)
 
 
+def with_usual_scatter(hours: DataFrame) -> DataFrame:
+    """Add ``scatter``: how many times more than a Poisson count a table's ordinary quarter days stray."""
+    in_quarter_day = _poisson_deviations("OVER (PARTITION BY source_table, floor(hour / 6))")
+    usual = f"percentile(strayed * strayed, 0.95) OVER (PARTITION BY source_table) / {_NORMAL_SQUARE_95}"
+    strayed = hours.selectExpr("*", f"{in_quarter_day} AS strayed")
+    return strayed.selectExpr(*hours.columns, f"sqrt(greatest({usual}, 1)) AS scatter")
+
+
 def volume_anomalies(versions: DataFrame) -> DataFrame:
     """The unusual hours: 'outage', the 'catch_up' that follows one, or 'bulk_edit'.
 
@@ -55,18 +66,23 @@ def volume_anomalies(versions: DataFrame) -> DataFrame:
     how far the hour, or its silent stretch, is from the expected count.
     """
     in_time_order = "OVER (PARTITION BY source_table ORDER BY hour)"
-    in_stretch = "OVER (PARTITION BY source_table, silent, stretch)"
+    in_stretch = _poisson_deviations("OVER (PARTITION BY source_table, silent, stretch)")
     outage = f"silent AND deviations <= -{DEVIATIONS}"
     finding = f"""CASE
         WHEN {outage} THEN 'outage'
         WHEN changes >= {BURST_FACTOR} * expected AND deviations >= {DEVIATIONS}
             THEN IF(lag({outage}) {in_time_order}, 'catch_up', 'bulk_edit') END AS finding"""
     return (
-        with_expected_changes(hourly_changes(versions))
+        with_usual_scatter(with_expected_changes(hourly_changes(versions)))
         .selectExpr("*", f"changes * {SILENCE_FACTOR} <= expected AS silent")
         .selectExpr("*", f"count_if(NOT silent) {in_time_order} AS stretch")
-        .selectExpr("*", f"2 * (sqrt(sum(changes) {in_stretch}) - sqrt(sum(expected) {in_stretch})) AS deviations")
+        .selectExpr("*", f"{in_stretch} / scatter AS deviations")
         .selectExpr("*", "timestamp_seconds(hour * 3600) AS hour_start", finding)
         .where("finding IS NOT NULL")
         .select("source_table", "hour_start", "changes", "expected", "deviations", "finding")
     )
+
+
+def _poisson_deviations(over: str) -> str:
+    """The square root of a Poisson count has a standard deviation of about one half, whatever its mean."""
+    return f"2 * (sqrt(sum(changes) {over}) - sqrt(sum(expected) {over}))"

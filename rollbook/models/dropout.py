@@ -14,7 +14,7 @@ from rollbook.analytics.sessions import DAY_COUNT, PAIR, among_sessions, attende
 from rollbook.models.linear import LinearScore, feature_vector
 from rollbook.operators.joins import skew_join
 from rollbook.schemas import School
-from rollbook.sources.scratch import materialize
+from rollbook.scratch import materialize
 
 EARLY_WEEKS = range(4)
 FINAL_DAYS = 28

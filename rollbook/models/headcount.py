@@ -12,7 +12,7 @@ from rollbook.analytics.sessions import PAIR
 from rollbook.models.linear import LinearScore, feature_vector
 from rollbook.plans.datamart import session_headcounts
 from rollbook.schemas import School
-from rollbook.sources.scratch import materialize
+from rollbook.scratch import materialize
 
 FEATURES = ["last_session", "last_three", "last_eight", "opening_roster", "roster", "newly_enrolled"]
 

@@ -10,8 +10,8 @@ from rollbook.analytics.sessions import DAY_COUNT, PAIR, among_sessions, attende
 from rollbook.models.linear import feature_vector
 from rollbook.operators.joins import skew_join
 from rollbook.schemas import School
+from rollbook.scratch import materialize
 from rollbook.session import map_concurrently
-from rollbook.sources.scratch import materialize
 
 HALVES = ("early", "late")
 RATES = ["early_rate", "late_rate"]

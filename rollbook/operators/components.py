@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import skew_join
-from rollbook.sources.scratch import materialize
+from rollbook.scratch import materialize
 
 _JOINS_PER_PLAN = 6
 

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+_TASKS_PER_SPLIT = 8
+
 
 def clustered(rows: DataFrame, sort_key: Sequence[str], tie_breakers: Sequence[str] = ()) -> DataFrame:
     """Sort rows into files with consecutive key ranges, so that Parquet statistics let readers skip most.
@@ -21,7 +23,12 @@ def spread(scan: DataFrame, column: str) -> DataFrame:
     """Deal out a scan with too few splits to keep the cores busy, ahead of costly work on each row.
 
     Compressed messages and lines are far cheaper to read than to parse. A large input has splits enough and is
-    not shuffled.
+    not shuffled, and a small one is not shredded over all the cores of a large cluster.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, column) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(min(splits * _TASKS_PER_SPLIT, cores), column) if 0 < splits * 2 <= cores else scan
+
+
+def gathered(rare_rows: DataFrame) -> DataFrame:
+    """Pack the few rows that a filter leaves into files of a sensible size, instead of a tiny one per task."""
+    return rare_rows.hint("rebalance")

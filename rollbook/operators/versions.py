@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.calendar import as_utc, utc_date
-from rollbook.operators.joins import matching
 
 IS_LIVE = "op != 'd'"
 NEWEST_FIRST = "cdc_ts DESC, cdc_seq DESC"
@@ -57,18 +56,3 @@ def rows_as_of(history: DataFrame, moment: datetime) -> DataFrame:
 def end_of_day_versions(history: DataFrame) -> DataFrame:
     """The last version of each id on each UTC day (``change_dt``), which bounds an id's rows by the calendar."""
     return newest_versions(history.withColumn("change_dt", utc_date("cdc_ts")), ["id", "change_dt"])
-
-
-def values_ever_held(history: DataFrame, changed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values that any version of the ``changed`` ids has in ``columns``: where the rows are and were."""
-    return matching(history, changed.select("id").distinct()).select(*columns)
-
-
-def current_rows_within(history: DataFrame, scope: DataFrame) -> DataFrame:
-    """The current rows that match a row of ``scope``, resolving only the ids that ever did.
-
-    Filtering the versions and then resolving them would be wrong: a row that has moved out of the scope would
-    show up with its last version inside it.
-    """
-    candidates = matching(history, scope).select("id").distinct()
-    return matching(current_rows(matching(history, candidates)), scope)

@@ -9,16 +9,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.folders import Folder
 from rollbook.functions import csv_fields
 from rollbook.functions.expressions import evaluate_once, quoted
 from rollbook.operators.joins import skew_join
-from rollbook.operators.layout import clustered
+from rollbook.operators.layout import clustered, gathered
 from rollbook.plans.datamart import export_datamart
 from rollbook.schemas import TABLES, Field, Kind, School, SourceTable, all_columns, all_fields, stack
+from rollbook.scratch import Scratch
 from rollbook.session import cached, run_together
 from rollbook.sources.csv_files import number_lines, scan_exports, write_exchange_files
-from rollbook.sources.folders import Folder
-from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import Namespace, Table
 
 REJECT_SCHEMA = "file_name string, line_no bigint, source_table string, reason string, line_text string"
@@ -77,7 +77,8 @@ def parse_lines(lines: DataFrame, tables: Sequence[SourceTable] = TABLES) -> Dat
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where("status = 'rejected'").select("file_name", "line_no", "source_table", "reason", "line_text")
+    rejected = parsed.where("status = 'rejected'")
+    return gathered(rejected.select("file_name", "line_no", "source_table", "reason", "line_text"))
 
 
 def load_log(parsed: DataFrame) -> DataFrame:

@@ -7,15 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from rollbook.operators.joins import matching
-from rollbook.operators.versions import current_rows, current_rows_within, values_ever_held
+from rollbook.operators.lookups import current_rows_within, values_ever_held
+from rollbook.operators.versions import current_rows
 from rollbook.plans.weekly import REPORT_KEY, REPORT_SCHEMA, report_from_members, roster_members, schedule_names
 from rollbook.schemas import School
-from rollbook.session import map_concurrently
+from rollbook.scratch import Scratch
+from rollbook.session import map_concurrently, run_together
 from rollbook.sources.keyed_tables import DerivedTable
-from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import Namespace
 
 _PAIR = ["schedule_id", "student_id"]
+_MOST_VERSIONS_TO_TRACE = 5_000_000
 _MEMBER_SCHEMA = "schedule_id string, student_id string, semester_id string, weeks bigint"
 
 
@@ -46,9 +48,12 @@ class LiveReport:
         self._report.replace(report_from_members(self._members.read(), schedule_names(school.schedule, school.course)))
 
     def refresh(self, histories: School, changed: School, load_id: str) -> None:
-        """Update, or rebuild after a backlog of more than ``rebuild_share`` of all versions, where that is cheaper."""
+        """Update the report, or rebuild it where that is cheaper: after a backlog of many new versions.
+
+        Many is more than ``rebuild_share`` of all versions, or more than a lookup could broadcast.
+        """
         new, total = map_concurrently(self.namespace.spark, _row_count, [changed, histories])
-        if new > self._rebuild_share * total:
+        if new > min(self._rebuild_share * total, _MOST_VERSIONS_TO_TRACE):
             self.build(histories)
         elif new:
             self.update(histories, changed, load_id)
@@ -58,10 +63,8 @@ class LiveReport:
         if self.namespace.loads.finish(load_id):
             return
         with Scratch(self.namespace.spark) as scratch:
-            pairs = scratch.materialize(_affected_pairs(histories, changed))
-            members = roster_members(
-                current_rows_within(histories.enrollment, pairs), current_rows_within(histories.attendance, pairs)
-            )
+            pairs = _affected_pairs(histories, changed, scratch)
+            members = _members_within(histories, pairs, scratch)
             member_load = self._members.as_load(self._members.differences(members, pairs))
             courses = _affected_courses(histories, changed, pairs)
             member_load, courses = map_concurrently(scratch.spark, scratch.materialize, [member_load, courses])
@@ -85,19 +88,33 @@ def moved_figures(differences: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     ).where(f"action != 'revised' OR abs(new_pct - old_pct) > {tolerance}")
 
 
-def _affected_pairs(histories: School, changed: School) -> DataFrame:
-    enrolled = values_ever_held(histories.enrollment, changed.enrollment, _PAIR)
-    return enrolled.union(values_ever_held(histories.attendance, changed.attendance, _PAIR)).dropna().distinct()
+def _affected_pairs(histories: School, changed: School, scratch: Scratch) -> DataFrame:
+    """Every student and schedule that a changed enrollment or check-in belongs or once belonged to."""
+    enrolled, attended = run_together(
+        scratch.spark,
+        lambda: values_ever_held(histories.enrollment, changed.enrollment, _PAIR, scratch),
+        lambda: values_ever_held(histories.attendance, changed.attendance, _PAIR, scratch),
+    )
+    return scratch.materialize(enrolled.union(attended).distinct())
+
+
+def _members_within(histories: School, pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    enrollment, attendance = run_together(
+        scratch.spark,
+        lambda: current_rows_within(histories.enrollment, pairs, scratch),
+        lambda: current_rows_within(histories.attendance, pairs, scratch),
+    )
+    return roster_members(enrollment, attendance)
 
 
 def _affected_courses(histories: School, changed: School, pairs: DataFrame) -> DataFrame:
     """Every name under which a changed course, schedule or roster ever was reported, with its present schedules."""
-    schedules = changed.schedule.select("id").union(pairs.select("schedule_id"))
-    courses = changed.course.select("id").union(values_ever_held(histories.schedule, schedules, ["course_id"]))
-    names = values_ever_held(histories.course, courses, ["name"]).selectExpr("coalesce(name, '') AS course_name")
+    schedules = changed.schedule.select("id").union(pairs.select("schedule_id")).distinct()
+    courses = changed.course.select("id").union(matching(histories.schedule, schedules).select("course_id")).distinct()
+    names = matching(histories.course, courses).selectExpr("coalesce(name, '') AS course_name").distinct()
     present = schedule_names(current_rows(histories.schedule), current_rows(histories.course))
-    # A name that no schedule has any more is listed without one, so that its figures are removed.
-    return matching(present, names.distinct()).unionByName(names.distinct(), allowMissingColumns=True)
+    # Each name is also listed without a schedule, so that the figures of one that has none left are removed.
+    return matching(present, names).unionByName(names, allowMissingColumns=True)
 
 
 def _row_count(school: School) -> int:

@@ -12,6 +12,7 @@ from rollbook.operators.versions import captured_before, captured_since, current
 from rollbook.plans import csv_exchange, datamart, history_upkeep, timelines, weekly
 from rollbook.plans.live_report import LiveReport, moved_figures
 from rollbook.schemas import ATTENDANCE, ENROLLMENT, SCHEDULE, TABLES, SourceTable, all_columns, stack
+from rollbook.scratch import Scratch
 from rollbook.sources.csv_files import read_exchange_files
 from rollbook.sources.dataset import (
     read_csv_lines,
@@ -21,7 +22,6 @@ from rollbook.sources.dataset import (
     read_source,
     read_sources,
 )
-from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import Namespace, Table, save_table
 
 REPORT_BACKFILL_TIME = datetime(2024, 10, 1, tzinfo=timezone.utc)

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.sources.folders import Folder
+from rollbook.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,8 +27,7 @@ class Scratch(Folder):
     """A newly made working folder. It is removed when its ``with`` block ends, or else with the application."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self.name = f"rollbook_{uuid4().hex}"
-        super().__init__(spark, f"{shared_root(spark)}/{self.name}")
+        super().__init__(spark, f"{shared_root(spark)}/rollbook_{uuid4().hex}")
         self.create()
         self._file_system.deleteOnExit(self._hadoop_path)
 

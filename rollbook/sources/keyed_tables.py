@@ -51,8 +51,9 @@ class KeyedTable:
         ``scope`` holds values of some key columns and narrows the versions before any is shuffled. ``pending``
         is a load that has not been stored yet.
         """
-        versions = self.versions.read()
-        overlapping = pending is not None or self.versions.load_count() > 1
+        edition = self.versions.edition
+        versions = self.versions.read(edition)
+        overlapping = pending is not None or len(edition.names()) > 1
         if pending is not None:
             versions = versions.unionByName(pending)
         if scope is not None:

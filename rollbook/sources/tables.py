@@ -7,15 +7,18 @@ running. Each table has one writing job at a time.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rollbook.folders import Folder, Loads
 from rollbook.functions.expressions import quoted
+from rollbook.scratch import Scratch
 from rollbook.session import map_concurrently
-from rollbook.sources.folders import Folder, Loads
-from rollbook.sources.scratch import Scratch
+
+_MARK = "rollbook.layout"
 
 
 def _edition_name(number: int) -> str:
@@ -72,21 +75,25 @@ class Table:
         self.namespace = namespace
         self.name = name
         self.qualified_name = f"`{namespace.name}`.`{name}`"
-        self.schema = schema
+        self._root = namespace.folder / name
         self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
         if self.spark.catalog.tableExists(self.qualified_name):
-            self._add_missing_columns()
-            self._point_catalog_at_edition()
+            self._reopen()
         else:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified_name} ({schema}) USING parquet "
-                f"OPTIONS (recursiveFileLookup 'true') LOCATION {quoted(self.edition.create().path)}"
+                f"OPTIONS (recursiveFileLookup 'true') TBLPROPERTIES ('{_MARK}' = 'editions') "
+                f"LOCATION {quoted(self.edition.create().path)}"
             )
 
     @property
     def columns(self) -> list[str]:
         return list(self._types)
 
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self._types.items())
+
     @property
     def edition(self) -> Folder:
         return self.namespace.edition(self.name)
@@ -97,16 +104,20 @@ class Table:
     def revision(self) -> int:
         """A number that rises with every append and every replacement."""
         edition = self.edition
-        return int(edition.path.rsplit("/", 1)[1]) + len(edition.names())
+        return int(edition.name) + len(edition.names())
+
+    def superseded_folders(self) -> list[str]:
+        """The earlier editions, which may be deleted once the readers that began before they were replaced are done."""
+        return [(self._root / name).path for name in self._root.names()[:-1]]
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not show in the returned DataFrame."""
-        return self.spark.read.schema(self.schema).parquet(self.edition.path, recursiveFileLookup=True)
+    def read(self, folder: Folder | None = None) -> DataFrame:
+        """The rows as they are now, or those in one of the table's folders. Later writes do not show in the result."""
+        return self.spark.read.schema(self.schema).parquet((folder or self.edition).path, recursiveFileLookup=True)
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load of the namespace added; or all rows, if a rewrite has since mixed them in."""
         load = self.edition / Loads.folder_name(load_id)
-        return self.spark.read.schema(self.schema).parquet(load.path) if load.exists() else self.read()
+        return self.read(load if load.exists() else None)
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         self.namespace.append(f"{self.name}-{load_id}", {self: rows})
@@ -117,13 +128,12 @@ class Table:
         Rows that derive from the table itself should name the revision they were read at. The replacement is
         then refused if it would lose a load that arrived since.
         """
-        root = self.namespace.folder / self.name
-        staged = root.staging()
+        staged = self._root.staging()
         self.write(rows, staged / "base")
         revision = self.revision()
         if based_on not in (None, revision):
             raise RuntimeError(f"{self.qualified_name} was written to while it was being rewritten")
-        staged.rename(root / _edition_name(revision + 1))
+        staged.rename(self._root / _edition_name(revision + 1))
         self._point_catalog_at_edition()
 
     def write(self, rows: DataFrame, folder: Folder) -> None:
@@ -132,10 +142,19 @@ class Table:
         typed = [f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in self._types.items()]
         rows.selectExpr(*typed).write.parquet(folder.path)
 
-    def _add_missing_columns(self) -> None:
-        known = set(self.spark.table(self.qualified_name).columns)
+    def _reopen(self) -> None:
+        """Bring the catalog's entry up to date, unless it is some other table of the same name."""
+        entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified_name} AS JSON").first()[0])
+        if _MARK not in entry.get("table_properties", {}):
+            raise ValueError(f"{self.qualified_name} exists, but was not made by this library")
+        known = {column["name"] for column in entry["columns"]}
         if added := [f"{name} {kind}" for name, kind in self._types.items() if name not in known]:
             self.spark.sql(f"ALTER TABLE {self.qualified_name} ADD COLUMNS ({', '.join(added)})")
+        # Columns that a newer job has added are kept, so that a rewrite by an older one does not drop them.
+        if known - set(self._types):
+            self._types |= dict(self.spark.table(self.qualified_name).dtypes)
+        if not entry["location"].endswith(self.edition.name):
+            self._point_catalog_at_edition()
 
     def _point_catalog_at_edition(self) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified_name} SET LOCATION {quoted(self.edition.path)}")

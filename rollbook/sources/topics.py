@@ -11,9 +11,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.folders import Folder, Loads
 from rollbook.schemas import MESSAGE_SCHEMA, POSITION
-from rollbook.sources.folders import Folder, Loads
-from rollbook.sources.scratch import Scratch
+from rollbook.scratch import Scratch
 
 PARTITIONS_PER_TOPIC = 5
 # The position that a forwarded message was read from.

@@ -10,8 +10,8 @@ from rollbook.cdc.envelopes import valid_changes
 from rollbook.operators.joins import matching, skew_join
 from rollbook.operators.ordered import BlockedWindow
 from rollbook.schemas import ATTENDANCE, ENROLLMENT, POSITION, POSITION_SCHEMA, School
+from rollbook.scratch import Scratch
 from rollbook.sources.keyed_tables import KeyedTable
-from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import Namespace, Table
 from rollbook.streaming.batches import LiveTable
 

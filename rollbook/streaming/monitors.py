@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.cdc.envelopes import valid_changes
-from rollbook.operators.versions import current_rows_within, newest_versions, values_ever_held
+from rollbook.operators.lookups import current_rows_within, values_ever_held
+from rollbook.operators.versions import IS_LIVE, newest_versions
 from rollbook.plans.datamart import session_headcounts
 from rollbook.schemas import ATTENDANCE
+from rollbook.scratch import Scratch
 from rollbook.session import cached
 from rollbook.sources.keyed_tables import DerivedTable, KeyedTable
-from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import Namespace
 from rollbook.streaming.batches import LiveTable, start_batches
 from rollbook.streaming.replicas import replica_table
@@ -77,10 +78,17 @@ class LiveHeadcounts(LiveTable):
         stored = self._check_ins.versions
         with Scratch(self.namespace.spark) as scratch:
             changes = scratch.materialize(newest_versions(valid_changes(batch, [ATTENDANCE]).select(stored.columns)))
-            versions = stored.read().unionByName(changes)
-            sessions = scratch.materialize(values_ever_held(versions, changes, _SESSION).dropna().distinct())
-            recounted = session_headcounts(current_rows_within(versions, sessions))
-            corrections = self._headcounts.as_load(self._headcounts.differences(recounted, sessions))
+            corrections = self._headcounts.as_load(self._recount(changes, scratch))
             self.namespace.append(load_id, {stored: changes, self._headcounts.versions: corrections})
         self._check_ins.compact_if_due()
         self._headcounts.compact_if_due()
+
+    def _recount(self, changes: DataFrame, scratch: Scratch) -> DataFrame:
+        """How the headcounts differ once the changes, at most one per id, apply."""
+        stored = self._check_ins.versions
+        if not stored.load_count():
+            return self._headcounts.differences(session_headcounts(changes.where(IS_LIVE)))
+        versions = stored.read().unionByName(changes)
+        sessions = scratch.materialize(values_ever_held(versions, changes, _SESSION, scratch).distinct())
+        recounted = session_headcounts(current_rows_within(versions, sessions, scratch))
+        return self._headcounts.differences(recounted, sessions)

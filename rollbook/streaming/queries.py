@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.cdc.flat import FLAT_TOPIC_PREFIX
 from rollbook.plans.weekly import refresh_report
 from rollbook.schemas import POSITION, SCHEDULE, SOURCE_SCHEMA, TABLES, VERSION_COLUMNS, all_columns, stack
+from rollbook.scratch import Scratch
 from rollbook.session import run_together
 from rollbook.sources.dataset import change_topics, flat_topics, read_histories, read_sources
 from rollbook.sources.histories import HistoryStore
-from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import Namespace
 from rollbook.sources.topics import FolderTopics, by_origin
 from rollbook.streaming.check_ins import EnrichedCheckIns, FirstVisits

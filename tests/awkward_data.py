@@ -20,7 +20,7 @@ SOURCE_FILES = ("course", "course_schedule", "enrollment", "course_attendance")
 HISTORY_FILES = ("course_history", "schedule_history", "enrollment_history", "attendance_history")
 ROWS = {"course": 9, "schedule": 12, "enrollment": 90, "course_attendance": 900}
 
-NAMES = ["Optics", "Optics", "optics", " Optics ", "", 'A, "B"', "a\\b", "one\ntwo", "one\r\ntwo\r", "\u00e9", "e\u0301"]
+NAMES = ["Optics", "Optics", "optics", " Optics ", "", 'A, "B"', "a\\b", "one\ntwo", "a\r\nb\r", "\u00e9", "e\u0301"]
 WEEKDAY_LISTS = ["2,4,6", "1,7", "3", "3,3", "", "2, 4", "0,3,8", "6,,2", "Tue", "4\n", "1,2,3,4,5,6,7"]
 # Moments at and around those that the queries single out.
 STORED_AT = ["2023-12-31T23:59:59.999", "2024-01-01", "2024-01-09", "2024-02-01", "2024-10-01", "2024-12-01"]

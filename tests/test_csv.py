@@ -9,8 +9,8 @@ import pytest
 
 from rollbook.plans.csv_exchange import HELD_BACK_FOLDER, CsvWarehouse, export_tables, parse_lines
 from rollbook.schemas import ATTENDANCE, COURSE, CSV_LINE_SCHEMA, SCHEDULE
+from rollbook.scratch import Scratch
 from rollbook.sources.csv_files import number_lines, scan_exports
-from rollbook.sources.scratch import Scratch
 from rollbook.streaming.landing import start_folder_load
 from tests.compare import assert_rows, rows_of
 from tests.samples import day, frame

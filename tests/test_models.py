@@ -49,7 +49,8 @@ def test_dropout_risk_ranks_later_dropouts_above_the_others(spark, sample_dir):
 def test_dropout_features_do_not_see_beyond_the_first_four_weeks(spark, sample_dir):
     sources = read_sources(spark, sample_dir)
     starts = sources.schedule.selectExpr("id AS schedule_id", "start_dt")
-    early = sources._replace(attendance=sources.attendance.join(starts, "schedule_id").where("attend_dt < start_dt + 28"))
+    first_weeks = sources.attendance.join(starts, "schedule_id").where("attend_dt < start_dt + 28")
+    early = sources._replace(attendance=first_weeks)
     assert_rows(dropout_cases(early).drop("dropped"), dropout_cases(sources).drop("dropped"))
 
 

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from rollbook.operators.components import connected_components
 from rollbook.operators.diff import diff_rows
 from rollbook.operators.layout import clustered, spread
+from rollbook.operators.lookups import current_rows_within
 from rollbook.operators.ordered import BlockedWindow
-from rollbook.operators.versions import current_rows, current_rows_within, rows_as_of
+from rollbook.operators.versions import current_rows, rows_as_of
 from rollbook.schemas import COURSE
+from rollbook.scratch import Scratch
 from tests.compare import assert_rows, rows_of
 from tests.samples import frame, history, moment
 
@@ -52,8 +54,8 @@ def test_a_row_is_absent_after_a_delete_and_back_after_a_new_create(spark):
 def test_a_row_that_left_the_scope_is_not_found_by_its_old_version(spark):
     moved_out = [("c", "2024-01-01", 1, "1", "in"), ("u", "2024-01-02", 2, "1", "out")]
     moved_in = [("c", "2024-01-01", 3, "2", "out"), ("u", "2024-01-02", 4, "2", "in")]
-    found = current_rows_within(history(spark, COURSE, moved_out + moved_in), frame(spark, "name string", [("in",)]))
-    assert_rows(found, [("2",)], "id")
+    versions, scope = history(spark, COURSE, moved_out + moved_in), frame(spark, "name string", [("in",)])
+    assert_rows(current_rows_within(versions, scope, Scratch(spark)), [("2",)], "id")
 
 
 def test_diff_treats_nulls_as_equal_in_keys_and_values(spark):
@@ -76,7 +78,7 @@ def test_clustering_cuts_a_hot_key_into_several_ranges(spark):
 def test_spread_shuffles_only_an_input_with_few_splits(spark):
     wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(wide, "id") is wide
-    assert spread(wide.coalesce(1), "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(wide.coalesce(1), "id").rdd.getNumPartitions() == min(8, spark.sparkContext.defaultParallelism)
 
 
 @pytest.mark.parametrize("edges_per_task", [20, 1000])

@@ -97,8 +97,8 @@ def test_the_live_report_follows_a_single_change_in_any_table(spark, awkward_dir
     cut = moment("2024-10-01")
     known, nothing = histories.map(lambda rows: captured_before(rows, cut)), histories.map(lambda rows: rows.limit(0))
     report.build(known)
-    for name, ids in [("course", "id < 4"), ("schedule", "id < 3"), ("enrollment", "id < 9"), ("attendance", "id < 40")]:
-        changes = captured_since(getattr(histories, name), cut).where(ids)
+    for name, ids in {"course": 4, "schedule": 3, "enrollment": 9, "attendance": 40}.items():
+        changes = captured_since(getattr(histories, name), cut).where(f"id < {ids}")
         known = known._replace(**{name: getattr(known, name).union(changes)})
         before = set(rows_of(report.read()))
         for _ in range(2):

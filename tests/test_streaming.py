@@ -133,7 +133,8 @@ def test_the_relay_publishes_each_row_image_with_its_version(spark, data_dir):
         table, op, time = sent["source"]["table"], sent["op"], sent["ts_ms"]
         version = {"op": op, "cdc_ts": time, "source_table": table, "cdc_seq": raw["msg_offset"]}
         record = json.dumps(sent["before" if op == "d" else "after"] | version, sort_keys=True)
-        expected[raw["topic"], raw["partition_id"], raw["msg_offset"]] = (f"L1_datalake_{table}", table, record, op, time)
+        position = raw["topic"], raw["partition_id"], raw["msg_offset"]
+        expected[position] = (f"L1_datalake_{table}", table, record, op, time)
     published = rows_of(cdc_relay(spark, data_dir))
     found = {row[:3]: (*row[3:5], json.dumps(json.loads(row[5]), sort_keys=True), *row[6:]) for row in published}
     assert found == expected and len(published) == len(expected)
@@ -167,7 +168,8 @@ def test_a_history_gains_a_column_between_two_runs(spark, namespace, tmp_path):
 
 def test_a_second_replay_of_dead_letters_adds_nothing(spark, namespace):
     store = HistoryStore(namespace, [ATTENDANCE])
-    sent = [envelope(ATTENDANCE.name, "c", 5, id=1, attend_dt=text) for text in ("2024-02-29", "2023-02-29", "2024-2-9")]
+    dates = ("2024-02-29", "2023-02-29", "2024-2-9")
+    sent = [envelope(ATTENDANCE.name, "c", 5, id=1, attend_dt=text) for text in dates]
     ingest_batch(messages(spark, [*sent, b"not JSON"], first_offset=7), store, "batch")
 
     assert_rows(replay_dead_letters(store), [(7, True), (8, False), (9, False)], "msg_offset", "recovered")

@@ -6,13 +6,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from rollbook.folders import Folder
 from rollbook.plans.history_upkeep import CurrentTable, compact_history
 from rollbook.plans.queries import sorted_table_write
 from rollbook.schemas import ATTENDANCE, COURSE
+from rollbook.scratch import Scratch, shared_root
 from rollbook.sources.dataset import read_source
-from rollbook.sources.folders import Folder
 from rollbook.sources.keyed_tables import DerivedTable, KeyedTable
-from rollbook.sources.scratch import Scratch, shared_root
 from rollbook.sources.tables import Namespace, Table
 from tests.compare import assert_rows, rows_of
 from tests.samples import frame, history, moment
@@ -60,8 +60,9 @@ def test_a_load_that_stopped_between_two_tables_is_finished_and_not_written_agai
 def test_a_reader_keeps_its_rows_across_a_replacement(spark, namespace):
     table = Table(namespace, "numbers", "id bigint")
     table.append(spark.range(1), "first")
-    reader = table.read()
+    reader, first_edition = table.read(), table.edition.path
     table.replace(spark.range(5, 6))
+    assert table.superseded_folders() == [first_edition]
     assert_rows(reader, [(0,)])
     assert_rows(spark.table(table.qualified_name), [(5,)])
 
@@ -83,6 +84,17 @@ def test_a_table_is_found_again_by_a_catalog_that_never_knew_it_and_can_be_widen
     wider.append(frame(spark, "label string, id int", [("one", 1)]), "wider")
     assert_rows(spark.table(wider.qualified_name), [(0, None), (1, "one")])
 
+    outdated = Table(reopened, "numbers", "id bigint")
+    outdated.replace(outdated.read())
+    assert_rows(wider.read(), [(0, None), (1, "one")])
+
+
+def test_a_foreign_table_of_the_same_name_is_left_alone(spark, namespace):
+    spark.range(1).write.saveAsTable(f"{namespace.name}.numbers")
+    with pytest.raises(ValueError, match="not made by this library"):
+        Table(namespace, "numbers", "id bigint")
+    assert_rows(spark.table(f"{namespace.name}.numbers"), [(0,)])
+
 
 def test_a_delete_outlives_compaction_so_that_a_late_version_stays_dead(spark, namespace):
     schema = "key string, version int, gone boolean"
