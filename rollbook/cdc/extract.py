@@ -19,7 +19,7 @@ from rollbook.cdc.envelopes import valid_changes
 from rollbook.functions.calendar import epoch_millis
 from rollbook.functions.expressions import quoted
 from rollbook.operators.joins import skew_join
-from rollbook.operators.versions import IS_LIVE, newest_versions
+from rollbook.operators.versions import IS_LIVE, captured_since, newest_versions
 from rollbook.schemas import SourceTable
 from rollbook.scratch import Scratch
 from rollbook.session import map_concurrently
@@ -67,8 +67,10 @@ def extract_database(
         time.sleep(capture_lag_seconds)
         second_mark = scratch.materialize(end_offsets(log.read()))
 
-        meanwhile = valid_changes(up_to_mark(after_mark(log.read(), first_mark), second_mark), store.tables)
-        outcomes = scratch.materialize(newest_versions(meanwhile.drop("msg_key", "msg_value"), ["source_table", "id"]))
+        arrived = valid_changes(up_to_mark(after_mark(log.read(), first_mark), second_mark), store.tables)
+        # What was captured before the start is in the rows already, and a late copy of it must not undo them.
+        meanwhile = captured_since(arrived, started_at).drop("msg_key", "msg_value")
+        outcomes = scratch.materialize(newest_versions(meanwhile, ["source_table", "id"]))
         snapshots = {
             store.histories[table]: _snapshot_versions(rows, outcomes, table, started_at)
             for table, rows in zip(store.tables, reads)

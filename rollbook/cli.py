@@ -172,6 +172,12 @@ def refresh_report(namespace: Namespace, reports: Namespace, run_time: datetime
     weekly.refresh_report(HistoryStore(namespace).read_school(), reports, run_time)
 
 
+@command
+def update_report(namespace: Namespace, reports: Namespace) -> None:
+    """Bring the live report up to date from the versions stored since its last update."""
+    LiveReport(reports).catch_up(HistoryStore(namespace))
+
+
 @command
 def ingest_and_report(
     source: Topics, namespace: Namespace, reports: Namespace, topics: Names = None, run_time: datetime | None = None

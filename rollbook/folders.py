@@ -14,6 +14,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# A file stream would otherwise skip, without a word, a file that is a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class Folder:
     """A path, with the few operations on names that the jobs need. No data passes through here."""
@@ -61,10 +64,8 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The full paths of the entries below this folder that match a Hadoop glob pattern."""
-        entries = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        return sorted(entry.getPath().toString() for entry in entries)
+    def entry_count(self) -> int:
+        return len(self._file_system.listStatus(self._hadoop_path))
 
     def staging(self) -> Folder:
         """A new, hidden place in this folder for a write that is not to be seen yet."""
@@ -90,22 +91,18 @@ class Folder:
 class Loads:
     """Applies each named load exactly once, even if it spans several destinations and the job dies midway.
 
-    A load is first written whole, one ``part=NAME`` folder per destination, and renamed to ``_loads/LOAD_ID``.
-    That rename decides that it happened. Its parts then move to their destinations, a step that any later
-    run can finish, and the emptied folder stays as the record that makes a repeat do nothing.
+    A load is first written whole, one ``part=NAME`` folder per destination, and renamed to its id. That rename
+    decides that it happened. Each part then becomes the folder ``destination(NAME, LOAD_ID)``, a step that any later
+    run can finish, and the emptied folder is kept in ``_loads`` as the record that makes a repeat do nothing.
     """
 
     PART = "part"
 
-    def __init__(self, root: Folder, destination: Callable[[str], Folder]) -> None:
-        self._decided = root / "_loads"
+    def __init__(self, root: Folder, destination: Callable[[str, str], Folder]) -> None:
+        self._finished = root / "_loads"
+        self._decided = self._finished / "_decided"
         self._destination = destination
 
-    @staticmethod
-    def folder_name(load_id: str) -> str:
-        """What a load's folder is called in each of its destinations."""
-        return f"load-{load_id}"
-
     def apply(self, load_id: str, write: Callable[[Folder], object]) -> None:
         if not self.finish(load_id):
             staged = self._decided.staging()
@@ -117,13 +114,14 @@ class Loads:
         """Whether the load has happened. If so, all its parts are in place afterwards."""
         load = self._decided / load_id
         if not load.exists():
-            return False
+            return (self._finished / load_id).exists()
         for part in load.names():
-            destination = self._destination(part.removeprefix(f"{self.PART}="))
-            (load / part).rename(destination / self.folder_name(load_id))
+            (load / part).rename(self._destination(part.removeprefix(f"{self.PART}="), load_id))
+        load.rename(self._finished / load_id)
         return True
 
-    def finish_all(self) -> None:
-        """Complete every load that a stopped run left half moved."""
-        for load_id in {path.split("/")[-2] for path in self._decided.glob(f"[^_]*/{self.PART}=*")}:
-            self.finish(load_id)
+    def finish_all(self, prefix: str = "") -> None:
+        """Complete the loads that a stopped run left half moved, of those whose id starts with the prefix."""
+        for load_id in self._decided.names():
+            if load_id.startswith(prefix):
+                self.finish(load_id)

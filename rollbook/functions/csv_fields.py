@@ -6,6 +6,8 @@ year after 2000. Its writer changes line breaks inside fields. The format allows
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from rollbook.functions.expressions import quoted
 from rollbook.schemas import Kind, SourceTable
 
@@ -50,7 +52,8 @@ def parse_field(text: str, kind: Kind) -> str:
     """The value that a field's text stands for, or null if it is not one of that kind."""
     if kind is Kind.DATE:
         year = f"{FIRST_YEAR} + pmod(try_cast(right({text}, 2) AS int) - {FIRST_YEAR}, 100)"
-        month = f"find_in_set(upper(substr({text}, 4, 3)), '{MONTHS}')"
+        # upper() would first load the case tables of all Unicode, which takes each executor seconds.
+        month = f"find_in_set(translate(substr({text}, 4, 3), '{ascii_lowercase}', '{ascii_uppercase}'), '{MONTHS}')"
         iso = f"concat({year}, '-', {month}, '-', left({text}, 2))"
         return f"CASE WHEN {text} RLIKE {_DATE} THEN try_cast({iso} AS date) END"
     if kind in (Kind.ID, Kind.NUMBER):

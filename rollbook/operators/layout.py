@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 _TASKS_PER_SPLIT = 8
+_BYTES_WORTH_A_TASK = 128 * 1024
 
 
 def clustered(rows: DataFrame, sort_key: Sequence[str], tie_breakers: Sequence[str] = ()) -> DataFrame:
@@ -22,11 +23,13 @@ def clustered(rows: DataFrame, sort_key: Sequence[str], tie_breakers: Sequence[s
 def spread(scan: DataFrame, column: str) -> DataFrame:
     """Deal out a scan with too few splits to keep the cores busy, ahead of costly work on each row.
 
-    Compressed messages and lines are far cheaper to read than to parse. A large input has splits enough and is
-    not shuffled, and a small one is not shredded over all the cores of a large cluster.
+    Compressed rows are far cheaper to read than to parse or encode. A large input has splits enough and is not
+    shuffled, and a small one gets no more tasks, and so no more output files, than its size is worth.
     """
     splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(min(splits * _TASKS_PER_SPLIT, cores), column) if 0 < splits * 2 <= cores else scan
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(cores, splits * _TASKS_PER_SPLIT, size // _BYTES_WORTH_A_TASK)
+    return scan.repartition(tasks, column) if tasks >= 2 * splits > 0 else scan
 
 
 def gathered(rare_rows: DataFrame) -> DataFrame:

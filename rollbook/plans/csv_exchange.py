@@ -101,7 +101,10 @@ class CsvWarehouse:
         return School(*(self.tables[table].read() for table in TABLES))
 
     def load_folder(self, folder: str) -> None:
-        """Load the CSV files below a folder that have not been loaded yet."""
+        """Load the CSV files below a folder that have not been loaded yet.
+
+        All files are scanned. For a folder that keeps growing, the streaming loader opens only the new ones.
+        """
         self.load_scanned(scan_exports(self.namespace.spark, folder, list(self.tables)))
 
     def load_scanned(self, scanned: DataFrame) -> None:
@@ -113,7 +116,7 @@ class CsvWarehouse:
 
         Rows, rejected lines and log entries are stored as one load, so the log always tells the truth.
         """
-        self.namespace.loads.finish_all()
+        self.namespace.loads.finish_all("csv-")
         if self.log.load_count():
             lines = skew_join(lines, self.log.read().select(_FILE), _FILE, "left_anti")
         with cached(parse_lines(lines, list(self.tables))) as parsed:

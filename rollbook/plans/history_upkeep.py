@@ -39,15 +39,14 @@ def without_superseded(history: DataFrame, cut_off: datetime) -> DataFrame:
     return captured_since(history, cut_off).distinct().unionByName(newest_versions(captured_before(history, cut_off)))
 
 
-def compact_history(target: Table, source: DataFrame | None = None, cut_off: datetime | None = None) -> None:
-    """Rewrite a history sorted and without exact copies; with a cut-off, also without versions superseded before it.
+def compacted(history: DataFrame, cut_off: datetime | None = None) -> DataFrame:
+    """A history sorted and without exact copies; with a cut-off, also without the versions superseded before it."""
+    return clustered(history.distinct() if cut_off is None else without_superseded(history, cut_off), VERSION_KEY)
 
-    The source is the target itself unless given. The target stays readable as it was until the rewrite is done.
-    """
-    revision = target.revision()
-    history = target.read() if source is None else source
-    kept = history.distinct() if cut_off is None else without_superseded(history, cut_off)
-    target.replace(clustered(kept, VERSION_KEY), based_on=revision)
+
+def compact_history(history: Table, cut_off: datetime | None = None) -> None:
+    """Compact a stored history in place. It stays readable as it was until the new edition is complete."""
+    history.rewrite(lambda versions: compacted(versions, cut_off))
 
 
 class CurrentTable(KeyedTable):

@@ -6,13 +6,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from rollbook.folders import Folder
 from rollbook.operators.joins import matching
 from rollbook.operators.lookups import current_rows_within, values_ever_held
 from rollbook.operators.versions import current_rows
 from rollbook.plans.weekly import REPORT_KEY, REPORT_SCHEMA, report_from_members, roster_members, schedule_names
-from rollbook.schemas import School
+from rollbook.schemas import TABLES, School
 from rollbook.scratch import Scratch
 from rollbook.session import map_concurrently, run_together
+from rollbook.sources.histories import HistoryStore
 from rollbook.sources.keyed_tables import DerivedTable
 from rollbook.sources.tables import Namespace
 
@@ -25,8 +27,8 @@ class LiveReport:
     """The view ``live_report``, and behind it the weeks in which each enrolled student was seen.
 
     A changed check-in or enrollment is traced to one student in one schedule, and only that student's versions
-    are resolved again, so a change in the largest lecture costs no more than any other. Only the courses whose
-    members or names changed are then summed up anew. Keys that no longer arise are removed.
+    are resolved again, also in the largest lecture. Only the courses whose members or names may have
+    changed are then summed up anew. Keys that no longer arise are removed.
     """
 
     def __init__(self, namespace: Namespace, rebuild_share: float = 0.05) -> None:
@@ -38,25 +40,31 @@ class LiveReport:
     def read(self) -> DataFrame:
         return self._report.read()
 
-    def is_built(self) -> bool:
-        return self._report.versions.load_count() > 0
-
     def build(self, histories: School) -> None:
         """Compute the whole report."""
         school = histories.map(current_rows)
         self._members.replace(roster_members(school.enrollment, school.attendance))
         self._report.replace(report_from_members(self._members.read(), schedule_names(school.schedule, school.course)))
 
-    def refresh(self, histories: School, changed: School, load_id: str) -> None:
-        """Update the report, or rebuild it where that is cheaper: after a backlog of many new versions.
+    def catch_up(self, store: HistoryStore) -> None:
+        """Take in all versions that the store has gained since the last call, whichever job appended them.
 
-        Many is more than ``rebuild_share`` of all versions, or more than a lookup could broadcast.
+        The first call builds the report. So does one after a backlog, where that is cheaper than tracing changes:
+        more than ``rebuild_share`` of all versions, or more than a lookup could broadcast.
         """
-        new, total = map_concurrently(self.namespace.spark, _row_count, [changed, histories])
-        if new > min(self._rebuild_share * total, _MOST_VERSIONS_TO_TRACE):
-            self.build(histories)
-        elif new:
-            self.update(histories, changed, load_id)
+        self.namespace.loads.finish_all("live-report-")
+        tables = [store.histories[table] for table in TABLES]
+        # The position is the name of one folder, which lists the revisions of the four histories.
+        position = Folder(self.namespace.spark, self.namespace.position("live-report"))
+        seen = max(position.names(), default=None)
+        now = "-".join(str(table.revision()) for table in tables)
+        if seen is None:
+            self.build(store.read_school())
+            (position / now).create()
+        elif seen != now:
+            changed = School(*(table.read_since(int(revision)) for table, revision in zip(tables, seen.split("-"))))
+            self._update_or_rebuild(store.read_school(), changed, f"live-report-{now}")
+            (position / seen).rename(position / now)
 
     def update(self, histories: School, changed: School, load_id: str) -> None:
         """Make the report that of ``histories``. ``changed`` lists every ``id`` that gained a version since."""
@@ -77,6 +85,13 @@ class LiveReport:
         self._members.compact_if_due()
         self._report.compact_if_due()
 
+    def _update_or_rebuild(self, histories: School, changed: School, load_id: str) -> None:
+        new, total = map_concurrently(self.namespace.spark, _row_count, [changed, histories])
+        if new > min(self._rebuild_share * total, _MOST_VERSIONS_TO_TRACE):
+            self.build(histories)
+        elif new:
+            self.update(histories, changed, load_id)
+
 
 def moved_figures(differences: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """The differences between two states of the report as 'added', 'removed' and 'revised' figures."""

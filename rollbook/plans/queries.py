@@ -197,5 +197,5 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str) -> csv_exchange.CsvWar
 
 def _compacted(spark: SparkSession, data_dir: str, table: SourceTable, cut_off: datetime | None) -> DataFrame:
     target = Table(Namespace.temporary(spark), f"{table.name}_history", table.history_schema)
-    history_upkeep.compact_history(target, read_history(spark, data_dir, table), cut_off)
+    target.replace(history_upkeep.compacted(read_history(spark, data_dir, table), cut_off))
     return target.read()

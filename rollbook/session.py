@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark records only the mean size of shuffle blocks, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The default, INT96, has no min/max statistics, so filters on change time could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows the planning of each micro-batch.

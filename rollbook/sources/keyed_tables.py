@@ -20,12 +20,14 @@ COMPACT_AFTER_LOADS = 32
 
 def create_newest_view(versions: Table, name: str, key: Sequence[str], newest_first: str, live: str) -> str:
     """Give SQL users a view of the newest version per key, without deleted rows. Returns its qualified name."""
-    view = f"`{versions.namespace.name}`.`{name}`"
-    versions.spark.sql(
-        f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(versions.columns)} "
+    spark, view = versions.spark, f"`{versions.namespace.name}`.`{name}`"
+    query = (
+        f"SELECT {', '.join(versions.columns)} "
         f"FROM (SELECT *, {rank_within(key, newest_first)} AS _rank FROM {versions.qualified_name}) "
         f"WHERE _rank = 1 AND {live}"
     )
+    # CREATE OR REPLACE would drop the view for a moment.
+    spark.sql(f"{'ALTER VIEW' if spark.catalog.tableExists(view) else 'CREATE VIEW IF NOT EXISTS'} {view} AS {query}")
     return view
 
 
@@ -53,7 +55,7 @@ class KeyedTable:
         """
         edition = self.versions.edition
         versions = self.versions.read(edition)
-        overlapping = pending is not None or len(edition.names()) > 1
+        overlapping = pending is not None or edition.entry_count() > 1
         if pending is not None:
             versions = versions.unionByName(pending)
         if scope is not None:
@@ -70,8 +72,7 @@ class KeyedTable:
     def compact_if_due(self, after_loads: int = COMPACT_AFTER_LOADS) -> None:
         """Fold the loads into one. Deletes are kept, so that a late, older version cannot bring a row back."""
         if self.versions.load_count() >= after_loads:
-            revision = self.versions.revision()
-            self.versions.replace(clustered(self.newest(), self.key), based_on=revision)
+            self.versions.rewrite(lambda rows: clustered(first_by_key(rows, self.key, self._newest_first), self.key))
 
 
 class DerivedTable(KeyedTable):

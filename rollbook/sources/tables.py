@@ -1,14 +1,14 @@
 """Parquet tables in the Spark catalog, with appends that are safe to repeat and replacement without downtime.
 
-A table lives in ``NAMESPACE/TABLE/EDITION/``. An append adds one folder to the newest edition; a replacement
-writes the next edition and points the catalog at it. Earlier editions are left for readers that are still
-running. Each table has one writing job at a time.
+A table lives in ``NAMESPACE/TABLE/EDITION/``. An append adds one numbered folder to the newest edition; a
+replacement writes the next edition and points the catalog at it. Earlier editions are left for readers that are
+still running. Each table has one writing job at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,10 +21,14 @@ from rollbook.session import map_concurrently
 _MARK = "rollbook.layout"
 
 
-def _edition_name(number: int) -> str:
+def _sortable(number: int) -> str:
     return f"{number:010d}"
 
 
+def _revision(edition: Folder) -> int:
+    return int(edition.name) + edition.entry_count()
+
+
 class Namespace:
     """A catalog namespace, created if absent. Without a location it lies in the session's warehouse folder."""
 
@@ -37,7 +41,7 @@ class Namespace:
         else:
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}`")
             self.folder = Folder(spark, spark.catalog.getDatabase(name).locationUri)
-        self.loads = Loads(self.folder, self.edition)
+        self.loads = Loads(self.folder, self._next_load)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Namespace:
@@ -47,7 +51,7 @@ class Namespace:
 
     def edition(self, table: str) -> Folder:
         """The folder that holds a table's present rows."""
-        return self.folder / table / max((self.folder / table).names(), default=_edition_name(0))
+        return self.folder / table / max((self.folder / table).names(), default=_sortable(0))
 
     def position(self, stream: str) -> str:
         """Where a stream that writes to this namespace saves how far it has read."""
@@ -66,6 +70,10 @@ class Namespace:
         for table in rows_by_table:
             self.spark.catalog.refreshTable(table.qualified_name)
 
+    def _next_load(self, table: str, load_id: str) -> Folder:
+        edition = self.edition(table)
+        return edition / f"{_sortable(_revision(edition) + 1)}-{load_id}"
+
 
 class Table:
     """A typed table, created if absent and widened if the schema has gained columns since."""
@@ -99,42 +107,45 @@ class Table:
         return self.namespace.edition(self.name)
 
     def load_count(self) -> int:
-        return len(self.edition.names())
+        return self.edition.entry_count()
 
     def revision(self) -> int:
         """A number that rises with every append and every replacement."""
-        edition = self.edition
-        return int(edition.name) + len(edition.names())
+        return _revision(self.edition)
 
     def superseded_folders(self) -> list[str]:
         """The earlier editions, which may be deleted once the readers that began before they were replaced are done."""
         return [(self._root / name).path for name in self._root.names()[:-1]]
 
-    def read(self, folder: Folder | None = None) -> DataFrame:
-        """The rows as they are now, or those in one of the table's folders. Later writes do not show in the result."""
-        return self.spark.read.schema(self.schema).parquet((folder or self.edition).path, recursiveFileLookup=True)
+    def read(self, *folders: Folder) -> DataFrame:
+        """The rows as they are now, or those in some of the table's folders. Later writes do not show in the result."""
+        paths = (folder.path for folder in folders or [self.edition])
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def read_load(self, load_id: str) -> DataFrame:
-        """The rows that one load of the namespace added; or all rows, if a rewrite has since mixed them in."""
-        load = self.edition / Loads.folder_name(load_id)
-        return self.read(load if load.exists() else None)
+    def read_since(self, revision: int) -> DataFrame:
+        """The rows written after a revision, which are all rows if the table has been replaced since."""
+        edition = self.edition
+        loads = [edition / name for name in edition.names() if int(name.split("-")[0]) > revision]
+        return self.read(*loads) if loads else self.read().limit(0)
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         self.namespace.append(f"{self.name}-{load_id}", {self: rows})
 
-    def replace(self, rows: DataFrame, based_on: int | None = None) -> None:
-        """Make ``rows`` the whole table, which stays readable as it was until they are all written.
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, which stays readable as it was until they are all written."""
+        self._publish_edition(rows, self.revision())
+
+    def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table by a function of its rows.
 
-        Rows that derive from the table itself should name the revision they were read at. The replacement is
-        then refused if it would lose a load that arrived since.
+        Columns that only a newer job knows of are found in the files and kept. If a load arrives meanwhile, the
+        rewrite is refused rather than lose it.
         """
-        staged = self._root.staging()
-        self.write(rows, staged / "base")
         revision = self.revision()
-        if based_on not in (None, revision):
-            raise RuntimeError(f"{self.qualified_name} was written to while it was being rewritten")
-        staged.rename(self._root / _edition_name(revision + 1))
-        self._point_catalog_at_edition()
+        if self.load_count():
+            stored = self.spark.read.parquet(self.edition.path, recursiveFileLookup=True, mergeSchema=True)
+            self._types |= dict(stored.dtypes)
+        self._publish_edition(transform(self.read()), revision)
 
     def write(self, rows: DataFrame, folder: Folder) -> None:
         """Write rows as files of this table. Columns that they lack are null, and others are left out."""
@@ -142,6 +153,14 @@ class Table:
         typed = [f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in self._types.items()]
         rows.selectExpr(*typed).write.parquet(folder.path)
 
+    def _publish_edition(self, rows: DataFrame, revision: int) -> None:
+        staged = self._root.staging()
+        self.write(rows, staged / f"{_sortable(revision + 2)}-base")
+        if self.revision() != revision:
+            raise RuntimeError(f"{self.qualified_name} was written to while it was being rewritten")
+        staged.rename(self._root / _sortable(revision + 1))
+        self._point_catalog_at_edition()
+
     def _reopen(self) -> None:
         """Bring the catalog's entry up to date, unless it is some other table of the same name."""
         entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified_name} AS JSON").first()[0])
@@ -150,9 +169,6 @@ class Table:
         known = {column["name"] for column in entry["columns"]}
         if added := [f"{name} {kind}" for name, kind in self._types.items() if name not in known]:
             self.spark.sql(f"ALTER TABLE {self.qualified_name} ADD COLUMNS ({', '.join(added)})")
-        # Columns that a newer job has added are kept, so that a rewrite by an older one does not drop them.
-        if known - set(self._types):
-            self._types |= dict(self.spark.table(self.qualified_name).dtypes)
         if not entry["location"].endswith(self.edition.name):
             self._point_catalog_at_edition()
 

@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.folders import Folder, Loads
+from rollbook.folders import FILES_OF_ANY_AGE, Folder, Loads
 from rollbook.schemas import MESSAGE_SCHEMA, POSITION
 from rollbook.scratch import Scratch
 
@@ -59,8 +59,8 @@ class FolderTopics:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._partition_folders = partition_folders
-        self._options = {"recursiveFileLookup": "true", **(options or {})}
-        self._loads = Loads(self.folder, lambda topic: (self.folder / topic).create())
+        self._options = {**FILES_OF_ANY_AGE, **(options or {})}
+        self._loads = Loads(self.folder, lambda topic, load_id: (self.folder / topic).create() / load_id)
 
     @classmethod
     def temporary(cls, spark: SparkSession, partition_folders: bool = False) -> FolderTopics:

@@ -37,13 +37,23 @@ def start_batches(
 
 
 def start_message_job(
-    messages: DataFrame, namespace: Namespace, name: str, handle: BatchHandler, every: str | None = None
+    messages: DataFrame,
+    namespace: Namespace,
+    name: str,
+    handle: BatchHandler,
+    every: str | None = None,
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Run a job that parses messages and, as its last write, appends one load per batch to a namespace."""
+    """Run a job that parses messages and, as its last write, appends one load per batch to a namespace.
+
+    A batch whose load is stored already is not handled again. ``after_batch`` is called either way.
+    """
 
     def handle_new(batch: DataFrame, load_id: str) -> None:
         if not namespace.loads.finish(load_id):
             handle(spread(batch, "msg_offset"), load_id)
+        if after_batch:
+            after_batch()
 
     return start_batches(messages, namespace.position(name), handle_new, every)
 

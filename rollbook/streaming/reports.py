@@ -9,11 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.plans.live_report import LiveReport
 from rollbook.plans.weekly import refresh_report
-from rollbook.schemas import TABLES, School
 from rollbook.sources.histories import HistoryStore
 from rollbook.sources.tables import Namespace
-from rollbook.streaming.batches import start_message_job
-from rollbook.streaming.ingest import ingest_batch, start_ingest
+from rollbook.streaming.ingest import start_ingest
 
 
 def ingest_and_refresh(
@@ -27,17 +25,6 @@ def ingest_and_refresh(
 def start_live_report(
     messages: DataFrame, store: HistoryStore, report: LiveReport, every: str | None = None
 ) -> StreamingQuery:
-    """Ingest a stream of raw messages, in place of the plain ingest, and update the report after each batch.
-
-    After a crash between the two steps, the repeated batch finds its versions stored and only updates the report.
-    """
-    if not report.is_built():
-        report.build(store.read_school())
-
-    def apply(batch: DataFrame, load_id: str) -> None:
-        ingest_id = f"{load_id}-ingest"
-        ingest_batch(batch, store, ingest_id)
-        changed = School(*(store.histories[table].read_load(ingest_id) for table in TABLES))
-        report.refresh(store.read_school(), changed, load_id)
-
-    return start_message_job(messages, report.namespace, "live-report", apply, every)
+    """The ingest, with the report brought up to date first and after each batch."""
+    report.catch_up(store)
+    return start_ingest(messages, store, every, after_batch=lambda: report.catch_up(store))

@@ -74,12 +74,13 @@ def test_an_extract_of_a_resting_database_is_its_rows(spark, awkward_dir):
 def test_an_extract_is_consistent_although_rows_change_while_it_reads(spark, namespace):
     log, store = FolderTopics.temporary(spark), HistoryStore(namespace, [COURSE])
 
-    def commit(offset: int, *changes: tuple[str, int, str]) -> None:
-        values = [envelope("course", op, 1_800_000_000_000 + offset, id=key, name=name) for op, key, name in changes]
+    def commit(offset: int, *changes: tuple[str, int, str], captured: int = 1_800_000_000_000) -> None:
+        values = [envelope("course", op, captured + offset, id=key, name=name) for op, key, name in changes]
         log.publish(forwarded(messages(spark, values, first_offset=offset), F.col("topic")), str(offset))
 
     def read_while_others_write(table):
         commit(10, ("u", 1, "new"), ("d", 2, "doomed"), ("c", 4, "seen"), ("c", 5, "missed"))
+        commit(15, ("u", 3, "a late copy of an old change"), captured=0)
         return frame(spark, table.schema, [(1, "old"), (2, "doomed"), (3, "steady"), (4, "seen")])
 
     commit(0, ("c", 3, "from before the extract"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 from pathlib import Path
 
 import pytest
@@ -72,6 +73,7 @@ def test_each_file_is_loaded_once(namespace, tmp_path, streaming):
     write_file(folder / "rooms.csv", "ID", "1")
     load()
     write_file(folder / "course" / "late copy.csv", "ID,NAME", "1,Optics")
+    os.utime(folder / "course" / "late copy.csv", (10**9, 10**9))
     load()
     warehouse = load()
 

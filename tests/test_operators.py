@@ -76,9 +76,10 @@ def test_clustering_cuts_a_hot_key_into_several_ranges(spark):
 
 
 def test_spread_shuffles_only_an_input_with_few_splits(spark):
-    wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread(wide, "id") is wide
-    assert spread(wide.coalesce(1), "id").rdd.getNumPartitions() == min(8, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    wide, tiny = spark.range(10**6, numPartitions=cores), spark.range(100, numPartitions=1)
+    assert spread(wide, "id") is wide and spread(tiny, "id") is tiny
+    assert spread(wide.coalesce(1), "id").rdd.getNumPartitions() == min(8, cores)
 
 
 @pytest.mark.parametrize("edges_per_task", [20, 1000])

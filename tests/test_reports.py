@@ -11,8 +11,10 @@ from rollbook.plans.datamart import attendance_datamart, export_datamart
 from rollbook.plans.live_report import LiveReport
 from rollbook.plans.weekly import refresh_report, report_table, weekly_report
 from rollbook.sources.dataset import read_histories, read_sources
+from rollbook.sources.histories import HistoryStore
+from rollbook.streaming.ingest import ingest_batch, replay_dead_letters
 from tests.compare import assert_rows, rows_of
-from tests.samples import as_histories, day, moment, school
+from tests.samples import as_histories, day, envelope, messages, moment, school
 
 TERM = "2020/2021_S2"
 
@@ -92,6 +94,18 @@ def test_a_refresh_replaces_its_keys_keeps_the_others_and_can_be_repeated(spark,
     assert_rows(stored, expected, "week_id", "attendance_pct", "calculation_time")
 
 
+def test_the_live_report_takes_in_changes_recovered_from_the_quarantine(spark, namespace):
+    store, report = HistoryStore(namespace), LiveReport(namespace, rebuild_share=1)
+    store.seed(as_histories(one_course(spark, [(1, 1)], [])).by_table())
+    check_in = envelope("course_attendance", "c", 5, id=1, student_id=1, schedule_id=1, attend_dt="2021-05-03")
+    ingest_batch(messages(spark, [check_in]), store, "batch")
+    report.catch_up(store)
+    assert_rows(report.read(), [(TERM, None, "Optics", 0.0)])
+    replay_dead_letters(store)
+    report.catch_up(store)
+    assert_rows(spark.table(f"{namespace.name}.live_report"), [(TERM, 18, "Optics", 100.0)], *report.read().columns)
+
+
 def test_the_live_report_follows_a_single_change_in_any_table(spark, awkward_dir, namespace):
     histories, report = read_histories(spark, awkward_dir), LiveReport(namespace)
     cut = moment("2024-10-01")

@@ -27,6 +27,17 @@ def test_a_repeated_load_adds_nothing_even_after_a_rewrite(spark, namespace):
     assert_rows(spark.table(table.qualified_name), [(0,), (1,), (2,)])
 
 
+def test_a_table_tells_what_was_written_since_a_revision(spark, namespace):
+    table = Table(namespace, "numbers", "id bigint")
+    table.append(spark.range(1), "z")
+    early = table.revision()
+    table.append(spark.range(1, 2), "a")
+    assert_rows(table.read_since(early), [(1,)])
+    table.rewrite(lambda rows: rows)
+    assert_rows(table.read_since(early), [(0,), (1,)])
+    assert_rows(table.read_since(table.revision()), [])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, namespace):
     table = Table(namespace, "numbers", "id bigint")
     table.append(spark.range(1), "first")
@@ -69,10 +80,13 @@ def test_a_reader_keeps_its_rows_across_a_replacement(spark, namespace):
 
 def test_a_rewrite_refuses_to_lose_a_load_that_arrived_meanwhile(spark, namespace):
     table = Table(namespace, "numbers", "id bigint")
-    revision, stale = table.revision(), table.read()
-    table.append(spark.range(1), "meanwhile")
+
+    def while_another_job_appends(rows):
+        table.append(spark.range(1), "meanwhile")
+        return rows
+
     with pytest.raises(RuntimeError, match="while it was being rewritten"):
-        table.replace(stale, based_on=revision)
+        table.rewrite(while_another_job_appends)
     assert_rows(table.read(), [(0,)])
 
 
@@ -85,7 +99,7 @@ def test_a_table_is_found_again_by_a_catalog_that_never_knew_it_and_can_be_widen
     assert_rows(spark.table(wider.qualified_name), [(0, None), (1, "one")])
 
     outdated = Table(reopened, "numbers", "id bigint")
-    outdated.replace(outdated.read())
+    outdated.rewrite(lambda rows: rows)
     assert_rows(wider.read(), [(0, None), (1, "one")])
 
 
