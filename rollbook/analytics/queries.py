@@ -12,78 +12,78 @@ from rollbook.sources.dataset import read_messages, read_source, read_sources
 from rollbook.sources.tables import Namespace, save_table
 
 
-def planned_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def planned_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each schedule's planned class dates, with the number of students who came."""
-    return timetable.planned_sessions(read_sources(spark, data_dir))
+    return timetable.planned_sessions(read_sources(spark, sf_dir))
 
 
-def planned_attendance_datamart(spark: SparkSession, data_dir: str) -> DataFrame:
+def planned_attendance_datamart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attendance against the timetable, in which sessions that nobody attended count too."""
-    return timetable.planned_attendance_datamart(read_sources(spark, data_dir))
+    return timetable.planned_attendance_datamart(read_sources(spark, sf_dir))
 
 
-def student_attendance_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_attendance_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each enrolled student's attendance rate per schedule, including students who never came."""
-    return engagement.student_attendance_rate(read_sources(spark, data_dir))
+    return engagement.student_attendance_rate(read_sources(spark, sf_dir))
 
 
-def absence_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def absence_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The enrolled students who missed three or more sessions in a row."""
-    return engagement.absence_streaks(read_sources(spark, data_dir))
+    return engagement.absence_streaks(read_sources(spark, sf_dir))
 
 
-def lecturer_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+def lecturer_attendance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Teaching load and attendance per lecturer."""
-    return engagement.lecturer_attendance(read_sources(spark, data_dir))
+    return engagement.lecturer_attendance(read_sources(spark, sf_dir))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each intake still enroll and still attend in later terms."""
-    return engagement.cohort_retention(read_sources(spark, data_dir))
+    return engagement.cohort_retention(read_sources(spark, sf_dir))
 
 
-def attendance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def attendance_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attendance totals per semester and course, per semester, per course and overall."""
-    return dashboards.attendance_rollup(attendance_fact(read_sources(spark, data_dir)))
+    return dashboards.attendance_rollup(attendance_fact(read_sources(spark, sf_dir)))
 
 
-def weekly_attendance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_attendance_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each course's attendance moves from week to week and over the semester so far."""
-    return dashboards.weekly_attendance_trend(attendance_fact(read_sources(spark, data_dir)))
+    return dashboards.weekly_attendance_trend(attendance_fact(read_sources(spark, sf_dir)))
 
 
-def lowest_attendance_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowest_attendance_courses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten worst-attended courses of each semester."""
-    return dashboards.lowest_attendance_courses(attendance_fact(read_sources(spark, data_dir)))
+    return dashboards.lowest_attendance_courses(attendance_fact(read_sources(spark, sf_dir)))
 
 
-def approx_active_students(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_students(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a small sketch per day, and estimate the distinct students of any period from those."""
-    daily = sketches.daily_student_sketches(read_source(spark, data_dir, ATTENDANCE))
+    daily = sketches.daily_student_sketches(read_source(spark, sf_dir, ATTENDANCE))
     return sketches.active_students(save_table(daily, Namespace.temporary(spark), "daily_student_sketches"))
 
 
-def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_capture_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily percentiles of the delay between a commit and its capture, per table."""
-    return sketches.capture_lag(valid_changes(read_messages(spark, data_dir)))
+    return sketches.capture_lag(valid_changes(read_messages(spark, sf_dir)))
 
 
-def approx_busiest_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_busiest_schedules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The schedules with at least one percent of a month's check-ins."""
-    return sketches.busiest_schedules(read_source(spark, data_dir, ATTENDANCE))
+    return sketches.busiest_schedules(read_source(spark, sf_dir, ATTENDANCE))
 
 
-def course_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many students take each two courses in the same term, for timetable and exam planning."""
-    return networks.course_pairs(read_sources(spark, data_dir))
+    return networks.course_pairs(read_sources(spark, sf_dir))
 
 
-def student_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of each term's students that share no class and can be timetabled independently."""
-    return networks.student_groups(read_source(spark, data_dir, ENROLLMENT))
+    return networks.student_groups(read_source(spark, sf_dir, ENROLLMENT))
 
 
-def contact_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_tracing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Who was exposed, directly or through others, in the four weeks after the largest session."""
-    attendance = read_source(spark, data_dir, ATTENDANCE)
+    attendance = read_source(spark, sf_dir, ATTENDANCE)
     return networks.trace_contacts(attendance, networks.largest_session(attendance))

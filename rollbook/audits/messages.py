@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.cdc.envelopes import is_captured, parse_envelopes, with_typed_row
 from rollbook.functions.calendar import utc_date
 from rollbook.functions.expressions import evaluate_once, quoted, quoted_list
-from rollbook.functions.json_values import all_children, json_type
+from rollbook.functions.json_values import all_children, json_type, may_mention
 from rollbook.operators.ordered import OFFSET_BLOCK, VERSIONS_OF_ID, BlockedWindow
 from rollbook.schemas import POSITION, TABLES, SourceTable, all_columns
 from rollbook.scratch import materialize
@@ -121,7 +121,8 @@ def schema_drift(messages: DataFrame, tables: Sequence[SourceTable] = TABLES) ->
 def column_changes(messages: DataFrame, tables: Sequence[SourceTable] = TABLES) -> DataFrame:
     """One row per declared column that an update changed, with both values as text. Both images must be valid."""
     columns = all_columns(tables)
-    updates = parse_envelopes(messages).where(f"reason IS NULL AND op = 'u' AND {is_captured(tables)}")
+    candidates = messages.where(may_mention("msg_value", "u"))
+    updates = parse_envelopes(candidates).where(f"reason IS NULL AND op = 'u' AND {is_captured(tables)}")
     typed = with_typed_row(with_typed_row(updates, "image", tables), "before", tables)
     compared = ", ".join(f"'{name}', CAST(before_{name} AS string), CAST(image_{name} AS string)" for name in columns)
     return (

@@ -12,57 +12,57 @@ from rollbook.sources.dataset import read_history, read_messages, read_source, r
 from rollbook.sources.tables import Namespace
 
 
-def source_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the source rows that break the assumptions of the reports."""
-    return source_rows.integrity_audit(read_sources(spark, data_dir))
+    return source_rows.integrity_audit(read_sources(spark, sf_dir))
 
 
-def attendance_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def attendance_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split attendance into a clean table and a quarantine, and list every row with its status."""
-    clean, suspect = source_rows.split_attendance(read_sources(spark, data_dir), Namespace.temporary(spark))
+    clean, suspect = source_rows.split_attendance(read_sources(spark, sf_dir), Namespace.temporary(spark))
     return clean.selectExpr("*", "'ok' AS status").unionByName(suspect)
 
 
-def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Volume, offset gaps, replays and out-of-order changes per topic partition."""
-    return messages.topic_health(read_messages(spark, data_dir))
+    return messages.topic_health(read_messages(spark, sf_dir))
 
 
-def message_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_accounting(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the ingest makes of every message, counted per topic and day of arrival."""
-    return messages.message_outcomes(read_messages(spark, data_dir))
+    return messages.message_outcomes(read_messages(spark, sf_dir))
 
 
-def before_image_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def before_image_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The updates and deletes whose old values show that an earlier update was lost."""
-    return messages.lost_updates(read_messages(spark, data_dir))
+    return messages.lost_updates(read_messages(spark, sf_dir))
 
 
-def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The columns and types seen in change messages, against the declared ones."""
-    return messages.schema_drift(read_messages(spark, data_dir))
+    return messages.schema_drift(read_messages(spark, sf_dir))
 
 
-def column_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_change_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which columns each update changed, with their old and new values."""
-    return messages.column_changes(read_messages(spark, data_dir))
+    return messages.column_changes(read_messages(spark, sf_dir))
 
 
-def source_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_history_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows on which the source tables disagree with the histories and the change messages together."""
-    changes = materialize(valid_changes(read_messages(spark, data_dir)).drop("msg_key", "msg_value", "commit_ms"))
+    changes = materialize(valid_changes(read_messages(spark, sf_dir)).drop("msg_key", "msg_value", "commit_ms"))
     disagreements = {}
     for table in TABLES:
-        captured = history_versions(changes, table).unionByName(read_history(spark, data_dir, table), True)
-        disagreements[table] = histories.reconcile(captured, read_source(spark, data_dir, table), table)
+        captured = history_versions(changes, table).unionByName(read_history(spark, sf_dir, table), True)
+        disagreements[table] = histories.reconcile(captured, read_source(spark, sf_dir, table), table)
     return stack(disagreements)
 
 
-def change_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_sequence_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replayed changes and impossible sequences in the four histories."""
-    return stack({table: histories.sequence_findings(read_history(spark, data_dir, table), table) for table in TABLES})
+    return stack({table: histories.sequence_findings(read_history(spark, sf_dir, table), table) for table in TABLES})
 
 
-def late_attendance_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_attendance_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long after a class its attendance is entered."""
-    return histories.late_attendance_entries(read_history(spark, data_dir, ATTENDANCE))
+    return histories.late_attendance_entries(read_history(spark, sf_dir, ATTENDANCE))

@@ -20,18 +20,18 @@ from rollbook.sources.topics import FolderTopics, by_origin
 SOURCE_READ_TIME = datetime(2025, 5, 12, tzinfo=timezone.utc)
 
 
-def cdc_snapshot(spark: SparkSession, data_dir: str, run_time: datetime = SOURCE_READ_TIME) -> DataFrame:
+def cdc_snapshot(spark: SparkSession, sf_dir: str, run_time: datetime = SOURCE_READ_TIME) -> DataFrame:
     """Publish every source row as a snapshot message, and decode what was written."""
     topics = FolderTopics.temporary(spark, partition_folders=True)
-    capture.publish_snapshot(read_sources(spark, data_dir).by_table(), topics, Scratch(spark).path, run_time)
+    capture.publish_snapshot(read_sources(spark, sf_dir).by_table(), topics, Scratch(spark).path, run_time)
     row = ", ".join(f"{f.name} {'int' if f.kind is Kind.DATE else f.kind.source_type}" for f in all_fields())
     return _decoded(topics, row).selectExpr("topic", "partition_id", "op", "ts_ms", "after.*")
 
 
-def cdc_changes(spark: SparkSession, data_dir: str, run_time: datetime = SOURCE_READ_TIME) -> DataFrame:
+def cdc_changes(spark: SparkSession, sf_dir: str, run_time: datetime = SOURCE_READ_TIME) -> DataFrame:
     """Publish the net changes between the attendance history and the source table, and decode what was written."""
     topics = FolderTopics.temporary(spark)
-    history, source = read_history(spark, data_dir, ATTENDANCE), read_source(spark, data_dir, ATTENDANCE)
+    history, source = read_history(spark, sf_dir, ATTENDANCE), read_source(spark, sf_dir, ATTENDANCE)
     capture.publish_net_changes(history, source, ATTENDANCE, topics, run_time)
     images = [
         f"{'date_from_unix_date' if field.kind is Kind.DATE else ''}({image}.{field.name}) AS {image}_{field.name}"
@@ -42,46 +42,49 @@ def cdc_changes(spark: SparkSession, data_dir: str, run_time: datetime = SOURCE_
     return decoded.selectExpr("coalesce(after.id, before.id) AS id", "op", "ts_ms", *images)
 
 
-def source_database_extract(spark: SparkSession, data_dir: str, run_time: datetime = SOURCE_READ_TIME) -> DataFrame:
-    """Start four histories from a consistent extract of the source tables, and save where the stream takes over."""
+def source_database_extract(spark: SparkSession, sf_dir: str, run_time: datetime = SOURCE_READ_TIME) -> DataFrame:
+    """Start four histories from a consistent extract of the source tables, and save where the stream takes over.
+
+    The tables of the data folder stand in for the database, which ``rollbook extract`` reads over JDBC.
+    """
     store = HistoryStore(Namespace.temporary(spark))
-    extract_database(lambda table: read_source(spark, data_dir, table), change_topics(spark, data_dir), store, run_time)
+    extract_database(lambda table: read_source(spark, sf_dir, table), change_topics(spark, sf_dir), store, run_time)
     return stack(store.read_school().by_table()).selectExpr("source_table", *all_columns(), "op", "cdc_ts")
 
 
-def cdc_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_dead_letter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set aside the unusable change messages, with a reason and their raw bytes."""
-    letters = dead_letters(decode_changes(read_messages(spark, data_dir)))
+    letters = dead_letters(decode_changes(read_messages(spark, sf_dir)))
     return save_table(letters, Namespace.temporary(spark), "dead_letters")
 
 
-def cdc_table_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_table_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The change messages of the captured schema and tables only."""
-    return routing.keep_tables(read_messages(spark, data_dir)).select(*POSITION, "source_table", "msg_key", "msg_value")
+    return routing.keep_tables(read_messages(spark, sf_dir)).select(*POSITION, "source_table", "msg_key", "msg_value")
 
 
 def cdc_route(
     spark: SparkSession,
-    data_dir: str,
+    sf_dir: str,
     pattern: str = routing.ROUTE_PATTERN,
     replacement: str = routing.ROUTE_REPLACEMENT,
 ) -> DataFrame:
     """Route the change messages to one topic per table."""
     topics = FolderTopics.temporary(spark)
-    topics.publish(routing.route(change_topics(spark, data_dir).read(), pattern, replacement), "archive")
+    topics.publish(routing.route(change_topics(spark, sf_dir).read(), pattern, replacement), "archive")
     return by_origin(topics.read(), "topic AS routed_topic", "msg_key", "msg_value")
 
 
-def keyed_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spread each topic over five partitions by key, keeping the order of every key."""
     topics = FolderTopics.temporary(spark, partition_folders=True)
-    topics.publish(routing.repartition_by_key(change_topics(spark, data_dir).read()), "archive")
+    topics.publish(routing.repartition_by_key(change_topics(spark, sf_dir).read()), "archive")
     return by_origin(topics.read(), "msg_key", "partition_id AS new_partition", "msg_offset AS new_offset")
 
 
-def json_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The members of each message's key and value, merged without a schema."""
-    return merged_members(read_messages(spark, data_dir))
+    return merged_members(read_messages(spark, sf_dir))
 
 
 def _decoded(topics: FolderTopics, row: str) -> DataFrame:

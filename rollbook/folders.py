@@ -6,7 +6,7 @@ readers see all of it or none. Like Spark's own streaming checkpoints, this need
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
 from uuid import uuid4
@@ -14,8 +14,17 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# A file stream would otherwise skip, without a word, a file that is a week older than the newest it has seen.
-FILES_OF_ANY_AGE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+_BYTES_PER_CORE = 512 * 2**20
+
+
+def scan_options(spark: SparkSession, chosen: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Options for reading all files below a folder, as a batch or a stream, with ``chosen`` ones on top."""
+    # Without an age limit of its own, a stream skips any file that is a week older than the newest it has seen.
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **(chosen or {})}
+    if "maxFilesPerTrigger" not in options:
+        # A backlog is cut into batches that fill the cluster and still fit its cache.
+        options.setdefault("maxBytesPerTrigger", str(max(spark.sparkContext.defaultParallelism, 8) * _BYTES_PER_CORE))
+    return options
 
 
 class Folder:

@@ -73,6 +73,12 @@ def all_children(value: str) -> str:
     return f"try_cast({value} AS {_MEMBER_MAP})"
 
 
+def may_mention(source: str, word: str) -> str:
+    """A test, far cheaper than parsing, that no JSON text with the given word of letters as a string fails."""
+    text = f"CAST({source} AS string)"
+    return f"""(contains({text}, '"{word}"') OR contains({text}, {_UNICODE_ESCAPE}))"""
+
+
 def bad_utf8(source: str) -> str:
     return f"NOT is_valid_utf8(CAST({source} AS string))"
 

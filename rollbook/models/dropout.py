@@ -64,8 +64,9 @@ def fit_dropout_model(cases: DataFrame) -> LinearScore:
     """Fit the log-odds of dropping out by logistic regression on all given cases.
 
     The features take few values, so equal cases are counted first and the optimizer iterates over the counts.
+    These are sorted, so that the same cases always give the same model to the last digit.
     """
-    counted = materialize(cases.groupBy(*FEATURES, "dropped").count())
+    counted = materialize(cases.groupBy(*FEATURES, "dropped").count().sortWithinPartitions(*FEATURES, "dropped"))
     outcomes = Counter(dict(counted.groupBy("dropped").sum("count").take(2)))
     if len(outcomes) < 2:
         return LinearScore(log((outcomes[True] + 1) / (outcomes[False] + 1)), {})

@@ -13,22 +13,22 @@ from rollbook.sources.dataset import read_histories, read_sources
 TRAINING_CUT_OFF = date(2024, 8, 1)
 
 
-def dropout_risk(spark: SparkSession, data_dir: str, cut_off: date = TRAINING_CUT_OFF) -> DataFrame:
+def dropout_risk(spark: SparkSession, sf_dir: str, cut_off: date = TRAINING_CUT_OFF) -> DataFrame:
     """Learn from past terms who stops attending, and score later enrollments after their first four weeks."""
-    return dropout.dropout_risk(read_sources(spark, data_dir), cut_off)
+    return dropout.dropout_risk(read_sources(spark, sf_dir), cut_off)
 
 
-def headcount_forecast(spark: SparkSession, data_dir: str, cut_off: date = TRAINING_CUT_OFF) -> DataFrame:
+def headcount_forecast(spark: SparkSession, sf_dir: str, cut_off: date = TRAINING_CUT_OFF) -> DataFrame:
     """Learn from past sessions how many students come, and predict the later ones for room planning."""
-    return headcount.headcount_forecast(read_sources(spark, data_dir), cut_off)
+    return headcount.headcount_forecast(read_sources(spark, sf_dir), cut_off)
 
 
-def attendance_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def attendance_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group enrollments into four patterns of early and late attendance."""
-    return segments.attendance_segments(read_sources(spark, data_dir))
+    return segments.attendance_segments(read_sources(spark, sf_dir))
 
 
-def change_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_volume_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hours in which a table's changes point to a capture outage or a bulk edit."""
-    versions = read_histories(spark, data_dir).map(lambda history: history.select("op", "cdc_ts"))
+    versions = read_histories(spark, sf_dir).map(lambda history: history.select("op", "cdc_ts"))
     return change_volume.volume_anomalies(stack(versions.by_table()))

@@ -20,14 +20,16 @@ def clustered(rows: DataFrame, sort_key: Sequence[str], tie_breakers: Sequence[s
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def spread(scan: DataFrame, column: str) -> DataFrame:
+def spread(scan: DataFrame, column: str, measured: DataFrame | None = None) -> DataFrame:
     """Deal out a scan with too few splits to keep the cores busy, ahead of costly work on each row.
 
     Compressed rows are far cheaper to read than to parse or encode. A large input has splits enough and is not
-    shuffled, and a small one gets no more tasks, and so no more output files, than its size is worth.
+    shuffled, and a small one gets no more tasks, and so no more output files, than its size is worth. A stream
+    cannot be measured, so for one over a fixed archive, pass a batch read of it as ``measured``.
     """
-    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    measured = scan if measured is None else measured
+    splits, cores = measured.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    size = int(measured._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     tasks = min(cores, splits * _TASKS_PER_SPLIT, size // _BYTES_WORTH_A_TASK)
     return scan.repartition(tasks, column) if tasks >= 2 * splits > 0 else scan
 

@@ -31,171 +31,174 @@ RETENTION_CUT_OFF = datetime(2024, 1, 1, tzinfo=timezone.utc)
 RESTORE_MOMENT = datetime(2024, 2, 1, tzinfo=timezone.utc)
 
 
-def roster_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_size(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct students enrolled per schedule and semester."""
-    return datamart.roster_sizes(read_source(spark, data_dir, ENROLLMENT))
+    return datamart.roster_sizes(read_source(spark, sf_dir, ENROLLMENT))
 
 
-def daily_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_attendees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct students present per schedule and day."""
-    return datamart.session_headcounts(read_source(spark, data_dir, ATTENDANCE))
+    return datamart.session_headcounts(read_source(spark, sf_dir, ATTENDANCE))
 
 
-def attendance_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def attendance_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the fact table of attendees and roster size per class session."""
-    fact = datamart.attendance_fact(read_sources(spark, data_dir))
+    fact = datamart.attendance_fact(read_sources(spark, sf_dir))
     return save_table(fact, Namespace.temporary(spark), "attendance_fact")
 
 
-def attendance_datamart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def attendance_datamart(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Export the share of enrolled places filled per semester, study week and course as CSV."""
-    return datamart.export_datamart(read_sources(spark, data_dir), output or _new_folder(spark))
+    return datamart.export_datamart(read_sources(spark, sf_dir), output or _new_folder(spark))
 
 
-def datamart_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def datamart_from_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The attendance datamart from the change histories, so that it needs no load of its own."""
-    return datamart.attendance_datamart(read_histories(spark, data_dir).map(current_rows))
+    return datamart.attendance_datamart(read_histories(spark, sf_dir).map(current_rows))
 
 
-def explode_course_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def explode_course_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each schedule once per listed weekday, with its course name."""
-    school = read_sources(spark, data_dir)
+    school = read_sources(spark, sf_dir)
     return datamart.course_day_items(school.schedule, school.course)
 
 
-def study_week_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_week_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The month, calendar week and study week of each day on which a schedule was attended."""
-    return datamart.study_week_calendar(read_source(spark, data_dir, ATTENDANCE))
+    return datamart.study_week_calendar(read_source(spark, sf_dir, ATTENDANCE))
 
 
-def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The share of enrolled students seen per calendar week and course, from the change histories."""
-    return weekly.weekly_report(read_histories(spark, data_dir))
+    return weekly.weekly_report(read_histories(spark, sf_dir))
 
 
-def weekly_report_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_report_as_written(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The legacy weekly figures, in which corrected and deleted check-ins still count."""
-    return weekly.legacy_weekly_report(read_histories(spark, data_dir))
+    return weekly.legacy_weekly_report(read_histories(spark, sf_dir))
 
 
-def report_migration_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_migration_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The figures that readers of the legacy weekly report will see change when they move to the present one."""
-    histories = read_histories(spark, data_dir)
+    histories = read_histories(spark, sf_dir)
     legacy, present = weekly.legacy_weekly_report(histories), weekly.weekly_report(histories)
     return moved_figures(diff_rows(legacy, present, weekly.REPORT_KEY))
 
 
-def schedule_week_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_week_attendance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The roster size and weekly attendees of each schedule, which the weekly report sums up."""
-    school = read_histories(spark, data_dir).map(current_rows)
+    school = read_histories(spark, sf_dir).map(current_rows)
     return weekly.roster_weeks(weekly.roster_members(school.enrollment, school.attendance))
 
 
-def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Backfill the report table for an earlier day, then upsert a run over the whole histories."""
-    histories, namespace = read_histories(spark, data_dir), Namespace.temporary(spark)
+    histories, namespace = read_histories(spark, sf_dir), Namespace.temporary(spark)
     known_then = histories.map(lambda history: captured_before(history, REPORT_BACKFILL_TIME))
     weekly.refresh_report(known_then, namespace, REPORT_BACKFILL_TIME)
     return weekly.refresh_report(histories, namespace, REPORT_RUN_TIME)
 
 
-def report_incremental_refresh(spark: SparkSession, data_dir: str, since: datetime = REPORT_LAST_UPDATE) -> DataFrame:
+def report_incremental_refresh(spark: SparkSession, sf_dir: str, since: datetime = REPORT_LAST_UPDATE) -> DataFrame:
     """Store the weekly report as it stood, update it from the later changes alone and list what moved."""
-    histories, report = read_histories(spark, data_dir), LiveReport(Namespace.temporary(spark))
+    histories, report = read_histories(spark, sf_dir), LiveReport(Namespace.temporary(spark))
     report.build(histories.map(lambda history: captured_before(history, since)))
     before = report.read()
     report.update(histories, histories.map(lambda history: captured_since(history, since)), "catch-up")
     return moved_figures(diff_rows(before, report.read(), weekly.REPORT_KEY))
 
 
-def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived CSV exports into four typed, sorted tables."""
-    return stack(_loaded_warehouse(spark, data_dir).read_school().by_table())
+def csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the archived CSV exports into four typed, sorted tables.
 
+    The archive holds the files as numbered lines. :meth:`CsvWarehouse.load_folder` does the same for real files.
+    """
+    return stack(_loaded_warehouse(spark, sf_dir).read_school().by_table())
 
-def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def csv_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the CSV lines that cannot be loaded, with file, line number and reason."""
-    rejected = csv_exchange.rejected_lines(csv_exchange.parse_lines(read_csv_lines(spark, data_dir)))
+    rejected = csv_exchange.rejected_lines(csv_exchange.parse_lines(read_csv_lines(spark, sf_dir)))
     return save_table(rejected, Namespace.temporary(spark), "rejected_lines")
 
 
-def csv_to_datamart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_to_datamart(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The batch flow from end to end: load the CSV exports, build the datamart and export it."""
-    return _loaded_warehouse(spark, data_dir).export_datamart(output or _new_folder(spark))
+    return _loaded_warehouse(spark, sf_dir).export_datamart(output or _new_folder(spark))
 
 
-def csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_export(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Export the source tables in the CSV exchange format, and read the records back as text."""
     output = output or _new_folder(spark)
-    csv_exchange.export_tables(read_sources(spark, data_dir).by_table(), output)
+    csv_exchange.export_tables(read_sources(spark, sf_dir).by_table(), output)
     return stack({table: read_exchange_files(spark, table, f"{output}/{table.name}") for table in TABLES})
 
 
-def sorted_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_table_write(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store attendance clustered by schedule, student and date, and show where each row went."""
-    stored = csv_exchange.store_sorted(read_source(spark, data_dir, ATTENDANCE), ATTENDANCE, Namespace.temporary(spark))
+    stored = csv_exchange.store_sorted(read_source(spark, sf_dir, ATTENDANCE), ATTENDANCE, Namespace.temporary(spark))
     return spark.table(stored.qualified_name).selectExpr("*", "_metadata.file_name", "_metadata.row_index AS file_row")
 
 
-def history_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_current_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current rows of the four histories, through one view each."""
-    views = history_upkeep.register_current_views(read_histories(spark, data_dir).by_table())
+    views = history_upkeep.register_current_views(read_histories(spark, sf_dir).by_table())
     current = stack({table: spark.table(view) for table, view in views.items()})
     return current.selectExpr("source_table", *all_columns(), "op", "cdc_ts", "cdc_seq")
 
 
-def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rewrite the attendance history sorted and without copies, keeping every version."""
-    return _compacted(spark, data_dir, ATTENDANCE, None)
+    return _compacted(spark, sf_dir, ATTENDANCE, None)
 
 
-def history_retention(spark: SparkSession, data_dir: str, cut_off: datetime = RETENTION_CUT_OFF) -> DataFrame:
+def history_retention(spark: SparkSession, sf_dir: str, cut_off: datetime = RETENTION_CUT_OFF) -> DataFrame:
     """Purge the enrollment versions that were superseded before a cut-off."""
-    return _compacted(spark, data_dir, ENROLLMENT, cut_off)
+    return _compacted(spark, sf_dir, ENROLLMENT, cut_off)
 
 
-def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_state_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the change messages into the current attendance table, and show what became of each row."""
     target = history_upkeep.CurrentTable(Namespace.temporary(spark), ATTENDANCE)
-    target.start_from(read_history(spark, data_dir, ATTENDANCE))
+    target.start_from(read_history(spark, sf_dir, ATTENDANCE))
     before = target.read()
-    target.merge(history_versions(valid_changes(read_messages(spark, data_dir), [ATTENDANCE]), ATTENDANCE), "archive")
+    target.merge(history_versions(valid_changes(read_messages(spark, sf_dir), [ATTENDANCE]), ATTENDANCE), "archive")
     return history_upkeep.merge_outcome(before, target.read(), ATTENDANCE)
 
 
-def enrollment_as_of(spark: SparkSession, data_dir: str, moment: datetime = RESTORE_MOMENT) -> DataFrame:
+def enrollment_as_of(spark: SparkSession, sf_dir: str, moment: datetime = RESTORE_MOMENT) -> DataFrame:
     """The enrollment table as it stood at a past moment."""
-    return rows_as_of(read_history(spark, data_dir, ENROLLMENT), moment).selectExpr(*ENROLLMENT.columns, "cdc_ts")
+    return rows_as_of(read_history(spark, sf_dir, ENROLLMENT), moment).selectExpr(*ENROLLMENT.columns, "cdc_ts")
 
 
-def schedule_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_validity_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the schedule history as a dimension with a validity period per state."""
-    periods = timelines.validity_periods(read_history(spark, data_dir, SCHEDULE), SCHEDULE)
+    periods = timelines.validity_periods(read_history(spark, sf_dir, SCHEDULE), SCHEDULE)
     return save_table(periods, Namespace.temporary(spark), "schedule_periods")
 
 
-def attendance_with_schedule_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def attendance_with_schedule_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each check-in with the lecturer and course that its schedule had on that day."""
-    histories = read_histories(spark, data_dir)
+    histories = read_histories(spark, sf_dir)
     return timelines.attendance_with_schedule_as_of(histories.attendance, histories.schedule)
 
 
-def roster_size_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_size_over_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each schedule's roster grew and shrank, day by day."""
-    return timelines.roster_size_over_time(read_history(spark, data_dir, ENROLLMENT))
+    return timelines.roster_size_over_time(read_history(spark, sf_dir, ENROLLMENT))
 
 
 def _new_folder(spark: SparkSession) -> str:
     return (Scratch(spark) / "export").path
 
 
-def _loaded_warehouse(spark: SparkSession, data_dir: str) -> csv_exchange.CsvWarehouse:
+def _loaded_warehouse(spark: SparkSession, sf_dir: str) -> csv_exchange.CsvWarehouse:
     warehouse = csv_exchange.CsvWarehouse(Namespace.temporary(spark))
-    warehouse.load_lines(read_csv_lines(spark, data_dir))
+    warehouse.load_lines(read_csv_lines(spark, sf_dir))
     return warehouse
 
 
-def _compacted(spark: SparkSession, data_dir: str, table: SourceTable, cut_off: datetime | None) -> DataFrame:
+def _compacted(spark: SparkSession, sf_dir: str, table: SourceTable, cut_off: datetime | None) -> DataFrame:
     target = Table(Namespace.temporary(spark), f"{table.name}_history", table.history_schema)
-    target.replace(history_upkeep.compacted(read_history(spark, data_dir, table), cut_off))
+    target.replace(history_upkeep.compacted(read_history(spark, sf_dir, table), cut_off))
     return target.read()

@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.folders import FILES_OF_ANY_AGE, Folder, Loads
+from rollbook.folders import Folder, Loads, scan_options
 from rollbook.schemas import MESSAGE_SCHEMA, POSITION
 from rollbook.scratch import Scratch
 
@@ -46,7 +46,7 @@ class FolderTopics:
     an offset beyond all earlier ones. Neither needs a shuffle. With ``partition_folders`` each partition has files
     of its own, in order of offset, for consumers that read them one by one.
 
-    ``options`` go to the file stream; ``maxBytesPerTrigger`` cuts a backlog into batches of a bounded size.
+    ``options``, such as ``maxBytesPerTrigger``, go to Spark's file source.
     """
 
     _SCHEMA = ", ".join([MESSAGE_SCHEMA, *(f"{name} {kind}" for name, kind in ORIGIN.items())])
@@ -59,7 +59,7 @@ class FolderTopics:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._partition_folders = partition_folders
-        self._options = {**FILES_OF_ANY_AGE, **(options or {})}
+        self._options = scan_options(spark, options)
         self._loads = Loads(self.folder, lambda topic, load_id: (self.folder / topic).create() / load_id)
 
     @classmethod

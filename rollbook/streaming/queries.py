@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.cdc.flat import FLAT_TOPIC_PREFIX
+from rollbook.operators.layout import spread
 from rollbook.plans.weekly import refresh_report
 from rollbook.schemas import POSITION, SCHEDULE, SOURCE_SCHEMA, TABLES, VERSION_COLUMNS, all_columns, stack
 from rollbook.scratch import Scratch
@@ -31,103 +32,104 @@ RUN_BEFORE_STREAM = datetime(2024, 12, 10, tzinfo=timezone.utc)
 RUN_AFTER_STREAM = datetime(2025, 5, 5, tzinfo=timezone.utc)
 
 
-def cdc_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the raw change messages into four typed, append-only histories."""
-    histories = stack(_ingested(spark, data_dir).read_school().by_table())
+    histories = stack(_ingested(spark, sf_dir).read_school().by_table())
     return histories.selectExpr("source_table", *all_columns(), "op", "cdc_ts", "cdc_seq")
 
 
-def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest, then retry the quarantined rows with dates as text allowed, and show which were recovered."""
     dates = (f"IF(recovered, {day}, NULL) AS {day}" for day in ("start_dt", "end_dt", "enroll_dt", "attend_dt"))
-    return replay_dead_letters(_ingested(spark, data_dir)).selectExpr(
+    return replay_dead_letters(_ingested(spark, sf_dir)).selectExpr(
         *POSITION, "source_table", "op", "cdc_ts", "recovered", "IF(recovered, CAST(id AS string), NULL) AS id", *dates
     )
 
 
-def cdc_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_to_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take over the histories and their report, stream the new changes onto them and refresh the report."""
-    histories, namespace = read_histories(spark, data_dir), Namespace.temporary(spark)
+    histories, namespace = read_histories(spark, sf_dir), Namespace.temporary(spark)
     store = HistoryStore(namespace)
     run_together(
         spark, lambda: store.seed(histories.by_table()), lambda: refresh_report(histories, namespace, RUN_BEFORE_STREAM)
     )
-    return ingest_and_refresh(change_topics(spark, data_dir).stream(), store, namespace, RUN_AFTER_STREAM)
+    return ingest_and_refresh(change_topics(spark, sf_dir).stream(), store, namespace, RUN_AFTER_STREAM)
 
 
-def cdc_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_relay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flatten the change messages of any table and publish them to one flat topic per table."""
     flat = FolderTopics.temporary(spark)
-    start_relay(change_topics(spark, data_dir).stream(), flat, Namespace.temporary(spark)).awaitTermination()
+    start_relay(change_topics(spark, sf_dir).stream(), flat, Namespace.temporary(spark)).awaitTermination()
     as_text = (f"CAST(msg_{part} AS string) AS out_{part}" for part in ("key", "value"))
     published = by_origin(flat.read(), "topic AS out_topic", *as_text)
     return published.selectExpr("*", "inline(array(from_json(out_value, 'op string, cdc_ts bigint')))")
 
 
-def stream_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_materialize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream flat schedule records into a typed history."""
     store = HistoryStore(Namespace.temporary(spark), [SCHEDULE])
-    start_materialize(flat_topics(spark, data_dir).stream(), store, SCHEDULE).awaitTermination()
+    start_materialize(flat_topics(spark, sf_dir).stream(), store, SCHEDULE).awaitTermination()
     return store.read(SCHEDULE).selectExpr(*SCHEDULE.columns, *VERSION_COLUMNS)
 
 
-def cdc_relay_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_relay_to_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Carry schedule changes through both hops: raw topic to flat topic, and flat topic to history."""
     flat, store = FolderTopics.temporary(spark), HistoryStore(Namespace.temporary(spark), [SCHEDULE])
-    start_relay(change_topics(spark, data_dir).stream([RAW_SCHEDULE_TOPIC]), flat, store.namespace).awaitTermination()
+    start_relay(change_topics(spark, sf_dir).stream([RAW_SCHEDULE_TOPIC]), flat, store.namespace).awaitTermination()
     records = flat.stream([FLAT_TOPIC_PREFIX + SCHEDULE.name])
     start_materialize(records, store, SCHEDULE, relayed=True).awaitTermination()
     return store.read(SCHEDULE).selectExpr(*SCHEDULE.columns, *VERSION_COLUMNS)
 
 
-def cdc_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_fan_in(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the four tables' change streams into one combined topic."""
-    source, combined = change_topics(spark, data_dir), FolderTopics.temporary(spark)
+    source, combined = change_topics(spark, sf_dir), FolderTopics.temporary(spark)
     inputs = [source.stream([RAW_TOPIC_PREFIX + table.name]) for table in TABLES]
     start_forwarding(fan_in(inputs), combined, Scratch(spark).path).awaitTermination()
     published = by_origin(combined.read(), "msg_key", "msg_value", "topic AS out_topic")
     return published.selectExpr("out_topic", "* EXCEPT (out_topic)")
 
 
-def stream_limit(spark: SparkSession, data_dir: str, topic: str = RAW_SCHEDULE_TOPIC, limit: int = 5) -> DataFrame:
+def stream_limit(spark: SparkSession, sf_dir: str, topic: str = RAW_SCHEDULE_TOPIC, limit: int = 5) -> DataFrame:
     """Read a few messages from a topic and stop, as a trial run."""
-    return first_messages(change_topics(spark, data_dir), topic, limit)
+    return first_messages(change_topics(spark, sf_dir), topic, limit)
 
 
-def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build live replicas of the four tables from the change stream."""
     replicas = Replicas(Namespace.temporary(spark))
-    replicas.start(change_topics(spark, data_dir).stream()).awaitTermination()
+    replicas.start(change_topics(spark, sf_dir).stream()).awaitTermination()
     return stack({table: replicas.read(table) for table in TABLES}).selectExpr("source_table", *all_columns(), "cdc_ts")
 
 
-def stream_dedup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pass each change on once, however often it was sent."""
-    return DistinctChanges(Namespace.temporary(spark)).catch_up(change_topics(spark, data_dir).stream())
+    return DistinctChanges(Namespace.temporary(spark)).catch_up(change_topics(spark, sf_dir).stream())
 
 
-def stream_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the changes per table, hour and operation."""
-    return ChangeCounts(Namespace.temporary(spark)).catch_up(change_topics(spark, data_dir).stream())
+    archive = change_topics(spark, sf_dir)
+    return ChangeCounts(Namespace.temporary(spark)).catch_up(spread(archive.stream(), "msg_offset", archive.read()))
 
 
-def stream_daily_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_attendees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a headcount per class session that honours corrections and deletes."""
-    return LiveHeadcounts(Namespace.temporary(spark)).catch_up(change_topics(spark, data_dir).stream())
+    return LiveHeadcounts(Namespace.temporary(spark)).catch_up(change_topics(spark, sf_dir).stream())
 
 
-def stream_attendance_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_attendance_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add course, lecturer and enrollment status to each new check-in."""
-    job = EnrichedCheckIns(Namespace.temporary(spark), read_sources(spark, data_dir))
-    return job.catch_up(change_topics(spark, data_dir).stream())
+    job = EnrichedCheckIns(Namespace.temporary(spark), read_sources(spark, sf_dir))
+    return job.catch_up(change_topics(spark, sf_dir).stream())
 
 
-def stream_enrollment_first_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrollment_first_visit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match new enrollments with the first visit that follows them within 60 days."""
-    return FirstVisits(Namespace.temporary(spark)).catch_up(change_topics(spark, data_dir).stream())
+    return FirstVisits(Namespace.temporary(spark)).catch_up(change_topics(spark, sf_dir).stream())
 
 
-def _ingested(spark: SparkSession, data_dir: str) -> HistoryStore:
+def _ingested(spark: SparkSession, sf_dir: str) -> HistoryStore:
     store = HistoryStore(Namespace.temporary(spark))
-    start_ingest(change_topics(spark, data_dir).stream(), store).awaitTermination()
+    start_ingest(change_topics(spark, sf_dir).stream(), store).awaitTermination()
     return store

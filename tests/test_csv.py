@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import os
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from rollbook.plans.csv_exchange import HELD_BACK_FOLDER, CsvWarehouse, export_tables, parse_lines
 from rollbook.schemas import ATTENDANCE, COURSE, CSV_LINE_SCHEMA, SCHEDULE
 from rollbook.scratch import Scratch
-from rollbook.sources.csv_files import number_lines, scan_exports
+from rollbook.sources.csv_files import number_lines, read_exchange_files, read_report, scan_exports, write_report
 from rollbook.streaming.landing import start_folder_load
 from tests.compare import assert_rows, rows_of
 from tests.samples import day, frame
@@ -96,6 +97,16 @@ def test_exported_files_have_the_exact_bytes_of_the_format(spark, tmp_path):
         export_tables({COURSE: frame(spark, COURSE.schema, [])}, str(tmp_path / "out"))
 
 
+def test_any_text_survives_both_kinds_of_export(spark, tmp_path):
+    names = ["".join(letters) for length in range(1, 5) for letters in product('a ,"\\\r\n\t#\0\ufeff', repeat=length)]
+    rows = frame(spark, COURSE.schema, enumerate(names))
+    export_tables({COURSE: rows}, str(tmp_path / "tables"))
+    assert_rows(read_exchange_files(spark, COURSE, str(tmp_path / "tables" / "course")), rows, "bigint(id)", "name")
+    report = rows.select("name", "id")
+    write_report(report, str(tmp_path / "report"))
+    assert_rows(read_report(spark, str(tmp_path / "report"), "name string, id bigint"), report)
+
+
 def test_an_export_loads_back_except_for_rows_it_held_back(spark, namespace, tmp_path):
     days = ["1969-12-31", "1970-01-01", "1999-10-04", "2069-12-31", "2070-01-01"]
     rows = [(number, 2**40, None, day(text)) for number, text in enumerate(days)]

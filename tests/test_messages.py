@@ -8,6 +8,7 @@ from random import Random
 
 import pytest
 
+from rollbook.audits.messages import column_changes
 from rollbook.cdc.envelopes import decode_changes, valid_changes
 from rollbook.cdc.flat import decode_flat, flat_messages, flatten
 from rollbook.cdc.members import merged_members
@@ -157,6 +158,12 @@ def test_the_value_wins_over_the_key_even_with_a_null(spark):
     assert_rows(merged_members(sent), expected, "member", "origin", "json_type", "scalar_text")
 
 
+def test_an_update_is_audited_however_its_operation_is_spelled(spark):
+    update = envelope("course", "u", 1, id=1, name="new").replace(b"null", b'{"id": 1}')
+    sent = messages(spark, [update, update.replace(b'"u"', b'"\\u0075"'), envelope("course", "c", 1, id=1, name="u")])
+    assert_rows(column_changes(sent), [(0, None, "new"), (1, None, "new")], "msg_offset", "old_value", "new_value")
+
+
 def test_routing_matches_whole_topic_names(spark):
     topics = ["p.school_data.course", "a.school_data.b_school_data_c", "p.SCHOOL_DATA.x", "school_data.x"]
     sent = frame(spark, "topic string, partition_id int, msg_offset bigint", [(topic, 0, 0) for topic in topics])
