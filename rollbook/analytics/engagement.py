@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rollbook.analytics.sessions import (
     DAY_COUNT,
     LAST_DAY,
-    PAIR,
     among_sessions,
     attended_days,
     enrolled_pairs,
@@ -18,7 +17,7 @@ from rollbook.functions.calendar import semester_label
 from rollbook.functions.measures import percentage
 from rollbook.operators.joins import skew_join
 from rollbook.plans.datamart import presences
-from rollbook.schemas import School
+from rollbook.schemas import PAIR, School
 
 
 def student_attendance_rate(school: School) -> DataFrame:

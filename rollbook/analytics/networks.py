@@ -9,10 +9,9 @@ from rollbook.functions.calendar import semester_label
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import matching, skew_join
 from rollbook.plans.datamart import presences, session_headcounts
-from rollbook.schemas import School
+from rollbook.schemas import SESSION, School
 from rollbook.scratch import Scratch, materialize
 
-_SESSION = ["schedule_id", "attend_dt"]
 _STUDENT_TERM = ["semester_id", "student_id"]
 
 
@@ -68,7 +67,7 @@ def student_groups(enrollment: DataFrame) -> DataFrame:
 def largest_session(attendance: DataFrame) -> DataFrame:
     """The session with most students; of equal ones the earliest, then that of the smallest schedule id."""
     by_size = session_headcounts(attendance).orderBy(F.desc("student_attending"), "attend_dt", "schedule_id")
-    return by_size.limit(1).select(_SESSION)
+    return by_size.limit(1).select(SESSION)
 
 
 def trace_contacts(attendance: DataFrame, origin: DataFrame, days: int = 28) -> DataFrame:
@@ -89,7 +88,7 @@ def trace_contacts(attendance: DataFrame, origin: DataFrame, days: int = 28) ->
     frontier = exposures = visits.where(at_origin).selectExpr("student_id", "0 AS hops", "attend_dt AS exposed_on")
     for hops in range(1, days + 1):
         later_visits = skew_join(visits, frontier, ["student_id"]).where("attend_dt > exposed_on")
-        contacts = matching(visits, later_visits.select(_SESSION).distinct())
+        contacts = matching(visits, later_visits.select(SESSION).distinct())
         # A contact is news only if it is strictly earlier than every exposure with fewer hops.
         frontier = scratch.materialize(
             exposures.unionByName(contacts.select("student_id", "attend_dt"), allowMissingColumns=True)

@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import skew_join
 from rollbook.plans.datamart import presences
-from rollbook.schemas import School
-
-PAIR = ["student_id", "schedule_id"]
+from rollbook.schemas import PAIR, School
 
 # SQL over a day set: how many days it holds, and the last of them.
 DAY_COUNT = "bit_count(days)"

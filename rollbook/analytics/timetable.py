@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.analytics.sessions import DAY_COUNT, PAIR, among_sessions, attended_days
+from rollbook.analytics.sessions import DAY_COUNT, among_sessions, attended_days
 from rollbook.functions.measures import percentage
 from rollbook.plans.datamart import named_schedules, session_headcounts
-from rollbook.schemas import School
+from rollbook.schemas import PAIR, School
 
 
 def planned_dates(schedule: DataFrame) -> DataFrame:

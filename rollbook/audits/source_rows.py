@@ -20,7 +20,7 @@ _CHECK_IN = ["student_id", "schedule_id", "attend_dt"]
 def integrity_audit(school: School) -> DataFrame:
     """For each of nine rules, how many rows were ``checked`` and how many ``failed``.
 
-    References are counted per value before they are looked up, so a hot value is looked up once.
+    Foreign keys are counted per value before they are looked up, so a hot value is looked up once.
     """
     rows = F.count("*").alias("row_count")
     names = school.course.groupBy("name").agg(rows)
@@ -36,8 +36,8 @@ def integrity_audit(school: School) -> DataFrame:
     )
     check_ins = school.attendance.groupBy("schedule_id").agg(rows)
 
-    def looked_up(counts: DataFrame, reference: str, target: DataFrame) -> DataFrame:
-        return counts.join(target.selectExpr(f"id AS {reference}", "true AS known"), reference, "left")
+    def looked_up(counts: DataFrame, column: str, target: DataFrame) -> DataFrame:
+        return counts.join(target.selectExpr(f"id AS {column}", "true AS known"), column, "left")
 
     unknown = "IF(known, 0, row_count)"
     tallies = [

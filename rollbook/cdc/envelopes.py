@@ -128,6 +128,7 @@ def decode_changes(messages: DataFrame, tables: Sequence[SourceTable] = TABLES,
 
 
 def valid_changes(messages: DataFrame, tables: Sequence[SourceTable] = TABLES) -> DataFrame:
+    """Only the valid changes of :func:`decode_changes`."""
     return decode_changes(messages, tables).where("reason IS NULL").drop("reason")
 
 

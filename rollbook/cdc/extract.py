@@ -35,6 +35,7 @@ def end_offsets(messages: DataFrame) -> DataFrame:
 
 
 def after_mark(messages: DataFrame, mark: DataFrame) -> DataFrame:
+    """The messages beyond a mark, including all of a partition that the mark does not know."""
     return _against(messages, mark, "last_offset IS NULL OR msg_offset > last_offset")
 
 

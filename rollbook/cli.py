@@ -7,10 +7,10 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from functools import partial
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.catalog import all_queries
 from rollbook.cdc import capture, routing
 from rollbook.cdc.extract import extract_database
 from rollbook.cdc.flat import FLAT_TOPIC_PREFIX
@@ -39,7 +39,6 @@ TableReader = Callable[[SourceTable], DataFrame]
 Names = Sequence[str] | None
 
 LIVE_TABLES = {job.name: job for job in (Replicas, DistinctChanges, ChangeCounts, LiveHeadcounts, FirstVisits)}
-QUERY_PACKAGES = ("plans", "cdc", "streaming", "audits", "analytics", "models")
 COMMANDS: dict[str, Callable[..., None]] = {}
 
 
@@ -229,13 +228,7 @@ def peek(source: Topics, topic: str, limit: int = 5) -> None:
 @command
 def query(spark: SparkSession, name: str, folder: str, output: str | None = None) -> None:
     """Run a named query over a data folder, and write its result as Parquet or print the first rows."""
-    modules = (import_module(f"rollbook.{package}.queries") for package in QUERY_PACKAGES)
-    known = {
-        query_name: function
-        for module in modules
-        for query_name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not query_name.startswith("_")
-    }
+    known = all_queries()
     if name not in known:
         raise SystemExit(f"unknown query {name!r}; choose from: {', '.join(sorted(known))}")
     result = known[name](spark, folder)

@@ -113,6 +113,7 @@ class Loads:
         self._destination = destination
 
     def apply(self, load_id: str, write: Callable[[Folder], object]) -> None:
+        """Unless the load has happened, have ``write`` fill a folder with its parts, and publish them."""
         if not self.finish(load_id):
             staged = self._decided.staging()
             write(staged)

@@ -73,4 +73,5 @@ def format_field(value: str, kind: Kind) -> str:
 
 
 def survives_two_digit_year(day: str) -> str:
+    """Whether a date, or a null, would read back as itself."""
     return f"({day} IS NULL OR {day} BETWEEN DATE'{FIRST_YEAR}-01-01' AND DATE'{FIRST_YEAR + 99}-12-31')"

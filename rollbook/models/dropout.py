@@ -10,10 +10,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.analytics.sessions import DAY_COUNT, PAIR, among_sessions, attended_days, enrolled_pairs, held_sessions
+from rollbook.analytics.sessions import DAY_COUNT, among_sessions, attended_days, enrolled_pairs, held_sessions
 from rollbook.models.linear import LinearScore, feature_vector
 from rollbook.operators.joins import skew_join
-from rollbook.schemas import School
+from rollbook.schemas import PAIR, School
 from rollbook.scratch import materialize
 
 EARLY_WEEKS = range(4)

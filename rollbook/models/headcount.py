@@ -8,10 +8,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.analytics.sessions import PAIR
 from rollbook.models.linear import LinearScore, feature_vector
 from rollbook.plans.datamart import session_headcounts
-from rollbook.schemas import School
+from rollbook.schemas import PAIR, School
 from rollbook.scratch import materialize
 
 FEATURES = ["last_session", "last_three", "last_eight", "opening_roster", "roster", "newly_enrolled"]

@@ -18,6 +18,7 @@ NEWEST_MESSAGE_FIRST = f"{NEWEST_FIRST}, topic DESC NULLS FIRST, partition_id DE
 
 
 def rank_within(key: Sequence[str], order: str) -> str:
+    """SQL that numbers the rows of each key from 1, in the given order."""
     return f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
 
 

@@ -108,6 +108,7 @@ class CsvWarehouse:
         self.load_scanned(scan_exports(self.namespace.spark, folder, list(self.tables)))
 
     def load_scanned(self, scanned: DataFrame) -> None:
+        """Load what :func:`scan_exports` has read, whether a folder or one batch of a stream."""
         with Scratch(self.namespace.spark) as scratch:
             self.load_lines(number_lines(scanned, scratch))
 

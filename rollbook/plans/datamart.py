@@ -95,6 +95,7 @@ def with_study_weeks(sessions: DataFrame) -> DataFrame:
 
 
 def study_week_calendar(attendance: DataFrame) -> DataFrame:
+    """Every attended day of every schedule with its study week, in time order."""
     sessions = presences(attendance).select("schedule_id", "attend_dt").distinct()
     return with_study_weeks(sessions).orderBy("schedule_id", "attend_dt", "month_start")
 

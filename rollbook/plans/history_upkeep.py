@@ -57,6 +57,7 @@ class CurrentTable(KeyedTable):
         super().__init__(namespace, f"{table.name}_state", schema, ["id"], NEWEST_MESSAGE_FIRST, IS_LIVE)
 
     def start_from(self, history: DataFrame) -> None:
+        """Fill the table from a history. Deleted ids are remembered, so that an older change cannot revive them."""
         self.versions.replace(newest_versions(history))
 
     def merge(self, versions: DataFrame, load_id: str) -> None:

@@ -11,14 +11,13 @@ from rollbook.operators.joins import matching
 from rollbook.operators.lookups import current_rows_within, values_ever_held
 from rollbook.operators.versions import current_rows
 from rollbook.plans.weekly import REPORT_KEY, REPORT_SCHEMA, report_from_members, roster_members, schedule_names
-from rollbook.schemas import TABLES, School
+from rollbook.schemas import PAIR, TABLES, School
 from rollbook.scratch import Scratch
 from rollbook.session import map_concurrently, run_together
 from rollbook.sources.histories import HistoryStore
 from rollbook.sources.keyed_tables import DerivedTable
 from rollbook.sources.tables import Namespace
 
-_PAIR = ["schedule_id", "student_id"]
 _MOST_VERSIONS_TO_TRACE = 5_000_000
 _MEMBER_SCHEMA = "schedule_id string, student_id string, semester_id string, weeks bigint"
 
@@ -34,7 +33,7 @@ class LiveReport:
     def __init__(self, namespace: Namespace, rebuild_share: float = 0.05) -> None:
         self.namespace = namespace
         self._rebuild_share = rebuild_share
-        self._members = DerivedTable(namespace, "live_report_members", _MEMBER_SCHEMA, [*_PAIR, "semester_id"])
+        self._members = DerivedTable(namespace, "live_report_members", _MEMBER_SCHEMA, [*PAIR, "semester_id"])
         self._report = DerivedTable(namespace, "live_report", REPORT_SCHEMA, REPORT_KEY)
 
     def read(self) -> DataFrame:
@@ -107,8 +106,8 @@ def _affected_pairs(histories: School, changed: School, scratch: Scratch) -> Dat
     """Every student and schedule that a changed enrollment or check-in belongs or once belonged to."""
     enrolled, attended = run_together(
         scratch.spark,
-        lambda: values_ever_held(histories.enrollment, changed.enrollment, _PAIR, scratch),
-        lambda: values_ever_held(histories.attendance, changed.attendance, _PAIR, scratch),
+        lambda: values_ever_held(histories.enrollment, changed.enrollment, PAIR, scratch),
+        lambda: values_ever_held(histories.attendance, changed.attendance, PAIR, scratch),
     )
     return scratch.materialize(enrolled.union(attended).distinct())
 

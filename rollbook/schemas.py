@@ -111,6 +111,10 @@ ATTENDANCE = SourceTable(
 )
 TABLES = (COURSE, SCHEDULE, ENROLLMENT, ATTENDANCE)
 
+# The columns that name one student in one schedule, and one schedule on one day.
+PAIR = ["student_id", "schedule_id"]
+SESSION = ["schedule_id", "attend_dt"]
+
 # What a history adds to a row: the operation, the time of capture, the table and the offset of the message.
 VERSION_SCHEMA = "op string, cdc_ts timestamp, source_table string, cdc_seq bigint"
 VERSION_COLUMNS = ["op", "cdc_ts", "source_table", "cdc_seq"]

@@ -39,6 +39,7 @@ def read_histories(spark: SparkSession, data_dir: str) -> School:
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of CSV exports, one row per line of each file, laid out for parsing."""
     return spread(spark.read.schema(CSV_LINE_SCHEMA).parquet(f"{data_dir}/csv_lines.parquet"), "line_no")
 
 

@@ -63,9 +63,11 @@ class KeyedTable:
         return first_by_key(versions, self.key, self._newest_first) if overlapping else versions
 
     def read(self, scope: DataFrame | None = None, pending: DataFrame | None = None) -> DataFrame:
+        """The rows that exist. The arguments are those of :meth:`newest`."""
         return self.newest(scope, pending).where(self._live)
 
     def upsert(self, rows: DataFrame, load_id: str) -> None:
+        """Add versions, at most one per key, unless this load has happened."""
         self.versions.append(rows, load_id)
         self.compact_if_due()
 

@@ -58,6 +58,7 @@ class Namespace:
         return (self.folder / "_positions" / stream).path
 
     def append(self, load_id: str, rows_by_table: Mapping[Table, DataFrame]) -> None:
+        """Add rows, unless a load of this id has been added before."""
         """Add rows to several tables as one load. A load whose id has been seen before is not computed."""
 
         def write(staged: Folder) -> None:
@@ -107,6 +108,7 @@ class Table:
         return self.namespace.edition(self.name)
 
     def load_count(self) -> int:
+        """How many writes the present edition holds; 0 for a table that was never written to."""
         return self.edition.entry_count()
 
     def revision(self) -> int:

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.folders import Folder
 from rollbook.operators.layout import spread
 from rollbook.sources.tables import Namespace
 
@@ -26,14 +28,11 @@ def start_batches(
     A batch that is repeated after a crash has the same load id, and no batch of another position shares it.
     With ``every``, such as '30 seconds', the stream runs until stopped; without, until it has caught up.
     """
-
-    def handle_batch(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{number}")
-
+    identity = Folder(stream.sparkSession, position) / "identity"
+    [stream_id] = identity.names() or [(identity / uuid4().hex).create().name]
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", position)
     paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return paced.foreachBatch(handle_batch).start()
+    return paced.foreachBatch(lambda batch, number: handle(batch, f"{stream_id}-{number}")).start()
 
 
 def start_message_job(

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from rollbook.cdc.envelopes import valid_changes
 from rollbook.operators.joins import matching, skew_join
 from rollbook.operators.ordered import BlockedWindow
-from rollbook.schemas import ATTENDANCE, ENROLLMENT, POSITION, POSITION_SCHEMA, School
+from rollbook.schemas import ATTENDANCE, ENROLLMENT, PAIR, POSITION, POSITION_SCHEMA, School
 from rollbook.scratch import Scratch
 from rollbook.sources.keyed_tables import KeyedTable
 from rollbook.sources.tables import Namespace, Table
 from rollbook.streaming.batches import LiveTable
 
-_PAIR = ["student_id", "schedule_id"]
-_ENROLLMENT_KEY = ["enrollment_id", *_PAIR, "enrolled_at"]
+_ENROLLMENT_KEY = ["enrollment_id", *PAIR, "enrolled_at"]
 
 
 def enrich_check_ins(check_ins: DataFrame, school: School) -> DataFrame:
@@ -27,8 +26,8 @@ def enrich_check_ins(check_ins: DataFrame, school: School) -> DataFrame:
         ["course_id"],
         "left",
     )
-    rosters = school.enrollment.select(_PAIR).distinct().selectExpr("*", "true AS on_roster")
-    joined = skew_join(skew_join(check_ins, offerings, ["schedule_id"], "left"), rosters, _PAIR, "left")
+    rosters = school.enrollment.select(PAIR).distinct().selectExpr("*", "true AS on_roster")
+    joined = skew_join(skew_join(check_ins, offerings, ["schedule_id"], "left"), rosters, PAIR, "left")
     return joined.selectExpr(
         *check_ins.columns,
         "lecturer_id",
@@ -65,10 +64,10 @@ def first_visits(enrollments: DataFrame, visits: DataFrame, within: timedelta) -
 
     Both go on one timeline that is walked backwards, so enrollments and visits are never paired with each other.
     """
-    timeline = visits.selectExpr(*_PAIR, "visited_at", "visited_at AS moment").unionByName(
+    timeline = visits.selectExpr(*PAIR, "visited_at", "visited_at AS moment").unionByName(
         enrollments.selectExpr(*_ENROLLMENT_KEY, "enrolled_at AS moment"), allowMissingColumns=True
     )
-    backwards = BlockedWindow(_PAIR, ["moment DESC", "visited_at NULLS LAST"], "-floor(unix_seconds(moment) / 3600)")
+    backwards = BlockedWindow(PAIR, ["moment DESC", "visited_at NULLS LAST"], "-floor(unix_seconds(moment) / 3600)")
     in_time = f"unix_millis(next_visit) - unix_millis(enrolled_at) <= {within // timedelta(milliseconds=1)}"
     return (
         backwards.preceding(timeline, "min", "visited_at", "next_visit")
@@ -102,14 +101,14 @@ class FirstVisits(LiveTable):
     def apply(self, batch: DataFrame, load_id: str) -> None:
         changes = valid_changes(batch, [ENROLLMENT, ATTENDANCE]).where("op = 'c'")
         with Scratch(self.namespace.spark) as scratch:
-            created = scratch.materialize(changes.select("source_table", "id", *_PAIR, "cdc_ts").dropna().distinct())
-            visits = created.where(f"source_table = '{ATTENDANCE.name}'").selectExpr(*_PAIR, "cdc_ts AS visited_at")
+            created = scratch.materialize(changes.select("source_table", "id", *PAIR, "cdc_ts").dropna().distinct())
+            visits = created.where(f"source_table = '{ATTENDANCE.name}'").selectExpr(*PAIR, "cdc_ts AS visited_at")
             enrollments = created.where(f"source_table = '{ENROLLMENT.name}'").selectExpr(
-                "id AS enrollment_id", *_PAIR, "cdc_ts AS enrolled_at"
+                "id AS enrollment_id", *PAIR, "cdc_ts AS enrolled_at"
             )
-            known = self._matches.read(created.select(_PAIR).distinct()).select(_ENROLLMENT_KEY)
+            known = self._matches.read(created.select(PAIR).distinct()).select(_ENROLLMENT_KEY)
             affected = scratch.materialize(known.union(enrollments).distinct())
-            candidates = matching(self._visits.read().union(visits), affected.select(_PAIR).distinct()).distinct()
+            candidates = matching(self._visits.read().union(visits), affected.select(PAIR).distinct()).distinct()
             matches = first_visits(affected, candidates, self._within)
             self.namespace.append(load_id, {self._visits: visits, self._matches.versions: matches})
         self._matches.compact_if_due()

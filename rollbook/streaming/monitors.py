@@ -10,7 +10,7 @@ from rollbook.cdc.envelopes import valid_changes
 from rollbook.operators.lookups import current_rows_within, values_ever_held
 from rollbook.operators.versions import IS_LIVE, newest_versions
 from rollbook.plans.datamart import session_headcounts
-from rollbook.schemas import ATTENDANCE
+from rollbook.schemas import ATTENDANCE, SESSION
 from rollbook.scratch import Scratch
 from rollbook.session import cached
 from rollbook.sources.keyed_tables import DerivedTable, KeyedTable
@@ -19,7 +19,6 @@ from rollbook.streaming.batches import LiveTable, start_batches
 from rollbook.streaming.replicas import replica_table
 
 _COUNTED_AS = {"c": "creates", "u": "updates", "d": "deletes", "r": "snapshot_reads"}
-_SESSION = ["schedule_id", "attend_dt"]
 
 
 class ChangeCounts(LiveTable):
@@ -69,7 +68,7 @@ class LiveHeadcounts(LiveTable):
         super().__init__(namespace)
         self._check_ins = replica_table(namespace, ATTENDANCE, "headcount_check_ins")
         schema = "schedule_id bigint, attend_dt date, student_attending bigint"
-        self._headcounts = DerivedTable(namespace, self.name, schema, _SESSION)
+        self._headcounts = DerivedTable(namespace, self.name, schema, SESSION)
 
     def read(self) -> DataFrame:
         return self._headcounts.read()
@@ -89,6 +88,6 @@ class LiveHeadcounts(LiveTable):
         if not stored.load_count():
             return self._headcounts.differences(session_headcounts(changes.where(IS_LIVE)))
         versions = stored.read().unionByName(changes)
-        sessions = scratch.materialize(values_ever_held(versions, changes, _SESSION, scratch).distinct())
+        sessions = scratch.materialize(values_ever_held(versions, changes, SESSION, scratch).distinct())
         recounted = session_headcounts(current_rows_within(versions, sessions, scratch))
         return self._headcounts.differences(recounted, sessions)

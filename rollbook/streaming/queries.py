@@ -97,9 +97,7 @@ def stream_limit(spark: SparkSession, sf_dir: str, topic: str = RAW_SCHEDULE_TOP
 
 def stream_current_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build live replicas of the four tables from the change stream."""
-    replicas = Replicas(Namespace.temporary(spark))
-    replicas.start(change_topics(spark, sf_dir).stream()).awaitTermination()
-    return stack({table: replicas.read(table) for table in TABLES}).selectExpr("source_table", *all_columns(), "cdc_ts")
+    return Replicas(Namespace.temporary(spark)).catch_up(change_topics(spark, sf_dir).stream())
 
 
 def stream_dedup_changes(spark: SparkSession, sf_dir: str) -> DataFrame:

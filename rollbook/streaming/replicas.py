@@ -6,16 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.cdc.envelopes import valid_changes
 from rollbook.functions.expressions import quoted
 from rollbook.operators.versions import IS_LIVE, NEWEST_MESSAGE_FIRST, newest_versions
-from rollbook.schemas import TABLES, SourceTable
+from rollbook.schemas import TABLES, SourceTable, all_columns, stack
 from rollbook.session import cached
 from rollbook.sources.keyed_tables import KeyedTable
 from rollbook.sources.tables import Namespace, Table
-from rollbook.streaming.batches import LiveTable, start_message_job
+from rollbook.streaming.batches import LiveTable
 
 
 def replica_table(namespace: Namespace, table: SourceTable, name: str | None = None) -> KeyedTable:
@@ -24,29 +23,28 @@ def replica_table(namespace: Namespace, table: SourceTable, name: str | None = N
     return KeyedTable(namespace, name or f"{table.name}_replica", schema, ["id"], NEWEST_MESSAGE_FIRST, IS_LIVE)
 
 
-class Replicas:
+class Replicas(LiveTable):
     """One view ``NAME_replica`` per source table, kept up to date from the change stream."""
 
     name = "replicas"
 
     def __init__(self, namespace: Namespace, tables: Sequence[SourceTable] = TABLES) -> None:
-        self._namespace = namespace
+        super().__init__(namespace)
         self._replicas = {table: replica_table(namespace, table) for table in tables}
 
-    def read(self, table: SourceTable) -> DataFrame:
-        return self._replicas[table].read()
-
-    def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_message_job(messages, self._namespace, self.name, self._apply, every)
+    def read(self) -> DataFrame:
+        """The rows of all replicas together, each with the time of its last change."""
+        rows = stack({table: replica.read() for table, replica in self._replicas.items()})
+        return rows.selectExpr("source_table", *all_columns(self._replicas), "cdc_ts")
 
-    def _apply(self, messages: DataFrame, load_id: str) -> None:
-        changes = valid_changes(messages, list(self._replicas)).drop("msg_key", "msg_value", "commit_ms")
+    def apply(self, batch: DataFrame, load_id: str) -> None:
+        changes = valid_changes(batch, list(self._replicas)).drop("msg_key", "msg_value", "commit_ms")
         with cached(newest_versions(changes, ["source_table", "id"])) as newest:
             outputs = {
                 replica.versions: newest.where(f"source_table = {quoted(table.name)}")
                 for table, replica in self._replicas.items()
             }
-            self._namespace.append(load_id, outputs)
+            self.namespace.append(load_id, outputs)
         for replica in self._replicas.values():
             replica.compact_if_due()
 

@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from importlib import import_module
 from importlib.resources import files
-from inspect import getmembers, isfunction
 
 import pytest
 
+from rollbook.catalog import PACKAGES, queries_of
 from rollbook.plain_sql import plain_sql
 from tests.compare import assert_matches_sql
 
+STATED_QUERIES = [
+    pytest.param(query, f"{package}/{name}", id=name)
+    for package in PACKAGES
+    for name, query in queries_of(package).items()
+    if files(f"rollbook.{package}").joinpath("sql", f"{name}.sql").is_file()
+]
 
-def stated_queries() -> Iterator:
-    """The queries that have a statement of their own name."""
-    for package in ("plans", "cdc", "streaming", "audits", "analytics"):
-        queries = import_module(f"rollbook.{package}.queries")
-        for name, query in getmembers(queries, isfunction):
-            statement = files(f"rollbook.{package}").joinpath("sql", f"{name}.sql")
-            if query.__module__ == queries.__name__ and statement.is_file():
-                yield pytest.param(query, f"{package}/{name}", id=name)
 
-
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
+@pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
 def test_query_matches_its_statement(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), data_dir, plain_sql(statement))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rollbook.cdc.envelopes import history_versions, valid_changes
 from rollbook.plain_sql import plain_sql
 from rollbook.plans.live_report import LiveReport
-from rollbook.schemas import ATTENDANCE, COURSE, SCHEDULE, TABLES, VERSION_COLUMNS, Kind, all_columns, stack
+from rollbook.schemas import ATTENDANCE, COURSE, SCHEDULE, VERSION_COLUMNS, Kind, all_columns, stack
 from rollbook.sources.dataset import change_topics, read_histories, read_sources
 from rollbook.sources.histories import HistoryStore
 from rollbook.sources.topics import FolderTopics, by_origin
@@ -70,6 +70,7 @@ def run_roughly(spark, awkward_dir, tmp_path, monkeypatch) -> Callable[[StartJob
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
+        (Replicas, "stream_current_state"),
         (DistinctChanges, "stream_dedup_changes"),
         (ChangeCounts, "stream_change_counts"),
         (LiveHeadcounts, "stream_daily_attendees"),
@@ -87,13 +88,6 @@ def test_enriched_check_ins(spark, awkward_dir, namespace, run_roughly):
     assert_matches_sql(job.read(), awkward_dir, plain_sql("streaming/stream_attendance_enrich"))
 
 
-def test_replicas(awkward_dir, namespace, run_roughly):
-    replicas = Replicas(namespace)
-    run_roughly(replicas.start)
-    rows = stack({table: replicas.read(table) for table in TABLES}).select("source_table", *all_columns(), "cdc_ts")
-    assert_matches_sql(rows, awkward_dir, plain_sql("streaming/stream_current_state"))
-
-
 def test_ingest(awkward_dir, namespace, run_roughly):
     store = HistoryStore(namespace)
     run_roughly(lambda stream: start_ingest(stream, store))
