@@ -187,6 +187,6 @@ def _nested_too_deeply(source: str) -> str:
     text, padding = f"CAST({source} AS string)", _PARSER_MAX_DEPTH - MAX_DEPTH
     brackets = f"octet_length({source}) - octet_length(replace(replace({text}, '{{'), '['))"
     return f"""CASE
-        WHEN octet_length({source}) <= {2 * MAX_DEPTH} THEN false
+        WHEN {source} IS NULL OR octet_length({source}) <= {2 * MAX_DEPTH} THEN false
         WHEN {brackets} <= {MAX_DEPTH} THEN false
         ELSE try_parse_json(concat(repeat('[', {padding}), {text}, repeat(']', {padding}))) IS NULL END"""

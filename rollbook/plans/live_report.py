@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.folders import Folder
 from rollbook.operators.joins import matching
-from rollbook.operators.lookups import current_rows_within, values_ever_held
+from rollbook.operators.lookups import MOST_IDS_TO_BROADCAST, current_rows_within, values_ever_held
 from rollbook.operators.versions import current_rows
 from rollbook.plans.weekly import REPORT_KEY, REPORT_SCHEMA, report_from_members, roster_members, schedule_names
 from rollbook.schemas import PAIR, TABLES, School
@@ -18,7 +18,6 @@ from rollbook.sources.histories import HistoryStore
 from rollbook.sources.keyed_tables import DerivedTable
 from rollbook.sources.tables import Namespace
 
-_MOST_VERSIONS_TO_TRACE = 5_000_000
 _MEMBER_SCHEMA = "schedule_id string, student_id string, semester_id string, weeks bigint"
 
 
@@ -86,7 +85,7 @@ class LiveReport:
 
     def _update_or_rebuild(self, histories: School, changed: School, load_id: str) -> None:
         new, total = map_concurrently(self.namespace.spark, _row_count, [changed, histories])
-        if new > min(self._rebuild_share * total, _MOST_VERSIONS_TO_TRACE):
+        if new > min(self._rebuild_share * total, MOST_IDS_TO_BROADCAST):
             self.build(histories)
         elif new:
             self.update(histories, changed, load_id)

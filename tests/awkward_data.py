@@ -121,7 +121,8 @@ class AwkwardData:
         rows, next_offset = [], {}
         for _ in range(count):
             topic, content = make()
-            value = json.dumps(content, ensure_ascii=self._now_and_then(2), indent=self._pick(None, None, 1)).encode()
+            layout = self._pick({"separators": ",:"}, {"separators": ",:"}, {}, {"indent": 1})
+            value = json.dumps(content, ensure_ascii=self._now_and_then(2), **layout).encode()
             value = self._pick(*[value] * 60, None, None, b"", value[:-9], value + b" x", value + b"\xff", b"[1]")
             key = self._pick(*[b'{"id":1}', b'{"id": 2, "op": "x"}'] * 20, None, b'{"id":', b"\xff")
             for _ in range(self._pick(1, 1, 1, 2)):

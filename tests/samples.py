@@ -54,7 +54,8 @@ def as_histories(rows: School) -> School:
 
 def envelope(table: str, op: str, ts_ms: int, schema: str = "school_data", **row: object) -> bytes:
     images = {"before": row, "after": None} if op == "d" else {"before": None, "after": row}
-    return json.dumps({**images, "source": {"schema": schema, "table": table}, "op": op, "ts_ms": ts_ms}).encode()
+    content = {**images, "source": {"schema": schema, "table": table}, "op": op, "ts_ms": ts_ms}
+    return json.dumps(content, separators=",:").encode()
 
 
 def messages(spark: SparkSession, contents: Iterable, topic: str = "raw", first_offset: int = 0) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.components import connected_components
 from rollbook.operators.diff import diff_rows
 from rollbook.operators.layout import clustered, spread
-from rollbook.operators.lookups import current_rows_within
+from rollbook.operators.lookups import current_rows_within, values_ever_held
 from rollbook.operators.ordered import BlockedWindow
 from rollbook.operators.versions import current_rows, rows_as_of
 from rollbook.schemas import COURSE
@@ -51,11 +51,14 @@ def test_a_row_is_absent_after_a_delete_and_back_after_a_new_create(spark):
     assert_rows(current_rows(versions), [(None,)], "name")
 
 
-def test_a_row_that_left_the_scope_is_not_found_by_its_old_version(spark):
+@pytest.mark.parametrize("most_ids", [0, 100])
+def test_a_row_that_left_the_scope_is_not_found_by_its_old_version(spark, monkeypatch, most_ids):
+    monkeypatch.setattr("rollbook.operators.lookups.MOST_IDS_TO_BROADCAST", most_ids)
     moved_out = [("c", "2024-01-01", 1, "1", "in"), ("u", "2024-01-02", 2, "1", "out")]
     moved_in = [("c", "2024-01-01", 3, "2", "out"), ("u", "2024-01-02", 4, "2", "in")]
     versions, scope = history(spark, COURSE, moved_out + moved_in), frame(spark, "name string", [("in",)])
     assert_rows(current_rows_within(versions, scope, Scratch(spark)), [("2",)], "id")
+    assert_rows(values_ever_held(versions, versions.limit(1), ["name"], Scratch(spark)), [("in",), ("out",)])
 
 
 def test_diff_treats_nulls_as_equal_in_keys_and_values(spark):
