@@ -1,15 +1,12 @@
 """Connected components by randomised contraction.
 
-After Boegeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): every node merges
-into the neighbour, or itself, that comes first in a fresh pseudo-random order. Each pass removes a constant
-share of the nodes in expectation, so even a long chain takes a logarithmic number of passes, and the edge
-table never grows.
+After Lacki, Mirrokni and Wlodarczyk, "Connected components at scale via local contractions" (2018): every node
+merges into the node within two steps of it that comes first in a fresh pseudo-random order. A star takes one pass,
+even a long chain takes a logarithmic number, and the edge table never grows.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,23 +16,22 @@ from rollbook.scratch import materialize
 _JOINS_PER_PLAN = 6
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected ``(graph, node, neighbour)`` edges as ``(graph, node, component)``.
 
     Each value of ``graph`` is a graph of its own. A component is named after one of its nodes. Nodes whose only
-    edges lead to themselves are left out. Once no more than ``edges_per_task`` edges remain in all, one task per
-    graph finishes the job, which saves a long tail of nearly empty passes.
+    edges lead to themselves are left out.
     """
     merges: list[DataFrame] = []
     edges = materialize(_simplified(edges))
-    while edges.count() > edges_per_task:
-        merges.append(_merge_targets(edges, seed=len(merges)))
+    while edges.count():
+        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         for end in ("node", "neighbour"):
             edges = _renamed(edges, end, merges[-1])
         edges = materialize(_simplified(edges))
 
     # Later merges are far smaller than earlier ones, so they are folded in from the last to the first.
-    labels = _label_small_graphs(edges)
+    labels = merges.pop() if merges else edges.withColumnRenamed("neighbour", "component")
     for done, merge in enumerate(reversed(merges), start=1):
         labels = _renamed(merge, "component", labels)
         if done % _JOINS_PER_PLAN == 0:
@@ -43,20 +39,6 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
     return labels
 
 
-def _label_small_graphs(edges: DataFrame) -> DataFrame:
-    def label(graph: pa.Table) -> pa.Table:
-        nodes, ends = np.unique([graph["node"].to_numpy(), graph["neighbour"].to_numpy()], return_inverse=True)
-        left, right = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        return pa.table({"graph": pa.repeat(graph["graph"][0], len(nodes)), "node": nodes, "component": nodes[root]})
-
-    return edges.groupBy("graph").applyInArrow(label, edges.withColumnRenamed("neighbour", "component").schema)
-
-
 def _simplified(edges: DataFrame) -> DataFrame:
     return (
         edges.where("node != neighbour")
@@ -66,12 +48,11 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = f"IF(xxhash64({seed}, node) < xxhash64({seed}, neighbour), node, neighbour) AS candidate"
-    return (
-        edges.selectExpr("graph", first_end, "explode(array(node, neighbour)) AS node")
-        .groupBy("graph", "node")
-        .agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS component"))
-    )
+    first = F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS component")
+    steps = edges.selectExpr("graph", "stack(2, node, neighbour, neighbour, node) AS (node, candidate)")
+    nearby = steps.selectExpr("graph", "node", "explode(array(node, candidate)) AS candidate")
+    first_nearby = nearby.groupBy("graph", "node").agg(first)
+    return _renamed(steps, "candidate", first_nearby).groupBy("graph", "node").agg(first)
 
 
 def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

@@ -85,13 +85,12 @@ def test_spread_shuffles_only_an_input_with_few_splits(spark):
     assert spread(wide.coalesce(1), "id").rdd.getNumPartitions() == min(8, cores)
 
 
-@pytest.mark.parametrize("edges_per_task", [20, 1000])
-def test_components_of_a_long_chain_a_star_and_separate_graphs(spark, edges_per_task):
+def test_components_of_a_long_chain_a_star_and_separate_graphs(spark):
     order = Random(2).sample(range(400), 400)
     chain = [("g", a, b) for a, b in zip(order, order[1:])]
     star = [("g", 1000, leaf) for leaf in range(1001, 1200)]
     others = [("h", 0, 1000), ("h", 1000, 0), ("h", 1, 2), ("h", 9, 9)]
     edges = frame(spark, "graph string, node bigint, neighbour bigint", chain + star + others)
-    labels = connected_components(edges, edges_per_task)
+    labels = connected_components(edges)
     found = labels.groupBy("graph", "component").agg(F.min("node"), F.count("*")).drop("component")
     assert_rows(found, [("g", 0, 400), ("g", 1000, 200), ("h", 0, 2), ("h", 1, 2)])
