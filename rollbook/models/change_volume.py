@@ -8,10 +8,13 @@ After the first aggregation a table has one row per hour, so all windows are bou
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.calendar import epoch_hour
+from rollbook.functions.calendar import epoch_hour, epoch_millis
+from rollbook.scratch import materialize
 
 HOURS_PER_WEEK = 168
 DAYS_AROUND = 3
@@ -23,29 +26,51 @@ DEVIATIONS = 6
 _NORMAL_SQUARE_95 = 3.84
 
 
-def hourly_changes(versions: DataFrame) -> DataFrame:
-    """The changes per ``source_table`` in every hour from its first to its last. A snapshot is not a change."""
+def hourly_changes(versions: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The changes per ``source_table`` in every hour from its first on. A snapshot is not a change.
+
+    The hours end with that of ``as_of``, by default the latest in which any table changed. Those after a table's
+    own last change are an ``ongoing`` silence.
+    """
     counted = versions.where("op != 'r'").groupBy("source_table", epoch_hour("cdc_ts").alias("seen_hour")).count()
-    until = "coalesce(lead(seen_hour) OVER (PARTITION BY source_table ORDER BY seen_hour) - 1, seen_hour) AS until"
+    counted = materialize(counted)
+    last_hour = epoch_millis(as_of) // 3_600_000 if as_of else counted.agg(F.max("seen_hour")).first()[0] or 0
     return (
-        counted.selectExpr("*", until)
-        .selectExpr("*", "explode(sequence(seen_hour, until)) AS hour")
-        .selectExpr("source_table", "hour", "IF(hour = seen_hour, count, 0) AS changes")
+        counted.where(f"seen_hour <= {last_hour}")
+        .selectExpr("*", "lead(seen_hour) OVER (PARTITION BY source_table ORDER BY seen_hour) AS next_hour")
+        .selectExpr("*", f"explode(sequence(seen_hour, coalesce(next_hour - 1, {last_hour}))) AS hour")
+        .selectExpr(
+            "source_table",
+            "hour",
+            "IF(hour = seen_hour, count, 0) AS changes",
+            "hour > seen_hour AND next_hour IS NULL AS ongoing",
+        )
     )
 
 
 def with_expected_changes(hours: DataFrame) -> DataFrame:
-    """Add ``expected``. An hour far above its peers in other weeks is damped before the typical week is learned."""
+    """Add ``expected``. An hour far above its peers in other weeks is damped before the typical week is learned.
+
+    Nothing is learned from an ongoing silence. It is held against the level before it, or against that of a usual day
+    if that is lower, as it is for a table that changes only in bursts.
+    """
     same_slot = f"OVER (PARTITION BY source_table, pmod(hour, {HOURS_PER_WEEK}))"
-    damped = f"least(changes, {BURST_FACTOR} * percentile(changes, 0.8) {same_slot} + 1) AS damped"
-    profiled = hours.selectExpr("*", "floor(hour / 24) AS day", damped).selectExpr(
-        "*", f"avg(damped) {same_slot} AS typical"
-    )
-    around = f"PARTITION BY source_table ORDER BY day RANGE BETWEEN {DAYS_AROUND} PRECEDING AND {DAYS_AROUND} FOLLOWING"
+    ceiling = f"{BURST_FACTOR} * percentile(IF(ongoing, NULL, changes), 0.8) {same_slot} + 1"
+    profiled = hours.selectExpr(
+        "*", "floor(hour / 24) AS day", f"IF(ongoing, NULL, least(changes, {ceiling})) AS damped"
+    ).selectExpr("*", f"avg(damped) {same_slot} AS typical")
+    by_day = "PARTITION BY source_table ORDER BY day"
+    around = f"{by_day} RANGE BETWEEN {DAYS_AROUND} PRECEDING AND {DAYS_AROUND} FOLLOWING"
+    last_level = f"last(level) IGNORE NULLS OVER ({by_day})"
+    usual_level = "percentile(own_level, 0.5) OVER (PARTITION BY source_table)"
     levels = (
         profiled.groupBy("source_table", "day")
-        .agg(F.expr("try_divide(sum(changes), sum(typical)) AS own_level"))
-        .selectExpr("source_table", "day", f"percentile(own_level, 0.5) OVER ({around}) AS level")
+        .agg(
+            F.expr("try_divide(sum(changes), sum(typical) FILTER (WHERE NOT ongoing)) AS own_level"),
+            F.max("ongoing").alias("ongoing"),
+        )
+        .selectExpr("*", f"IF(ongoing, NULL, percentile(own_level, 0.5) OVER ({around})) AS level")
+        .selectExpr("source_table", "day", f"coalesce(level, least({last_level}, {usual_level})) AS level")
     )
     expected = "coalesce(typical * level, 0) AS expected"
     return profiled.join(levels, ["source_table", "day"]).selectExpr(*hours.columns, expected)
@@ -55,12 +80,12 @@ def with_usual_scatter(hours: DataFrame) -> DataFrame:
     """Add ``scatter``: how many times more than a Poisson count a table's ordinary quarter days stray."""
     in_quarter_day = _poisson_deviations("OVER (PARTITION BY source_table, floor(hour / 6))")
     usual = f"percentile(strayed * strayed, 0.95) OVER (PARTITION BY source_table) / {_NORMAL_SQUARE_95}"
-    strayed = hours.selectExpr("*", f"{in_quarter_day} AS strayed")
+    strayed = hours.selectExpr("*", f"IF(ongoing, NULL, {in_quarter_day}) AS strayed")
     return strayed.selectExpr(*hours.columns, f"sqrt(greatest({usual}, 1)) AS scatter")
 
 
-def volume_anomalies(versions: DataFrame) -> DataFrame:
-    """The unusual hours: 'outage', the 'catch_up' that follows one, or 'bulk_edit'.
+def volume_anomalies(versions: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The unusual hours up to ``as_of``: 'outage', the 'catch_up' that follows one, or 'bulk_edit'.
 
     A silent stretch is judged as a whole, so that an outage is reported in full, nights included. ``deviations`` is
     how far the hour, or its silent stretch, is from the expected count.
@@ -73,7 +98,7 @@ def volume_anomalies(versions: DataFrame) -> DataFrame:
         WHEN changes >= {BURST_FACTOR} * expected AND deviations >= {DEVIATIONS}
             THEN IF(lag({outage}) {in_time_order}, 'catch_up', 'bulk_edit') END AS finding"""
     return (
-        with_usual_scatter(with_expected_changes(hourly_changes(versions)))
+        with_usual_scatter(with_expected_changes(hourly_changes(versions, as_of)))
         .selectExpr("*", f"changes * {SILENCE_FACTOR} <= expected AS silent")
         .selectExpr("*", f"count_if(NOT silent) {in_time_order} AS stretch")
         .selectExpr("*", f"{in_stretch} / scatter AS deviations")

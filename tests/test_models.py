@@ -123,3 +123,21 @@ def test_an_outage_and_a_bulk_edit_stand_out_from_nights_weekends_and_holidays(s
     found = {(hour - start) // timedelta(hours=1): finding for hour, finding in flagged}
     planted = {**dict.fromkeys(range(368, 390), "outage"), 390: "catch_up", 730: "bulk_edit"}
     assert {hour: finding for hour, finding in found.items() if counts[hour] or hour not in range(360, 368)} == planted
+
+
+def test_an_outage_that_is_still_going_on_is_flagged(spark):
+    start, end = moment("2024-01-01"), 8 * 168
+    last_hours = {"steady": end, "silent": end - 120}
+    volumes = [(table, hour, 30) for table, last in last_hours.items() for hour in range(last)]
+    volumes += [("bursts", hour, 500) for hour in range(end - 200) if hour % 400 < 60]
+    rows = [(table, start + timedelta(hours=hour), n) for table, hour, n in volumes]
+    versions = frame(spark, "source_table string, cdc_ts timestamp, n int", rows)
+    versions = versions.selectExpr("*", "explode(array_repeat('u', n)) AS op")
+
+    def outages(as_of_hour: int | None) -> set[tuple[str, int]]:
+        found = volume_anomalies(versions, as_of_hour and start + timedelta(hours=as_of_hour))
+        flagged = rows_of(found.where("finding = 'outage'"), "source_table", "hour_start")
+        return {(table, (hour - start) // timedelta(hours=1)) for table, hour in flagged}
+
+    assert {found for found in outages(None) if found[1] > end - 200} == {("silent", h) for h in range(end - 120, end)}
+    assert ("steady", end + 10) in outages(end + 10)
