@@ -106,7 +106,7 @@ def cohort_retention(school: School) -> DataFrame:
     )
     came = school.attendance.select(PAIR).distinct().selectExpr("*", "true AS came")
     student_terms = (
-        skew_join(enrollments, came, PAIR, "left")
+        enrollments.join(came, PAIR, "left")
         .groupBy("student_id", "academic_year", "semester")
         .agg(F.max("came").alias("came"))
         .selectExpr("*", "min(struct(academic_year, semester)) OVER (PARTITION BY student_id) AS intake")

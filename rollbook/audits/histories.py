@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.cdc.capture import net_changes
 from rollbook.functions.calendar import month_start, utc_date
-from rollbook.operators.joins import skew_join
 from rollbook.operators.ordered import VERSIONS_OF_ID
-from rollbook.operators.versions import first_by_key
+from rollbook.operators.versions import first_by_key, rank_within
 from rollbook.schemas import SourceTable
 
+_SAME_CHANGE = ["id", "block", "cdc_ts", "op", "content"]
+
 
 def reconcile(history: DataFrame, source: DataFrame, table: SourceTable) -> DataFrame:
     """The ids on which a source table and the current rows of its history disagree, and in which columns."""
@@ -25,21 +28,20 @@ def sequence_findings(history: DataFrame, table: SourceTable) -> DataFrame:
     """The versions that are a 'replay', or that cannot follow the one before and so point to a lost message.
 
     Those are 'no_create' (an id begins with an update or delete), 'double_create' and 'after_delete'.
+    A replay has the time of its original, so one shuffle into blocks of time finds both replays and predecessors.
     """
-    change = ["id", "cdc_ts", "op", "content"]
-    versions = history.selectExpr("*", f"struct({', '.join(table.value_columns)}, source_table) AS content")
-    originals = versions.groupBy(change).agg(F.min("cdc_seq").alias("cdc_seq"), F.max("cdc_seq").alias("last_seq"))
-
-    replayed = originals.where("last_seq > cdc_seq").selectExpr(*change, "cdc_seq AS first_seq")
-    replays = skew_join(versions, replayed, change).where("cdc_seq > first_seq")
+    version = ["id", "cdc_ts", "cdc_seq", "op"]
+    versions = history.selectExpr(*version, f"struct({', '.join(table.value_columns)}, source_table) AS content")
+    blocks = versions.distinct().selectExpr("*", f"{VERSIONS_OF_ID.block} AS block").repartition("id", "block")
+    marked = blocks.selectExpr(*version, "block", f"{rank_within(_SAME_CHANGE, 'cdc_seq')} > 1 AS replay")
 
     finding = """CASE
+        WHEN replay THEN 'replay'
         WHEN op IN ('u', 'd') AND previous_op IS NULL THEN 'no_create'
         WHEN op IN ('u', 'd') AND previous_op = 'd' THEN 'after_delete'
         WHEN op = 'c' AND previous_op != 'd' THEN 'double_create' END AS finding"""
-    version = ["id", "cdc_ts", "cdc_seq", "op"]
-    broken = VERSIONS_OF_ID.lag(originals.select(version), "op", "previous_op").selectExpr(*version, finding)
-    return broken.where("finding IS NOT NULL").union(replays.selectExpr(*version, "'replay'").distinct())
+    in_order = replace(VERSIONS_OF_ID, keys=["id", "replay"], block="block")
+    return in_order.lag(marked, "op", "previous_op").selectExpr(*version, finding).where("finding IS NOT NULL")
 
 
 def late_attendance_entries(attendance_history: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def message_outcomes(messages: DataFrame, tables: Sequence[SourceTable] = TABLES
     """
     outcome = f"""CASE
         WHEN reason IS NOT NULL THEN reason
-        WHEN {is_captured(tables)} THEN IF(image_fits, 'change', 'bad_row')
+        WHEN {is_captured(messages.sparkSession, tables)} THEN IF(image_fits, 'change', 'bad_row')
         ELSE 'not_captured' END AS outcome"""
     judged = with_typed_row(parse_envelopes(messages), "image", tables).selectExpr("topic", "arrived_at", outcome)
     tombstones = messages.where("msg_value IS NULL").selectExpr("topic", "arrived_at", "'tombstone'")
@@ -76,9 +76,8 @@ def lost_updates(messages: DataFrame, tables: Sequence[SourceTable] = TABLES) ->
     def row(image: str) -> str:
         return f"struct({', '.join(f'{image}_{name} AS {name}' for name in all_columns(tables))})"
 
-    captured = parse_envelopes(messages).where(f"reason IS NULL AND {is_captured(tables)}")
     steps = (
-        with_typed_row(with_typed_row(captured, "image", tables), "before", tables)
+        with_typed_row(with_typed_row(_captured(messages, tables), "image", tables), "before", tables)
         .where("image_fits")
         .selectExpr(
             "*",
@@ -102,7 +101,7 @@ def lost_updates(messages: DataFrame, tables: Sequence[SourceTable] = TABLES) ->
 def schema_drift(messages: DataFrame, tables: Sequence[SourceTable] = TABLES) -> DataFrame:
     """Each member and JSON type seen in a table's row images, with declared columns that were 'absent'."""
     declared = " ".join(f"WHEN {quoted(table.name)} THEN array({quoted_list(table.columns)})" for table in tables)
-    images = parse_envelopes(messages).where(f"reason IS NULL AND {is_captured(tables)}")
+    images = _captured(messages, tables)
     # Zipping pads with nulls, so the declared names that come after the image's own get no content.
     names = "concat(map_keys(present), array_except(columns, map_keys(present)))"
     return (
@@ -122,7 +121,7 @@ def column_changes(messages: DataFrame, tables: Sequence[SourceTable] = TABLES)
     """One row per declared column that an update changed, with both values as text. Both images must be valid."""
     columns = all_columns(tables)
     candidates = messages.where(may_mention("msg_value", "u"))
-    updates = parse_envelopes(candidates).where(f"reason IS NULL AND op = 'u' AND {is_captured(tables)}")
+    updates = _captured(candidates, tables).where("op = 'u'")
     typed = with_typed_row(with_typed_row(updates, "image", tables), "before", tables)
     compared = ", ".join(f"'{name}', CAST(before_{name} AS string), CAST(image_{name} AS string)" for name in columns)
     return (
@@ -139,3 +138,7 @@ def column_changes(messages: DataFrame, tables: Sequence[SourceTable] = TABLES)
             "new_value",
         )
     )
+
+
+def _captured(messages: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
+    return parse_envelopes(messages).where(f"reason IS NULL AND {is_captured(messages.sparkSession, tables)}")

@@ -15,9 +15,10 @@ for, and a *valid change* if the image also fits the table's declaration. A mess
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import evaluate_once, quoted, quoted_list
@@ -30,18 +31,18 @@ from rollbook.functions.json_values import (
     json_string,
     json_typed,
     member,
-    with_document,
+    with_documents,
 )
 from rollbook.operators.layout import gathered
 from rollbook.schemas import (
     POSITION,
-    SOURCE_SCHEMA,
     TABLES,
     VERSION_COLUMNS,
     Field,
     SourceTable,
     all_columns,
     all_fields,
+    default_schema,
 )
 
 OPERATIONS = ("c", "u", "d", "r")
@@ -50,9 +51,13 @@ OPERATIONS = ("c", "u", "d", "r")
 _PLAIN_KEY = quoted(r'\A\{"\w++":[1-9][0-9]{0,18}\}\z')
 
 
-def is_captured(tables: Sequence[SourceTable] = TABLES, schema: str = SOURCE_SCHEMA) -> str:
+def is_captured(spark: SparkSession, tables: Sequence[SourceTable] = TABLES) -> str:
     """The SQL condition that ``source_schema`` and ``source_table`` name one of the tables."""
-    return f"source_schema = {quoted(schema)} AND source_table IN ({quoted_list(table.name for table in tables)})"
+    names, default = defaultdict(list), default_schema(spark)
+    for table in tables:
+        names[quoted(table.source_schema or default)].append(table.name)
+    tests = (f"source_schema = {schema} AND source_table IN ({quoted_list(names[schema])})" for schema in names)
+    return f"({' OR '.join(tests)})"
 
 
 def parse_envelopes(messages: DataFrame) -> DataFrame:
@@ -62,9 +67,9 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
     and ``before``.
     """
     other_key = f"IF(CAST(msg_key AS string) RLIKE {_PLAIN_KEY}, NULL, msg_key) AS _other_key"
-    parsed = with_document(messages.where("msg_value IS NOT NULL").selectExpr("*", other_key), "_other_key", "_key")
+    with_value = messages.where("msg_value IS NOT NULL").selectExpr("*", other_key)
     parsed = evaluate_once(
-        with_document(parsed, "msg_value", "_value"),
+        with_documents(with_value, _key="_other_key", _value="msg_value"),
         op=json_string(member("_value", "op")),
         source_schema=json_string(member("_value", "source.schema")),
         source_table=json_string(member("_value", "source.table")),
@@ -112,8 +117,13 @@ def decode_changes(messages: DataFrame, tables: Sequence[SourceTable] = TABLES,
     A valid change has its position, the declared columns in their source types, the version columns and
     ``commit_ms``. ``text_dates`` also accepts dates that were sent as ``yyyy-MM-dd`` text.
     """
-    relevant = parse_envelopes(messages).where(f"reason IS NOT NULL OR {is_captured(tables)}")
-    return with_typed_row(relevant, "image", tables, text_dates).selectExpr(
+    relevant = parse_envelopes(messages).where(f"reason IS NOT NULL OR {is_captured(messages.sparkSession, tables)}")
+    return typed_changes(relevant, tables, text_dates)
+
+
+def typed_changes(parsed: DataFrame, tables: Sequence[SourceTable], text_dates: bool = False) -> DataFrame:
+    """The second step of :func:`decode_changes`, for parsed messages of ``tables`` and dead letters."""
+    return with_typed_row(parsed, "image", tables, text_dates).selectExpr(
         *POSITION,
         "msg_key",
         "msg_value",

@@ -15,12 +15,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.cdc.envelopes import valid_changes
+from rollbook.cdc.envelopes import dead_letters, decode_changes, history_versions, without_accepted_bytes
 from rollbook.functions.calendar import epoch_millis
 from rollbook.functions.expressions import quoted
 from rollbook.operators.joins import skew_join
-from rollbook.operators.versions import IS_LIVE, captured_since, newest_versions
-from rollbook.schemas import SourceTable
+from rollbook.operators.versions import captured_since
+from rollbook.schemas import POSITION, SourceTable
 from rollbook.scratch import Scratch
 from rollbook.session import map_concurrently
 from rollbook.sources.histories import HistoryStore
@@ -35,12 +35,18 @@ def end_offsets(messages: DataFrame) -> DataFrame:
 
 
 def after_mark(messages: DataFrame, mark: DataFrame) -> DataFrame:
-    """The messages beyond a mark, including all of a partition that the mark does not know."""
-    return _against(messages, mark, "last_offset IS NULL OR msg_offset > last_offset")
+    """The messages beyond a mark, including all of a partition that the mark does not know.
 
-
-def up_to_mark(messages: DataFrame, mark: DataFrame) -> DataFrame:
-    return _against(messages, mark, "msg_offset <= last_offset")
+    Each topic's lowest offset in the mark is also given as a plain filter, by which a scan skips what lies before.
+    """
+    per_topic = mark.groupBy("topic").agg(F.min("last_offset"), F.collect_set("partition_id")).collect()
+    tests = ["true"]
+    for topic, offset, partitions in per_topic:
+        known_below = min(set(range(len(partitions) + 1)) - set(partitions))
+        unknown = f"partition_id < 0 OR partition_id >= {known_below}"
+        tests.append(f"(topic != {quoted(topic)} OR msg_offset > {offset}L OR {unknown})")
+    marked = skew_join(messages.where(" AND ".join(tests)), mark, ["topic", "partition_id"], "left")
+    return marked.where("last_offset IS NULL OR msg_offset > last_offset").select(messages.columns)
 
 
 def after_handover(messages: DataFrame, store: HistoryStore) -> DataFrame:
@@ -55,7 +61,7 @@ def extract_database(
     started_at: datetime,
     capture_lag_seconds: float = 0,
 ) -> None:
-    """Start the histories of a store with one snapshot version per row. A finished extract is not repeated.
+    """Start the histories of a store from a read and the changes meanwhile. A finished extract is not repeated.
 
     Capture must already be writing to ``log``. ``capture_lag_seconds`` is how long a commit may take to show up
     there, and is waited for before the second mark.
@@ -66,31 +72,29 @@ def extract_database(
         first_mark = scratch.materialize(end_offsets(log.read()))
         reads = map_concurrently(log.spark, lambda table: scratch.materialize(read_table(table)), store.tables)
         time.sleep(capture_lag_seconds)
-        second_mark = scratch.materialize(end_offsets(log.read()))
+        arrived = scratch.materialize(after_mark(log.read(), first_mark))
+        second_mark = end_offsets(arrived.select(POSITION).union(first_mark))
 
-        arrived = valid_changes(up_to_mark(after_mark(log.read(), first_mark), second_mark), store.tables)
+        decoded = scratch.materialize(without_accepted_bytes(decode_changes(arrived, store.tables)))
         # What was captured before the start is in the rows already, and a late copy of it must not undo them.
-        meanwhile = captured_since(arrived, started_at).drop("msg_key", "msg_value")
-        outcomes = scratch.materialize(newest_versions(meanwhile, ["source_table", "id"]))
-        snapshots = {
-            store.histories[table]: _snapshot_versions(rows, outcomes, table, started_at)
-            for table, rows in zip(store.tables, reads)
-        }
-        store.namespace.append(EXTRACT_LOAD, {**snapshots, store.handover: second_mark})
+        meanwhile = captured_since(decoded.where("reason IS NULL"), started_at)
+        outputs = {store.handover: second_mark, store.dead_letters: dead_letters(decoded)}
+        for table, rows in zip(store.tables, reads):
+            changes = history_versions(meanwhile, table)
+            outputs[store.histories[table]] = _first_versions(rows, changes, table, started_at)
+        store.namespace.append(EXTRACT_LOAD, outputs)
 
 
-def _against(messages: DataFrame, mark: DataFrame, condition: str) -> DataFrame:
-    return skew_join(messages, mark, ["topic", "partition_id"], "left").where(condition).select(messages.columns)
+def _first_versions(rows: DataFrame, changes: DataFrame, table: SourceTable, started_at: datetime) -> DataFrame:
+    """The changes, deletes included, and the rows that they did not touch, which every later change outranks.
 
-
-def _snapshot_versions(rows: DataFrame, outcomes: DataFrame, table: SourceTable, started_at: datetime) -> DataFrame:
-    """Rows overlaid with their newest change, and stamped so that every later change outranks them."""
-    changed = outcomes.where(f"source_table = {quoted(table.name)}")
-    settled = rows.join(changed, "id", "left_anti").unionByName(changed.where(IS_LIVE).select(table.columns))
-    return settled.selectExpr(
+    A change keeps its own time and position, so that the replay of an older one cannot take its place.
+    """
+    snapshot = rows.selectExpr(
         *table.history_casts,
         "'r' AS op",
         f"timestamp_millis({epoch_millis(started_at)}) AS cdc_ts",
         f"{quoted(table.name)} AS source_table",
         "-1L AS cdc_seq",
     )
+    return snapshot.join(changes.select("id").distinct(), "id", "left_anti").unionByName(changes, True)

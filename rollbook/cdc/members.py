@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.functions.expressions import evaluate_once
-from rollbook.functions.json_values import all_members, json_integer, json_string, json_type, with_document
+from rollbook.functions.json_values import all_members, json_integer, json_string, json_type, with_documents
 from rollbook.schemas import POSITION
 
 
@@ -15,7 +15,7 @@ def merged_members(messages: DataFrame) -> DataFrame:
     ``scalar_text`` spells out strings, booleans and 64-bit integers. Messages whose value is not a JSON object,
     or whose key is neither that nor null, give no rows.
     """
-    parsed = with_document(with_document(messages, "msg_key", "_key"), "msg_value", "_value")
+    parsed = with_documents(messages, _key="msg_key", _value="msg_value")
     usable = parsed.where("_value IS NOT NULL AND (_key IS NOT NULL OR msg_key IS NULL)")
     listed = (
         evaluate_once(usable, in_key=all_members("_key"), in_value=all_members("_value"))

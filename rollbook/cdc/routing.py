@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from rollbook.cdc.envelopes import is_captured
 from rollbook.functions.expressions import evaluate_once, quoted
-from rollbook.functions.json_values import json_string, member, with_document
+from rollbook.functions.json_values import json_string, member, with_documents
 from rollbook.operators.ordered import OFFSET_BLOCK, BlockedWindow
-from rollbook.schemas import SOURCE_SCHEMA, TABLES, SourceTable
+from rollbook.schemas import TABLES, SourceTable, default_schema
 from rollbook.sources.topics import PARTITIONS_PER_TOPIC, forwarded, partition_of_key
 
 # The standard routing rule: from PREFIX.school_data.TABLE to TABLE.
@@ -19,21 +19,22 @@ ROUTE_PATTERN = "(.*).school_data.(.*)"
 ROUTE_REPLACEMENT = "$2"
 
 
-def keep_tables(messages: DataFrame, tables: Sequence[SourceTable] = TABLES, schema: str = SOURCE_SCHEMA) -> DataFrame:
+def keep_tables(messages: DataFrame, tables: Sequence[SourceTable] = TABLES) -> DataFrame:
     """The messages about the listed tables, with their ``source_table``.
 
     A message says so itself. A tombstone cannot, so its topic decides, by ending in ``.SCHEMA.TABLE``.
     """
-    own_schema, own_table = (json_string(member("_value", f"source.{part}")) for part in ("schema", "table"))
-    by_topic = " ".join(
-        f"WHEN endswith(topic, {quoted(f'.{schema}.{table.name}')}) THEN {quoted(table.name)}" for table in tables
-    )
-    named = evaluate_once(
-        with_document(messages, "msg_value", "_value"),
-        source_schema=f"IF(msg_value IS NULL, {quoted(schema)}, {own_schema})",
-        source_table=f"IF(msg_value IS NULL, CASE {by_topic} END, {own_table})",
-    )
-    return named.where(is_captured(tables, schema)).select(*messages.columns, "source_table")
+    spark = messages.sparkSession
+    listed = [{"schema": table.source_schema or default_schema(spark), "table": table.name} for table in tables]
+
+    def source(part: str) -> str:
+        endings = {".{schema}.{table}".format(**names): names[part] for names in listed}
+        by_topic = " ".join(f"WHEN endswith(topic, {quoted(end)}) THEN {quoted(name)}" for end, name in endings.items())
+        return f"IF(msg_value IS NULL, CASE {by_topic} END, {json_string(member('_value', f'source.{part}'))})"
+
+    parsed = with_documents(messages, _value="msg_value")
+    named = evaluate_once(parsed, source_schema=source("schema"), source_table=source("table"))
+    return named.where(is_captured(spark, tables)).select(*messages.columns, "source_table")
 
 
 def route(messages: DataFrame, pattern: str = ROUTE_PATTERN, replacement: str = ROUTE_REPLACEMENT) -> DataFrame:

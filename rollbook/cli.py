@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +20,10 @@ from rollbook.operators.versions import current_rows
 from rollbook.plans import weekly
 from rollbook.plans.csv_exchange import CsvWarehouse, export_tables
 from rollbook.plans.datamart import export_datamart
-from rollbook.plans.history_upkeep import compact_history
+from rollbook.plans.erasure import erase_former_students
+from rollbook.plans.history_upkeep import compact_history, repair_histories
 from rollbook.plans.live_report import LiveReport
-from rollbook.schemas import TABLES, School, SourceTable
+from rollbook.schemas import TABLES, School, SourceTable, stack
 from rollbook.session import build_session
 from rollbook.sources.database import SourceDatabase
 from rollbook.sources.dataset import read_source
@@ -28,10 +31,12 @@ from rollbook.sources.histories import HistoryStore
 from rollbook.sources.tables import Namespace
 from rollbook.sources.topics import Topics, open_topics
 from rollbook.streaming import relay as relays
+from rollbook.streaming.bootstrap import bootstrap_warehouse
 from rollbook.streaming.check_ins import EnrichedCheckIns, FirstVisits
 from rollbook.streaming.ingest import replay_dead_letters, start_ingest, start_materialize
 from rollbook.streaming.landing import start_folder_load
 from rollbook.streaming.monitors import ChangeCounts, LiveHeadcounts
+from rollbook.streaming.onboarding import Onboarding, declared_tables
 from rollbook.streaming.replicas import DistinctChanges, Replicas
 from rollbook.streaming.reports import ingest_and_refresh, start_live_report
 
@@ -218,6 +223,40 @@ def compact(namespace: Namespace, tables: Sequence[SourceTable] = TABLES, cut_of
         print("no longer needed:", *history.superseded_folders())
 
 
+@command
+def repair(database: TableReader, namespace: Namespace, run_time: datetime | None = None) -> None:
+    """Append the net changes that make the histories agree with the source tables as read at the run time."""
+    sources = {table: database(table) for table in TABLES}
+    repairs = repair_histories(sources, HistoryStore(namespace), run_time or _now())
+    stack(repairs).groupBy("source_table", "op").count().show()
+
+
+@command
+def erase(namespace: Namespace, inactive_since: date) -> None:
+    """Erase the students without an enrollment or check-in since a day from the histories."""
+    if remaining := erase_former_students(HistoryStore(namespace), inactive_since):
+        print("to complete the erasure, delete:", *remaining)
+
+
+@command
+def bootstrap(database: TableReader, namespace: Namespace, run_time: datetime | None = None) -> None:
+    """Build topics, histories and both reports from nothing but the source tables."""
+    bootstrap_warehouse(School(*map(database, TABLES)), namespace, run_time or _now())
+
+
+@command
+def onboard(
+    declarations: Sequence[SourceTable],
+    source: Topics,
+    destination: Topics,
+    namespace: Namespace,
+    topics: Names = None,
+    every: str | None = None,
+) -> None:
+    """Publish and store the changes of further tables, which a settings file declares."""
+    Onboarding(declarations, destination, namespace).start(source.stream(topics), every).awaitTermination()
+
+
 @command
 def peek(source: Topics, topic: str, limit: int = 5) -> None:
     """Stream a few messages of a topic, print them and stop."""
@@ -255,6 +294,10 @@ def _source_table(name: str) -> SourceTable:
     return by_name[name]
 
 
+def _read_declarations(path: str) -> list[SourceTable]:
+    return declared_tables(json.loads(Path(path).read_text(encoding="utf-8")))
+
+
 def _options(spark: SparkSession, group: str) -> dict[str, str]:
     """Options come as ``spark.rollbook.GROUP.*`` settings, which keeps passwords off the command line."""
     prefix = f"spark.rollbook.{group}."
@@ -281,15 +324,17 @@ ARGUMENTS: dict[str, dict[str, object]] = {
     "capture_lag": {"type": float, "help": "seconds that a commit may take to reach the topics"},
     "cut_off": {"type": datetime.fromisoformat, "help": "ISO time, in UTC unless it has an offset"},
     "database": {"help": "a JDBC URL, or a data folder with the source tables"},
+    "declarations": {"type": _read_declarations, "help": "a JSON file with the columns of each SCHEMA.TABLE"},
     "destination": {"help": "topics to write: kafka://HOST:PORT or a folder"},
     "every": {"help": "keep running with one batch per interval, such as '30 seconds', instead of catching up once"},
     "folder": {"help": "the folder to read"},
+    "inactive_since": {"type": date.fromisoformat, "help": "ISO date"},
     "key_by_row": {"action": "store_true", "help": "keep each row's key instead of keying by table name"},
     "limit": {"type": int, "help": "how many messages to read"},
     "live_table": {"choices": LIVE_TABLES},
     "name": {"help": "the name of the query"},
     "namespace": {"help": "where the job's tables are: NAME, or NAME=FOLDER"},
-    "output": {"help": "a folder that does not exist yet"},
+    "output": {"help": "a new folder; a datamart may also replace an earlier one"},
     "pattern": {"help": "a Java regular expression for whole topic names"},
     "position": {"help": "a shared folder in which the job saves its progress"},
     "relayed": {"action": "store_true", "help": "the records come from the relay and carry their raw offset"},

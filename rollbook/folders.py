@@ -56,9 +56,6 @@ class Folder:
         """The path without scheme and host, escaped as in the file paths that Spark reports."""
         return self._hadoop_path.toUri().getRawPath()
 
-    def size(self) -> int:
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
-
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -87,13 +84,26 @@ class Folder:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete this folder with its content. Only for a folder that the caller itself has made in this run."""
+        self._file_system.delete(self._hadoop_path, True)
+
     @contextmanager
-    def publishing(self) -> Iterator[Folder]:
-        """Give a hidden folder to write to, and turn it into this one, which must be new, if all goes well."""
-        if self.exists():
+    def publishing(self, kind: str | None = None) -> Iterator[Folder]:
+        """Give a hidden folder to write to, and turn it into this one if all goes well.
+
+        This folder must be new, or have been published with the same ``kind``. The earlier one is then kept beside
+        it under a hidden name that begins with ``_replaced``.
+        """
+        if self.exists() and not (kind and (self / f"_{kind}").exists()):
             raise FileExistsError(self.path)
-        staged = Folder(self.spark, self.absolute().path.rsplit("/", 1)[0]).staging()
+        parent = Folder(self.spark, self.absolute().path.rsplit("/", 1)[0])
+        staged = parent.staging()
         yield staged
+        if kind:
+            (staged / f"_{kind}").create()
+            if self.exists():
+                self.rename(parent / f"_replaced-{self.name}-{uuid4().hex}")
         staged.rename(self)
 
 
@@ -112,6 +122,10 @@ class Loads:
         self._decided = self._finished / "_decided"
         self._destination = destination
 
+    def exist(self) -> bool:
+        """Whether any load has been begun."""
+        return self._finished.exists()
+
     def apply(self, load_id: str, write: Callable[[Folder], object]) -> None:
         """Unless the load has happened, have ``write`` fill a folder with its parts, and publish them."""
         if not self.finish(load_id):

@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-LAST_WEEK = 53
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -32,6 +31,11 @@ def sunday_week(day: str) -> Column:
     return F.expr(f"CAST((dayofyear({day}) + 7 - dayofweek({day})) DIV 7 AS int)")
 
 
+def epoch_minute(moment: str) -> str:
+    """SQL for the whole minutes since 1970-01-01 00:00 UTC."""
+    return f"floor(unix_seconds({moment}) / 60)"
+
+
 def epoch_hour(moment: str) -> Column:
     """Whole hours since 1970-01-01 00:00 UTC."""
     return F.expr(f"floor(unix_seconds({moment}) / 3600)")

@@ -23,6 +23,7 @@ _LINE = quoted(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 _DIGITS = quoted(r"\A[0-9]++\z")
 _DATE = quoted(r"\A[0-9]{2}-[A-Za-z]{3}-[0-9]{2}\z")
 _NEEDS_QUOTES = quoted(r'[",\r\n]')
+_LINE_BREAK = quoted(r"[\r\n]")
 
 
 def header(table: SourceTable) -> str:
@@ -75,3 +76,9 @@ def format_field(value: str, kind: Kind) -> str:
 def survives_two_digit_year(day: str) -> str:
     """Whether a date, or a null, would read back as itself."""
     return f"({day} IS NULL OR {day} BETWEEN DATE'{FIRST_YEAR}-01-01' AND DATE'{FIRST_YEAR + 99}-12-31')"
+
+
+def is_loadable(value: str, kind: Kind) -> str:
+    """Whether the loader can read a value, or a null: it takes one line per record and no signs."""
+    tests = {Kind.TEXT: f"{value} NOT RLIKE {_LINE_BREAK}", Kind.ID: f"{value} >= 0", Kind.NUMBER: f"{value} >= 0"}
+    return f"({tests.get(kind, 'true')}) IS NOT FALSE"

@@ -11,20 +11,18 @@ from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.functions.calendar import EPOCH
 from rollbook.functions.expressions import evaluate_once, quoted
-from rollbook.schemas import Kind
+from rollbook.functions.large_json import exceeds_limits, within_limits
+from rollbook.schemas import Kind, ListOf, Record
 
 # Dates and times outside the years 1900 to 2299 are taken for a mix-up of units.
 FIRST_DAY = (date(1900, 1, 1) - EPOCH.date()).days
 LAST_DAY = (date(2299, 12, 31) - EPOCH.date()).days
 MILLIS_PER_DAY = 86_400_000
 
-# Deeper documents are refused, because Spark walks a variant recursively and a stack overflow ends an executor.
-MAX_DEPTH = 250
-_PARSER_MAX_DEPTH = 1000
-
 _MEMBER_MAP = "map<string, variant>"
 _UNICODE_ESCAPE = quoted(r"\u")
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -36,22 +34,30 @@ _UP_TO_INEXACT_NUMBER = (
 _NUMBER_MARK = uuid4().hex
 
 
-def with_document(rows: DataFrame, source: str, target: str) -> DataFrame:
-    """Add ``target``: the bytes of ``source`` parsed for :func:`member`, or null unless they are one JSON object.
+def with_documents(rows: DataFrame, **sources: str) -> DataFrame:
+    """Add columns, each with the bytes of its source parsed for :func:`member`, or null unless they are one object.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
     element of an array whose second element is the text's hash: only if that hash comes out in second place
     was the text exactly one value.
 
-    Of a repeated member the last one counts. Spark offers that only as a session setting, which is set here.
+    Of a repeated member the last one counts. Spark offers that only as a session setting, which is among those of
+    :func:`rollbook.session.build_session` and is turned on here in any other session.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text, seal = f"try_validate_utf8(CAST({source} AS string))", f"CAST(xxhash64({source}) AS string)"
-    parsed = f"IF({_nested_too_deeply(source)}, NULL, try_parse_json(concat('[', {text}, ',', {seal}, ']')))"
-    intact = f"to_json(try_variant_get(_sealed, '$[1]')) = {seal}"
-    one_object = f"{intact} AND try_variant_get(_sealed, '$[0]', 'struct<>') IS NOT NULL"
-    sealed = evaluate_once(rows, _sealed=parsed)
-    return evaluate_once(sealed, **{target: f"IF({one_object}, _sealed, NULL)"}).drop("_sealed")
+    reduced = {
+        f"_reduced{target}": F.expr(f"IF({exceeds_limits(source)}, {within_limits(f'string({source})')}, NULL)")
+        for target, source in sources.items()
+    }
+    rows = rows.withColumns(reduced)
+    for target, source in sources.items():
+        text = f"coalesce(_reduced{target}, try_validate_utf8(CAST({source} AS string)))"
+        seal = f"CAST(xxhash64({source}) AS string)"
+        intact = f"to_json(try_variant_get(_sealed, '$[1]')) = {seal}"
+        one_object = f"{intact} AND try_variant_get(_sealed, '$[0]', 'struct<>') IS NOT NULL"
+        sealed = evaluate_once(rows, _sealed=f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))")
+        rows = evaluate_once(sealed, **{target: f"IF({one_object}, _sealed, NULL)"}).drop("_sealed")
+    return rows.drop(*reduced)
 
 
 def member(document: str, path: str) -> str:
@@ -124,17 +130,30 @@ def json_text_date(value: str) -> str:
     """The plausible date that a string spells as exactly ``yyyy-MM-dd``, else null."""
     text = json_string(value)
     day = _within(f"unix_date(try_cast({text} AS date))", FIRST_DAY, LAST_DAY)
-    return f"CASE WHEN {text} RLIKE {quoted(_ISO_DATE)} THEN date_from_unix_date({day}) END"
+    return f"CASE WHEN {text} RLIKE {quoted(_ISO_DATE)} THEN date_from_unix_date(CAST({day} AS int)) END"
+
+
+def json_typed(value: str, kind: Kind | ListOf | Record, text_dates: bool = False) -> str:
+    """A member in the source type of its column, or null if it is missing or, at any depth, of another kind."""
 
+    def fits(part: str, part_kind: Kind | ListOf | Record) -> str:
+        return f"({is_missing(part)} OR {json_typed(part, part_kind, text_dates)} IS NOT NULL)"
 
-def json_typed(value: str, kind: Kind, text_dates: bool = False) -> str:
-    """A member in the source type of its column, or null if it is missing or of another kind."""
+    if isinstance(kind, ListOf):
+        items, typed = f"try_cast({value} AS array<variant>)", json_typed("item", kind.item, text_dates)
+        return f"IF(forall({items}, item -> {fits('item', kind.item)}), transform({items}, item -> {typed}), NULL)"
+    if isinstance(kind, Record):
+        checks = [is_object(value), *(fits(child(value, field.name), field.kind) for field in kind.fields)]
+        members = (f"{json_typed(child(value, f.name), f.kind, text_dates)} AS {f.name}" for f in kind.fields)
+        return f"IF({' AND '.join(checks)}, struct({', '.join(members)}), NULL)"
     return {
         Kind.ID: json_integer(value),
         Kind.NUMBER: f"try_cast({json_integer(value)} AS int)",
         Kind.TEXT: json_string(value),
         Kind.DATE: f"coalesce({json_date(value)}, {json_text_date(value)})" if text_dates else json_date(value),
         Kind.FLAG: json_boolean(value),
+        Kind.LONG: json_integer(value),
+        Kind.REAL: f"IF({json_type(value)} = 'number', try_cast({value} AS double), NULL)",
     }[kind]
 
 
@@ -179,14 +198,6 @@ def _scalar(value: str, sql_type: str) -> str:
 
 
 def _within(number: str, low: int, high: int) -> str:
-    return f"CASE WHEN {number} BETWEEN {low} AND {high} THEN {number} END"
-
-
-def _nested_too_deeply(source: str) -> str:
-    """Whether a text exceeds ``MAX_DEPTH``. Wrapped in enough arrays, it then exceeds the parser's own limit."""
-    text, padding = f"CAST({source} AS string)", _PARSER_MAX_DEPTH - MAX_DEPTH
-    brackets = f"octet_length({source}) - octet_length(replace(replace({text}, '{{'), '['))"
-    return f"""CASE
-        WHEN {source} IS NULL OR octet_length({source}) <= {2 * MAX_DEPTH} THEN false
-        WHEN {brackets} <= {MAX_DEPTH} THEN false
-        ELSE try_parse_json(concat(repeat('[', {padding}), {text}, repeat(']', {padding}))) IS NULL END"""
+    """The number if it is from ``low`` < 0 to ``high`` > 0. Overflow tells, so the costly number is named only once."""
+    up, down = 2**63 - 1 - high, 2**63 + low
+    return f"(try_subtract(try_add({number}, {up}L) - {up}L, {down}L) + {down}L)"

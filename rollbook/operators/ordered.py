@@ -8,6 +8,8 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from rollbook.functions.calendar import epoch_minute
+
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _COMBINE = {
     "sum": "coalesce(_carried, 0) + coalesce(_within, 0)",
@@ -20,7 +22,7 @@ _COMBINE = {
 class BlockedWindow:
     """Gives the results of ``PARTITION BY keys ORDER BY order`` without gathering a key's rows in one task.
 
-    ``block`` is a SQL expression that never falls as ``order`` rises, such as the hour of a timestamp. Rows
+    ``block`` is a SQL expression that never falls as ``order`` rises, such as the minute of a timestamp. Rows
     are ordered within their block only, and the blocks of a key are stitched together from one or two rows
     each. Keys and blocks must not be null.
     """
@@ -71,8 +73,8 @@ class BlockedWindow:
         return f"PARTITION BY {', '.join([*self.keys, group])} ORDER BY {', '.join(self.order)}"
 
 
-# A database applies the changes to one row one after another, which limits how many an hour can hold.
-VERSIONS_OF_ID = BlockedWindow(["id"], ["cdc_ts", "cdc_seq"], "floor(unix_seconds(cdc_ts) / 3600)")
+# A database applies the changes to one row one after another, which limits how many a minute can hold.
+VERSIONS_OF_ID = BlockedWindow(["id"], ["cdc_ts", "cdc_seq"], epoch_minute("cdc_ts"))
 
 # Offsets are unique within a partition, so such a block holds at most 65,536 messages.
 OFFSET_BLOCK = "shiftright(msg_offset, 16)"

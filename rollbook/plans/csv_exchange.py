@@ -18,7 +18,7 @@ from rollbook.plans.datamart import export_datamart
 from rollbook.schemas import TABLES, Field, Kind, School, SourceTable, all_columns, all_fields, stack
 from rollbook.scratch import Scratch
 from rollbook.session import cached, run_together
-from rollbook.sources.csv_files import number_lines, scan_exports, write_exchange_files
+from rollbook.sources.csv_files import number_lines, scan_exports, write_exchange_files, write_multiline_files
 from rollbook.sources.tables import Namespace, Table
 
 REJECT_SCHEMA = "file_name string, line_no bigint, source_table string, reason string, line_text string"
@@ -27,7 +27,16 @@ LOG_SCHEMA = (
     "min_id bigint, max_id bigint"
 )
 HELD_BACK_FOLDER = "held_back"
+UNLOADABLE_FOLDER = "unloadable"
 _FILE = ["file_name", "source_table"]
+_LOG_TOTALS = (
+    *(f"sum({status}) AS {status}" for status in ("loaded", "rejected", "skipped")),
+    *(f"{end}({end}_id) AS {end}_id" for end in ("min", "max")),
+)
+# The lines that have been loaded are remembered as bits, 64 to a row.
+_LOADED_LINES_SCHEMA = "file_name string, source_table string, line_word bigint, line_bits bigint"
+_LINE_WORD = "shiftright(line_no, 6) AS line_word"
+_LINE_BIT = "shiftleft(1L, CAST(line_no & 63 AS int))"
 
 
 def parse_lines(lines: DataFrame, tables: Sequence[SourceTable] = TABLES) -> DataFrame:
@@ -95,7 +104,14 @@ class CsvWarehouse:
         self.namespace = namespace
         self.tables = {table: Table(namespace, table.name, table.schema) for table in tables}
         self.quarantine = Table(namespace, "rejected_lines", REJECT_SCHEMA)
-        self.log = Table(namespace, "load_log", LOG_SCHEMA)
+        self._log = Table(namespace, "load_log_entries", LOG_SCHEMA)
+        self._loaded_lines = Table(namespace, "loaded_lines", _LOADED_LINES_SCHEMA)
+        totals = f"SELECT {', '.join([*_FILE, *_LOG_TOTALS])} FROM {self._log.qualified_name} GROUP BY ALL"
+        namespace.define_view("load_log", totals)
+
+    def read_log(self) -> DataFrame:
+        """The :func:`load_log` over all loads."""
+        return self._log.read().groupBy(_FILE).agg(*map(F.expr, _LOG_TOTALS))
 
     def read_school(self) -> School:
         return School(*(self.tables[table].read() for table in TABLES))
@@ -108,22 +124,31 @@ class CsvWarehouse:
         self.load_scanned(scan_exports(self.namespace.spark, folder, list(self.tables)))
 
     def load_scanned(self, scanned: DataFrame) -> None:
-        """Load what :func:`scan_exports` has read, whether a folder or one batch of a stream."""
+        """Load what :func:`scan_exports` has read, whether a folder or one batch of a stream.
+
+        A file is known by its name and is loaded only once.
+        """
+        self.namespace.loads.finish_all("csv-")
         with Scratch(self.namespace.spark) as scratch:
-            self.load_lines(number_lines(scanned, scratch))
+            known = self._log.read().select(_FILE)
+            self.load_lines(skew_join(number_lines(scanned, scratch), known, _FILE, "left_anti"))
 
     def load_lines(self, lines: DataFrame) -> None:
-        """Load the numbered lines of whole files. A file is known by its name and is loaded only once.
+        """Load distinct numbered lines, of whole files or of any parts of them. No line is loaded twice.
 
         Rows, rejected lines and log entries are stored as one load, so the log always tells the truth.
         """
         self.namespace.loads.finish_all("csv-")
-        if self.log.load_count():
-            lines = skew_join(lines, self.log.read().select(_FILE), _FILE, "left_anti")
+        words = [*_FILE, "line_word"]
+        if self._loaded_lines.load_count():
+            loaded = self._loaded_lines.read().groupBy(words).agg(F.bit_or("line_bits").alias("line_bits"))
+            marked = lines.selectExpr("*", _LINE_WORD).join(loaded, words, "left")
+            lines = marked.where(f"nvl(line_bits, 0) & {_LINE_BIT} = 0").select(lines.columns)
         with cached(parse_lines(lines, list(self.tables))) as parsed:
             if parsed.isEmpty():
                 return
-            outputs = {self.quarantine: rejected_lines(parsed), self.log: load_log(parsed)}
+            bits = parsed.selectExpr("*", _LINE_WORD).groupBy(words).agg(F.expr(f"bit_or({_LINE_BIT}) AS line_bits"))
+            outputs = {self.quarantine: rejected_lines(parsed), self._log: load_log(parsed), self._loaded_lines: bits}
             for table, stored in self.tables.items():
                 rows = parsed.where(f"status = 'loaded' AND source_table = {quoted(table.name)}")
                 outputs[stored] = clustered(rows, table.sort_key, tie_breakers=["line_no"])
@@ -144,8 +169,9 @@ def store_sorted(rows: DataFrame, table: SourceTable, namespace: Namespace) -> T
 def export_tables(sources: Mapping[SourceTable, DataFrame], folder: str) -> None:
     """Export each table to ``FOLDER/TABLE/*.csv``. The folder must be new, and appears when it is complete.
 
-    A row with a date that two digits cannot name would load as another date. Such rows are held back, as Parquet
-    in ``FOLDER/held_back``.
+    The loader accepts every record there. Those with a line break or a negative number, which it cannot read, go to
+    ``FOLDER/unloadable/TABLE``. A row with a date that two digits cannot name would load as another date. Such rows are
+    held back, as Parquet in ``FOLDER/held_back``.
     """
 
     def exportable(table: SourceTable) -> str:
@@ -154,8 +180,10 @@ def export_tables(sources: Mapping[SourceTable, DataFrame], folder: str) -> None
 
     held_back = stack({table: rows.where(f"NOT ({exportable(table)})") for table, rows in sources.items()})
     with Folder(held_back.sparkSession, folder).publishing() as staged:
-        exports = (
-            partial(write_exchange_files, rows.where(exportable(table)), table, staged / table.name)
-            for table, rows in sources.items()
-        )
-        run_together(staged.spark, *exports, lambda: held_back.write.parquet((staged / HELD_BACK_FOLDER).path))
+        writes = [lambda: held_back.write.parquet((staged / HELD_BACK_FOLDER).path)]
+        for table, rows in sources.items():
+            records, apart = rows.where(exportable(table)), staged / UNLOADABLE_FOLDER / table.name
+            loadable = F.expr(" AND ".join(csv_fields.is_loadable(field.name, field.kind) for field in table.fields))
+            writes.append(partial(write_exchange_files, records.where(loadable), table, staged / table.name))
+            writes.append(partial(write_multiline_files, records.where(~loadable), table, apart))
+        run_together(staged.spark, *writes)

@@ -110,16 +110,20 @@ def study_week_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def attendance_datamart(school: School, unique_ids: bool = True) -> DataFrame:
-    """The report, in reading order. Guests count as attendees, so a percentage can exceed 100."""
+def attendance_datamart(school: School, unique_ids: bool = True, on_zero: float | None = None) -> DataFrame:
+    """The report, in reading order. Guests count as attendees, so a percentage can exceed 100.
+
+    Where nobody is enrolled the percentage is ``on_zero``: null, or for example ``math.inf``.
+    """
+    filled = F.coalesce(percentage("present", "places"), F.lit(on_zero))
     return (
         study_week_totals(attendance_fact(school, unique_ids))
-        .select("semester", "week_id", "course_name", percentage("present", "places").alias("attendance_percentage"))
+        .select("semester", "week_id", "course_name", filled.alias("attendance_percentage"))
         .orderBy(*DATAMART_ORDER)
     )
 
 
 def export_datamart(school: School, folder: str, unique_ids: bool = True) -> DataFrame:
-    """Export the report to a new folder as CSV, and return what the files hold."""
+    """Export the report as CSV, in place of an earlier export, and return what the files hold."""
     write_report(attendance_datamart(school, unique_ids), folder)
     return read_report(school.course.sparkSession, folder, DATAMART_SCHEMA).orderBy(*DATAMART_ORDER)

@@ -1,12 +1,19 @@
-"""Keeping histories and the current tables made from them small and fast to read."""
+"""Keeping histories and the current tables made from them right, small and fast to read."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rollbook.audits.histories import reconcile
+from rollbook.cdc.capture import net_changes
+from rollbook.functions.calendar import as_utc
+from rollbook.functions.expressions import quoted
 from rollbook.operators.layout import clustered
 from rollbook.operators.versions import (
     IS_LIVE,
@@ -16,12 +23,13 @@ from rollbook.operators.versions import (
     current_rows,
     newest_versions,
 )
-from rollbook.schemas import SourceTable
+from rollbook.schemas import VERSION_KEY, SourceTable, stack
+from rollbook.scratch import Scratch
+from rollbook.session import map_concurrently
+from rollbook.sources.histories import HistoryStore
 from rollbook.sources.keyed_tables import KeyedTable
 from rollbook.sources.tables import Namespace, Table
 
-VERSION_KEY = ["id", "cdc_ts", "cdc_seq"]
-
 
 def register_current_views(histories: Mapping[SourceTable, DataFrame]) -> dict[SourceTable, str]:
     """Offer the current rows of each history to this session's SQL as ``NAME_current``. Returns those names."""
@@ -36,17 +44,60 @@ def without_superseded(history: DataFrame, cut_off: datetime) -> DataFrame:
 
     Of the earlier ones that is each id's newest, even a delete, so that a late, older change cannot undo it.
     """
-    return captured_since(history, cut_off).distinct().unionByName(newest_versions(captured_before(history, cut_off)))
+    return captured_since(history, cut_off).unionByName(newest_versions(captured_before(history, cut_off)))
 
 
 def compacted(history: DataFrame, cut_off: datetime | None = None) -> DataFrame:
-    """A history sorted and without exact copies; with a cut-off, also without the versions superseded before it."""
-    return clustered(history.distinct() if cut_off is None else without_superseded(history, cut_off), VERSION_KEY)
+    """A history sorted and with one row per version; with a cut-off, without the versions superseded before it.
+
+    Of the rows of one version, which may differ in where they came from, that which readers would pick stays.
+    """
+    kept = history if cut_off is None else without_superseded(history, cut_off)
+    return clustered(newest_versions(kept, VERSION_KEY), VERSION_KEY)
 
 
 def compact_history(history: Table, cut_off: datetime | None = None) -> None:
-    """Compact a stored history in place. It stays readable as it was until the new edition is complete."""
-    history.rewrite(lambda versions: compacted(versions, cut_off))
+    """Compact a stored history in place, while an ingest may go on appending. It is complete at every moment."""
+    with compacting([history], cut_off):
+        pass
+
+
+@contextmanager
+def compacting(histories: Collection[Table], cut_off: datetime | None = None) -> Iterator[None]:
+    """:func:`compact_history` in two steps: the new editions are written on entering, and take effect on leaving."""
+    with ExitStack() as begun:
+        editions = [history.rewriting(lambda versions: compacted(versions, cut_off)) for history in histories]
+        map_concurrently(next(iter(histories)).spark, begun.enter_context, editions)
+        yield
+
+
+def repair_versions(history: DataFrame, source: DataFrame, table: SourceTable, read_time: datetime) -> DataFrame:
+    """The versions that turn a history's current rows into a read of the source. Each outranks all of its id."""
+    latest = history.groupBy("id").agg(F.max("cdc_ts").alias("latest"))
+    later = F.greatest(F.lit(as_utc(read_time)), F.expr("latest + INTERVAL 1 MILLISECOND"))
+    changes = net_changes(history, source, table).join(latest, "id", "left").withColumn("cdc_ts", later)
+    return changes.selectExpr("coalesce(after, before) AS kept", "op", "cdc_ts").selectExpr(
+        "kept.*", "op", "cdc_ts", f"{quoted(table.name)} AS source_table", "-1L AS cdc_seq"
+    )
+
+
+def repair_histories(
+    sources: Mapping[SourceTable, DataFrame], store: HistoryStore, read_time: datetime
+) -> dict[SourceTable, DataFrame]:
+    """Append the :func:`repair_versions` of all tables as one load, check that they suffice, and return them.
+
+    The sources are read once, so that a live database cannot change between the repair and its check.
+    """
+    spark, histories = store.namespace.spark, {table: store.histories[table] for table in sources}
+    store.namespace.loads.finish_all("repair-")
+    revisions = {table: history.revision() for table, history in histories.items()}
+    with Scratch(spark) as scratch:
+        reads = dict(zip(sources, map_concurrently(spark, scratch.materialize, sources.values())))
+        repairs = {histories[t]: repair_versions(store.read(t), rows, t, read_time) for t, rows in reads.items()}
+        store.namespace.append(f"repair-{uuid4().hex}", repairs)
+        if left := stack({table: reconcile(store.read(table), rows, table) for table, rows in reads.items()}).count():
+            raise RuntimeError(f"{left} rows still disagree with the source after the repair")
+    return {table: history.read_since(revisions[table]) for table, history in histories.items()}
 
 
 class CurrentTable(KeyedTable):

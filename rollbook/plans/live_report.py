@@ -2,93 +2,118 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.folders import Folder
+from rollbook.functions.calendar import semester_label, sunday_week
 from rollbook.operators.joins import matching
-from rollbook.operators.lookups import MOST_IDS_TO_BROADCAST, current_rows_within, values_ever_held
-from rollbook.operators.versions import current_rows
-from rollbook.plans.weekly import REPORT_KEY, REPORT_SCHEMA, report_from_members, roster_members, schedule_names
-from rollbook.schemas import PAIR, TABLES, School
+from rollbook.operators.versions import IS_LIVE, NEWEST_MESSAGE_FIRST, current_rows, newest_versions
+from rollbook.plans.weekly import REPORT_KEY, REPORT_SCHEMA, ROSTER_WEEK, report_from_counts, schedule_names
+from rollbook.schemas import ATTENDANCE, ENROLLMENT, PAIR, TABLES, School, stack
 from rollbook.scratch import Scratch
-from rollbook.session import map_concurrently, run_together
+from rollbook.session import map_concurrently
 from rollbook.sources.histories import HistoryStore
-from rollbook.sources.keyed_tables import DerivedTable
+from rollbook.sources.indexed_tables import Tally
+from rollbook.sources.keyed_tables import DerivedTable, KeyedTable
 from rollbook.sources.tables import Namespace
 
-_MEMBER_SCHEMA = "schedule_id string, student_id string, semester_id string, weeks bigint"
+_LOAD_PREFIX = "live-report-"
+# What the report needs of a row: an enrollment has a term and no week, and a check-in a week and no term.
+_FACT_SCHEMA = "schedule_id string, student_id string, semester_id string, week_id int"
+_VERSION_SCHEMA = "op string, cdc_ts timestamp, cdc_seq bigint, topic string, partition_id int"
+_COUNTS = f"{IS_LIVE} AND concat(schedule_id, student_id, nvl(semester_id, string(week_id))) IS NOT NULL"
+
+
+def _place_of(text_id: str) -> str:
+    return f"coalesce(try_cast({text_id} AS bigint), xxhash64({text_id}))"
 
 
 class LiveReport:
-    """The view ``live_report``, and behind it the weeks in which each enrolled student was seen.
+    """The view ``live_report``, and behind it three tables through which a change ripples as plus and minus one.
 
-    A changed check-in or enrollment is traced to one student in one schedule, and only that student's versions
-    are resolved again, also in the largest lecture. Only the courses whose members or names may have
-    changed are then summed up anew. Keys that no longer arise are removed.
+    They hold the newest version of each enrollment and check-in, how many of those say the same of a student in a
+    schedule, and how many students each roster has and saw in each week. An update reads only the stretches of them
+    that its changes touch, also in the largest lecture, and never reads the two large histories. Only the courses
+    whose rosters or names may have changed are then summed up anew. Keys that no longer arise are removed.
     """
 
-    def __init__(self, namespace: Namespace, rebuild_share: float = 0.05) -> None:
+    def __init__(self, namespace: Namespace) -> None:
         self.namespace = namespace
-        self._rebuild_share = rebuild_share
-        self._members = DerivedTable(namespace, "live_report_members", _MEMBER_SCHEMA, [*PAIR, "semester_id"])
+        self._rows = KeyedTable(
+            namespace,
+            "live_report_rows",
+            f"source_table string, id string, {_FACT_SCHEMA}, {_VERSION_SCHEMA}",
+            ["source_table", "id"],
+            NEWEST_MESSAGE_FIRST,
+            _COUNTS,
+            place=_place_of("id"),
+        )
+        by_schedule = _place_of("schedule_id")
+        self._facts = Tally(namespace, "live_report_facts", f"{_FACT_SCHEMA}, copies bigint", by_schedule)
+        roster_schema = "schedule_id string, semester_id string, week_id int, students bigint"
+        self._rosters = Tally(namespace, "live_report_rosters", roster_schema, by_schedule)
         self._report = DerivedTable(namespace, "live_report", REPORT_SCHEMA, REPORT_KEY)
 
     def read(self) -> DataFrame:
         return self._report.read()
 
     def build(self, histories: School) -> None:
-        """Compute the whole report."""
-        school = histories.map(current_rows)
-        self._members.replace(roster_members(school.enrollment, school.attendance))
-        self._report.replace(report_from_members(self._members.read(), schedule_names(school.schedule, school.course)))
+        """Take in the whole histories, as an update in which every version is new."""
+        self.update(histories, histories, uuid4().hex)
 
     def catch_up(self, store: HistoryStore) -> None:
-        """Take in all versions that the store has gained since the last call, whichever job appended them.
-
-        The first call builds the report. So does one after a backlog, where that is cheaper than tracing changes:
-        more than ``rebuild_share`` of all versions, or more than a lookup could broadcast.
-        """
-        self.namespace.loads.finish_all("live-report-")
+        """Take in all versions that the store has gained since the last call, whichever job appended them."""
         tables = [store.histories[table] for table in TABLES]
         # The position is the name of one folder, which lists the revisions of the four histories.
         position = Folder(self.namespace.spark, self.namespace.position("live-report"))
-        seen = max(position.names(), default=None)
+        [seen] = position.names() or [(position / "-".join("0" for _ in tables)).create().name]
         now = "-".join(str(table.revision()) for table in tables)
-        if seen is None:
-            self.build(store.read_school())
-            (position / now).create()
-        elif seen != now:
+        if seen != now:
             changed = School(*(table.read_since(int(revision)) for table, revision in zip(tables, seen.split("-"))))
-            self._update_or_rebuild(store.read_school(), changed, f"live-report-{now}")
+            self.update(store.read_school(), changed, now)
             (position / seen).rename(position / now)
 
     def update(self, histories: School, changed: School, load_id: str) -> None:
-        """Make the report that of ``histories``. ``changed`` lists every ``id`` that gained a version since."""
-        if self.namespace.loads.finish(load_id):
+        """Make the report that of ``histories``. ``changed`` holds their new versions; old ones do no harm there."""
+        self.namespace.loads.finish_all(_LOAD_PREFIX)
+        if self.namespace.loads.finish(_LOAD_PREFIX + load_id):
             return
         with Scratch(self.namespace.spark) as scratch:
-            pairs = _affected_pairs(histories, changed, scratch)
-            members = _members_within(histories, pairs, scratch)
-            member_load = self._members.as_load(self._members.differences(members, pairs))
-            courses = _affected_courses(histories, changed, pairs)
-            member_load, courses = map_concurrently(scratch.spark, scratch.materialize, [member_load, courses])
-
-            rosters = self._members.read(courses.select("schedule_id"), pending=member_load)
-            report = report_from_members(rosters, courses)
-            moved = self._report.differences(report, courses.select("course_name").distinct())
-            loads = {self._members.versions: member_load, self._report.versions: self._report.as_load(moved)}
-            self.namespace.append(load_id, loads)
-        self._members.compact_if_due()
-        self._report.compact_if_due()
-
-    def _update_or_rebuild(self, histories: School, changed: School, load_id: str) -> None:
-        new, total = map_concurrently(self.namespace.spark, _row_count, [changed, histories])
-        if new > min(self._rebuild_share * total, MOST_IDS_TO_BROADCAST):
-            self.build(histories)
-        elif new:
-            self.update(histories, changed, load_id)
+            names = schedule_names(current_rows(histories.schedule), current_rows(histories.course))
+            rows, names = map_concurrently(scratch.spark, scratch.materialize, [self._newest_facts(changed), names])
+            facts = scratch.materialize(self._facts.summed(self._rows.effect(rows, "copies")))
+            effects = [self._roster_changes(facts), _affected_courses(histories, changed, facts, names)]
+            rosters, courses = map_concurrently(scratch.spark, scratch.materialize, effects)
+
+            counts = self._rosters.summed(self._rosters.entries.lookup(courses.select("schedule_id")).union(rosters))
+            moved = self._report.differences(report_from_counts(counts, courses), courses.select("course_name"))
+            state = {self._rows.versions: rows, self._facts.entries: facts, self._rosters.entries: rosters}
+            self.namespace.append(_LOAD_PREFIX + load_id, {**state, self._report.versions: self._report.as_load(moved)})
+        for table in (self._rows, self._facts, self._rosters, self._report):
+            table.compact_if_due()
+
+    def _newest_facts(self, changed: School) -> DataFrame:
+        enrolled = changed.enrollment.withColumn("semester_id", semester_label())
+        attended = changed.attendance.withColumn("week_id", sunday_week("attend_dt"))
+        facts = self._rows.versions.typed(stack({ENROLLMENT: enrolled, ATTENDANCE: attended}))
+        return newest_versions(facts, self._rows.key)
+
+    def _roster_changes(self, facts: DataFrame) -> DataFrame:
+        """Each student whose facts changed leaves the rosters as they were, and joins them as they are now."""
+        known = self._facts.entries.lookup(facts.select(PAIR)).selectExpr("*", "explode(array(-1, 1)) AS students")
+        states = (
+            known.union(facts.selectExpr("*", "1"))
+            .groupBy(*self._facts.key, "students")
+            .agg(F.sum("copies").alias("copies"))
+            .where("copies > 0")
+            .groupBy(*PAIR, "students")
+            .agg(F.collect_list("semester_id").alias("terms"), F.collect_list("week_id").alias("weeks"))
+        )
+        members = states.withColumn("semester_id", F.explode("terms"))
+        return self._rosters.summed(members.withColumn("week_id", F.explode(F.array_append("weeks", ROSTER_WEEK))))
 
 
 def moved_figures(differences: DataFrame, tolerance: float = 1e-9) -> DataFrame:
@@ -101,34 +126,10 @@ def moved_figures(differences: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     ).where(f"action != 'revised' OR abs(new_pct - old_pct) > {tolerance}")
 
 
-def _affected_pairs(histories: School, changed: School, scratch: Scratch) -> DataFrame:
-    """Every student and schedule that a changed enrollment or check-in belongs or once belonged to."""
-    enrolled, attended = run_together(
-        scratch.spark,
-        lambda: values_ever_held(histories.enrollment, changed.enrollment, PAIR, scratch),
-        lambda: values_ever_held(histories.attendance, changed.attendance, PAIR, scratch),
-    )
-    return scratch.materialize(enrolled.union(attended).distinct())
-
-
-def _members_within(histories: School, pairs: DataFrame, scratch: Scratch) -> DataFrame:
-    enrollment, attendance = run_together(
-        scratch.spark,
-        lambda: current_rows_within(histories.enrollment, pairs, scratch),
-        lambda: current_rows_within(histories.attendance, pairs, scratch),
-    )
-    return roster_members(enrollment, attendance)
-
-
-def _affected_courses(histories: School, changed: School, pairs: DataFrame) -> DataFrame:
+def _affected_courses(histories: School, changed: School, facts: DataFrame, present: DataFrame) -> DataFrame:
     """Every name under which a changed course, schedule or roster ever was reported, with its present schedules."""
-    schedules = changed.schedule.select("id").union(pairs.select("schedule_id")).distinct()
+    schedules = changed.schedule.select("id").union(facts.select("schedule_id")).distinct()
     courses = changed.course.select("id").union(matching(histories.schedule, schedules).select("course_id")).distinct()
     names = matching(histories.course, courses).selectExpr("coalesce(name, '') AS course_name").distinct()
-    present = schedule_names(current_rows(histories.schedule), current_rows(histories.course))
     # Each name is also listed without a schedule, so that the figures of one that has none left are removed.
     return matching(present, names).unionByName(names, allowMissingColumns=True)
-
-
-def _row_count(school: School) -> int:
-    return reduce(DataFrame.union, school.map(lambda rows: rows.select("id"))).count()

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.cdc.envelopes import history_versions, valid_changes
+from rollbook.cdc.queries import SOURCE_READ_TIME
 from rollbook.operators.diff import diff_rows
 from rollbook.operators.versions import captured_before, captured_since, current_rows, rows_as_of
 from rollbook.plans import csv_exchange, datamart, history_upkeep, timelines, weekly
+from rollbook.plans.erasure import erase_former_students
 from rollbook.plans.live_report import LiveReport, moved_figures
-from rollbook.schemas import ATTENDANCE, ENROLLMENT, SCHEDULE, TABLES, SourceTable, all_columns, stack
+from rollbook.schemas import ATTENDANCE, ENROLLMENT, SCHEDULE, TABLES, VERSION_COLUMNS, SourceTable, all_columns, stack
 from rollbook.scratch import Scratch
 from rollbook.sources.csv_files import read_exchange_files
 from rollbook.sources.dataset import (
@@ -22,12 +24,15 @@ from rollbook.sources.dataset import (
     read_source,
     read_sources,
 )
-from rollbook.sources.tables import Namespace, Table, save_table
+from rollbook.sources.histories import HistoryStore
+from rollbook.sources.tables import Namespace, save_table
+from rollbook.streaming.ingest import ingest_batch
 
 REPORT_BACKFILL_TIME = datetime(2024, 10, 1, tzinfo=timezone.utc)
 REPORT_LAST_UPDATE = datetime(2024, 12, 1, tzinfo=timezone.utc)
 REPORT_RUN_TIME = datetime(2024, 12, 10, tzinfo=timezone.utc)
 RETENTION_CUT_OFF = datetime(2024, 1, 1, tzinfo=timezone.utc)
+ERASURE_CUT_OFF = date(2023, 8, 1)
 RESTORE_MOMENT = datetime(2024, 2, 1, tzinfo=timezone.utc)
 
 
@@ -88,7 +93,7 @@ def report_migration_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 def schedule_week_attendance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The roster size and weekly attendees of each schedule, which the weekly report sums up."""
     school = read_histories(spark, sf_dir).map(current_rows)
-    return weekly.roster_weeks(weekly.roster_members(school.enrollment, school.attendance))
+    return weekly.roster_weeks(weekly.roster_counts(weekly.roster_members(school.enrollment, school.attendance)))
 
 
 def report_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -131,7 +136,11 @@ def csv_export(spark: SparkSession, sf_dir: str, output: str | None = None) -> D
     """Export the source tables in the CSV exchange format, and read the records back as text."""
     output = output or _new_folder(spark)
     csv_exchange.export_tables(read_sources(spark, sf_dir).by_table(), output)
-    return stack({table: read_exchange_files(spark, table, f"{output}/{table.name}") for table in TABLES})
+    loadable, others = (
+        stack({table: read_exchange_files(spark, table, f"{folder}/{table.name}") for table in TABLES})
+        for folder in (output, f"{output}/{csv_exchange.UNLOADABLE_FOLDER}")
+    )
+    return loadable.selectExpr("*", "true AS loadable").union(others.selectExpr("*", "false"))
 
 
 def sorted_table_write(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -157,6 +166,24 @@ def history_retention(spark: SparkSession, sf_dir: str, cut_off: datetime = RETE
     return _compacted(spark, sf_dir, ENROLLMENT, cut_off)
 
 
+def history_repair(spark: SparkSession, sf_dir: str, read_time: datetime = SOURCE_READ_TIME) -> DataFrame:
+    """Append the net changes that make the four histories agree with the source, and list them."""
+    store = HistoryStore(Namespace.temporary(spark))
+    store.seed(read_histories(spark, sf_dir).by_table())
+    ingest_batch(read_messages(spark, sf_dir), store, "archive")
+    repairs = history_upkeep.repair_histories(read_sources(spark, sf_dir).by_table(), store, read_time)
+    return stack(repairs).selectExpr("source_table", *all_columns(), "op", "cdc_ts", "cdc_seq")
+
+
+def student_erasure(spark: SparkSession, sf_dir: str, cut_off: date = ERASURE_CUT_OFF) -> DataFrame:
+    """Erase the students who have been inactive since a cut-off from the histories, and list what remains."""
+    store = HistoryStore(Namespace.temporary(spark), [ENROLLMENT, ATTENDANCE])
+    store.seed({table: read_history(spark, sf_dir, table) for table in store.tables})
+    erase_former_students(store, cut_off)
+    remaining = stack({table: store.read(table) for table in store.tables})
+    return remaining.selectExpr("source_table", *all_columns(store.tables), "op", "cdc_ts", "cdc_seq")
+
+
 def current_state_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the change messages into the current attendance table, and show what became of each row."""
     target = history_upkeep.CurrentTable(Namespace.temporary(spark), ATTENDANCE)
@@ -199,6 +226,7 @@ def _loaded_warehouse(spark: SparkSession, sf_dir: str) -> csv_exchange.CsvWareh
 
 
 def _compacted(spark: SparkSession, sf_dir: str, table: SourceTable, cut_off: datetime | None) -> DataFrame:
-    target = Table(Namespace.temporary(spark), f"{table.name}_history", table.history_schema)
-    target.replace(history_upkeep.compacted(read_history(spark, sf_dir, table), cut_off))
-    return target.read()
+    store = HistoryStore(Namespace.temporary(spark), [table])
+    store.seed({table: read_history(spark, sf_dir, table)})
+    history_upkeep.compact_history(store.histories[table], cut_off)
+    return store.read(table).select(*table.columns, *VERSION_COLUMNS)

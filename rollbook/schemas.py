@@ -12,7 +12,7 @@ from enum import Enum
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Kind(Enum):
@@ -23,6 +23,8 @@ class Kind(Enum):
     TEXT = ("string", "string")
     DATE = ("date", "date")
     FLAG = ("boolean", "boolean")
+    LONG = ("bigint", "bigint")
+    REAL = ("double", "double")
 
     def __init__(self, source_type: str, history_type: str) -> None:
         self.source_type = source_type
@@ -34,17 +36,47 @@ class Field:
     """A declared column. In a ``lenient`` one a value of the wrong kind is null instead of failing the row."""
 
     name: str
-    kind: Kind
+    kind: Kind | ListOf | Record
     lenient: bool = False
 
 
+@dataclass(frozen=True)
+class ListOf:
+    """A nested kind of column: an array. Like a :class:`Record`, it has one type in the source and in a history."""
+
+    item: Kind | ListOf | Record
+
+    @property
+    def source_type(self) -> str:
+        return f"array<{self.item.source_type}>"
+
+    history_type = source_type
+
+
+@dataclass(frozen=True)
+class Record:
+    """A nested kind of column: an object with declared members."""
+
+    fields: tuple[Field, ...]
+
+    @property
+    def source_type(self) -> str:
+        return f"struct<{', '.join(f'{field.name}: {field.kind.source_type}' for field in self.fields)}>"
+
+    history_type = source_type
+
+
 @dataclass(frozen=True)
 class SourceTable:
-    """A table of the source database. Its first field is the primary key, ``id``."""
+    """A table of the source database. Its first field is the primary key, ``id``.
+
+    Unless it names a ``source_schema`` of its own, it lies in the session's :func:`default_schema`.
+    """
 
     name: str
     fields: tuple[Field, ...]
     sort_key: tuple[str, ...] = ("id",)
+    source_schema: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -74,6 +106,7 @@ class SourceTable:
 
 
 SOURCE_SCHEMA = "school_data"
+SCHEMA_SETTING = "spark.rollbook.source.schema"
 
 COURSE = SourceTable("course", (Field("id", Kind.ID), Field("name", Kind.TEXT)))
 SCHEDULE = SourceTable(
@@ -118,6 +151,7 @@ SESSION = ["schedule_id", "attend_dt"]
 # What a history adds to a row: the operation, the time of capture, the table and the offset of the message.
 VERSION_SCHEMA = "op string, cdc_ts timestamp, source_table string, cdc_seq bigint"
 VERSION_COLUMNS = ["op", "cdc_ts", "source_table", "cdc_seq"]
+VERSION_KEY = ["id", "cdc_ts", "cdc_seq"]
 
 POSITION = ["topic", "partition_id", "msg_offset"]
 POSITION_SCHEMA = "topic string, partition_id int, msg_offset bigint"
@@ -141,6 +175,11 @@ class School(NamedTuple):
         return dict(zip(TABLES, self))
 
 
+def default_schema(spark: SparkSession) -> str:
+    """The schema of the source database that holds the tables."""
+    return spark.conf.get(SCHEMA_SETTING, SOURCE_SCHEMA)
+
+
 def all_fields(tables: Iterable[SourceTable] = TABLES) -> list[Field]:
     """The columns of several tables, each once. Tables that share a column name must declare it alike."""
     fields = list(dict.fromkeys(field for table in tables for field in table.fields))

@@ -35,7 +35,7 @@ class Scratch(Folder):
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._file_system.delete(self._hadoop_path, True)
+        self.remove()
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
 
     def materialize(self, rows: DataFrame) -> DataFrame:

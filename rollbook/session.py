@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The default, INT96, has no min/max statistics, so filters on change time could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Of a member that a JSON object repeats, the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch needs more than the default 100 generated classes, and would compile them all again.

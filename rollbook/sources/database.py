@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.schemas import SOURCE_SCHEMA, SourceTable
+from rollbook.schemas import SourceTable, default_schema
 
 _BUCKETS_PER_SPLIT = 64
 
@@ -29,18 +29,16 @@ class SourceDatabase:
         spark: SparkSession,
         url: str,
         options: Mapping[str, str] | None = None,
-        schema: str = SOURCE_SCHEMA,
         rows_per_task: int = 5_000_000,
     ) -> None:
         self._spark = spark
         self._url = url
         self._options = {"fetchsize": "10000", **(options or {})}
-        self._schema = schema
         self._rows_per_task = rows_per_task
 
     def read(self, table: SourceTable) -> DataFrame:
         """All rows of a table. The tasks' id ranges leave no gap, so rows inserted meanwhile fall into one too."""
-        name = f"{self._schema}.{table.name}"
+        name = f"{table.source_schema or default_schema(self._spark)}.{table.name}"
         cuts = self._cuts(name)
         lower = ["1 = 1", *(f"id >= {cut}" for cut in cuts)]
         upper = [*(f"id < {cut}" for cut in cuts), "1 = 1"]

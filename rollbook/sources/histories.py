@@ -8,22 +8,29 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from rollbook.operators.versions import IS_LIVE, NEWEST_MESSAGE_FIRST
-from rollbook.schemas import DEAD_LETTER_SCHEMA, POSITION, POSITION_SCHEMA, TABLES, School, SourceTable
+from rollbook.schemas import DEAD_LETTER_SCHEMA, POSITION, POSITION_SCHEMA, TABLES, VERSION_KEY, School, SourceTable
 from rollbook.sources.keyed_tables import create_newest_view
 from rollbook.sources.tables import Namespace, Table
 
 # Which message a version came from and which run stored it; null for versions that came by another way.
-_LINEAGE_SCHEMA = "topic string, partition_id int, run_no int"
+_LINEAGE = "topic string, partition_id int, run_no int"
+
+
+def _stem(table: SourceTable) -> str:
+    return f"{table.source_schema}__{table.name}" if table.source_schema else table.name
 
 
 class HistoryStore:
-    """One append-only table ``NAME_history`` per source table, and ``dead_letters``; all created if absent."""
+    """One append-only table ``NAME_history`` per source table, and ``dead_letters``; all created if absent.
+
+    Every file is sorted by id and time. A table with a schema of its own has it in its name: ``SCHEMA__NAME_history``.
+    """
 
     def __init__(self, namespace: Namespace, tables: Sequence[SourceTable] = TABLES) -> None:
         self.namespace = namespace
         self.tables = tuple(tables)
         self.histories = {
-            table: Table(namespace, f"{table.name}_history", f"{table.history_schema}, {_LINEAGE_SCHEMA}")
+            table: Table(namespace, f"{_stem(table)}_history", f"{table.history_schema}, {_LINEAGE}", VERSION_KEY)
             for table in tables
         }
         self.dead_letters = Table(namespace, "dead_letters", DEAD_LETTER_SCHEMA)
@@ -55,4 +62,4 @@ class HistoryStore:
     def create_current_views(self) -> None:
         """Give SQL users one view ``NAME_current`` per table."""
         for table, history in self.histories.items():
-            create_newest_view(history, f"{table.name}_current", ["id"], NEWEST_MESSAGE_FIRST, IS_LIVE)
+            create_newest_view(history, f"{_stem(table)}_current", ["id"], NEWEST_MESSAGE_FIRST, IS_LIVE)

@@ -10,61 +10,66 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollbook.operators.diff import diff_rows
-from rollbook.operators.joins import matching
 from rollbook.operators.layout import clustered
 from rollbook.operators.versions import first_by_key, rank_within
+from rollbook.sources.indexed_tables import COMPACT_AFTER_LOADS, IndexedTable
 from rollbook.sources.tables import Namespace, Table
 
-COMPACT_AFTER_LOADS = 32
-
 
 def create_newest_view(versions: Table, name: str, key: Sequence[str], newest_first: str, live: str) -> str:
     """Give SQL users a view of the newest version per key, without deleted rows. Returns its qualified name."""
-    spark, view = versions.spark, f"`{versions.namespace.name}`.`{name}`"
     query = (
         f"SELECT {', '.join(versions.columns)} "
         f"FROM (SELECT *, {rank_within(key, newest_first)} AS _rank FROM {versions.qualified_name}) "
         f"WHERE _rank = 1 AND {live}"
     )
-    # CREATE OR REPLACE would drop the view for a moment.
-    spark.sql(f"{'ALTER VIEW' if spark.catalog.tableExists(view) else 'CREATE VIEW IF NOT EXISTS'} {view} AS {query}")
-    return view
+    return versions.namespace.define_view(name, query)
 
 
 class KeyedTable:
     """The table ``NAME_versions``, and the view ``NAME`` that shows one row per key.
 
     ``newest_first`` is the SQL order of a key's versions, and ``live`` the SQL condition that a version is not
-    a delete. One load must hold each key at most once.
+    a delete. One load must hold each key at most once. With a ``place``, the versions are an :class:`IndexedTable`.
     """
 
     def __init__(
-        self, namespace: Namespace, name: str, schema: str, key: Sequence[str], newest_first: str, live: str = "true"
+        self,
+        namespace: Namespace,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        newest_first: str,
+        live: str = "true",
+        place: str | None = None,
     ) -> None:
-        self.versions = Table(namespace, f"{name}_versions", schema)
+        table = (namespace, f"{name}_versions", schema)
+        self.versions = IndexedTable(*table, place) if place else Table(*table)
         self.key = list(key)
         self._newest_first = newest_first
         self._live = live
         self.qualified_name = create_newest_view(self.versions, name, key, newest_first, live)
 
-    def newest(self, scope: DataFrame | None = None, pending: DataFrame | None = None) -> DataFrame:
+    def newest(self, scope: DataFrame | None = None) -> DataFrame:
         """The newest version per key, deletes included.
 
-        ``scope`` holds values of some key columns and narrows the versions before any is shuffled. ``pending``
-        is a load that has not been stored yet.
+        ``scope`` holds values of some key columns and narrows the versions before any is shuffled.
         """
-        edition = self.versions.edition
-        versions = self.versions.read(edition)
-        overlapping = pending is not None or edition.entry_count() > 1
-        if pending is not None:
-            versions = versions.unionByName(pending)
-        if scope is not None:
-            versions = matching(versions, scope).select(versions.columns)
-        return first_by_key(versions, self.key, self._newest_first) if overlapping else versions
-
-    def read(self, scope: DataFrame | None = None, pending: DataFrame | None = None) -> DataFrame:
-        """The rows that exist. The arguments are those of :meth:`newest`."""
-        return self.newest(scope, pending).where(self._live)
+        revision = self.versions.revision()
+        versions = self.versions.read() if scope is None else self.versions.lookup(scope)
+        one_load = self.versions.load_count() <= 1 and self.versions.revision() == revision
+        return versions if one_load else first_by_key(versions, self.key, self._newest_first)
+
+    def read(self, scope: DataFrame | None = None) -> DataFrame:
+        """The rows that exist. ``scope`` is that of :meth:`newest`."""
+        return self.newest(scope).where(self._live)
+
+    def effect(self, load: DataFrame, sign: str) -> DataFrame:
+        """The rows that a load would create, with 1 in the column ``sign``, and those it would end, with -1."""
+        known = self.newest(load.select(self.key)).selectExpr("*", "1 AS _stored")
+        wins = f"{rank_within(self.key, f'{self._newest_first}, _stored DESC')} = 1"
+        both = known.unionByName(load.selectExpr("*", "0 AS _stored"))
+        return both.selectExpr(*load.columns, f"int({wins}) - _stored AS {sign}").where(f"{sign} != 0 AND {self._live}")
 
     def upsert(self, rows: DataFrame, load_id: str) -> None:
         """Add versions, at most one per key, unless this load has happened."""
@@ -84,8 +89,8 @@ class DerivedTable(KeyedTable):
         schema = f"{schema}, revision bigint, removed boolean"
         super().__init__(namespace, name, schema, key, newest_first="revision DESC", live="NOT removed")
 
-    def read(self, scope: DataFrame | None = None, pending: DataFrame | None = None) -> DataFrame:
-        return super().read(scope, pending).drop("revision", "removed")
+    def read(self, scope: DataFrame | None = None) -> DataFrame:
+        return super().read(scope).drop("revision", "removed")
 
     def differences(self, fresh: DataFrame, scope: DataFrame | None = None) -> DataFrame:
         """How ``fresh``, the right rows for the scope, differs from the stored ones; see :func:`diff_rows`."""

@@ -2,19 +2,24 @@
 
 A table lives in ``NAMESPACE/TABLE/EDITION/``. An append adds one numbered folder to the newest edition; a
 replacement writes the next edition and points the catalog at it. Earlier editions are left for readers that are
-still running. Each table has one writing job at a time.
+still running. Each table has one appending job at a time, and beside it at most one that rewrites it.
 """
 
 from __future__ import annotations
 
+import atexit
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.folders import Folder, Loads
 from rollbook.functions.expressions import quoted
+from rollbook.operators.joins import matching
 from rollbook.scratch import Scratch
 from rollbook.session import map_concurrently
 
@@ -29,6 +34,14 @@ def _revision(edition: Folder) -> int:
     return int(edition.name) + edition.entry_count()
 
 
+def _number(load: str) -> int:
+    return int(load.split("-")[0])
+
+
+def _load_id(load: str) -> str:
+    return load.split("-", 1)[1]
+
+
 class Namespace:
     """A catalog namespace, created if absent. Without a location it lies in the session's warehouse folder."""
 
@@ -42,11 +55,14 @@ class Namespace:
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}`")
             self.folder = Folder(spark, spark.catalog.getDatabase(name).locationUri)
         self.loads = Loads(self.folder, self._next_load)
+        # The ids of the loads that this very object has written, which are the only ones that it may remove.
+        self.written: set[str] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Namespace:
         """A new, empty namespace on shared storage whose data lasts as long as the application."""
         scratch = Scratch(spark)
+        atexit.register(_drop_if_running, spark, scratch.name)
         return cls(spark, scratch.name, scratch.path)
 
     def edition(self, table: str) -> Folder:
@@ -58,7 +74,6 @@ class Namespace:
         return (self.folder / "_positions" / stream).path
 
     def append(self, load_id: str, rows_by_table: Mapping[Table, DataFrame]) -> None:
-        """Add rows, unless a load of this id has been added before."""
         """Add rows to several tables as one load. A load whose id has been seen before is not computed."""
 
         def write(staged: Folder) -> None:
@@ -66,25 +81,56 @@ class Namespace:
                 table.write(rows_by_table[table], staged / f"{Loads.PART}={table.name}")
 
             map_concurrently(self.spark, write_part, rows_by_table)
+            self.written.add(load_id)
 
         self.loads.apply(load_id, write)
         for table in rows_by_table:
+            self.settle(table.name)
             self.spark.catalog.refreshTable(table.qualified_name)
 
+    def settle(self, table: str) -> None:
+        """Move over any load that reached the previous edition just as it was replaced. Both writers look for one."""
+        if len(editions := (self.folder / table).names()) < 2:
+            return
+        previous, present = (self.folder / table / name for name in editions[-2:])
+        for load in previous.names():
+            if _number(load) >= int(present.name) and _load_id(load) not in map(_load_id, present.names()):
+                try:
+                    (previous / load).rename(self._next_load(table, _load_id(load)))
+                except (OSError, Py4JJavaError):
+                    if (previous / load).exists():
+                        raise
+
+    def define_view(self, name: str, query: str) -> str:
+        """Create or change a view, and return its qualified name. CREATE OR REPLACE would drop it for a moment."""
+        view = f"`{self.name}`.`{name}`"
+        verb = "ALTER VIEW" if self.spark.catalog.tableExists(view) else "CREATE VIEW IF NOT EXISTS"
+        self.spark.sql(f"{verb} {view} AS {query}")
+        return view
+
     def _next_load(self, table: str, load_id: str) -> Folder:
         edition = self.edition(table)
         return edition / f"{_sortable(_revision(edition) + 1)}-{load_id}"
 
 
+def _drop_if_running(spark: SparkSession, temporary_namespace: str) -> None:
+    if SparkSession.getActiveSession() and spark.sparkContext._jsc:
+        spark.sql(f"DROP NAMESPACE IF EXISTS `{temporary_namespace}` CASCADE")
+
+
 class Table:
-    """A typed table, created if absent and widened if the schema has gained columns since."""
+    """A typed table, created if absent and widened if the schema has gained columns since.
 
-    def __init__(self, namespace: Namespace, name: str, schema: str) -> None:
+    The rows of each file that it writes are in the order of ``sorted_by``.
+    """
+
+    def __init__(self, namespace: Namespace, name: str, schema: str, sorted_by: Sequence[str] = ()) -> None:
         self.spark = namespace.spark
         self.namespace = namespace
         self.name = name
         self.qualified_name = f"`{namespace.name}`.`{name}`"
         self._root = namespace.folder / name
+        self._sorted_by = sorted_by
         self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
         if self.spark.catalog.tableExists(self.qualified_name):
             self._reopen()
@@ -117,7 +163,17 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The earlier editions, which may be deleted once the readers that began before they were replaced are done."""
-        return [(self._root / name).path for name in self._root.names()[:-1]]
+        return [(self._root / name).path for name in self._root.names()[:-1] if (self._root / name).names()]
+
+    def remove_superseded(self) -> list[str]:
+        """Delete what this run wrote to earlier editions. Returns the :meth:`superseded_folders` that remain."""
+        editions = [Folder(self.spark, path) for path in self.superseded_folders()]
+        loads = [edition / load for edition in editions for load in edition.names()]
+        self.namespace.settle(self.name)
+        for load in loads:
+            if _load_id(load.name) in self.namespace.written:
+                load.remove()
+        return self.superseded_folders()
 
     def read(self, *folders: Folder) -> DataFrame:
         """The rows as they are now, or those in some of the table's folders. Later writes do not show in the result."""
@@ -127,40 +183,75 @@ class Table:
     def read_since(self, revision: int) -> DataFrame:
         """The rows written after a revision, which are all rows if the table has been replaced since."""
         edition = self.edition
-        loads = [edition / name for name in edition.names() if int(name.split("-")[0]) > revision]
+        loads = [edition / name for name in edition.names() if _number(name) > revision]
         return self.read(*loads) if loads else self.read().limit(0)
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal some row of ``keys`` in all its columns."""
+        return matching(self.read(), keys).select(self.columns)
+
     def append(self, rows: DataFrame, load_id: str) -> None:
+        """Add rows, unless a load of this id has been added before."""
         self.namespace.append(f"{self.name}-{load_id}", {self: rows})
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, which stays readable as it was until they are all written."""
-        self._publish_edition(rows, self.revision())
+        with self._next_edition(lambda loads: rows):
+            pass
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the table by a function of its rows.
+        """Replace the table by a function of its rows. Loads that arrive meanwhile are kept as they are."""
+        with self.rewriting(transform):
+            pass
+
+    def rewriting(self, transform: Callable[[DataFrame], DataFrame]) -> AbstractContextManager[None]:
+        """:meth:`rewrite` in two steps: the rows are written on entering, and take effect on leaving.
 
-        Columns that only a newer job knows of are found in the files and kept. If a load arrives meanwhile, the
-        rewrite is refused rather than lose it.
+        Columns that only a newer job knows of are found in the files and kept.
         """
-        revision = self.revision()
-        if self.load_count():
-            stored = self.spark.read.parquet(self.edition.path, recursiveFileLookup=True, mergeSchema=True)
-            self._types |= dict(stored.dtypes)
-        self._publish_edition(transform(self.read()), revision)
+        return self._next_edition(lambda loads: transform(self._with_all_columns(loads)))
 
-    def write(self, rows: DataFrame, folder: Folder) -> None:
-        """Write rows as files of this table. Columns that they lack are null, and others are left out."""
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Rows with the columns of this table. Those that they lack are null, and others are left out."""
         given = set(rows.columns)
-        typed = [f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in self._types.items()]
-        rows.selectExpr(*typed).write.parquet(folder.path)
-
-    def _publish_edition(self, rows: DataFrame, revision: int) -> None:
-        staged = self._root.staging()
-        self.write(rows, staged / f"{_sortable(revision + 2)}-base")
-        if self.revision() != revision:
-            raise RuntimeError(f"{self.qualified_name} was written to while it was being rewritten")
+        return rows.selectExpr(
+            *(f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in self._types.items())
+        )
+
+    def write(self, rows: DataFrame, folder: Folder) -> None:
+        """Write rows as files of this table."""
+        self._write_files(self.typed(rows), folder.path)
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        (rows.sortWithinPartitions(*self._sorted_by) if self._sorted_by else rows).write.parquet(path)
+
+    def _with_all_columns(self, loads: Sequence[Folder]) -> DataFrame:
+        if not loads:
+            return self.read().limit(0)
+        stored = self.spark.read.parquet(*(load.path for load in loads), recursiveFileLookup=True, mergeSchema=True)
+        self._types |= {name: kind for name, kind in stored.dtypes if not name.startswith("_")}
+        return self.read(*loads)
+
+    @contextmanager
+    def _next_edition(self, make_rows: Callable[[Sequence[Folder]], DataFrame]) -> Iterator[None]:
+        self.namespace.settle(self.name)
+        edition, staged, base_id = self.edition, self._root.staging(), f"base-{uuid4().hex}"
+        covered = edition.names()
+        revision = int(edition.name) + len(covered)
+        self.write(make_rows([edition / load for load in covered]), staged / f"{_sortable(revision + 2)}-{base_id}")
+        self.namespace.written.add(base_id)
+        yield
+
+        # Late loads are copied, not moved, so that the old edition is complete for as long as it is in use.
+        while late := sorted(set(edition.names()) - set(covered)):
+            for load in late:
+                copy = staged / f"{_sortable(_number(load) + 2)}-{_load_id(load)}"
+                self.write(self._with_all_columns([edition / load]), copy)
+            covered += late
+        if self.edition.name != edition.name:
+            raise RuntimeError(f"{self.qualified_name} was replaced while it was being rewritten")
         staged.rename(self._root / _sortable(revision + 1))
+        self.namespace.settle(self.name)
         self._point_catalog_at_edition()
 
     def _reopen(self) -> None:

@@ -5,13 +5,16 @@ Both kinds read as the columns of ``MESSAGE_SCHEMA``, so every job runs on eithe
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
+from hashlib import sha256
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.folders import Folder, Loads, scan_options
+from rollbook.operators.layout import clustered
 from rollbook.schemas import MESSAGE_SCHEMA, POSITION
 from rollbook.scratch import Scratch
 
@@ -19,6 +22,10 @@ PARTITIONS_PER_TOPIC = 5
 # The position that a forwarded message was read from.
 ORIGIN = {"origin_topic": "string", "origin_partition": "int", "origin_offset": "bigint"}
 
+_MESSAGES_PER_CORE = 1_000_000
+# A topic name may come from a message. One that is not safe in a path is stored under "+" and its digest.
+_SAFE_NAME = "[A-Za-z0-9][A-Za-z0-9._-]{0,199}"
+
 
 def partition_of_key(partitions: int = PARTITIONS_PER_TOPIC) -> Column:
     """The partition of a message, which depends on its key bytes alone."""
@@ -41,17 +48,16 @@ class Topics(Protocol):
 class FolderTopics:
     """Topics as Parquet files: any file or folder of messages can be read, and a folder can be published to.
 
-    Messages are written to ``TOPIC/LOAD/``, each load exactly once. A forwarded message keeps its partition and
-    offset, and with them the order of its key, and names its origin. A new message gets a partition by its key and
-    an offset beyond all earlier ones. Neither needs a shuffle. With ``partition_folders`` each partition has files
-    of its own, in order of offset, for consumers that read them one by one.
+    Messages are written to ``TOPIC/LOAD/``, each load exactly once, and a read of some topics opens only their
+    files. A forwarded message keeps its partition and offset, and with them the order of its key, and names its
+    origin. A message without an offset gets a partition by its key and an offset beyond all earlier ones, in the
+    order of its origin if it has one. With ``partition_folders`` each partition has files of its own, in order of
+    offset, for consumers that read them one by one.
 
-    ``options``, such as ``maxBytesPerTrigger``, go to Spark's file source.
+    Of the ``options``, ``partitions`` is their number. Others, such as ``maxBytesPerTrigger``, go to the file source.
     """
 
     _SCHEMA = ", ".join([MESSAGE_SCHEMA, *(f"{name} {kind}" for name, kind in ORIGIN.items())])
-    # A topic name may come from a message, so it is made safe for a path. The files hold the true name.
-    _TOPIC_FOLDER = r"regexp_replace(left(topic, 200), '^[._]|^$|[^A-Za-z0-9._-]', '-')"
 
     def __init__(
         self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None, partition_folders: bool = False
@@ -60,7 +66,10 @@ class FolderTopics:
         self.folder = Folder(spark, path)
         self._partition_folders = partition_folders
         self._options = scan_options(spark, options)
+        self._partitions = int(self._options.pop("partitions", PARTITIONS_PER_TOPIC))
         self._loads = Loads(self.folder, lambda topic, load_id: (self.folder / topic).create() / load_id)
+        # The name of its one entry is the greatest offset that any load has used.
+        self._last_offset = self.folder / "_last_offset"
 
     @classmethod
     def temporary(cls, spark: SparkSession, partition_folders: bool = False) -> FolderTopics:
@@ -68,46 +77,61 @@ class FolderTopics:
         return cls(spark, Scratch(spark).path, partition_folders=partition_folders)
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
-        return _only(self.spark.read.schema(self._SCHEMA).options(**self._options).parquet(self.folder.path), topics)
+        paths = [self.folder.path]
+        if own := self._own_folders(topics):
+            paths = [(self.folder / name).path for name in own if (self.folder / name).exists()]
+        return _only(self.spark.read.schema(self._SCHEMA).options(**self._options).parquet(*paths), topics)
 
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(self._SCHEMA).options(**self._options)
-        return _only(reader.parquet(self.folder.path), topics)
+        own = self._own_folders(topics)
+        path = f"{self.folder.path}/{{{','.join(own)}}}" if own else self.folder.path
+        return _only(self.spark.readStream.schema(self._SCHEMA).options(**self._options).parquet(path), topics)
 
     def publish(self, messages: DataFrame, load_id: str) -> None:
         def write(staged: Folder) -> None:
-            placed = messages if "msg_offset" in messages.columns else self._placed(messages)
-            columns = [*POSITION, "msg_key", "msg_value", "current_timestamp() AS arrived_at", *ORIGIN]
-            rows, folders = placed.selectExpr(*columns, f"{self._TOPIC_FOLDER} AS {Loads.PART}"), [Loads.PART]
+            [last] = self._last_offset.names() or [(self._last_offset / "-1").create().name]
+            placed = messages if "msg_offset" in messages.columns else self._placed(messages, int(last) + 1)
+            rows = placed.selectExpr(*POSITION, "msg_key", "msg_value", "current_timestamp() AS arrived_at", *ORIGIN)
+            safe, digest = F.col("topic").rlike(rf"\A{_SAFE_NAME}\z"), F.concat(F.lit("+"), F.sha2("topic", 256))
+            rows, folders = rows.withColumn(Loads.PART, F.when(safe, F.col("topic")).otherwise(digest)), [Loads.PART]
+            rows = rows.observe(written := Observation(), F.expr(f"greatest(max(msg_offset), {last}L) AS last"))
             if self._partition_folders:
                 folders.append("partition")
                 rows = rows.withColumn("partition", F.col("partition_id")).sortWithinPartitions(*folders, "msg_offset")
             rows.write.parquet(staged.path, partitionBy=folders)
+            if (now := str(written.get["last"])) != last:
+                (self._last_offset / last).rename(self._last_offset / now)
 
         self._loads.apply(load_id, write)
 
-    def _placed(self, messages: DataFrame) -> DataFrame:
+    def _own_folders(self, topics: Sequence[str] | None) -> list[str]:
+        """The folders of the named topics, unless this is an archive whose files may hold any topic."""
+        if not topics or not self._loads.exist() or any(name.endswith(".parquet") for name in self.folder.names()):
+            return []
+        return sorted({t if re.fullmatch(_SAFE_NAME, t) else f"+{sha256(t.encode()).hexdigest()}" for t in topics})
+
+    def _placed(self, messages: DataFrame, first_offset: int) -> DataFrame:
         self._loads.finish_all()
-        last = self.read().agg(F.max("msg_offset")).first()[0] if self.folder.names() else None
-        return messages.withColumns(
-            {
-                "partition_id": partition_of_key(),
-                "msg_offset": F.monotonically_increasing_id() + (0 if last is None else last + 1),
-                **{name: F.lit(None).cast(kind) for name, kind in ORIGIN.items()},
-            }
-        )
+        if "origin_offset" in messages.columns:
+            messages = clustered(messages, list(ORIGIN))
+        else:
+            messages = messages.withColumns({name: F.lit(None).cast(kind) for name, kind in ORIGIN.items()})
+        offset = F.monotonically_increasing_id() + first_offset
+        return messages.withColumns({"partition_id": partition_of_key(self._partitions), "msg_offset": offset})
 
 
 class KafkaTopics:
     """Topics on a Kafka cluster. Spark's Kafka connector must be on the class path.
 
-    The broker assigns partitions and offsets. Publishing is at least once: a batch repeated after a crash is
-    sent again, and its messages count downstream as replays, which change no current state.
+    The broker assigns offsets, and partitions unless the option ``partitions`` gives their number. Publishing is at
+    least once: a batch repeated after a crash is sent again, and its messages count downstream as replays, which
+    change no current state. A backlog is cut into batches that fill the cluster and still fit its cache.
     """
 
     def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None) -> None:
         self.spark = spark
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self._partitions = int(self._options.pop("partitions", 0))
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         return self.from_records(self.spark.read.format("kafka").options(**self.read_options(topics)).load())
@@ -116,11 +140,12 @@ class KafkaTopics:
         return self.from_records(self.spark.readStream.format("kafka").options(**self.read_options(topics)).load())
 
     def publish(self, messages: DataFrame, load_id: str) -> None:
-        self.to_records(messages).write.format("kafka").options(**self._options).save()
+        self.to_records(messages, self._partitions).write.format("kafka").options(**self._options).save()
 
     def read_options(self, topics: Sequence[str] | None) -> dict[str, str]:
         subscription = {"subscribePattern": "[^_].*"} if topics is None else {"subscribe": ",".join(topics)}
-        return {"startingOffsets": "earliest", **subscription, **self._options}
+        batch = max(self.spark.sparkContext.defaultParallelism, 8) * _MESSAGES_PER_CORE
+        return {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(batch), **subscription, **self._options}
 
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
@@ -134,8 +159,13 @@ class KafkaTopics:
         )
 
     @staticmethod
-    def to_records(messages: DataFrame) -> DataFrame:
-        return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value")
+    def to_records(messages: DataFrame, partitions: int = 0) -> DataFrame:
+        """A broker orders records as they are sent, so one task sends all of a key, in the order of their origin."""
+        if order := [name for name in (*ORIGIN, "msg_offset") if name in messages.columns]:
+            keyless = F.when(F.isnull("msg_key"), F.xxhash64(*order))
+            messages = messages.repartition("topic", "msg_key", keyless).sortWithinPartitions(*order)
+        chosen = [partition_of_key(partitions).alias("partition")] if partitions else []
+        return messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), *chosen)
 
 
 def open_topics(spark: SparkSession, location: str, options: Mapping[str, str] | None = None) -> Topics:

@@ -7,26 +7,35 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from rollbook.cdc.envelopes import valid_changes
+from rollbook.functions.calendar import epoch_minute
 from rollbook.operators.joins import matching, skew_join
+from rollbook.operators.lookups import covering_ranges, within_ranges
 from rollbook.operators.ordered import BlockedWindow
 from rollbook.schemas import ATTENDANCE, ENROLLMENT, PAIR, POSITION, POSITION_SCHEMA, School
 from rollbook.scratch import Scratch
+from rollbook.sources.indexed_tables import IndexedTable
 from rollbook.sources.keyed_tables import KeyedTable
 from rollbook.sources.tables import Namespace, Table
 from rollbook.streaming.batches import LiveTable
 
 _ENROLLMENT_KEY = ["enrollment_id", *PAIR, "enrolled_at"]
+_ENROLLED, _VISITED = epoch_minute("enrolled_at"), epoch_minute("visited_at")
 
 
 def enrich_check_ins(check_ins: DataFrame, school: School) -> DataFrame:
-    """Add the lecturer and course, and whether the student is ``enrolled`` and the day ``within_dates``."""
+    """Add the lecturer and course, and whether the student is ``enrolled`` and the day ``within_dates``.
+
+    Schedules and enrollments are first narrowed to those of the check-ins, which are read several times for that.
+    """
+    pairs = check_ins.select(PAIR).distinct()
+    nearby = within_ranges("schedule_id", covering_ranges(check_ins, "schedule_id"))
     offerings = skew_join(
-        school.schedule.withColumnRenamed("id", "schedule_id"),
+        school.schedule.withColumnRenamed("id", "schedule_id").where(nearby),
         school.course.selectExpr("id AS course_id", "name AS course_name"),
         ["course_id"],
         "left",
     )
-    rosters = school.enrollment.select(PAIR).distinct().selectExpr("*", "true AS on_roster")
+    rosters = matching(school.enrollment.where(nearby), pairs).selectExpr(*PAIR, "true AS on_roster").distinct()
     joined = skew_join(skew_join(check_ins, offerings, ["schedule_id"], "left"), rosters, PAIR, "left")
     return joined.selectExpr(
         *check_ins.columns,
@@ -56,7 +65,9 @@ class EnrichedCheckIns(LiveTable):
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         check_ins = valid_changes(batch, [ATTENDANCE]).where("op = 'c'").select(*POSITION, *ATTENDANCE.columns)
-        self.namespace.append(load_id, {self._table: enrich_check_ins(check_ins, self._school)})
+        with Scratch(self.namespace.spark) as scratch:
+            enriched = enrich_check_ins(scratch.materialize(check_ins), self._school)
+            self.namespace.append(load_id, {self._table: enriched})
 
 
 def first_visits(enrollments: DataFrame, visits: DataFrame, within: timedelta) -> DataFrame:
@@ -67,7 +78,7 @@ def first_visits(enrollments: DataFrame, visits: DataFrame, within: timedelta) -
     timeline = visits.selectExpr(*PAIR, "visited_at", "visited_at AS moment").unionByName(
         enrollments.selectExpr(*_ENROLLMENT_KEY, "enrolled_at AS moment"), allowMissingColumns=True
     )
-    backwards = BlockedWindow(PAIR, ["moment DESC", "visited_at NULLS LAST"], "-floor(unix_seconds(moment) / 3600)")
+    backwards = BlockedWindow(PAIR, ["moment DESC", "visited_at NULLS LAST"], f"-{epoch_minute('moment')}")
     in_time = f"unix_millis(next_visit) - unix_millis(enrolled_at) <= {within // timedelta(milliseconds=1)}"
     return (
         backwards.preceding(timeline, "min", "visited_at", "next_visit")
@@ -80,8 +91,8 @@ class FirstVisits(LiveTable):
     """The view ``first_visits``: which new enrollments led to a visit, and when. Either side may arrive first.
 
     A stream-to-stream outer join would need a watermark, which drops late changes and withholds an enrollment
-    until its whole window has passed. Here both sides are stored, and each batch rematches the students and
-    schedules that it mentions.
+    until its whole window has passed. Here both sides are stored in order of time. A new visit looks only
+    at the enrollments in the window before it, and a new enrollment only at the visits in the window after it.
     """
 
     name = "first_visits"
@@ -90,10 +101,11 @@ class FirstVisits(LiveTable):
         super().__init__(namespace)
         self._within = within
         pair = "student_id bigint, schedule_id bigint"
-        self._visits = Table(namespace, "first_visit_candidates", f"{pair}, visited_at timestamp")
+        self._visits = IndexedTable(namespace, "first_visit_candidates", f"{pair}, visited_at timestamp", _VISITED)
         schema = f"enrollment_id bigint, {pair}, enrolled_at timestamp, first_visit_at timestamp"
         # More changes can only bring a first visit forward, so the earliest one found is the newest version.
-        self._matches = KeyedTable(namespace, self.name, schema, _ENROLLMENT_KEY, "first_visit_at NULLS LAST")
+        earliest = "first_visit_at NULLS LAST"
+        self._matches = KeyedTable(namespace, self.name, schema, _ENROLLMENT_KEY, earliest, place=_ENROLLED)
 
     def read(self) -> DataFrame:
         return self._matches.read()
@@ -106,9 +118,16 @@ class FirstVisits(LiveTable):
             enrollments = created.where(f"source_table = '{ENROLLMENT.name}'").selectExpr(
                 "id AS enrollment_id", *PAIR, "cdc_ts AS enrolled_at"
             )
-            known = self._matches.read(created.select(PAIR).distinct()).select(_ENROLLMENT_KEY)
-            affected = scratch.materialize(known.union(enrollments).distinct())
-            candidates = matching(self._visits.read().union(visits), affected.select(PAIR).distinct()).distinct()
-            matches = first_visits(affected, candidates, self._within)
+            minutes = self._within // timedelta(minutes=1) + 1
+            waiting = matching(self._matches.versions.near(visits, _VISITED, below=minutes), _pairs_of(visits))
+            earlier = matching(self._visits.near(enrollments, _ENROLLED, above=minutes), _pairs_of(enrollments))
+            affected = scratch.materialize(waiting.select(_ENROLLMENT_KEY).union(enrollments).distinct())
+            candidates = scratch.materialize(earlier.unionByName(visits).distinct())
+            matches = scratch.materialize(first_visits(affected, candidates, self._within))
             self.namespace.append(load_id, {self._visits: visits, self._matches.versions: matches})
+        self._visits.compact_if_due()
         self._matches.compact_if_due()
+
+
+def _pairs_of(rows: DataFrame) -> DataFrame:
+    return rows.select(PAIR).distinct()

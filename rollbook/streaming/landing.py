@@ -18,6 +18,6 @@ def start_folder_load(folder: str, warehouse: CsvWarehouse, every: str | None =
 
 
 def start_line_load(lines: DataFrame, warehouse: CsvWarehouse, every: str | None = None) -> StreamingQuery:
-    """Load a stream of archived files, which come as numbered lines. The lines of a file must arrive together."""
+    """Load archived files from a stream of numbered lines, which may come in any order and more than once."""
     position = warehouse.namespace.position("csv-lines")
-    return start_batches(lines, position, lambda batch, _: warehouse.load_lines(batch), every)
+    return start_batches(lines, position, lambda batch, _: warehouse.load_lines(batch.distinct()), every)

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.cdc.envelopes import valid_changes
-from rollbook.operators.lookups import current_rows_within, values_ever_held
-from rollbook.operators.versions import IS_LIVE, newest_versions
-from rollbook.plans.datamart import session_headcounts
+from rollbook.operators.versions import newest_versions
 from rollbook.schemas import ATTENDANCE, SESSION
 from rollbook.scratch import Scratch
 from rollbook.session import cached
-from rollbook.sources.keyed_tables import DerivedTable, KeyedTable
+from rollbook.sources.indexed_tables import Tally
+from rollbook.sources.keyed_tables import KeyedTable
 from rollbook.sources.tables import Namespace
 from rollbook.streaming.batches import LiveTable, start_batches
 from rollbook.streaming.replicas import replica_table
@@ -59,35 +58,32 @@ class ChangeCounts(LiveTable):
 class LiveHeadcounts(LiveTable):
     """The view ``headcounts``: the exact number of distinct students per session, after corrections and deletes.
 
-    Each batch recounts the sessions that its check-ins belong or once belonged to, and stores what differs.
+    A change takes one from the session that its check-in was in and adds one to the session that it is in now. A
+    headcount moves when a student's first check-in comes or their last one goes. A batch reads only the stored
+    check-ins around its ids and the tallies around its days.
     """
 
     name = "headcounts"
 
     def __init__(self, namespace: Namespace) -> None:
         super().__init__(namespace)
-        self._check_ins = replica_table(namespace, ATTENDANCE, "headcount_check_ins")
-        schema = "schedule_id bigint, attend_dt date, student_attending bigint"
-        self._headcounts = DerivedTable(namespace, self.name, schema, SESSION)
+        session, by_day = "schedule_id bigint, attend_dt date", "unix_date(attend_dt)"
+        self._check_ins = replica_table(namespace, ATTENDANCE, "headcount_check_ins", place="id")
+        self._students = Tally(namespace, "headcount_students", f"{session}, student_id bigint, copies bigint", by_day)
+        self._headcounts = Tally(namespace, self.name, f"{session}, student_attending bigint", by_day)
 
     def read(self) -> DataFrame:
         return self._headcounts.read()
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        stored = self._check_ins.versions
+        stored, students, headcounts = self._check_ins.versions, self._students, self._headcounts
         with Scratch(self.namespace.spark) as scratch:
             changes = scratch.materialize(newest_versions(valid_changes(batch, [ATTENDANCE]).select(stored.columns)))
-            corrections = self._headcounts.as_load(self._recount(changes, scratch))
-            self.namespace.append(load_id, {stored: changes, self._headcounts.versions: corrections})
-        self._check_ins.compact_if_due()
-        self._headcounts.compact_if_due()
-
-    def _recount(self, changes: DataFrame, scratch: Scratch) -> DataFrame:
-        """How the headcounts differ once the changes, at most one per id, apply."""
-        stored = self._check_ins.versions
-        if not stored.load_count():
-            return self._headcounts.differences(session_headcounts(changes.where(IS_LIVE)))
-        versions = stored.read().unionByName(changes)
-        sessions = scratch.materialize(values_ever_held(versions, changes, SESSION, scratch).distinct())
-        recounted = session_headcounts(current_rows_within(versions, sessions, scratch))
-        return self._headcounts.differences(recounted, sessions)
+            moves = scratch.materialize(students.summed(self._check_ins.effect(changes, "copies")).dropna())
+            before = students.summed(students.entries.lookup(moves.select(students.key)))
+            both = moves.join(before.withColumnRenamed("copies", "known"), students.key, "left").fillna({"known": 0})
+            steps = both.selectExpr(*SESSION, "int(known + copies > 0) - int(known > 0) AS student_attending")
+            corrections = scratch.materialize(headcounts.summed(steps))
+            self.namespace.append(load_id, {stored: changes, students.entries: moves, headcounts.entries: corrections})
+        for table in (self._check_ins, students, headcounts):
+            table.compact_if_due()

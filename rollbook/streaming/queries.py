@@ -5,23 +5,39 @@ Tables, topics and saved positions are temporary, so every call starts from the
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.cdc.flat import FLAT_TOPIC_PREFIX
+from rollbook.cdc.queries import SOURCE_READ_TIME
 from rollbook.operators.layout import spread
-from rollbook.plans.weekly import refresh_report
-from rollbook.schemas import POSITION, SCHEDULE, SOURCE_SCHEMA, TABLES, VERSION_COLUMNS, all_columns, stack
+from rollbook.plans.weekly import REPORT_KEY, refresh_report
+from rollbook.schemas import (
+    POSITION,
+    SCHEDULE,
+    SOURCE_SCHEMA,
+    TABLES,
+    VERSION_COLUMNS,
+    Record,
+    all_columns,
+    all_fields,
+    stack,
+)
 from rollbook.scratch import Scratch
 from rollbook.session import run_together
 from rollbook.sources.dataset import change_topics, flat_topics, read_histories, read_sources
 from rollbook.sources.histories import HistoryStore
 from rollbook.sources.tables import Namespace
 from rollbook.sources.topics import FolderTopics, by_origin
+from rollbook.streaming.bootstrap import bootstrap_warehouse
 from rollbook.streaming.check_ins import EnrichedCheckIns, FirstVisits
 from rollbook.streaming.ingest import replay_dead_letters, start_ingest, start_materialize
 from rollbook.streaming.monitors import ChangeCounts, LiveHeadcounts
+from rollbook.streaming.onboarding import Onboarding, declared_tables, topic_of
 from rollbook.streaming.relay import fan_in, first_messages, start_forwarding, start_relay
 from rollbook.streaming.replicas import DistinctChanges, Replicas
 from rollbook.streaming.reports import ingest_and_refresh
@@ -30,6 +46,10 @@ RAW_TOPIC_PREFIX = f"campus1_raw.{SOURCE_SCHEMA}."
 RAW_SCHEDULE_TOPIC = RAW_TOPIC_PREFIX + SCHEDULE.name
 RUN_BEFORE_STREAM = datetime(2024, 12, 10, tzinfo=timezone.utc)
 RUN_AFTER_STREAM = datetime(2025, 5, 5, tzinfo=timezone.utc)
+FURTHER_TABLES = {
+    "staging.schedule": {field.name: field.kind.name for field in SCHEDULE.fields},
+    "school_data.room_booking": {"fee": "real", "paid": "flag", "needs": {"seats": "long", "gear": ["text"]}},
+}
 
 
 def cdc_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,6 +101,32 @@ def cdc_relay_to_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read(SCHEDULE).selectExpr(*SCHEDULE.columns, *VERSION_COLUMNS)
 
 
+def warehouse_bootstrap(spark: SparkSession, sf_dir: str, run_time: datetime = SOURCE_READ_TIME) -> DataFrame:
+    """Build the whole warehouse from the source tables, run that job once more, and list both reports."""
+    sources, namespace = read_sources(spark, sf_dir), Namespace.temporary(spark)
+    bootstrap_warehouse(sources, namespace, run_time)
+    weekly, datamart = bootstrap_warehouse(sources, namespace, run_time)
+    return weekly.selectExpr("'weekly' AS report", *REPORT_KEY, "attendance_pct").union(
+        datamart.selectExpr("'datamart'", "string(semester)", "week_id", "course_name", "attendance_percentage")
+    )
+
+
+def cdc_table_onboarding(
+    spark: SparkSession, sf_dir: str, settings: Mapping[str, Mapping] = FURTHER_TABLES, partitions: int = 3
+) -> DataFrame:
+    """Stream two further tables, known by settings alone, into topics and histories."""
+    topics = FolderTopics(spark, Scratch(spark).path, {"partitions": str(partitions)})
+    job = Onboarding(declared_tables(settings), topics, Namespace.temporary(spark))
+    job.start(change_topics(spark, sf_dir).stream()).awaitTermination()
+
+    stored = (job.store.read(table).withColumn("source_table", F.lit(topic_of(table))) for table in job.store.tables)
+    versions = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), stored)
+    published = by_origin(topics.read(), "partition_id AS new_partition")
+    values = (f"{f.name}.*" if isinstance(f.kind, Record) else f.name for f in all_fields(job.store.tables))
+    both = versions.withColumnRenamed("cdc_seq", "msg_offset").join(published, POSITION)
+    return both.selectExpr(*POSITION, "source_table", "new_partition", *values, "op", "cdc_ts")
+
+
 def cdc_fan_in(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the four tables' change streams into one combined topic."""
     source, combined = change_topics(spark, sf_dir), FolderTopics.temporary(spark)

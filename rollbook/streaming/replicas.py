@@ -5,22 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.cdc.envelopes import valid_changes
+from rollbook.functions.calendar import epoch_minute
 from rollbook.functions.expressions import quoted
 from rollbook.operators.versions import IS_LIVE, NEWEST_MESSAGE_FIRST, newest_versions
 from rollbook.schemas import TABLES, SourceTable, all_columns, stack
+from rollbook.scratch import Scratch
 from rollbook.session import cached
+from rollbook.sources.indexed_tables import IndexedTable
 from rollbook.sources.keyed_tables import KeyedTable
-from rollbook.sources.tables import Namespace, Table
+from rollbook.sources.tables import Namespace
 from rollbook.streaming.batches import LiveTable
 
 
-def replica_table(namespace: Namespace, table: SourceTable, name: str | None = None) -> KeyedTable:
+def replica_table(namespace: Namespace, table: SourceTable, name: str, place: str | None = None) -> KeyedTable:
     """A copy of a table in its source types. The change decides which version is newest, never its arrival."""
     schema = f"{table.schema}, op string, cdc_ts timestamp, cdc_seq bigint, topic string, partition_id int"
-    return KeyedTable(namespace, name or f"{table.name}_replica", schema, ["id"], NEWEST_MESSAGE_FIRST, IS_LIVE)
+    return KeyedTable(namespace, name, schema, ["id"], NEWEST_MESSAGE_FIRST, IS_LIVE, place)
 
 
 class Replicas(LiveTable):
@@ -30,7 +32,7 @@ class Replicas(LiveTable):
 
     def __init__(self, namespace: Namespace, tables: Sequence[SourceTable] = TABLES) -> None:
         super().__init__(namespace)
-        self._replicas = {table: replica_table(namespace, table) for table in tables}
+        self._replicas = {table: replica_table(namespace, table, f"{table.name}_replica") for table in tables}
 
     def read(self) -> DataFrame:
         """The rows of all replicas together, each with the time of its last change."""
@@ -53,7 +55,7 @@ class DistinctChanges(LiveTable):
     """The table ``distinct_changes``: each valid change once, however often and however late it is sent again.
 
     Two messages are the same change if their values have the same SHA-256 digest. They then also have the same
-    time of capture, so a batch is compared only with the stored changes of its own span of time.
+    time of capture, so a batch reads only the stored changes around its own minutes of capture.
     """
 
     name = "distinct_changes"
@@ -61,22 +63,14 @@ class DistinctChanges(LiveTable):
 
     def __init__(self, namespace: Namespace) -> None:
         super().__init__(namespace)
-        self._table = Table(namespace, self.name, f"{self._SCHEMA}, ts_ms bigint, digest binary")
+        self._table = IndexedTable(namespace, self.name, f"{self._SCHEMA}, digest binary", epoch_minute("cdc_ts"))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("ts_ms", "digest")
+        return self._table.read().drop("digest")
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        changes = (
-            valid_changes(batch)
-            .select("msg_value", "source_table", "id", "op", "cdc_ts")
-            .distinct()
-            .selectExpr("*", "unix_millis(cdc_ts) AS ts_ms", "unhex(sha2(msg_value, 256)) AS digest")
-        )
-        if not self._table.load_count():
-            self.namespace.append(load_id, {self._table: changes})
-            return
-        with cached(changes):
-            first, last = changes.agg(F.min("ts_ms"), F.max("ts_ms")).first()
-            seen = self._table.read().where(F.col("ts_ms").between(F.lit(first), F.lit(last)))
-            self.namespace.append(load_id, {self._table: changes.join(seen, "digest", "left_anti")})
+        changes = valid_changes(batch).select("msg_value", "source_table", "id", "op", "cdc_ts").distinct()
+        with Scratch(self.namespace.spark) as scratch:
+            changes = scratch.materialize(changes.selectExpr("*", "unhex(sha2(msg_value, 256)) AS digest"))
+            unseen = changes.join(self._table.near(changes).select("digest"), "digest", "left_anti")
+            self.namespace.append(load_id, {self._table: unseen})

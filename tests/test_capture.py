@@ -79,6 +79,7 @@ def test_an_extract_is_consistent_although_rows_change_while_it_reads(spark, nam
         log.publish(forwarded(messages(spark, values, first_offset=offset), F.col("topic")), str(offset))
 
     def read_while_others_write(table):
+        commit(5, ("u", 1, "passing"), ("u", 2, "doomed"))
         commit(10, ("u", 1, "new"), ("d", 2, "doomed"), ("c", 4, "seen"), ("c", 5, "missed"))
         commit(15, ("u", 3, "a late copy of an old change"), captured=0)
         return frame(spark, table.schema, [(1, "old"), (2, "doomed"), (3, "steady"), (4, "seen")])
@@ -86,11 +87,17 @@ def test_an_extract_is_consistent_although_rows_change_while_it_reads(spark, nam
     commit(0, ("c", 3, "from before the extract"))
     for _ in range(2):
         extract_database(read_while_others_write, log, store, NOW)
-    assert_rows(store.read(COURSE), [("1", "new"), ("3", "steady"), ("4", "seen"), ("5", "missed")], "id", "name")
+    extracted = [("1", "new"), ("3", "steady"), ("4", "seen"), ("5", "missed")]
+    assert_rows(current_rows(store.read(COURSE)), extracted, "id", "name")
+
+    # A replay of the first changes during the read neither reverts a row nor revives one.
+    commit(17, ("u", 1, "passing"), ("u", 2, "doomed"), captured=1_800_000_000_000 - 12)
+    start_ingest(log.stream(), store).awaitTermination()
+    assert_rows(current_rows(store.read(COURSE)), extracted, "id", "name")
 
     commit(20, ("d", 1, "new"))
     start_ingest(log.stream(), store).awaitTermination()
-    assert_rows(store.read(COURSE).where("op != 'r'"), [(20,)], "cdc_seq")
+    assert_rows(store.read(COURSE).where("op != 'r'"), zip([5, 6, 10, 11, 12, 13, 17, 18, 20]), "cdc_seq")
     assert_rows(current_rows(store.read(COURSE)), [("3",), ("4",), ("5",)], "id")
 
 

@@ -10,10 +10,10 @@ from rollbook.cli import ARGUMENTS, COMMANDS, main
 from rollbook.operators.versions import current_rows
 from rollbook.plain_sql import plain_sql
 from rollbook.plans.weekly import REPORT_KEY, weekly_report
-from rollbook.schemas import COURSE
+from rollbook.schemas import COURSE, SCHEMA_SETTING
 from rollbook.sources.dataset import read_sources
 from tests.compare import assert_matches_sql, assert_rows
-from tests.samples import as_histories
+from tests.samples import as_histories, envelope, messages
 
 
 def run(*arguments: object) -> None:
@@ -53,6 +53,21 @@ def test_from_a_snapshot_to_the_weekly_report_and_through_the_relay(spark, awkwa
     assert_rows(relayed, sources.course.selectExpr(*COURSE.history_casts), *COURSE.columns)
 
 
+def test_the_source_schema_is_a_setting_and_further_tables_are_declared_in_a_file(spark, tmp_path):
+    sent = [envelope("course", "c", 1, schema, id=1, name=schema) for schema in ("campus_two", "school_data")]
+    messages(spark, sent).write.parquet(str(tmp_path / "raw"))
+    spark.conf.set(SCHEMA_SETTING, "campus_two")
+    try:
+        run("ingest", tmp_path / "raw", "cli_campus")
+    finally:
+        spark.conf.unset(SCHEMA_SETTING)
+    assert_rows(spark.table("cli_campus.course_current"), [("campus_two",)], "name")
+
+    (tmp_path / "tables.json").write_text('{"campus_two.course": {"name": "text"}}')
+    run("onboard", tmp_path / "tables.json", tmp_path / "raw", tmp_path / "out", "cli_further")
+    assert_rows(spark.table("cli_further.campus_two__course_history"), [("campus_two",)], "name")
+
+
 def test_a_query_runs_by_its_name(spark, awkward_dir, tmp_path):
     run("query", "explode_course_days", awkward_dir, "--output", tmp_path / "out")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), awkward_dir, plain_sql("plans/explode_course_days"))

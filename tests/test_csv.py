@@ -9,11 +9,11 @@ from pathlib import Path
 
 import pytest
 
-from rollbook.plans.csv_exchange import HELD_BACK_FOLDER, CsvWarehouse, export_tables, parse_lines
+from rollbook.plans.csv_exchange import HELD_BACK_FOLDER, UNLOADABLE_FOLDER, CsvWarehouse, export_tables, parse_lines
 from rollbook.schemas import ATTENDANCE, COURSE, CSV_LINE_SCHEMA, SCHEDULE
 from rollbook.scratch import Scratch
 from rollbook.sources.csv_files import number_lines, read_exchange_files, read_report, scan_exports, write_report
-from rollbook.streaming.landing import start_folder_load
+from rollbook.streaming.landing import start_folder_load, start_line_load
 from tests.compare import assert_rows, rows_of
 from tests.samples import day, frame
 
@@ -58,6 +58,27 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     assert_rows(numbered, [("course.csv", number, "course", f"{number},x\r") for number in range(1, 5001)])
 
 
+def test_no_line_is_lost_if_the_cluster_grows_during_a_load(spark, tmp_path):
+    write_file(tmp_path / "course.csv", *(f"{number},x" for number in range(1, 5001)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+    numbered = number_lines(scan_exports(session, str(tmp_path)), Scratch(session))
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
+    assert_rows(numbered, [(number, f"{number},x\r") for number in range(1, 5001)], "line_no", "line_text")
+
+
+def test_the_lines_of_a_file_may_come_in_several_batches_and_more_than_once(spark, namespace, tmp_path):
+    warehouse, texts = CsvWarehouse(namespace, [COURSE]), {1: "ID,NAME", 2: "7,a", 63: "x,b", 65: "9,c", 66: "8,d"}
+    for numbers in ([2, 2, 63], [1, 63, 65], [2, 65, 66]):
+        lines = frame(spark, CSV_LINE_SCHEMA, [("f", number, "course", texts[number]) for number in numbers])
+        lines.write.parquet(str(tmp_path), mode="append")
+        start_line_load(spark.readStream.schema(CSV_LINE_SCHEMA).parquet(str(tmp_path)), warehouse).awaitTermination()
+    warehouse.load_lines(frame(spark, CSV_LINE_SCHEMA, [("f", 3, "course", "")]))
+    assert_rows(spark.table(f"{namespace.name}.load_log"), [("f", "course", 3, 1, 2, 7, 9)])
+    assert_rows(warehouse.tables[COURSE].read(), [(7, "a"), (8, "d"), (9, "c")])
+
+
 @pytest.mark.parametrize("streaming", [False, True])
 def test_each_file_is_loaded_once(namespace, tmp_path, streaming):
     folder = tmp_path / "landing zone"
@@ -82,26 +103,32 @@ def test_each_file_is_loaded_once(namespace, tmp_path, streaming):
     rejected = [("course_0001.csv", 5, "course", "bad_number"), ("rooms.csv", 2, "rooms", "unknown_table")]
     assert_rows(warehouse.quarantine.read().drop("line_text"), rejected)
     log = [("course_0001.csv", 1, 1, 3), ("rooms.csv", 0, 1, 1), ("course/late copy.csv", 1, 0, 1)]
-    assert_rows(warehouse.log.read(), log, "file_name", "loaded", "rejected", "skipped")
+    assert_rows(warehouse.read_log(), log, "file_name", "loaded", "rejected", "skipped")
 
 
 def test_exported_files_have_the_exact_bytes_of_the_format(spark, tmp_path):
     names = ["plain", " spaced ", 'say "hi", twice', "a\\b", "one\ntwo", "one\r\ntwo\r", "", None]
     export_tables({COURSE: frame(spark, COURSE.schema, enumerate(names)).coalesce(1)}, str(tmp_path / "out"))
     [file] = (tmp_path / "out" / "course").glob("*.csv")
-    assert file.read_bytes() == (
-        b'ID,NAME\r\n0,plain\r\n1, spaced \r\n2,"say ""hi"", twice"\r\n3,a\\b\r\n'
-        b'4,"one\ntwo"\r\n5,"one\r\ntwo\r"\r\n6,\r\n7,\r\n'
-    )
+    assert file.read_bytes() == b'ID,NAME\r\n0,plain\r\n1, spaced \r\n2,"say ""hi"", twice"\r\n3,a\\b\r\n6,\r\n7,\r\n'
+    [apart] = (tmp_path / "out" / UNLOADABLE_FOLDER / "course").glob("part-*")
+    assert apart.read_bytes() == b'ID,NAME\r\n4,"one\ntwo"\r\n5,"one\r\ntwo\r"\r\n'
     with pytest.raises(FileExistsError):
         export_tables({COURSE: frame(spark, COURSE.schema, [])}, str(tmp_path / "out"))
 
 
-def test_any_text_survives_both_kinds_of_export(spark, tmp_path):
+def test_any_text_survives_both_kinds_of_export(spark, namespace, tmp_path):
     names = ["".join(letters) for length in range(1, 5) for letters in product('a ,"\\\r\n\t#\0\ufeff', repeat=length)]
-    rows = frame(spark, COURSE.schema, enumerate(names))
+    rows = frame(spark, COURSE.schema, enumerate(names, start=-3))
     export_tables({COURSE: rows}, str(tmp_path / "tables"))
-    assert_rows(read_exchange_files(spark, COURSE, str(tmp_path / "tables" / "course")), rows, "bigint(id)", "name")
+    loadable, others = (
+        read_exchange_files(spark, COURSE, f"{tmp_path}/tables/{part}/course") for part in ("", UNLOADABLE_FOLDER)
+    )
+    assert_rows(loadable.union(others), rows, "bigint(id)", "name")
+    warehouse = CsvWarehouse(namespace, [COURSE])
+    warehouse.load_folder(str(tmp_path / "tables"))
+    assert_rows(warehouse.tables[COURSE].read(), loadable, "bigint(id)", "name")
+    assert warehouse.quarantine.read().isEmpty()
     report = rows.select("name", "id")
     write_report(report, str(tmp_path / "report"))
     assert_rows(read_report(spark, str(tmp_path / "report"), "name string, id bigint"), report)

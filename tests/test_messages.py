@@ -51,7 +51,7 @@ REASONS = [
     (with_image('{"id": 1 /* one */}'), "bad_json"),
     (with_image('{"id": 1, "x": NaN}'), "bad_json"),
     (with_image('{"id": 1, "name": "raw\nbreak"}'), "bad_json"),
-    (with_image('{"id": ' * 900 + "1" + "}" * 900), "bad_json"),
+    (with_image('{"id": ' * 900 + "1" + "}" * 899), "bad_json"),
     (b"{}", "bad_envelope"),
     (envelope("course", "C", 1000, id=1), "bad_envelope"),
     (envelope("course", "c", 1000.0, id=1), "bad_envelope"),
@@ -68,6 +68,8 @@ REASONS = [
     (with_image('{"id": 9223372036854775808}'), "bad_row"),
     (with_image('{"id": {"\\ud800": 1, "a": 2}}'), "bad_row"),
     (with_image('{"id": ' * 240 + "1" + "}" * 240), "bad_row"),
+    (with_image('{"id": ' * 900 + "1" + "}" * 900), "bad_row"),
+    (with_image('{"id": %s}' % ("1" * 1200)), "bad_row"),
     (with_image('{"id": 1, "name": 5}'), "bad_row"),
     (with_image('{"id": 1, "semester": 2147483648}', "enrollment"), "bad_row"),
     (with_image('{"id": 1, "start_dt": -25568}', "schedule"), "bad_row"),
@@ -85,12 +87,34 @@ def test_the_relay_passes_every_envelope_and_no_input_stops_it(spark):
     assert_rows(flattened, passed, "msg_offset", "length(record) IS NOT NULL")
 
 
-def test_json_is_judged_as_by_a_strict_parser(spark):
+@pytest.mark.parametrize(
+    "member",
+    [
+        '"deep": %s"]"%s' % ('[{"a": ' * 130, "}]" * 130),
+        '"deeper": %s%s' % ("[" * 100_000, "]" * 100_000),
+        '"number": -%s.5' % ("7" * 1200),
+        '"%s": 1' % ("n" * 60_000),
+        '"text": "%s"' % ("t" * 21_000_000),
+    ],
+    ids=["deep", "deeper", "number", "name", "text"],
+)
+def test_the_size_of_an_undeclared_member_does_not_matter(spark, member):
+    value = with_image('{"id": 1,"op": "own",%s,"name": "Optics"}' % member)
+    sent = messages(spark, [(b"{%s}" % member.encode(), value), value[:-1], value + b",1"]).coalesce(1)
+    expected = [(None, 1, "Optics"), *[("bad_json", None, None)] * 2]
+    assert_rows(decode_changes(sent), expected, "reason", "id", "name")
+    record = '{"id": 1,%s,"name": "Optics","op":"c","cdc_ts":1000,"source_table":"course","cdc_seq":0}' % member
+    assert [found == record for found, in rows_of(flatten(sent).where("reason IS NULL"), "record")] == [True]
+
+
+@pytest.mark.parametrize("depth", [0, 260])
+def test_json_is_judged_as_by_a_strict_parser(spark, depth):
     random = Random(3)
 
     def mutated() -> bytes:
         at = random.randrange(len(GOOD) + 1)
-        return GOOD[:at] + bytes(random.choices(b'{}[]",:\\ \n0.-eu', k=random.randrange(3))) + GOOD[at + at % 2 :]
+        value = GOOD[:at] + bytes(random.choices(b'{}[]",:\\ \n0.-eu', k=random.randrange(3))) + GOOD[at + at % 2 :]
+        return b'{"a":' * depth + value + b"}" * depth
 
     def is_object(value: bytes) -> bool:
         try:

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from rollbook.operators.components import connected_components
 from rollbook.operators.diff import diff_rows
 from rollbook.operators.layout import clustered, spread
-from rollbook.operators.lookups import current_rows_within, values_ever_held
+from rollbook.operators.lookups import covering_ranges
 from rollbook.operators.ordered import BlockedWindow
 from rollbook.operators.versions import current_rows, rows_as_of
 from rollbook.schemas import COURSE
-from rollbook.scratch import Scratch
 from tests.compare import assert_rows, rows_of
 from tests.samples import frame, history, moment
 
@@ -51,14 +50,12 @@ def test_a_row_is_absent_after_a_delete_and_back_after_a_new_create(spark):
     assert_rows(current_rows(versions), [(None,)], "name")
 
 
-@pytest.mark.parametrize("most_ids", [0, 100])
-def test_a_row_that_left_the_scope_is_not_found_by_its_old_version(spark, monkeypatch, most_ids):
-    monkeypatch.setattr("rollbook.operators.lookups.MOST_IDS_TO_BROADCAST", most_ids)
-    moved_out = [("c", "2024-01-01", 1, "1", "in"), ("u", "2024-01-02", 2, "1", "out")]
-    moved_in = [("c", "2024-01-01", 3, "2", "out"), ("u", "2024-01-02", 4, "2", "in")]
-    versions, scope = history(spark, COURSE, moved_out + moved_in), frame(spark, "name string", [("in",)])
-    assert_rows(current_rows_within(versions, scope, Scratch(spark)), [("2",)], "id")
-    assert_rows(values_ever_held(versions, versions.limit(1), ["name"], Scratch(spark)), [("in",), ("out",)])
+def test_a_few_ranges_cover_all_keys_and_leave_out_the_wide_gaps(spark):
+    keys = spark.range(400_000).selectExpr(f"CASE id WHEN 0 THEN NULL WHEN 1 THEN {-(2**63)} ELSE 3 * id END AS k")
+    ranges = covering_ranges(keys, "k")
+    assert len(ranges) <= 48 and ranges[0] == (-(2**63), -(2**63))
+    assert sum((high - low) // 3 + 1 for low, high in ranges) == 399_999
+    assert covering_ranges(keys.limit(0), "k") == []
 
 
 def test_diff_treats_nulls_as_equal_in_keys_and_values(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from math import inf
 
 import pytest
 
@@ -83,6 +84,18 @@ def test_the_exported_datamart_is_in_reading_order_with_names_unchanged(spark, a
     assert records == sorted(rows_of(attendance_datamart(sources)), key=lambda row: (row[0], row[2], row[1]))
 
 
+def test_an_export_replaces_an_earlier_one_whole_but_no_other_folder(spark, tmp_path):
+    for name in ("Optics", "Acoustics"):
+        rows = one_course(spark, [(1, 1)], [(1, 1, "05-03")], name)
+        assert_rows(export_datamart(rows, str(tmp_path / "out")), [(name,)], "course_name")
+    with pytest.raises(FileExistsError):
+        export_datamart(rows, str(tmp_path))
+
+
+def test_a_session_without_a_roster_can_count_as_infinitely_full(spark):
+    assert_rows(attendance_datamart(one_course(spark, [], [(1, 1, "05-03")]), on_zero=inf), [(0, 1, "Optics", inf)])
+
+
 def test_a_refresh_replaces_its_keys_keeps_the_others_and_can_be_repeated(spark, namespace):
     first = as_histories(one_course(spark, [(1, 1), (1, 2)], [(1, 1, "05-03"), (1, 1, "05-10")]))
     second = as_histories(one_course(spark, [(1, 1), (2, 1), (1, 2)], [(1, 1, "05-03")]))
@@ -95,7 +108,7 @@ def test_a_refresh_replaces_its_keys_keeps_the_others_and_can_be_repeated(spark,
 
 
 def test_the_live_report_takes_in_changes_recovered_from_the_quarantine(spark, namespace):
-    store, report = HistoryStore(namespace), LiveReport(namespace, rebuild_share=1)
+    store, report = HistoryStore(namespace), LiveReport(namespace)
     store.seed(as_histories(one_course(spark, [(1, 1)], [])).by_table())
     check_in = envelope("course_attendance", "c", 5, id=1, student_id=1, schedule_id=1, attend_dt="2021-05-03")
     ingest_batch(messages(spark, [check_in]), store, "batch")

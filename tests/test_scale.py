@@ -93,5 +93,9 @@ def test_a_message_is_parsed_once_without_a_shuffle(cluster, sample_dir, plan_of
 def test_generated_parsing_code_is_small_enough_for_the_jvm_to_compile(cluster, sample_dir, plan_of):
     lines = cluster.read.parquet(f"{sample_dir}/csv_lines.parquet")
     for parsed in (valid_changes(change_topics(cluster, sample_dir).read()), parse_lines(lines)):
-        [largest_method] = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(parsed, "codegen"))
-        assert int(largest_method) < 8000
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(parsed, "codegen")))) < 8000
+
+
+def test_the_sequence_audit_scans_each_history_once(cluster, sample_dir, plan_of):
+    plan = plan_of(audits.change_sequence_audit(cluster, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (4, 12)

@@ -96,9 +96,8 @@ def test_ingest(awkward_dir, namespace, run_roughly):
     assert_matches_sql(store.dead_letters.read(), awkward_dir, plain_sql("cdc/cdc_dead_letter"))
 
 
-@pytest.mark.parametrize("rebuild_share", [0, 1])
-def test_live_report(spark, awkward_dir, namespace, run_roughly, rebuild_share):
-    store, report = HistoryStore(namespace), LiveReport(namespace, rebuild_share)
+def test_live_report(spark, awkward_dir, namespace, run_roughly):
+    store, report = HistoryStore(namespace), LiveReport(namespace)
     store.seed(read_histories(spark, awkward_dir).by_table())
     run_roughly(lambda stream: start_live_report(stream, store, report))
     assert_matches_sql(report.read(), awkward_dir, plain_sql("streaming/weekly_report_after_changes"))
@@ -150,6 +149,19 @@ def test_a_trial_run_counts_its_limit_across_batches(spark, awkward_dir, tmp_pat
         assert len(taken) == len(set(taken) & everything) == min(limit, len(everything))
 
 
+def test_a_trial_run_ends_with_the_batch_that_fills_its_limit(spark, tmp_path, monkeypatch):
+    for file in range(8):
+        messages(spark, [b"a", b"b", None], first_offset=3 * file).coalesce(1).write.parquet(str(tmp_path), "append")
+    foreach_batch, begun = DataStreamWriter.foreachBatch, []
+
+    def counting(writer: DataStreamWriter, handle: Callable) -> DataStreamWriter:
+        return foreach_batch(writer, lambda batch, number: begun.append(number) or handle(batch, number))
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", counting)
+    assert first_messages(FolderTopics(spark, str(tmp_path), {"maxFilesPerTrigger": "1"}), "raw", 5).count() == 5
+    assert begun == [0, 1]
+
+
 def test_a_history_gains_a_column_between_two_runs(spark, namespace, tmp_path):
     for offset, table in enumerate([COURSE, COURSE.widened(credits=Kind.NUMBER)]):
         sent = [envelope("course", "c", 1, id=2 * offset + n, credits=value) for n, value in enumerate([5, "five"])]

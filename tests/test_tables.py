@@ -78,18 +78,40 @@ def test_a_reader_keeps_its_rows_across_a_replacement(spark, namespace):
     assert_rows(spark.table(table.qualified_name), [(5,)])
 
 
-def test_a_rewrite_refuses_to_lose_a_load_that_arrived_meanwhile(spark, namespace):
-    table = Table(namespace, "numbers", "id bigint")
+def test_a_rewrite_keeps_the_loads_that_arrive_meanwhile(spark, namespace, monkeypatch):
+    table, rename = Table(namespace, "numbers", "id bigint"), Folder.rename
+    table.append(spark.range(2), "before")
+
+    def append_at_the_last_moment(folder: Folder, target: Folder) -> None:
+        monkeypatch.undo()
+        table.append(spark.range(3, 4), "last")
+        rename(folder, target)
+
+    with table.rewriting(lambda rows: rows.where("id > 0")):
+        table.append(spark.range(2, 3), "meanwhile")
+        assert_rows(spark.table(table.qualified_name), [(0,), (1,), (2,)])
+        seen = table.revision()
+        monkeypatch.setattr(Folder, "rename", append_at_the_last_moment)
+    assert_rows(spark.table(table.qualified_name), [(1,), (2,), (3,)])
+    assert (3,) in rows_of(table.read_since(seen))
 
-    def while_another_job_appends(rows):
-        table.append(spark.range(1), "meanwhile")
-        return rows
 
-    with pytest.raises(RuntimeError, match="while it was being rewritten"):
-        table.rewrite(while_another_job_appends)
+def test_of_two_rewrites_at_once_the_later_is_refused(spark, namespace):
+    table = Table(namespace, "numbers", "id bigint")
+    with pytest.raises(RuntimeError, match="while it was being rewritten"), table.rewriting(lambda rows: rows):
+        table.replace(spark.range(1))
     assert_rows(table.read(), [(0,)])
 
 
+def test_the_effect_of_a_load_is_what_it_ends_and_what_it_creates(spark, namespace):
+    schema = "id bigint, version int, room string"
+    table = KeyedTable(namespace, "seats", schema, ["id"], "version DESC", "room IS NOT NULL", place="id")
+    table.upsert(frame(spark, schema, [(key, 5, "old") for key in range(1, 6)]), "first")
+    load = frame(spark, schema, [(1, 6, "moved"), (2, 4, "late"), (3, 5, "old"), (4, 6, None), (9, 1, "new")])
+    expected = [(1, "old", -1), (1, "moved", 1), (4, "old", -1), (9, "new", 1)]
+    assert_rows(table.effect(load, "sign"), expected, "id", "room", "sign")
+
+
 def test_a_table_is_found_again_by_a_catalog_that_never_knew_it_and_can_be_widened(spark, namespace):
     Table(namespace, "numbers", "id bigint").replace(spark.range(1))
     reopened = Namespace(spark, f"{namespace.name}_again", namespace.folder.path)
