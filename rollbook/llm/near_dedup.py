@@ -10,7 +10,10 @@ Only the texts of documents with a candidate are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.columns import spare_name, text_or_empty
@@ -35,7 +38,7 @@ def near_duplicate_groups(
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text")
     )
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, _small_arrow_batches(docs.sparkSession):
         signatures = scratch.materialize(_one_per_id(forest.signatures(texts, similarity), F.col("text_hash")))
         firsts = signatures.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
         firsts = scratch.materialize(firsts)
@@ -59,6 +62,18 @@ def drop_near_duplicates(
     return _one_per_id(kept, F.xxhash64(text_or_empty()))
 
 
+@contextmanager
+def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Each task leaves a buffer of one batch outside the heap until the next garbage collection, by default 64 MB."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _one_per_id(rows: DataFrame, text_hash: Column) -> DataFrame:
     place, rows_of_id = spare_name(rows), Window.partitionBy("doc_id").orderBy(text_hash.desc())
     return rows.withColumn(place, F.row_number().over(rows_of_id)).where(F.col(place) == 1).drop(place)
