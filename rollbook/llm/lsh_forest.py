@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
-from math import comb
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rollbook.llm.joins import probably_among
-from rollbook.llm.shingles import MIXER, Similarity
+from rollbook.llm.shingles import MIXER, Similarity, differing_bits
 from rollbook.operators.joins import skew_join
 from rollbook.scratch import Scratch
 
@@ -100,10 +100,7 @@ class LshForest:
         members = places.groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
         members = scratch.materialize(members.join(signatures.select("doc_id", "n_shingles", "sketch"), "doc_id"))
         others = members.toDF("other_id", "other_crowded", "other_shingles", "other_sketch")
-        distance = sum(
-            F.bit_count(F.col("sketch")[word].bitwiseXOR(F.col("other_sketch")[word]))
-            for word in range(-(-self._n_hashes // 64))
-        )
+        distance = differing_bits("sketch", "other_sketch", ceil(self._n_hashes / 64))
         sizes = ("n_shingles", "other_shingles")
         plausible = (
             skew_join(skew_join(self._neighbours(places), members, ["doc_id"]), others, ["other_id"])

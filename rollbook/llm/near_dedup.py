@@ -43,7 +43,7 @@ def near_duplicate_groups(
         firsts = signatures.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
         firsts = scratch.materialize(firsts)
         distinct = signatures.join(firsts.selectExpr("first_id AS doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
-        groups = scratch.materialize(_linked_groups(texts, scratch.materialize(distinct), similarity, forest, scratch))
+        groups = _linked_groups(texts, scratch.materialize(distinct), similarity, forest, scratch)
 
         names = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
         named = skew_join(groups, names, ["component"]).selectExpr("doc_id AS first_id", "component_id")
@@ -90,13 +90,14 @@ def _linked_groups(
     texts = probably_among(texts, wanted, "doc_id").join(wanted.hint("shuffle_hash"), "doc_id")
     texts = scratch.materialize(_one_per_id(texts, F.col("text_hash")))
 
-    lists = front_lists(texts.where("crowded"), similarity, scratch)
-    tried = scratch.materialize(pairs.union(leader_pairs(lists)).distinct())
-    groups = scratch.materialize(_components(similarity.confirmed(tried, texts)))
+    crowd = texts.where("crowded")
+    lists = front_lists(crowd, similarity, scratch)
+    links = similarity.confirmed(pairs.union(leader_pairs(lists)).distinct(), texts)
+    groups = scratch.materialize(_components(links))
 
-    untried = pairs_across_groups(lists, groups, scratch).join(tried, ["doc_id", "other_id"], "left_anti")
-    bridges = scratch.materialize(similarity.confirmed(untried, texts))
-    return _components(groups.union(bridges)) if bridges.count() else groups
+    bridges = similarity.confirmed(pairs_across_groups(crowd, lists, groups, similarity, scratch), crowd)
+    bridges = scratch.materialize(bridges)
+    return scratch.materialize(_components(groups.union(bridges))) if bridges.count() else groups
 
 
 def _components(links: DataFrame) -> DataFrame:

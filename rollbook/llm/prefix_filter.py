@@ -4,7 +4,7 @@ With all shingles ordered from rare to common, two linked sets must share one ne
 bounds their overlap (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008). Each
 shingle lists the documents that have it near the front. They are first tried against the leader of their list, which
 joins a family of near copies with one comparison each. After that only documents of different groups are paired, and
-only where the bound allows a link.
+only where that bound and a second, tighter one from parity bitmaps (Sandes, Teodoro and Melo, 2017) allow a link.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.joins import probably_among
-from rollbook.llm.shingles import Similarity
+from rollbook.llm.shingles import Similarity, differing_bits
 from rollbook.operators.joins import skew_join
 from rollbook.scratch import Scratch
 
 _BYTES_PER_SHARD = 2**17
+_ENTRIES_PER_TILE = 4096
+_PARITY_WORDS = 16
 _POSTING_COLUMNS = "shard bigint, shingle bigint, holders array<struct<doc_id: bigint, n_shingles: bigint>>"
 _ENTRY_COLUMNS = "shingle bigint, doc_id bigint, n_shingles bigint, reach bigint"
 _WITHIN_REACH = "other_shingles <= reach AND n_shingles <= other_reach"
@@ -86,22 +88,51 @@ def leader_pairs(lists: DataFrame) -> DataFrame:
     return _distinct_pairs(skew_join(lists, leaders, ["shingle"]).where(_WITHIN_REACH))
 
 
-def pairs_across_groups(lists: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every pair that may be linked and is not in one ``(doc_id, component)`` yet."""
-    lists = lists.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    lists = scratch.materialize(lists)
-    sizes = lists.groupBy("shingle", "component").count()
-    largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    strays = skew_join(lists, largest, ["shingle"]).where("component != largest")
+def pairs_across_groups(
+    texts: DataFrame, lists: DataFrame, groups: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """Every pair of the listed texts that may be linked and is not in one ``(doc_id, component)`` yet."""
+    members = _parities(texts, similarity).join(groups, "doc_id", "left")
+    members = scratch.materialize(members.withColumn("component", F.coalesce("component", "doc_id")))
+    parts = lists.join(members, "doc_id").groupBy("shingle", "component").count()
+    divided = parts.groupBy("shingle").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.ceil(F.sum("count") / _ENTRIES_PER_TILE).alias("tiles"),
+        F.count("*").alias("groups"),
+    )
+    lists = scratch.materialize(skew_join(lists, divided.where("groups > 1"), ["shingle"]).join(members, "doc_id"))
 
-    # A stray first meets the set sizes of its list, and then only the documents of the sizes that it can reach.
+    # A document outside the largest group of its list first meets the list's classes, and then only the members of
+    # those that it can reach. A class has sets of one size, and is cut into tiles so that no task gets a long list.
     others = lists.selectExpr(
-        "shingle", "doc_id AS other_id", "n_shingles AS other_shingles", "reach AS other_reach", "component AS other"
+        "shingle",
+        "n_shingles AS other_shingles",
+        "pmod(xxhash64(doc_id), tiles) AS tile",
+        "doc_id AS other_id",
+        *(f"{name} AS other_{name}" for name in ("reach", "component", "parities")),
+    )
+    same_class = ["shingle", "other_shingles", "tile"]
+    classes = others.groupBy(same_class).agg(F.max("other_reach").alias("other_reach"))
+    reachable = skew_join(lists.where("component != largest"), classes, ["shingle"]).where(_WITHIN_REACH)
+    unshared, sizes = differing_bits("parities", "other_parities", _PARITY_WORDS), F.expr("n_shingles + other_shingles")
+    return _distinct_pairs(
+        skew_join(reachable.drop("other_reach"), others, same_class)
+        .where(f"{_WITHIN_REACH} AND component != other_component")
+        .where(unshared * (100 + similarity.percent) <= sizes * (100 - similarity.percent))
     )
-    by_size = others.groupBy("shingle", "other_shingles").agg(F.max("other_reach").alias("other_reach"))
-    reachable = skew_join(strays, by_size, ["shingle"]).where(_WITHIN_REACH).drop("other_reach")
-    met = skew_join(reachable, others, ["shingle", "other_shingles"])
-    return _distinct_pairs(met.where(f"{_WITHIN_REACH} AND component != other"))
+
+
+def _parities(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every shingle flips one bit. Two sets have at least as many shingles not in common as their bits differ."""
+
+    def flip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = (similarity.hashes(text.as_py()).view(np.int64) % (64 * _PARITY_WORDS) for text in batch["text"])
+            bits = (np.bincount(flipped, minlength=64 * _PARITY_WORDS) % 2 for flipped in places)
+            parities = pa.array([np.packbits(each).view(np.int64) for each in bits], pa.list_(pa.int64()))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "parities": parities})
+
+    return texts.select("doc_id", "text").mapInArrow(flip, "doc_id bigint, parities array<bigint>")
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rollbook.operators.joins import skew_join
@@ -16,6 +17,11 @@ from rollbook.operators.joins import skew_join
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def differing_bits(some: str, others: str, words: int) -> Column:
+    """The Hamming distance of two arrays of ``words`` 64-bit integers."""
+    return F.expr(" + ".join(f"bit_count(get({some}, {word}) ^ get({others}, {word}))" for word in range(words)))
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Two texts are linked if their sets of ``words``-word shingles have at least ``percent`` of their union in common.

@@ -76,8 +76,10 @@ def test_the_forest_alone_finds_the_links_of_small_families(spark):
 def test_the_prefix_filter_alone_loses_no_link(spark):
     texts = tangled_corpus(4)
     with Scratch(spark) as scratch:
-        lists = front_lists(as_bytes(spark, texts).repartition(5), FOUR_WORDS, scratch)
-        assert all_links(texts) <= set(rows_of(pairs_across_groups(lists, frame(spark, GROUPS, []), scratch)))
+        crowd = as_bytes(spark, texts).repartition(5)
+        lists = front_lists(crowd, FOUR_WORDS, scratch)
+        pairs = set(rows_of(pairs_across_groups(crowd, lists, frame(spark, GROUPS, []), FOUR_WORDS, scratch)))
+    assert all_links(texts) <= pairs and len(pairs) < 1.5 * len(all_links(texts))
 
 
 def test_a_large_family_needs_few_comparisons_per_member(spark):
@@ -88,7 +90,8 @@ def test_a_large_family_needs_few_comparisons_per_member(spark):
         pairs, _ = forest.candidates(forest.signatures(texts, FOUR_WORDS), FOUR_WORDS, scratch)
         lists = front_lists(texts, FOUR_WORDS, scratch)
         family = FOUR_WORDS.confirmed(leader_pairs(lists).where("other_id = 0"), texts).toDF("doc_id", "component")
-        assert pairs.count() + leader_pairs(lists).count() + pairs_across_groups(lists, family, scratch).count() < 3000
+        rest = pairs_across_groups(texts, lists, family, FOUR_WORDS, scratch)
+        assert pairs.count() + leader_pairs(lists).count() + rest.count() < 3000
 
 
 def test_the_threshold_itself_links(spark):
