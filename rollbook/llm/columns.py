@@ -16,7 +16,9 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    """A to Z in lower case. ``lower`` is many times faster, but would also change other letters."""
+    only_ascii = F.length(text) == F.octet_length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def words(text: Column, separator: str = r"\s+") -> Column:

@@ -7,53 +7,36 @@ are compacted into one of the next level, so their number stays logarithmic in t
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from rollbook.folders import Folder
-from rollbook.llm.columns import bind
+from rollbook.llm.columns import ascii_lower, bind
 from rollbook.llm.joins import probably_among, with_findings
 from rollbook.operators.joins import skew_join
 from rollbook.scratch import Scratch, materialize
 
 _RUN_COLUMNS = "line_hash binary, n_docs bigint, keeper bigint"
-_LINE_COLUMNS = "doc_id bigint, text_hash bigint, line_hash binary, line_numbers array<int>"
+_WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def hashed_lines(docs: DataFrame, least_chars: int = 40) -> DataFrame:
-    """One row per document and line key of at least ``least_chars`` code points, with the places where it stands.
+    """``(doc_id, text_hash, line_no, line_hash)`` for each line whose key has at least ``least_chars`` code points.
 
     Lines end at ``\\n``. A key is the line without ASCII white space at its ends and with A to Z in lower case. Its
-    hash has 128 bits, so that no two keys collide even among trillions.
+    hash has 128 bits, so that no two keys collide by chance even among trillions.
     """
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary")
-    )
-    return texts.mapInArrow(partial(_hash_lines, least_chars=least_chars), _LINE_COLUMNS)
-
-
-def _hash_lines(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        places = defaultdict(list)
-        for row, text in enumerate(batch["text"]):
-            for number, line in enumerate(text.as_py().lower().split(b"\n")):
-                if len((key := line.strip()).decode(errors="replace")) >= least_chars:
-                    places[row, xxh3_128_digest(key)].append(number)
-        yield (
-            batch.drop_columns("text")
-            .take(pa.array([row for row, _ in places], pa.int32()))
-            .append_column("line_hash", pa.array([line_hash for _, line_hash in places], pa.binary()))
-            .append_column("line_numbers", pa.array(list(places.values()), pa.list_(pa.int32())))
-        )
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text")
+    lines = texts.where("doc_id IS NOT NULL").select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    stripped = F.btrim("line", F.lit(_WHITE_SPACE))
+    line_hash = F.unhex(F.md5(ascii_lower(stripped))).alias("line_hash")
+    return lines.where(F.length(stripped) >= least_chars).select("doc_id", "text_hash", "line_no", line_hash)
 
 
 class Run(NamedTuple):
@@ -120,7 +103,7 @@ class LineIndex:
             skew_join(probably_among(lines, repeated, "line_hash"), repeated, ["line_hash"])
             .where("doc_id != keeper")
             .groupBy("doc_id", "text_hash")
-            .agg(F.flatten(F.collect_set("line_numbers")).alias("line_numbers"))
+            .agg(F.collect_set("line_no").alias("line_numbers"))
         )
 
     def _compact(self) -> None:
