@@ -23,6 +23,7 @@ from rollbook.operators.joins import skew_join
 from rollbook.scratch import Scratch, materialize
 
 _RUN_COLUMNS = "line_hash binary, n_docs bigint, keeper bigint"
+_LINES_PER_BUCKET = 4_000_000
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -56,16 +57,20 @@ class LineIndex:
     """Which line keys occur in at least ``least_docs`` documents, and the largest ``doc_id`` that holds each.
 
     The folder is the whole state, so another session can carry on from it. Each run is published by one rename.
-    Runs that a compaction has replaced are ignored, and left for the owner of the folder to remove.
+    Runs that a compaction has replaced are ignored, and left for the owner of the folder to remove. A new index gets
+    enough buckets for ``expected_lines`` in all, and one per core at least.
     """
 
-    def __init__(self, spark: SparkSession, path: str, least_docs: int = 5, runs_per_level: int = 3) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, least_docs: int = 5, runs_per_level: int = 3, expected_lines: int = 0
+    ) -> None:
         if runs_per_level < 2:
             raise ValueError("a level must hold at least two runs")
         self.spark = spark
         self.folder = Folder(spark, path).absolute()
         self.least_docs = least_docs
         self.runs_per_level = runs_per_level
+        self._buckets = max(spark.sparkContext.defaultParallelism, expected_lines // _LINES_PER_BUCKET)
 
     def runs(self) -> list[Run]:
         """The runs in use, oldest first."""
@@ -88,8 +93,7 @@ class LineIndex:
                 known = self._read(run).where(F.col("n_docs") >= self.least_docs).hint("merge")
                 known = known.selectExpr("line_hash AS known_hash", "keeper AS known_keeper")
                 entries = entries.join(known, F.expr("line_hash = known_hash AND keeper <= known_keeper"), "left_anti")
-            buckets = runs[0].buckets if runs else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            self._write(Run(batch, batch, 0, buckets), entries)
+            self._write(Run(batch, batch, 0, runs[0].buckets if runs else self._buckets), entries)
         self._compact()
 
     def repeated(self) -> DataFrame:
@@ -126,7 +130,9 @@ class LineIndex:
         return reduce(merge, tables) if tables else self.spark.createDataFrame([], _RUN_COLUMNS)
 
     def _write(self, run: Run, entries: DataFrame) -> None:
-        writer = entries.repartition(run.buckets, "line_hash").write.bucketBy(run.buckets, "line_hash")
+        # This is Spark's own bucket number, so each bucket is written by one task, as one file.
+        bucket = F.pmod(F.hash("line_hash"), F.lit(run.buckets))
+        writer = entries.repartition(bucket).write.bucketBy(run.buckets, "line_hash")
         with (self.folder / run.name).publishing() as staged, self._catalog_entry() as table:
             writer.sortBy("line_hash").saveAsTable(table, format="parquet", path=staged.path)
 
@@ -174,12 +180,9 @@ def drop_repeated_lines(
     left as they are. Rows that share an id count as one document, and each is cut on its own.
     """
     with Scratch(docs.sparkSession) as scratch:
-        stored = (scratch / "lines").path
         lines = hashed_lines(docs, least_chars).withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
-        lines.write.partitionBy("batch").parquet(stored)
-        lines = docs.sparkSession.read.schema(lines.schema).parquet(stored)
-
-        index = LineIndex(docs.sparkSession, (scratch / "index").path, least_docs)
+        lines = scratch.materialize(lines.sortWithinPartitions("batch"))
+        index = LineIndex(docs.sparkSession, (scratch / "index").path, least_docs, expected_lines=lines.count())
         for batch in range(batches):
             index.add(batch, lines.where(F.col("batch") == batch))
         surplus = materialize(index.surplus(lines))
