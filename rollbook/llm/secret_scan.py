@@ -60,7 +60,10 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Novelty:
-    """A candidate has ``least_chars``, follows a sensitive word within ``cue_chars`` and is not just spelled words."""
+    """A candidate has ``least_chars`` and follows a sensitive word within ``cue_chars``.
+
+    One that is spelled like words, without a digit, is taken for prose or a name unless it is one run in quotes.
+    """
 
     least_chars: int = 16
     cue_chars: int = 48
@@ -113,9 +116,10 @@ class SecretScanner:
         return within - without
 
     def _is_secret(self, text: str, start: int, end: int) -> bool:
+        quoted_run = text[start:end].isalpha() and text[start - 1 : start] + text[end : end + 1] in ('""', "''")
         return bool(
             self._sensitive.search(text, max(0, start - self.novelty.cue_chars), end + 1)
-            and not re.fullmatch(_PLAIN_WORDS, text[start:end])
+            and (quoted_run or not re.fullmatch(_PLAIN_WORDS, text[start:end]))
             and self.marginal_bytes(text, start, end) >= self.novelty.least_bytes_per_char * (end - start)
         )
 

@@ -67,6 +67,11 @@ def test_predictable_or_innocent_strings_are_left_alone(text):
     assert SecretScanner().spans(text) == []
 
 
+def test_random_letters_count_only_in_quotes():
+    scanner = SecretScanner()
+    assert scanner.spans('credential("qzxvkwjhmrtplbnsdfgc")') and not scanner.spans("credential qzxvkwjhmrtplbnsdfgc")
+
+
 def test_the_identifiers_of_a_corpus_explain_its_names_but_not_its_much_copied_keys(spark):
     name, leak = "key = zorvakian_plimthor_quenbyx_v2", f"Bearer {made_up_key(Random(4))}"
     docs = documents(spark, enumerate([name, "quenbyx, zorvakian and plimthor", *[leak] * 5]))
