@@ -24,6 +24,7 @@ from rollbook.scratch import Scratch
 from rollbook.session import map_concurrently
 
 _MARK = "rollbook.layout"
+_CATCH_UP_PASSES = 3
 
 
 def _sortable(number: int) -> str:
@@ -243,8 +244,8 @@ class Table:
         yield
 
         # Late loads are copied, not moved, so that the old edition is complete for as long as it is in use.
-        while late := sorted(set(edition.names()) - set(covered)):
-            for load in late:
+        for _ in range(_CATCH_UP_PASSES):
+            for load in (late := sorted(set(edition.names()) - set(covered))):
                 copy = staged / f"{_sortable(_number(load) + 2)}-{_load_id(load)}"
                 self.write(self._with_all_columns([edition / load]), copy)
             covered += late

@@ -89,7 +89,7 @@ class FolderTopics:
 
     def publish(self, messages: DataFrame, load_id: str) -> None:
         def write(staged: Folder) -> None:
-            [last] = self._last_offset.names() or [(self._last_offset / "-1").create().name]
+            [last] = self._last_offset.names() or [(self._last_offset / self._scan_for_last_offset()).create().name]
             placed = messages if "msg_offset" in messages.columns else self._placed(messages, int(last) + 1)
             rows = placed.selectExpr(*POSITION, "msg_key", "msg_value", "current_timestamp() AS arrived_at", *ORIGIN)
             safe, digest = F.col("topic").rlike(rf"\A{_SAFE_NAME}\z"), F.concat(F.lit("+"), F.sha2("topic", 256))
@@ -104,6 +104,10 @@ class FolderTopics:
 
         self._loads.apply(load_id, write)
 
+    def _scan_for_last_offset(self) -> str:
+        """Needed once, for a folder whose messages were put there by other means."""
+        return str(self.read().selectExpr("nvl(max(msg_offset), -1)").first()[0]) if self.folder.names() else "-1"
+
     def _own_folders(self, topics: Sequence[str] | None) -> list[str]:
         """The folders of the named topics, unless this is an archive whose files may hold any topic."""
         if not topics or not self._loads.exist() or any(name.endswith(".parquet") for name in self.folder.names()):

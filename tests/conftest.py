@@ -44,6 +44,8 @@ def namespace(spark: SparkSession) -> Namespace:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The realistic data set named by ``TEST_DATA_SET``, in the folder ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SET", "sf0.01")))
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rollbook.cdc.extract import after_mark
 from rollbook.plans.live_report import LiveReport
@@ -24,14 +25,30 @@ STORED = 120_000
 SMALL_BATCH = f"id >= {STORED - 100} OR id = 7"
 
 
-def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
-    """How many rows the scans of a job returned, by the metrics of its stages."""
-    context = spark.sparkContext._jsc.sc()
-    first_stage = context.dagScheduler().nextStageId()
-    job()
-    context.listenerBus().waitUntilEmpty()
-    stages = range(first_stage, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+@pytest.fixture
+def rows_read(spark, tmp_path_factory) -> Callable[[Callable[[], object]], int]:
+    """How many rows the scans of a job returned, by an event log of that job alone."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    def measure(job: Callable[[], object]) -> int:
+        folder = tmp_path_factory.mktemp("events")
+        place = ("job", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()))
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            job()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "job").read_text().splitlines())
+        tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+    return measure
 
 
 @pytest.fixture(scope="module")
@@ -62,32 +79,32 @@ def created(rows: DataFrame, table: str) -> DataFrame:
 
 
 @pytest.mark.parametrize("job", [LiveHeadcounts, DistinctChanges, FirstVisits])
-def test_a_live_table_reads_little_of_its_state(spark, namespace, years, job):
+def test_a_live_table_reads_little_of_its_state(namespace, years, rows_read, job):
     live = job(namespace)
     live.apply(created(years.attendance.where(f"id < {STORED - 100}"), "course_attendance"), "backlog")
     batch = created(years.attendance, "course_attendance").union(created(years.enrollment, "enrollment"))
     batch = materialize(batch.where(SMALL_BATCH.replace("id", "msg_offset")))
-    assert 0 < rows_read(spark, lambda: live.apply(batch, "small")) < STORED / 10
+    assert 0 < rows_read(lambda: live.apply(batch, "small")) < STORED / 10
 
 
-def test_enriching_reads_little_of_the_enrollments(spark, namespace, years):
+def test_enriching_reads_little_of_the_enrollments(namespace, years, rows_read):
     paged = materialize(years.enrollment.repartitionByRange(60, "id"))
     job = EnrichedCheckIns(namespace, years._replace(enrollment=paged))
     batch = materialize(created(years.attendance.where(SMALL_BATCH), "course_attendance"))
-    assert rows_read(spark, lambda: job.apply(batch, "small")) < STORED / 10
+    assert rows_read(lambda: job.apply(batch, "small")) < STORED / 10
     assert job.read().where("enrolled").count() == 101
 
 
-def test_the_live_report_reads_little_of_its_state(spark, namespace, years):
+def test_the_live_report_reads_little_of_its_state(namespace, years, rows_read):
     histories, report = as_histories(years), LiveReport(namespace)
     report.build(histories.map(lambda rows: rows.where(f"id < {STORED - 100}")))
     changed = histories.map(lambda rows: materialize(rows.where(SMALL_BATCH)))
-    assert rows_read(spark, lambda: report.update(histories, changed, "small")) < 2 * STORED / 10
+    assert rows_read(lambda: report.update(histories, changed, "small")) < 2 * STORED / 10
     assert_rows(report.read(), weekly_report(histories))
 
 
-def test_a_mark_spares_the_scan_the_messages_before_it(spark, years, tmp_path):
+def test_a_mark_spares_the_scan_the_messages_before_it(spark, years, rows_read, tmp_path):
     created(years.attendance, "course_attendance").repartitionByRange(20, "msg_offset").write.parquet(f"{tmp_path}/log")
     mark = frame(spark, "topic string, partition_id int, last_offset bigint", [("course_attendance", 0, STORED - 11)])
     later = after_mark(FolderTopics(spark, f"{tmp_path}/log").read(), mark)
-    assert later.count() == 10 and rows_read(spark, later.collect) < STORED / 10
+    assert later.count() == 10 and rows_read(later.collect) < STORED / 10
