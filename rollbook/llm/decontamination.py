@@ -3,6 +3,10 @@
 A spaced seed (Ma, Tromp and Li, "PatternHunter", 2002) hashes the words under the ones of a mask and ignores those
 under its zeros. Texts and benchmark items are joined on their seeds, and each hit is then verified on the words around
 it. Only hits are shuffled, each with a bounded stretch of its text.
+
+A stock phrase such as "which of the following is" would pair every text that has it with every item that has it. So
+items that agree around a seed are verified as one set, and a seed that many different items share is lengthened by
+their rarest words.
 """
 
 from __future__ import annotations
@@ -19,6 +23,9 @@ from rollbook.operators.joins import skew_join
 from rollbook.scratch import materialize
 
 _NOT_A_WORD = r"[^\p{L}\p{N}\p{M}]+"
+# What stands for no word in a document and in an item. They differ, so that two blanks are not a match.
+_DOC_BLANK, _ITEM_BLANK = 0, 1
+_FILTER_WORDS = 2**22
 
 
 @dataclass(frozen=True)
@@ -27,11 +34,13 @@ class SpacedSeeds:
 
     How few follows from the masks: as many, up to ``most_replaced``, as always leave a seed intact. So no overlap is
     ever missed. The default masks allow 3 of 16 words, 2 of 13 to 15, 1 of 10 to 12 and none of 7 to 9.
+    A seed is lengthened if it has more than ``crowd`` different surroundings in the items. That changes no result.
     """
 
     masks: tuple[str, ...] = ("1110111", "111010000011")
     window: int = 16
     most_replaced: int = 3
+    crowd: int = 64
 
     def __post_init__(self) -> None:
         if not max(map(len, self.masks)) <= self.window <= 32:
@@ -58,7 +67,7 @@ def _ones(mask: str) -> list[int]:
 
 
 def benchmark_overlaps(
-    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), filter_words: int = 2**22
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), filter_words: int = _FILTER_WORDS
 ) -> DataFrame:
     """``(doc_id, item_id, matched_words)`` for each document and ``(item_id, text)`` that overlap.
 
@@ -66,26 +75,75 @@ def benchmark_overlaps(
     case. Null texts, and items too short for any mask, overlap with nothing. Rows that share an id count as one.
     ``filter_words`` bounds the broadcast filter of the benchmark's seeds; a benchmark of any size gives the same rows.
     """
-    needed = F.lit([length - seeds.tolerance(length) for length in range(seeds.window + 1)])
-    items = materialize(
-        _seeded(benchmark, "item_id", seeds, padding=1)
-        .select(
-            "item_id",
-            "seed",
-            _around(seeds).alias("item_words"),
-            needed[F.least("n_words", F.lit(seeds.window))].alias("needed"),
-        )
-        .distinct()
-    )
-    hits = probably_among(_seeded(docs, "doc_id", seeds, padding=0), items, "seed", filter_words)
+    matches, members = _matches(docs, benchmark, seeds, filter_words)
+    overlaps = skew_join(matches, members, ["item_set"]).groupBy("doc_id", "item_id")
+    return overlaps.agg(F.max("matched_words").alias("matched_words"))
+
+
+def _matches(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, filter_words: int = _FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The overlaps as ``(doc_id, item_set, matched_words)``, and the ``(item_set, item_id)`` members of those sets."""
+    entries, pattern = materialize(_item_entries(benchmark, seeds)), ["key", "item_words", "needed"]
+    patterns = entries.groupBy(pattern).agg(F.bit_xor(F.xxhash64("item_id")).alias("item_set"))
+    members = skew_join(entries, patterns, pattern).select("item_set", "item_id").distinct()
+
+    hits = probably_among(_seeded(docs, "doc_id", seeds, _DOC_BLANK), entries, "seed", filter_words)
     hits = hits.select("doc_id", "seed", _around(seeds).alias("doc_words")).distinct()
-    return (
-        skew_join(hits, items, ["seed"])
-        .groupBy("doc_id", "item_id", "needed")
+    crowded = entries.where("key != seed").selectExpr("seed", "true AS crowded").distinct()
+    keys = F.when(F.col("crowded"), _longer_seeds("doc_words")).otherwise(F.array("seed"))
+    probes = skew_join(hits, crowded, ["seed"], "left").select("doc_id", "doc_words", F.explode(keys).alias("key"))
+    verified = (
+        skew_join(probes, patterns, ["key"])
+        .groupBy("doc_id", "item_set", "needed")
         .agg(F.max(_best_window(seeds)).alias("matched_words"))
-        .where("matched_words >= needed")
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("matched_words").alias("matched_words"))
+    )
+    return verified.where("matched_words >= needed").drop("needed"), members
+
+
+def _item_entries(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """``(item_id, seed, key, item_words, needed)``: a text with the key overlaps if a window has the words needed."""
+    by_length = F.lit([length - seeds.tolerance(length) for length in range(seeds.window + 1)])
+    needed = by_length[F.least("n_words", F.lit(seeds.window))].alias("needed")
+    seeded = _seeded(benchmark, "item_id", seeds, _ITEM_BLANK)
+    stretches = materialize(seeded.select("item_id", "seed", _around(seeds).alias("item_words"), needed))
+    variety = stretches.groupBy("seed").agg(F.count_distinct(F.xxhash64("item_words")).alias("variety"))
+    crowded = variety.where(F.col("variety") > seeds.crowd)
+    plain = skew_join(stretches, crowded, ["seed"], "left_anti").withColumn("key", F.col("seed"))
+    lengthened = _lengthened(skew_join(stretches, crowded, ["seed"], "left_semi"), seeds)
+    return plain.unionByName(lengthened).distinct()
+
+
+def _longer_seeds(stretch: str) -> Column:
+    """The seed together with each one of the words around it."""
+    return F.transform(stretch, lambda word, offset: F.xxhash64("seed", offset, word))
+
+
+def _lengthened(stretches: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """One entry for each window and each word that can be the rarest which a text shares with it.
+
+    If ``n`` words may differ, that is one of the ``n + 1`` rarest. The still rarer ones differ then and are blanked,
+    which makes the entries of items that have only a phrase in common either rare or identical.
+    """
+    cells = stretches.select("*", F.posexplode(_longer_seeds("item_words")).alias("offset", "key"))
+    cells = cells.where(F.col("item_words")[F.col("offset")] != _ITEM_BLANK)
+    in_window = F.filter("by_rarity", lambda offset: (offset - F.col("start")).between(0, seeds.window - 1))
+    spare = F.size("by_rarity") - F.col("needed")
+
+    def unless_skipped(word: Column, offset: Column) -> Column:
+        return F.when(F.array_contains("compared", offset), word).otherwise(_ITEM_BLANK)
+
+    return (
+        skew_join(cells, cells.groupBy("key").count(), ["key"])
+        .groupBy(stretches.columns)
+        .agg(F.sort_array(F.collect_set(F.struct("count", "offset")))["offset"].alias("by_rarity"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(seeds.margin))))
+        .withColumn("by_rarity", in_window)
+        .where(spare >= 0)
+        .withColumn("skipped", F.explode(F.sequence(F.lit(0), spare)))
+        .withColumn("compared", F.slice("by_rarity", F.col("skipped") + 1, seeds.window))
+        .withColumn("key", _longer_seeds("item_words")[F.col("compared")[0]])
+        .select("item_id", "seed", "key", F.transform("item_words", unless_skipped).alias("item_words"), "needed")
     )
 
 
@@ -120,11 +178,21 @@ def _best_window(seeds: SpacedSeeds) -> Column:
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """Add, or replace, ``contaminated``, ``n_items`` and the most ``matched_words``. A null id is never flagged."""
-    found = benchmark_overlaps(docs, benchmark, seeds).groupBy("doc_id")
+    """Add, or replace, ``contaminated``, ``n_items`` and the most ``matched_words``. A null id is never flagged.
+
+    Items are counted once for all documents that overlap the same sets of them.
+    """
+    matches, members = _matches(docs, benchmark, seeds)
+    found = matches.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("item_set")).alias("item_sets"), F.max("matched_words").alias("matched_words")
+    )
+    found = materialize(found.withColumn("profile", F.xxhash64("item_sets")))
+    profiles = found.select("profile", F.explode("item_sets").alias("item_set")).distinct()
+    items = skew_join(profiles, members, ["item_set"]).select("profile", "item_id").distinct()
+    counts = items.groupBy("profile").agg(F.count("*").alias("n_items"))
     return with_findings(
         docs,
-        found.agg(F.count("*").alias("n_items"), F.max("matched_words").alias("matched_words")),
+        skew_join(found.drop("item_sets"), counts, ["profile"]),
         lambda row: {
             "contaminated": row.isNotNull(),
             "n_items": F.coalesce(row["n_items"], F.lit(0)),
@@ -135,4 +203,5 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows that :func:`flag_contaminated` would not flag, with their columns unchanged."""
-    return without_ids(docs, benchmark_overlaps(docs, benchmark, seeds).select("doc_id").distinct())
+    matches, _ = _matches(docs, benchmark, seeds)
+    return without_ids(docs, matches.select("doc_id").distinct())

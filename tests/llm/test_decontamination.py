@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 from rollbook.llm.decontamination import SpacedSeeds, benchmark_overlaps, drop_contaminated, flag_contaminated
@@ -23,6 +24,15 @@ def best_window(text: list[str], item: list[str]) -> int:
     )
 
 
+def brute_force(texts: list[str], items: list[list[str]]) -> list[tuple[int, int, int]]:
+    return [
+        (doc_id, item_id, matched)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (matched := best_window(text.split(), item)) >= (width := min(16, len(item))) - SEEDS.tolerance(width)
+    ]
+
+
 def test_the_masks_tolerate_what_they_promise():
     assert [SEEDS.tolerance(length) for length in range(6, 17)] == [-1, 0, 0, 0, 1, 1, 1, 2, 2, 2, 3]
 
@@ -34,12 +44,7 @@ def test_every_overlap_within_the_tolerance_is_found_and_no_other(spark):
     for _ in range(200):
         passage = edited(random, " ".join(random.choice(items)[random.randint(0, 1) :]), random.randint(0, 4))
         texts.append(f"{prose(random, random.choice([0, 1, 12]))} {passage} {prose(random, random.choice([0, 12]))}")
-    expected = [
-        (doc_id, item_id, matched)
-        for doc_id, text in enumerate(texts)
-        for item_id, item in enumerate(items)
-        if (matched := best_window(text.split(), item)) >= (width := min(16, len(item))) - SEEDS.tolerance(width)
-    ]
+    expected = brute_force(texts, items)
     assert 50 < len(expected) < 150
 
     benchmark = frame(spark, ITEMS, [(item_id, " ".join(item)) for item_id, item in enumerate(items)])
@@ -49,6 +54,32 @@ def test_every_overlap_within_the_tolerance_is_found_and_no_other(spark):
     assert_native(found)
 
 
+def test_lengthened_seeds_lose_no_overlap_with_items_that_share_a_phrase(spark):
+    random = Random(3)
+    phrases = [prose(random, length) for length in (7, 11, 15)]
+    around = [(prose(random, random.randint(0, 4)), prose(random, random.randint(0, 6))) for _ in range(24)]
+    items = [f"{before} {phrase} {after}".split() for phrase, (before, after) in zip(phrases * 8, around)]
+    texts = [edited(random, " ".join(random.choice(items)), random.randint(0, 4)) for _ in range(120)]
+    expected = brute_force(texts, items)
+    counts = Counter(doc_id for doc_id, _, _ in expected)
+    assert 30 < len(counts) < 110 and max(counts.values()) > 3
+
+    docs = documents(spark, enumerate(texts))
+    benchmark = frame(spark, ITEMS, [(item_id, " ".join(item)) for item_id, item in enumerate(items)])
+    assert_rows(benchmark_overlaps(docs, benchmark, SpacedSeeds(crowd=0)), expected)
+    flagged = flag_contaminated(docs, benchmark, SpacedSeeds(crowd=3))
+    assert_rows(flagged, [(doc_id, counts[doc_id]) for doc_id in range(len(texts))], "doc_id", "n_items")
+
+
+def test_a_phrase_in_all_items_and_all_texts_is_not_verified_pair_by_pair(spark):
+    random = Random(4)
+    phrase = prose(random, 14).split()
+    benchmark = frame(spark, ITEMS, [(item_id, " ".join([*phrase, prose(random, 8)])) for item_id in range(1000)])
+    texts = [" ".join([*phrase[: 9 if doc_id % 2 else 14], prose(random, 8, ("zu", "zy"))]) for doc_id in range(4000)]
+    flagged = flag_contaminated(documents(spark, enumerate(texts)), benchmark)
+    assert_rows(flagged, [(doc_id, 0 if doc_id % 2 else 1000) for doc_id in range(4000)], "doc_id", "n_items")
+
+
 def test_odd_rows(spark):
     random = Random(2)
     item = prose(random, 20)
