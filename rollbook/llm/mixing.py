@@ -9,7 +9,7 @@ number per domain leaves the executors. Tokens are words between white space.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -17,35 +17,52 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.columns import text_or_empty
 from rollbook.llm.joins import labelled_sample, with_findings
-from rollbook.scratch import materialize
+from rollbook.scratch import Scratch, materialize
 
 _SMOOTHING = 0.1
 _STEPS_PER_PLAN = 8
+_SHARPNESS_GRID = [2 ** (step / 2) for step in range(-12, 9)]
+_NEARLY_LEAST_LOSS = 1e-3
 
 
 @dataclass(frozen=True)
 class DomainModel:
-    """Multinomial naive Bayes over hashed words. ``weights`` holds at most one row of log-likelihoods per bucket."""
+    """Multinomial naive Bayes over hashed words. ``weights`` holds at most one row of log-likelihoods per bucket.
+
+    Naive Bayes is far too sure of itself, so the evidence of ``n`` tokens is scaled by ``sharpness / sqrt(n)``.
+    """
 
     domains: Sequence[str]
     log_priors: Sequence[float]
     weights: DataFrame
     buckets: int
+    sharpness: float = 1.0
 
 
-def _tokens(docs: DataFrame, key: str, buckets: int) -> DataFrame:
+def _tokens(docs: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     """One row per word, and some with a null bucket, so that a text without words is not lost."""
-    tokens = docs.select(key, F.explode(F.split(text_or_empty(), r"\s+")).alias("token"))
-    return tokens.select(key, F.when(F.col("token") != "", F.pmod(F.xxhash64("token"), F.lit(buckets))).alias("bucket"))
+    tokens = docs.select(*keys, F.explode(F.split(text_or_empty(), r"\s+")).alias("token"))
+    bucket = F.when(F.col("token") != "", F.pmod(F.xxhash64("token"), F.lit(buckets)))
+    return tokens.select(*keys, bucket.alias("bucket"))
 
 
 def fit_domain_model(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, buckets: int = 2**16) -> DomainModel:
     """Learn the domains from at most ``most_rows`` documents that have a ``(doc_id, label)`` row.
 
     Null labels and texts without words teach nothing. If nothing else remains, there is one domain, named ``""``.
+    Expected totals are only as true as the posteriors, so these are calibrated on every fourth text of the sample,
+    with a model that has not seen it.
     """
     sample = labelled_sample(docs, labels.withColumn("label", F.col("label").cast("string")), most_rows)
-    counts = materialize(_tokens(sample, "label", buckets).dropna().groupBy("bucket", "label").count())
+    with Scratch(docs.sparkSession) as scratch:
+        sample = scratch.materialize(sample.withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(4)) == 0))
+        seen = _tokens(sample, ["label", "held_out"], buckets).dropna()
+        counts = materialize(seen.groupBy(seen.columns).count())
+        sharpness = _calibrated_sharpness(sample.where("held_out"), _naive_bayes(counts.where("NOT held_out"), buckets))
+    return replace(_naive_bayes(counts, buckets), sharpness=sharpness)
+
+
+def _naive_bayes(counts: DataFrame, buckets: int) -> DomainModel:
     tokens = dict(sorted(counts.groupBy("label").sum("count").collect())) or {"": 1}
     everything = sum(tokens.values())
 
@@ -58,30 +75,41 @@ def fit_domain_model(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000
     return DomainModel(list(tokens), [log(count / everything) for count in tokens.values()], weights, buckets)
 
 
+def _calibrated_sharpness(held_out: DataFrame, model: DomainModel) -> float:
+    """The lowest sharpness at which the log loss of some labelled documents is nearly the least; 1 without any."""
+    evidence = _evidence(held_out.where(F.col("label").isin(*model.domains)), ["doc_id", "label"], model)
+    trials = _with_posterior(evidence.withColumn("sharpness", F.explode(F.lit(_SHARPNESS_GRID))), model)
+    truth = F.array_position(F.lit(list(model.domains)), F.col("label")).cast("int")
+    loss = -F.log(F.greatest(F.element_at("posterior", truth), F.lit(1e-6)))
+    losses = dict(trials.groupBy("sharpness").agg(F.avg(loss)).collect())
+    enough = min(losses.values(), default=0.0) + _NEARLY_LEAST_LOSS
+    return min((sharpness for sharpness, mean in losses.items() if mean <= enough), default=1.0)
+
+
 def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """``(doc_id, n_tokens, posterior)`` for each document with an id. Rows that share an id are one document.
+    """``(doc_id, n_tokens, posterior)`` for each document with an id. Rows that share an id are one document."""
+    evidence = _evidence(docs.where("doc_id IS NOT NULL"), ["doc_id"], model)
+    posteriors = _with_posterior(evidence.withColumn("sharpness", F.lit(model.sharpness)), model)
+    return posteriors.select("doc_id", "n_tokens", "posterior")
 
-    Naive Bayes is far too sure of itself, so the evidence of ``n`` tokens is scaled to that of ``sqrt(n)``.
-    """
-    domains = range(len(model.domains))
-    evidence = (
-        _tokens(docs.where("doc_id IS NOT NULL"), "doc_id", model.buckets)
+
+def _evidence(docs: DataFrame, keys: Sequence[str], model: DomainModel) -> DataFrame:
+    sums = (F.sum(F.coalesce(F.col("log_likelihoods")[k], F.lit(0.0))) for k in range(len(model.domains)))
+    return (
+        _tokens(docs, keys, model.buckets)
         .join(F.broadcast(model.weights), "bucket", "left")
-        .groupBy("doc_id")
-        .agg(
-            F.count("bucket").alias("n_tokens"),
-            F.array(*(F.sum(F.coalesce(F.col("log_likelihoods")[k], F.lit(0.0))) for k in domains)).alias("evidence"),
-        )
+        .groupBy(*keys)
+        .agg(F.count("bucket").alias("n_tokens"), F.array(*sums).alias("evidence"))
     )
-    doubt = F.sqrt(F.greatest("n_tokens", F.lit(1)))
-    logits = F.array(*(model.log_priors[k] + F.col("evidence")[k] / doubt for k in domains))
-    odds = F.array(*(F.exp(F.col("logits")[k] - F.array_max("logits")) for k in domains))
-    posterior = F.array(*(F.col("odds")[k] / F.col("all_odds") for k in domains))
+
+
+def _with_posterior(evidence: DataFrame, model: DomainModel) -> DataFrame:
+    domains, scale = range(len(model.domains)), F.col("sharpness") / F.sqrt(F.greatest("n_tokens", F.lit(1)))
     return (
-        evidence.withColumn("logits", logits)
-        .withColumn("odds", odds)
+        evidence.withColumn("logits", F.array(*(model.log_priors[k] + F.col("evidence")[k] * scale for k in domains)))
+        .withColumn("odds", F.array(*(F.exp(F.col("logits")[k] - F.array_max("logits")) for k in domains)))
         .withColumn("all_odds", sum(F.col("odds")[k] for k in domains))
-        .select("doc_id", "n_tokens", posterior.alias("posterior"))
+        .withColumn("posterior", F.array(*(F.col("odds")[k] / F.col("all_odds") for k in domains)))
     )
 
 

@@ -38,6 +38,17 @@ def test_the_drawn_tokens_meet_the_targets_despite_a_dominant_domain(spark):
     assert_native(domain_posteriors(docs, model))
 
 
+def test_the_true_mix_meets_the_targets_even_if_the_domains_share_their_words(spark):
+    random, targets = Random(3), {"north": 0.4, "south": 0.6}
+    accents = {"north": ("ka", "ka", "ka", "lu", "lu"), "south": ("ka", "ka", "lu", "lu", "lu")}
+    truths = random.choices(list(accents), [3, 1], k=4000)
+    rows = [(i, prose(random, 16, accents[truth]), truth) for i, truth in enumerate(truths)]
+    docs = frame(spark, "doc_id bigint, text string, label string", rows)
+    plan = mixing_plan(docs, fit_domain_model(docs, docs, most_rows=2000), targets)
+    drawn = dict(rows_of(docs.join(plan, "doc_id").groupBy("label").agg(F.sum("rate") / len(rows))))
+    assert drawn == pytest.approx(targets, abs=0.03)
+
+
 def test_rates_allow_for_soft_membership_and_are_never_negative(spark):
     random = Random(2)
     rows = [(i, random.randint(1, 50), [share := random.uniform(0.2, 1), 1 - share]) for i in range(300)]
