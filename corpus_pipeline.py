@@ -4,6 +4,8 @@ Each stage takes a session, the documents that its predecessor kept and the data
 the benchmark. All but the last return the columns that they were given.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+
+The output folder gets one table per stage, the last of which is the corpus. Repeat the command to resume a stopped run.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.folders import Folder
 from rollbook.llm import recipe
 from rollbook.llm.decontamination import drop_contaminated
 from rollbook.llm.line_dedup import drop_repeated_lines
@@ -66,9 +69,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but keep each stage's result as ``output_dir/STAGE`` and return them all by name.
+
+    A result appears only once it is complete, and a stage whose result is there is not run again.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        folder = Folder(spark, output_dir) / name
+        if not folder.exists():
+            with folder.publishing() as staged:
+                stage(spark, docs, sf_dir).write.parquet(staged.path)
+        docs = results[name] = spark.read.parquet(folder.path)
+    return results
+
+
 if __name__ == "__main__":
     parser = ArgumentParser(description="Build a training corpus from the documents of a data folder.")
     parser.add_argument("data_folder")
-    parser.add_argument("output_folder", help="must not exist yet")
+    parser.add_argument("output_folder", help="new, or that of a stopped run over the same data")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_folder).write.parquet(arguments.output_folder)
+    tables = run_resumably(build_session("corpus-pipeline"), arguments.data_folder, arguments.output_folder)
+    for stage_name, table in tables.items():
+        print(f"{stage_name}: {table.count()} rows")
