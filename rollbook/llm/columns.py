@@ -57,9 +57,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def spare_name(rows: DataFrame) -> str:
-    """A name for a working column that clashes with none of the caller's."""
+    """A name for a working column that clashes with none of the caller's, whatever is appended to it."""
     taken, name = {column.lower() for column in rows.columns}, "_work"
-    while name in taken:
+    while any(column.startswith(name) for column in taken):
         name += "_"
     return name
 

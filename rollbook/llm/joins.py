@@ -9,20 +9,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.columns import spare_name
+from rollbook.scratch import materialize
 
+_FILTER_WORDS = 2**20
 
-def probably_among(rows: DataFrame, keys: DataFrame, key: str, filter_words: int = 2**20) -> DataFrame:
+
+def probably_among(rows: DataFrame, keys: DataFrame, key: str, filter_words: int = _FILTER_WORDS) -> DataFrame:
     """The rows whose ``key`` occurs in ``keys``, and some others, found without a shuffle. An exact join must follow.
 
     What is broadcast is a Bloom filter of at most ``filter_words`` 64-bit words, however many keys there are. At
     four keys a word it lets one stranger in a hundred pass, and a full filter lets all of them pass.
     """
-    word = F.pmod(F.xxhash64(key), F.lit(filter_words))
+    return _sifted(rows, keys, key, filter_words, "left_semi")
+
+
+def _sifted(rows: DataFrame, keys: DataFrame, key: str, filter_words: int, how: str) -> DataFrame:
+    name, word = spare_name(rows), F.pmod(F.xxhash64(key), F.lit(filter_words))
     probes = (F.expr(f"shiftleft(1L, CAST(shiftright(xxhash64({key}), {at}) & 63 AS int))") for at in (40, 46, 52))
     bits = reduce(lambda some, more: some.bitwiseOR(more), probes)
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    bloom = keys.groupBy(word).agg(F.bit_or(bits)).toDF(f"{name}_word", f"{name}_bits")
+    passes = (word == F.col(f"{name}_word")) & (bits.bitwiseAND(F.bitwise_not(f"{name}_bits")) == 0)
+    return rows.join(F.broadcast(bloom), passes, how)
 
 
 def with_findings(
@@ -45,8 +52,14 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The other documents, those with a null id included."""
-    return _by_id(docs, ids, "left_anti")
+    """The other documents, those with a null id included.
+
+    This suits ids that are rare among the documents: only the texts that pass a Bloom filter of them are shuffled,
+    and a second scan yields the rest where they lie.
+    """
+    ids = materialize(ids.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)))
+    suspects, cleared = (_sifted(docs, ids, "doc_id", _FILTER_WORDS, how) for how in ("left_semi", "left_anti"))
+    return cleared.union(_by_id(suspects, ids, "left_anti"))
 
 
 def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
