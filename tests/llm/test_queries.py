@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -60,3 +61,18 @@ def test_the_pipeline_takes_an_empty_corpus(spark, sample_dir, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         read_table(spark, sample_dir, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_pipeline_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data, output = str(tmp_path), str(tmp_path / "corpus")
+    spark.range(6).toDF("doc_id").write.parquet(f"{data}/documents.parquet")
+
+    def keeping(condition):
+        return lambda spark, docs, data_dir: docs.where(condition)
+
+    broken = keeping("assert_true(doc_id != 5) IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping("doc_id > 1")), ("second", broken)])
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run_resumably(spark, data, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", broken), ("second", keeping("doc_id < 4"))])
+    assert_rows(corpus_pipeline.run_resumably(spark, data, output)["second"], [(2,), (3,)])
