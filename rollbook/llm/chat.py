@@ -8,9 +8,9 @@ conflict stays as it is.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -29,7 +29,14 @@ OTHER_FRAME = ("[ROLE]", "[TEXT]", "[/ROLE]")
 _CHARS_PER_BATCH = 2**22
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _PARTS = pa.schema(
-    {"conv_id": pa.int64(), "stretch": pa.int64(), "part": pa.int32(), "text": pa.string(), "loss_spans": _SPANS}
+    {
+        "conv_id": pa.int64(),
+        "stretch": pa.int64(),
+        "part": pa.int32(),
+        "text": pa.string(),
+        "loss_spans": _SPANS,
+        "whole": pa.bool_(),
+    }
 )
 _DIGESTS = pa.schema(
     {
@@ -129,10 +136,11 @@ def format_conversations(
     turns_per_stretch: int = 256,
     chars_per_part: int = 2**20,
 ) -> DataFrame:
-    """Render ``(conv_id, turn, role, text)`` rows as ``(conv_id, stretch, part, text, loss_spans)``.
+    """Render ``(conv_id, turn, role, text)`` rows as ``(conv_id, stretch, part, text, loss_spans, whole)``.
 
-    An ordinary conversation gives one row. A huge one is spread over tasks in stretches of turn numbers, and a stretch
-    is cut between turns into parts of about ``chars_per_part``; in that order, the texts add up to the whole.
+    An ordinary conversation lies in stretch 0 and gives one row, which is marked ``whole``. A huge one is spread over
+    tasks in stretches of turn numbers, and a stretch is cut between turns into parts of about ``chars_per_part``; in
+    that order, the texts add up to the conversation.
 
     Every row is a turn, repeated ones too. Turns are ordered by number, with nulls last, then by role and text. A null
     role or text is an empty one, the rows without ``conv_id`` are one conversation, and other columns are ignored.
@@ -140,9 +148,13 @@ def format_conversations(
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for (conv_id, stretch), rows in groupby(_rows(batches), itemgetter("conv_id", "stretch")):
-            for number, part in enumerate(_in_parts(rows, chars_per_part)):
+            first = next(rows)
+            continued = first["role"] is None
+            parts = _in_parts(rows if continued else chain([first], rows), chars_per_part)
+            for number, (part, following) in enumerate(pairwise(chain(parts, [None]))):
                 text, spans = template.render([Turn(row["role"], row["text"]) for row in part])
-                yield dict(zip(_PARTS.names, (conv_id, stretch, number, text, spans)))
+                whole = stretch == 0 and number == 0 and not continued and following is None
+                yield dict(zip(_PARTS.names, (conv_id, stretch, number, text, spans, whole)))
 
     rows = turns.select(
         F.col("conv_id").cast("long"),
@@ -150,34 +162,50 @@ def format_conversations(
         "turn",
         *(F.make_valid_utf8(text_or_empty(name)).alias(name) for name in Turn._fields),
     )
+    # A row without a role sorts to the front of stretch 0, and tells it that its conversation has other stretches.
+    continued_ids = rows.where("stretch IS DISTINCT FROM 0").select("conv_id").distinct()
+    rows = rows.unionByName(continued_ids.selectExpr("*", "0L AS stretch", "0 AS turn"), allowMissingColumns=True)
     order = ("conv_id", F.asc_nulls_last("turn"), *Turn._fields)
     ordered = rows.repartition("conv_id", "stretch").sortWithinPartitions(*order)
-    return ordered.mapInArrow(lambda batches: _batches(render(batches), _PARTS), from_arrow_schema(_PARTS))
+    return _mapped(ordered, render, _PARTS)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of what its rendering holds, to audit it against the source.
 
     ``turns_sha256`` covers each role and text, both followed by a line feed. ``loss_sha256`` covers the unescaped text
-    under the loss mask. A digest is sequential, so a conversation's parts stream through one task, one at a time.
+    under the loss mask. A ``whole`` conversation is digested where it lies, so its text is not shuffled. A digest is
+    sequential, so the parts of any other stream through one task, one at a time.
     """
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for conv_id, parts in groupby(_rows(batches), itemgetter("conv_id")):
-            said, trained, n_turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
-            for part in parts:
-                if (turns := template.parse(text := part["text"])) is None:
-                    raise ValueError(f"conversation {conv_id} was not rendered with this template")
-                loss = "".join(template.unescape(text[span["start"] : span["end"]]) for span in part["loss_spans"])
-                said.update("".join(f"{turn.role}\n{turn.text}\n" for turn in turns).encode())
-                trained.update(loss.encode())
-                n_turns, loss_chars, chars = n_turns + len(turns), loss_chars + len(loss), chars + len(text)
-            figures = (conv_id, n_turns, said.hexdigest(), loss_chars, trained.hexdigest(), chars)
-            yield dict(zip(_DIGESTS.names, figures))
-
-    parts = formatted.select(_PARTS.names).repartition("conv_id")
-    ordered = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("stretch"), "part")
-    return ordered.mapInArrow(lambda batches: _batches(digest(batches), _DIGESTS), from_arrow_schema(_DIGESTS))
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return (_digest(row["conv_id"], [row], template) if row["whole"] else row for row in _rows(batches))
+
+    def digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for (conv_id, n_turns), rows in groupby(_rows(batches), itemgetter("conv_id", "n_turns")):
+            yield from [_digest(conv_id, rows, template)] if n_turns is None else rows
+
+    mixed = _mapped(formatted.select(_PARTS.names), digest_whole, pa.unify_schemas([_PARTS, _DIGESTS]))
+    ordered = mixed.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("stretch"), "part")
+    return _mapped(ordered, digest_rest, _DIGESTS)
+
+
+def _digest(conv_id: int | None, parts: Iterable[dict], template: ChatTemplate) -> dict:
+    said, trained, n_turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
+    for part in parts:
+        if (turns := template.parse(text := part["text"])) is None:
+            raise ValueError(f"conversation {conv_id} was not rendered with this template")
+        loss = "".join(template.unescape(text[span["start"] : span["end"]]) for span in part["loss_spans"])
+        said.update("".join(f"{turn.role}\n{turn.text}\n" for turn in turns).encode())
+        trained.update(loss.encode())
+        n_turns, loss_chars, chars = n_turns + len(turns), loss_chars + len(loss), chars + len(text)
+    return dict(zip(_DIGESTS.names, (conv_id, n_turns, said.hexdigest(), loss_chars, trained.hexdigest(), chars)))
+
+
+def _mapped(
+    rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    return rows.mapInArrow(lambda batches: _batches(step(batches), schema), from_arrow_schema(schema))
 
 
 def _rows(batches: Iterator[pa.RecordBatch], rows_per_step: int = 256) -> Iterator[dict]:

@@ -83,3 +83,13 @@ def test_a_huge_conversation_is_cut_into_parts_that_add_up(spark):
     whole, _ = ChatTemplate().render(turns)
     assert len(parts) > 12 and "".join(parts) == whole
     assert_rows(read_back(formatted), [(*digests(7, *turns), len(whole))])
+
+
+def test_only_a_row_with_all_of_its_conversation_is_whole(spark):
+    numbers = {1: [0, 9], 2: [0, 10], 3: [-1, 0], 4: [3, None], 5: [10, 20], 6: list(range(8)), None: [0, 30]}
+    said = {conv_id: [("assistant", f"turn {turn}") for turn in turns] for conv_id, turns in numbers.items()}
+    rows = [(conv_id, turn, *words) for conv_id in said for turn, words in zip(numbers[conv_id], said[conv_id])]
+    formatted = format_conversations(frame(spark, COLUMNS, rows), turns_per_stretch=10, chars_per_part=60)
+    assert_rows(formatted.where("whole"), [(1,)], "conv_id")
+    expected = [digests(conv_id, *turns) for conv_id, turns in said.items()]
+    assert_rows(read_back(formatted).drop("formatted_chars"), expected)
