@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +22,13 @@ from rollbook.llm.boosting import Split, Tree, fit_boosted_trees, probability_co
 from rollbook.llm.columns import bind, spare_name, text_or_empty, with_derived, words
 from rollbook.llm.joins import labelled_sample
 
+# Most characters of prose. No share counts them, so one cheap pass removes them ahead of the Unicode classes.
+_USUAL_CHARACTERS = f"[{ascii_lowercase} .,]+"
+
 
 class _Text(NamedTuple):
-    whole: Column
+    length: Column
+    unusual: Column
     words: Column
     lines: Column
 
@@ -33,7 +38,7 @@ def _per(count: Column, total: Column) -> Column:
 
 
 def _share_of_characters(text: _Text, characters: str) -> Column:
-    return _per(F.length(text.whole) - F.length(F.regexp_replace(text.whole, characters, "")), F.length(text.whole))
+    return _per(F.length(text.unusual) - F.length(F.regexp_replace(text.unusual, characters, "")), text.length)
 
 
 def _share_repeated(items: Column) -> Column:
@@ -46,7 +51,7 @@ def _share_echoed(items: Column) -> Column:
 
 STATISTICS = {
     "words": lambda text: F.size(text.words),
-    "characters_per_word": lambda text: _per(F.length(text.whole), F.size(text.words)),
+    "characters_per_word": lambda text: _per(text.length, F.size(text.words)),
     "words_per_line": lambda text: _per(F.size(text.words), F.size(text.lines)),
     "repeated_lines": lambda text: _share_repeated(text.lines),
     "repeated_words": lambda text: _share_repeated(text.words),
@@ -59,7 +64,8 @@ STATISTICS = {
 
 def statistics(text: Column) -> Column:
     """The values of :data:`STATISTICS` for a whole text, as an array."""
-    parts = F.struct(text.alias("whole"), words(text).alias("words"), words(text, "\n").alias("lines"))
+    views = _Text(F.length(text), F.regexp_replace(text, _USUAL_CHARACTERS, ""), words(text), words(text, "\n"))
+    parts = F.struct(*(view.alias(name) for name, view in views._asdict().items()))
 
     def measure(bound: Column) -> Column:
         split = _Text(*(bound[part] for part in _Text._fields))
