@@ -5,8 +5,9 @@ from __future__ import annotations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from rollbook.llm.quality import fit_rule_ensemble, keep_good, score_quality
+from rollbook.llm.quality import STATISTICS, fit_rule_ensemble, keep_good, score_quality, statistics
 from rollbook.llm.queries import quality_scores
 from rollbook.llm.recipe import held_out, quality_model
 from rollbook.llm.tables import read_table
@@ -67,3 +68,10 @@ def test_odd_rows(spark, model):
     assert by_id[1] == by_id[2] and by_id[None] == by_id[3] and by_id[4] < 0.5
     assert_clashes_survive(scored)
     assert keep_good(documents(spark, []), fit_rule_ensemble(documents(spark, []), frame(spark, LABELS, []))).isEmpty()
+
+
+def test_shares_of_characters_are_taken_of_the_whole_text(spark):
+    text = "Élan, ab. Z9\t😀# é"
+    [values] = spark.range(1).select(statistics(F.lit(text))).first()
+    measured = dict(zip(STATISTICS, values))
+    assert [measured[name] * len(text) for name in ("capitals", "digits", "symbols")] == pytest.approx([2, 1, 2])
