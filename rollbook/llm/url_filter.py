@@ -3,6 +3,10 @@
 Trust flows from trusted hosts along links (Gyongyi, Garcia-Molina and Pedersen, "Combating web spam with TrustRank",
 2004). Distrust flows from blocked hosts against links, to those who point at them. Both are personalised PageRank,
 computed together by one join and one aggregation per step.
+
+Distrust is split among all who link to a host, so the members of a large link farm get next to none. Exposure flows the
+same way, but is divided by the number of the linker's own links. It is the rank that the blocked hosts have in the
+linker's own personalised PageRank, which does not depend on who else links to them.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST, _PATH = r"://([^/?#]*)", r"://[^/?#]*+([^?#]*)"
 _LINKED_HOST = r"""<[aA]\s(?:[^<>]*?\s)?(?i:href)\s*+=\s*+["']?\s*+(?i:https?:)?//([^/?#"'\s<>]+)"""
+_EXPOSURE = "exposure"
 _STEPS_PER_PLAN = 5
 
 
@@ -36,7 +41,11 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class Propagation:
-    """Every seed has a mass of 1 to pass on, so ``least_distrust`` means the same in a graph of any size."""
+    """Every seed has a mass of 1 to pass on.
+
+    By default, exposure reaches ``least_distrust`` once two in five of a host's links lead straight to blocked seeds,
+    in a graph of any size. Fewer will do if its other links lead there in further steps.
+    """
 
     damping: float = 0.85
     steps: int = 20
@@ -106,17 +115,21 @@ def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation
     """``(host, trust, distrust, verdict)`` for each ``(host, seed)`` and each host that it reaches over the links.
 
     A seed keeps its verdict, and one that is listed with both is blocked. Any other host is blocked if its distrust
-    reaches ``least_distrust`` and exceeds its trust. Repeated ``(source, target)`` links count once; those of a host
-    to itself, and those with a null or empty end, are ignored.
+    or its exposure reaches ``least_distrust`` and exceeds its trust. Repeated ``(source, target)`` links count once;
+    those of a host to itself, and those with a null or empty end, are ignored.
     """
     links = links.where("source != target AND source != '' AND target != ''").select("source", "target").distinct()
-    flows = materialize(
-        links.selectExpr(f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source) AS (seed, host, onward)")
-    )
-    flows = materialize(skew_join(flows, flows.groupBy("seed", "host").count(), ["seed", "host"]))
+    ways = f"""stack(3,
+        '{ALLOW}', source, target, source,
+        '{BLOCK}', target, source, target,
+        '{_EXPOSURE}', target, source, source
+    ) AS (seed, host, onward, divider)"""
+    flows, shared = materialize(links.selectExpr(ways)), ["seed", "divider"]
+    flows = materialize(skew_join(flows, flows.groupBy(shared).count(), shared).drop("divider"))
     seeds = materialize(seeds.select("seed", "host").dropna().distinct())
 
-    ranks = restart = seeds.withColumn("rank", F.lit(1 - propagation.damping))
+    exposed = seeds.where(F.col("seed") == BLOCK).withColumn("seed", F.lit(_EXPOSURE))
+    ranks = restart = seeds.union(exposed).withColumn("rank", F.lit(1 - propagation.damping))
     for step in range(1, propagation.steps + 1):
         passed = skew_join(flows, ranks, ["seed", "host"]).select(
             "seed", "onward", propagation.damping * F.col("rank") / F.col("count")
@@ -128,8 +141,10 @@ def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation
     scores = ranks.groupBy("host").agg(
         F.expr(f"sum(IF(seed = '{ALLOW}', rank, 0)) AS trust"),
         F.expr(f"sum(IF(seed = '{BLOCK}', rank, 0)) AS distrust"),
+        F.expr(f"sum(IF(seed = '{_EXPOSURE}', rank, 0)) AS exposure"),
     )
-    suspect = (F.col("distrust") >= propagation.least_distrust) & (F.col("distrust") > F.col("trust"))
+    suspicion = F.greatest("distrust", "exposure")
+    suspect = (suspicion >= propagation.least_distrust) & (suspicion > F.col("trust"))
     verdict = F.coalesce("seed", F.when(suspect, BLOCK).otherwise(ALLOW))
     listed = seeds.groupBy("host").agg(F.max("seed").alias("seed"))
     return scores.join(listed, "host", "left").select("host", "trust", "distrust", verdict.alias("verdict"))

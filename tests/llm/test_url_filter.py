@@ -76,6 +76,24 @@ def test_hosts_without_a_rule_are_judged_by_their_company(spark):
     assert_native(judged)
 
 
+def test_a_link_farm_is_blocked_whatever_its_size(spark):
+    blocked, allowed, rules = [], [], []
+    for size in (2, 3, 1000):
+        casino, farm = f"casino-{size}.test", [f"farm{number}-of-{size}.test" for number in range(size)]
+        blocked += [page(casino), *(page(host, casino) for host in farm), page(f"feeder-{size}.test", farm[0])]
+    others = [f"other{number}.test" for number in range(9)]
+    allowed.append(page("portal.test", casino, *others))
+    allowed.append(page("forum.test", casino))
+    # The forum has all the trust of a seed and is spared. A tenth of it does not save a member of the farm.
+    for trusted, linked in {"library.test": ["forum.test"], "index.test": [farm[1], *others]}.items():
+        allowed.append(page(trusted, *linked))
+        rules.append(UrlRule("allow", trusted))
+
+    judged = judge_urls(frame(spark, PAGES, blocked + allowed), rules, ["casino"], BRIEF)
+    expected = [(url, "block") for url, _ in blocked] + [(url, "allow") for url, _ in allowed]
+    assert_rows(judged, expected, "url", "verdict")
+
+
 def test_odd_rows(spark):
     long = "<a " * 200_000 + page("", "spam.test")[1]
     rows = [(None, None), ("", long), *[page("spam.test")] * 2, ("http://a.test/", long), page("x." * 100_000 + "test")]
