@@ -31,9 +31,11 @@ NOVEL = "novel"
 KINDS = (*PATTERNS, NOVEL)
 
 # Words and token prefixes that make what follows them sensitive.
+_CUES = "passw|passphrase|secret|token|apikey|bearer|credential|private|signature|cookie|session|webhook"
+_LEADING_CUES = "pwd|key|auth"
+_SENSITIVE_WORDS = rf"{_CUES}|(?:(?<![a-z])|(?=(?-i:[A-Z][a-z])))(?!authors?\b)(?:{_LEADING_CUES})"
 SENSITIVE = (
-    r"(?ai)passw|passphrase|secret|token|apikey|bearer|credential|private|signature|cookie|session|webhook"
-    r"|(?:(?<![a-z])|(?=(?-i:[A-Z][a-z])))(?:pwd|key|auth(?!ors?\b))"
+    rf"(?ai){_SENSITIVE_WORDS}"
     r"|://[^/\s:@]+:(?=[^/\s@]+@)|\b(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[-_]|AIza|eyJ)"
 )
 # Parts of names that are common in code and configuration, whatever the corpus.
@@ -47,6 +49,17 @@ CODE_WORDS = """
 
 _CANDIDATE = r"[A-Za-z0-9+/_-]{{{least},}}+(?:(?:\.|\r?\n)[A-Za-z0-9+/_-]{{{least},}}+)*+={{0,2}}"
 _PLAIN_WORDS = r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[/_.\r\n-])++"
+# A sensitive name, and what separates it from its value.
+_LEAD = re.compile(
+    rf"""(?ai)(?:{_SENSITIVE_WORDS})[\w-]*+(?P<gap>["']?\]?(?:\s*+(?:=>|:?=++|[:(,>])|\s++is\b:?)?\s*+)"""
+)
+_QUOTED = re.compile(r"""[bru]?(["'`])(?P<value>(?:\\.|(?!\1).)*+|(?:(?!\1).)*+)\1""")
+# A value without quotes ends at white space, a closing tag or the next setting of a query or connection string.
+_BARE = re.compile(r"(?:(?!</\w++>|[&;,][A-Za-z_]{3,}+=)\S)*+")
+_CLOSING = ".,;:)]}>\"'`"
+_URL_PASSWORD = re.compile(r"://[^/\s:@]*+:(?P<value>[^/\s]+)@")
+_WORD = re.compile(r"[^\W\d_][^\W\d_A-Z]{2,}+|[A-Z]{3,}+|(?<!\S)[^\W\d_]++(?=[\s.'])")
+_FIGURE_OR_URL = re.compile(r"[($]?\d++(?:[-+.,:/T ]\d++)++[Z%]?|[a-z][a-z0-9+]*+://\S*+")
 _IDENTIFIER_PART = r"(?<![a-z0-9])[A-Za-z][a-z]{3,13}+(?![a-z0-9])"
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, sure: boolean>>"
 
@@ -60,8 +73,9 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Novelty:
-    """A candidate has ``least_chars`` and follows a sensitive word within ``cue_chars``.
+    """A candidate is a run of ``least_chars`` that follows a sensitive word within ``cue_chars``, or a whole value.
 
+    A value has ``least_value_chars`` of any kind, and directly follows a sensitive name or is the password of a URL.
     One that is spelled like words, without a digit, is taken for prose or a name unless it is one run in quotes.
     """
 
@@ -69,6 +83,7 @@ class Novelty:
     cue_chars: int = 48
     context_chars: int = 256
     least_bytes_per_char: float = 0.65
+    least_value_chars: int = 8
 
 
 def common_identifiers(docs: DataFrame, most_words: int = 4096) -> list[str]:
@@ -78,6 +93,32 @@ def common_identifiers(docs: DataFrame, most_words: int = 4096) -> list[str]:
     return [word for word, _ in counts.orderBy(F.desc("count"), "word").take(most_words)]
 
 
+def _values(text: str) -> Iterator[tuple[int, int, bool]]:
+    """The start and end of each value, and whether it is enclosed on both sides."""
+    for match in _URL_PASSWORD.finditer(text):
+        yield *match.span("value"), True
+    lowered, limit = text.lower(), len(text)
+    # Most texts have no sensitive word, which a plain search shows many times faster than the pattern.
+    if not any(cue in lowered for cue in f"{_CUES}|{_LEADING_CUES}".split("|")):
+        return
+    for lead in reversed([lead for lead in _LEAD.finditer(text) if lead["gap"]]):
+        if quoted := _QUOTED.match(text, lead.end()):
+            yield *quoted.span("value"), True
+        else:
+            bare = _BARE.match(text, lead.end(), limit)[0]
+            yield lead.end(), lead.end() + len(bare.rstrip(_CLOSING)), False
+        # A name with its value attached ends the bare value before it, so a long chain of them is read only once.
+        if not any(map(str.isspace, lead["gap"])):
+            limit = lead.start()
+
+
+def _is_plain(value: str) -> bool:
+    """Whether a value is a date, an amount or a URL, or has no digit and nearly all of its letters in words."""
+    letters, in_words = sum(map(str.isalpha, value)), sum(map(len, _WORD.findall(value)))
+    worded = in_words >= max(0.8 * letters, len(value) / 2) and not any(map(str.isdigit, value))
+    return worded or bool(_FIGURE_OR_URL.fullmatch(value))
+
+
 class SecretScanner:
     """Scans one text at a time. It holds a primed compressor, so each task makes its own."""
 
@@ -99,11 +140,21 @@ class SecretScanner:
             if len(match[match.re.groups]) >= least_chars
         )
         starts, covered_to = [span[0] for span in known], [0, *accumulate((span[2] for span in known), max)]
-        novel = [
-            (match.start(), KINDS.index(NOVEL), match.end())
-            for match in self._candidate.finditer(text)
-            if covered_to[bisect_right(starts, match.start())] < match.end() and self._is_secret(text, *match.span())
+
+        def uncovered(start: int, end: int) -> bool:
+            return covered_to[bisect_right(starts, start)] < end
+
+        runs = (match.span() for match in self._candidate.finditer(text))
+        secrets = [run for run in runs if uncovered(*run) and self._is_secret(text, *run)]
+        secrets += [
+            (start, end)
+            for start, end, enclosed in _values(text)
+            if uncovered(start, end) and self._is_secret_value(text, start, end, enclosed)
         ]
+        novel = []
+        for start, end in sorted(secrets, key=lambda span: (span[0], -span[1])):
+            if not novel or novel[-1][2] < end:
+                novel.append((start, KINDS.index(NOVEL), end))
         return [Span(KINDS[kind], start, end, KINDS[kind] != NOVEL) for start, kind, end in sorted(known + novel)]
 
     def marginal_bytes(self, text: str, start: int, end: int) -> int:
@@ -120,15 +171,26 @@ class SecretScanner:
         return bool(
             self._sensitive.search(text, max(0, start - self.novelty.cue_chars), end + 1)
             and (quoted_run or not re.fullmatch(_PLAIN_WORDS, text[start:end]))
-            and self.marginal_bytes(text, start, end) >= self.novelty.least_bytes_per_char * (end - start)
+            and self._is_novel(text, start, end)
+        )
+
+    def _is_secret_value(self, text: str, start: int, end: int, enclosed: bool) -> bool:
+        value = text[start:end]
+        return (
+            len(value) >= self.novelty.least_value_chars
+            and (enclosed and value.isascii() and value.isalpha() or not _is_plain(value))
+            and self._is_novel(text, start, end)
         )
 
+    def _is_novel(self, text: str, start: int, end: int) -> bool:
+        return self.marginal_bytes(text, start, end) >= self.novelty.least_bytes_per_char * (end - start)
+
 
 def find_secrets(docs: DataFrame, novelty: Novelty = Novelty(), column: str = "spans") -> DataFrame:
     """Add, or replace, an array of ``(kind, start, end, sure)``, by start and then in the order of ``KINDS``.
 
     Offsets count code points, and the end is exclusive. Every leftmost match of :data:`PATTERNS` is reported as sure.
-    A novel string is added unless one of them covers it. Each row is scanned alone, and a null text has no spans.
+    A novel string is added unless another span covers it. Each row is scanned alone, and a null text has no spans.
     """
     identifiers = common_identifiers(docs)
 

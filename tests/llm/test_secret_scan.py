@@ -52,6 +52,41 @@ def test_random_keys_in_a_sensitive_context_are_novel(place):
         assert [(span.kind, text[span.start : span.end]) for span in scanner.spans(text)] == [("novel", key)] * 2
 
 
+@pytest.mark.parametrize(
+    "place",
+    [
+        *PLACES,
+        'password = "{}"',
+        '{{"pwd":"{}","user":"app"}}',
+        "config['api_key'] = '{}'",
+        "redis://:{}@cache",
+        "Server=db;Pwd={};Database=shop",
+        "session.login(passphrase={})",
+        "my password is {}, keep it safe",
+    ],
+)
+def test_short_or_punctuated_values_are_reported_whole(place):
+    random, scanner = Random(5), SecretScanner()
+    long_parts = f"{made_up_key(random)}!{made_up_key(random)}"
+    for key in ("Xk9mQ2vL7aB3", "k9#Lm2$vQ7!xZp4&Rt8w", "q7#Zp@4x", "k9Lm2x#vQ7!", "zQ#xW!pL%v", long_parts):
+        text = f"{prose(random, 60)} {place.format(key)} {prose(random, 20)}"
+        start, end = text.index(key), text.index(key) + len(key)
+        (span,) = (span for span in scanner.spans(text) if span.end >= end)
+        assert span.end == end and (span.sure or span.start == start)
+
+
+def test_a_quoted_value_may_hold_spaces_and_quotes():
+    key = r"""k9# Lm2'$v\"Q7!"""
+    text = f'passphrase: "{key}" and more'
+    assert [text[span.start : span.end] for span in SecretScanner().spans(text)] == [key]
+
+
+@pytest.mark.parametrize("link", ["key=", "key", "pwd,", 'key="', "://a:"])
+def test_a_long_chain_of_sensitive_names_hides_no_later_value(link):
+    text = f"{link * 50_000}\n. pwd=q7#Zp@4x"
+    assert [text[span.start : span.end] for span in SecretScanner().spans(text)] == ["q7#Zp@4x"]
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -61,6 +96,13 @@ def test_random_keys_in_a_sensitive_context_are_novel(place):
         "the session was held at the Donaudampfschifffahrtsgesellschaft",
         f"the picture is called {made_up_key(Random(3))}",
         "def zorvak_plimth_quenby(): pass\nkey = zorvak_plimth_quenby_2",
+        'password = "${DB_PASSWORD}"',
+        'password = "************"',
+        'signing_key = os.environ["SIGNING_KEY"]',
+        'the secret is "a walk in the park, every day"',
+        "session: 2024-03-17T09:41:05Z",
+        "webhook: https://example.org/v2",
+        "the key Überraschungsmomente!",
     ],
 )
 def test_predictable_or_innocent_strings_are_left_alone(text):
