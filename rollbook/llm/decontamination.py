@@ -2,7 +2,7 @@
 
 A spaced seed (Ma, Tromp and Li, "PatternHunter", 2002) hashes the words under the ones of a mask and ignores those
 under its zeros. Texts and benchmark items are joined on their seeds, and each hit is then verified on the words around
-it. Only hits are shuffled, each with a bounded stretch of its text.
+it. Only hits are shuffled, each with a bounded stretch of its text. An item too short for any mask is its own seed.
 
 A stock phrase such as "which of the following is" would pair every text that has it with every item that has it. So
 items that agree around a seed are verified as one set, and a seed that many different items share is lengthened by
@@ -11,6 +11,7 @@ their rarest words.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -23,6 +24,11 @@ from rollbook.operators.joins import skew_join
 from rollbook.scratch import materialize
 
 _NOT_A_WORD = r"[^\p{L}\p{N}\p{M}]+"
+# A character of a script that is written without spaces. The range spares most texts the slow lookup of scripts.
+_UNSPACED = (
+    r"[[\x{E00}-\x{10FFFF}]&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\x{30FC}\x{FF70}\p{IsBopomofo}\p{IsYi}"
+    r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTai_Tham}\p{IsNew_Tai_Lue}\p{IsJavanese}\p{IsBalinese}]]\p{M}*"
+)
 # What stands for no word in a document and in an item. They differ, so that two blanks are not a match.
 _DOC_BLANK, _ITEM_BLANK = 0, 1
 _FILTER_WORDS = 2**22
@@ -33,7 +39,7 @@ class SpacedSeeds:
     """An overlap is ``window`` consecutive words of an item, or all of a shorter one, with few of them replaced.
 
     How few follows from the masks: as many, up to ``most_replaced``, as always leave a seed intact. So no overlap is
-    ever missed. The default masks allow 3 of 16 words, 2 of 13 to 15, 1 of 10 to 12 and none of 7 to 9.
+    ever missed. The default masks allow 3 of 16 words, 2 of 13 to 15, 1 of 10 to 12 and none of fewer.
     A seed is lengthened if it has more than ``crowd`` different surroundings in the items. That changes no result.
     """
 
@@ -46,17 +52,21 @@ class SpacedSeeds:
         if not max(map(len, self.masks)) <= self.window <= 32:
             raise ValueError("the window must hold every mask, and at most 32 words")
 
+    @property
+    def shortest(self) -> int:
+        return min(map(len, self.masks))
+
     @property
     def margin(self) -> int:
         """How far before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        return self.window - self.shortest
 
     def tolerance(self, length: int) -> int:
-        """How many of ``length`` words may be replaced; -1 if no mask fits them."""
+        """How many of ``length`` words may be replaced; none if no mask fits them."""
         seeds = [
             {start + offset for offset in _ones(mask)} for mask in self.masks for start in range(length - len(mask) + 1)
         ]
-        for replaced in range(self.most_replaced + 1):
+        for replaced in range(1, self.most_replaced + 1):
             if not all(any(map(set(places).isdisjoint, seeds)) for places in combinations(range(length), replaced)):
                 return replaced - 1
         return self.most_replaced
@@ -72,7 +82,8 @@ def benchmark_overlaps(
     """``(doc_id, item_id, matched_words)`` for each document and ``(item_id, text)`` that overlap.
 
     ``matched_words`` is the number of equal words in their best window. Words are runs of letters and digits, in any
-    case. Null texts, and items too short for any mask, overlap with nothing. Rows that share an id count as one.
+    case, and single characters of scripts without spaces. An item too short for any mask must occur whole. Null texts
+    and those without a word overlap with nothing. Rows that share an id count as one.
     ``filter_words`` bounds the broadcast filter of the benchmark's seeds; a benchmark of any size gives the same rows.
     """
     matches, members = _matches(docs, benchmark, seeds, filter_words)
@@ -84,11 +95,13 @@ def _matches(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, filter_words: int = _FILTER_WORDS
 ) -> tuple[DataFrame, DataFrame]:
     """The overlaps as ``(doc_id, item_set, matched_words)``, and the ``(item_set, item_id)`` members of those sets."""
-    entries, pattern = materialize(_item_entries(benchmark, seeds)), ["key", "item_words", "needed"]
+    lengths = benchmark.select(F.least(F.size(_words()), F.lit(seeds.shortest))).distinct().collect()
+    short_lengths = sorted(length for (length,) in lengths if 0 < length < seeds.shortest)
+    entries, pattern = materialize(_item_entries(benchmark, seeds, short_lengths)), ["key", "item_words", "needed"]
     patterns = entries.groupBy(pattern).agg(F.bit_xor(F.xxhash64("item_id")).alias("item_set"))
     members = skew_join(entries, patterns, pattern).select("item_set", "item_id").distinct()
 
-    hits = probably_among(_seeded(docs, "doc_id", seeds, _DOC_BLANK), entries, "seed", filter_words)
+    hits = probably_among(_seeded(docs, "doc_id", seeds, short_lengths, _DOC_BLANK), entries, "seed", filter_words)
     hits = hits.select("doc_id", "seed", _around(seeds).alias("doc_words")).distinct()
     crowded = entries.where("key != seed").selectExpr("seed", "true AS crowded").distinct()
     keys = F.when(F.col("crowded"), _longer_seeds("doc_words")).otherwise(F.array("seed"))
@@ -101,11 +114,12 @@ def _matches(
     return verified.where("matched_words >= needed").drop("needed"), members
 
 
-def _item_entries(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _item_entries(benchmark: DataFrame, seeds: SpacedSeeds, short_lengths: Sequence[int]) -> DataFrame:
     """``(item_id, seed, key, item_words, needed)``: a text with the key overlaps if a window has the words needed."""
     by_length = F.lit([length - seeds.tolerance(length) for length in range(seeds.window + 1)])
     needed = by_length[F.least("n_words", F.lit(seeds.window))].alias("needed")
-    seeded = _seeded(benchmark, "item_id", seeds, _ITEM_BLANK)
+    fitting = f"IF(whole > 0, place = 0 AND n_words = whole, place + {seeds.shortest} <= n_words)"
+    seeded = _seeded(benchmark, "item_id", seeds, short_lengths, _ITEM_BLANK).where(fitting)
     stretches = materialize(seeded.select("item_id", "seed", _around(seeds).alias("item_words"), needed))
     variety = stretches.groupBy("seed").agg(F.count_distinct(F.xxhash64("item_words")).alias("variety"))
     crowded = variety.where(F.col("variety") > seeds.crowd)
@@ -147,27 +161,38 @@ def _lengthened(stretches: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     )
 
 
-def _seeded(texts: DataFrame, key: str, seeds: SpacedSeeds, padding: int) -> DataFrame:
-    """One row per word and mask. The hashed words are padded with a value that the other side does not have."""
+def _words() -> Column:
+    return words(F.regexp_replace(F.lower(text_or_empty()), _UNSPACED, " $0 "), _NOT_A_WORD)
+
+
+def _seeded(texts: DataFrame, key: str, seeds: SpacedSeeds, short_lengths: Sequence[int], padding: int) -> DataFrame:
+    """One row per word and mask. The hashed words are padded with a value that the other side does not have.
+
+    Each of ``short_lengths`` adds a mask without zeros. Its rows have that length in ``whole``, and all others 0.
+    """
+    masks = [*seeds.masks, *("1" * length for length in short_lengths)]
+    shortest = min(map(len, masks))
     pad = F.lit(padding).cast("long")
-    hashed = F.transform(words(F.lower(text_or_empty()), _NOT_A_WORD), lambda word: F.xxhash64(word))
+    hashed = F.transform(_words(), lambda word: F.xxhash64(word))
     padded = F.concat(F.array_repeat(pad, seeds.margin), hashed, F.array_repeat(pad, seeds.window))
     under_masks = [
         F.xxhash64(F.lit(number), *(F.col("words")[F.col("place") + seeds.margin + offset] for offset in _ones(mask)))
-        for number, mask in enumerate(seeds.masks)
+        for number, mask in enumerate(masks)
     ]
     return (
         texts.select(key, F.explode(F.array(padded)).alias("words"))
         .withColumn("n_words", F.size("words") - seeds.margin - seeds.window)
-        .where(F.col("n_words") >= seeds.window - seeds.margin)
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("n_words") - (seeds.window - seeds.margin))))
-        .withColumn("seed", F.explode(F.array(*under_masks)))
+        .where(F.col("n_words") >= shortest)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("n_words") - shortest)))
+        .select("*", F.posexplode(F.array(*under_masks)).alias("mask", "seed"))
+        .withColumn("whole", F.lit([*[0] * len(seeds.masks), *short_lengths])[F.col("mask")])
     )
 
 
 def _around(seeds: SpacedSeeds) -> Column:
-    """The words of all windows that can hold the seed at ``place``."""
-    return F.slice("words", F.col("place") + 1, seeds.margin + seeds.window)
+    """The words of all windows that can hold the seed at ``place``, or only its own if it spans a whole item."""
+    own = F.slice("words", F.col("place") + seeds.margin + 1, F.col("whole"))
+    return F.when(F.col("whole") > 0, own).otherwise(F.slice("words", F.col("place") + 1, seeds.margin + seeds.window))
 
 
 def _best_window(seeds: SpacedSeeds) -> Column:

@@ -34,7 +34,7 @@ def brute_force(texts: list[str], items: list[list[str]]) -> list[tuple[int, int
 
 
 def test_the_masks_tolerate_what_they_promise():
-    assert [SEEDS.tolerance(length) for length in range(6, 17)] == [-1, 0, 0, 0, 1, 1, 1, 2, 2, 2, 3]
+    assert [SEEDS.tolerance(length) for length in range(6, 17)] == [0, 0, 0, 0, 1, 1, 1, 2, 2, 2, 3]
 
 
 def test_every_overlap_within_the_tolerance_is_found_and_no_other(spark):
@@ -80,6 +80,31 @@ def test_a_phrase_in_all_items_and_all_texts_is_not_verified_pair_by_pair(spark)
     assert_rows(flagged, [(doc_id, 0 if doc_id % 2 else 1000) for doc_id in range(4000)], "doc_id", "n_items")
 
 
+def test_items_too_short_for_a_mask_are_found_whole(spark):
+    random = Random(5)
+    items = [prose(random, length).split() for length in range(1, 9)]
+    items += [items[5][:3], items[7][2:6], items[1]]
+    texts = []
+    for item in map(" ".join, items):
+        texts += [item, f"{prose(random, 20)} {item}", f"{item} {prose(random, 20)}", edited(random, item, 1)]
+    expected = brute_force(texts, items)
+    assert {(4 * item_id, item_id, len(item)) for item_id, item in enumerate(items)} < set(expected)
+
+    benchmark = frame(spark, ITEMS, [(item_id, " ".join(item)) for item_id, item in enumerate(items)])
+    for seeds in (SEEDS, SpacedSeeds(crowd=0)):
+        assert_rows(benchmark_overlaps(documents(spark, enumerate(texts)), benchmark, seeds), expected)
+
+
+def test_scripts_without_spaces_are_matched_by_character(spark):
+    # The questions are made up for the test.
+    chinese, japanese, thai = "小明有三个苹果，吃了一个以后还剩下几个苹果？", "ねこは何びき", "แมวมีกี่ตัว"
+    leaks = [f"请问{chinese}请回答", f"请问{chinese.replace('三', '五')}", f"さて{japanese}ですか", f"ถามว่า{thai}ครับ"]
+    clean = ["小明今天没有去学校，他在家里看了一本书。", "いぬは何びき"]
+    benchmark = frame(spark, ITEMS, list(enumerate([chinese, japanese, thai, "？"])))
+    kept = drop_contaminated(documents(spark, enumerate(leaks + clean)), benchmark)
+    assert_rows(kept, [(text,) for text in clean], "text")
+
+
 def test_odd_rows(spark):
     random = Random(2)
     item = prose(random, 20)
