@@ -3,6 +3,8 @@
 The candidates are cut into blocks, and each block is sorted along every dimension. A query reads those lists from the
 end that favours it and scores each row that it meets. The values at the depth reached bound the score of every row not
 met yet, so it stops once that bound cannot beat its kth result. The best of all blocks are then merged.
+
+A vector so long that a score might pass 64 bits is scored apart from the lists, in integers of any size.
 """
 
 from __future__ import annotations
@@ -20,18 +22,26 @@ from rollbook.scratch import materialize
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 _NO_SCORE = -(2**63) + 1
 _SCORES_PER_STEP = 2**21
+# No score of two vectors below this squared length can pass 64 bits.
+_NARROW_BELOW = 9e18
+_OVERFLOW = "the score of query %s and vector %s does not fit 64 bits"
 
 
 def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``(vec_id, vector)`` with ``floor(scale * x)`` for each component of ``embedding``.
 
-    Left out are rows with a null id, vectors that are null or hold a null or non-finite component, and those so
-    large that a score might not fit 64 bits.
+    Left out are rows with a null id, and vectors that are null or hold a null or non-finite component. The whole
+    numbers stay doubles, which hold them exactly even beyond 64 bits.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 9e18))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+
+    def floored(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        whole = F.when(F.abs(scaled) < 2**53, F.floor(scaled).cast("double")).when(F.abs(scaled) < np.inf, scaled)
+        return whole.otherwise(F.raise_error(F.format_string("vector %s is too large to be scaled", "vec_id")))
+
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < np.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & finite)
+    return usable.select(F.col("vec_id").cast("long"), F.transform("embedding", floored).alias("vector"))
 
 
 def top_k_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 5, values_per_block: int = 2**20) -> DataFrame:
@@ -39,7 +49,8 @@ def top_k_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 5, valu
 
     Both inputs are :func:`quantized`. A query never finds its own id, and ties go to the smaller id. A shorter vector
     counts as padded with zeros. Of the vectors that share an id, the greatest counts. A task holds one block of
-    queries and one of candidates, each of about ``values_per_block`` components.
+    queries and one of candidates, each of about ``values_per_block`` components. It is an error if the score of a
+    result does not fit 64 bits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -60,7 +71,7 @@ def top_k_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 5, valu
         return pa.Table.from_batches(_search_block(asking, block, k, width) if len(block) else [], _RESULT)
 
     cell = ("query_block", "candidate_block")
-    padded = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), width - F.size("vector")))
+    padded = F.concat("vector", F.array_repeat(F.lit(0.0), width - F.size("vector")))
     columns = ("vec_id", "vector", *cell)
     asking = queries.select("vec_id", padded, own(query_blocks), every(candidate_blocks)).toDF(*columns)
     asked = candidates.select("vec_id", padded, every(query_blocks), own(candidate_blocks)).toDF(*columns)
@@ -68,19 +79,53 @@ def top_k_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 5, valu
         search, "query_id bigint, vec_id bigint, score bigint"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    too_low = F.raise_error(F.format_string(_OVERFLOW, "query_id", "vec_id"))
+    return best.withColumn("score", F.coalesce("score", too_low))
 
 
 def _search_block(asking: pa.Table, block: pa.Table, k: int, width: int) -> Iterator[pa.RecordBatch]:
-    def arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return rows["vec_id"].to_numpy(), rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-
-    lists, step = SortedLists(*arrays(block)), max(1, _SCORES_PER_STEP // len(block))
+    def narrow_and_wide(rows: pa.Table) -> tuple[Vectors, Vectors]:
+        ids = rows["vec_id"].to_numpy()
+        values = rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+        narrow = np.einsum("ij,ij->i", values, values) < _NARROW_BELOW
+        return Vectors(ids[narrow], values[narrow].astype(np.int64)), Vectors(ids[~narrow], values[~narrow])
+
+    narrow, wide = narrow_and_wide(block)
+    lists, step = SortedLists(*narrow), max(1, _SCORES_PER_STEP // len(block))
     for start in range(0, len(asking), step):
-        query_ids, vectors = arrays(asking.slice(start, step))
-        best = lists.search(query_ids, vectors, k)
-        rows = pa.record_batch([query_ids.repeat(k), best.ids.ravel(), best.scores.ravel()], schema=_RESULT)
+        queries, wide_queries = narrow_and_wide(asking.slice(start, step))
+        best = lists.search(*queries, k)
+        rows = pa.record_batch([queries.ids.repeat(k), best.ids.ravel(), best.scores.ravel()], schema=_RESULT)
         yield rows.filter(best.scores.ravel() != _NO_SCORE)
+        for some, others in ((queries, wide), (wide_queries, narrow), (wide_queries, wide)):
+            if len(some.ids) and len(others.ids):
+                yield pa.RecordBatch.from_pylist(list(_search_wide(some, others, k)), _RESULT)
+
+
+class Vectors(NamedTuple):
+    ids: np.ndarray
+    values: np.ndarray
+
+
+def _search_wide(queries: Vectors, candidates: Vectors, k: int) -> Iterator[dict[str, int | None]]:
+    """Floating point rules out the rows that lose whatever its rounding error, and the rest are scored exactly.
+
+    A score too low for 64 bits becomes null, which sorts last: better rows of other blocks may yet displace it.
+    """
+    some, others = queries.values.astype(float), candidates.values.T.astype(float)
+    with np.errstate(over="ignore", invalid="ignore"):
+        rough, error = some @ others, (len(others) + 2) * np.finfo(float).eps * (np.abs(some) @ np.abs(others))
+        lows, highs = (np.where(np.isfinite(error), rough + sign * error, sign * np.inf) for sign in (-1, 1))
+    for query_id, query, low, high in zip(*queries, lows, highs):
+        rows = np.flatnonzero(candidates.ids != query_id)
+        if len(rows) > k:
+            rows = rows[high[rows] >= np.partition(low[rows], -k)[-k]]
+        scores = (sum(int(a) * int(b) for a, b in zip(query, vector)) for vector in candidates.values[rows])
+        for score, vec_id in sorted(zip(scores, candidates.ids[rows]), key=lambda row: (-row[0], row[1]))[:k]:
+            if score >= 2**63:
+                raise OverflowError(_OVERFLOW % (query_id, vec_id))
+            yield {"query_id": query_id, "vec_id": vec_id, "score": score if score >= -(2**63) else None}
 
 
 class Best(NamedTuple):

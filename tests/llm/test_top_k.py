@@ -7,6 +7,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from rollbook.llm.top_k import SortedLists, quantized, top_k_neighbours
 from tests.compare import assert_rows
@@ -47,8 +48,26 @@ def test_many_blocks_with_a_hot_vector(spark):
     assert_rows(found, brute_force({i: [floor(256 * x) for x in row] for i, row in rows}, list(range(0, 400, 4)), 5))
 
 
+@pytest.mark.parametrize("values_per_block", [8, 2**20])
+def test_long_vectors_are_queries_and_candidates(spark, values_per_block):
+    random = Random(2)
+    rows = [(i, [random.uniform(0.1, 1), random.uniform(-1, 1), 0.5, 0.5]) for i in range(12)]
+    # The terms of 13 cancel out, and 14 scores too low for 64 bits but is nobody's neighbour.
+    rows += [(12, [2e7, 0.3]), (13, [0.9, 0.9, 1e30, -1e30]), (14, [-1e300])]
+    vectors = quantized(frame(spark, COLUMNS, rows))
+    found = top_k_neighbours(vectors.where("vec_id < 14"), vectors, values_per_block=values_per_block)
+    assert_rows(found, brute_force({i: [floor(256 * x) for x in row] for i, row in rows}, list(range(14)), 5))
+
+
+@pytest.mark.parametrize("component", [1e30, -1e30])
+def test_a_result_beyond_64_bits_is_an_error(spark, component):
+    vectors = quantized(frame(spark, COLUMNS, [(1, [1.0, 0.0]), (14, [component, 0.0])]))
+    with pytest.raises(PySparkException, match="query 1 and vector 14 does not fit 64 bits"):
+        top_k_neighbours(vectors.where("vec_id = 1"), vectors).collect()
+
+
 def test_odd_vectors(spark):
-    unusable = [(10, None), (11, [None, 1.0]), (12, [nan, 1.0]), (13, [-inf, 1.0]), (14, [1e30, 0.0]), (None, [1.0])]
+    unusable = [(10, None), (11, [None, 1.0]), (12, [nan, 1.0]), (13, [-inf, 1.0]), (14, [inf, 0.0]), (None, [1.0])]
     usable = [(1, [1.0, -0.001]), (1, [1.0, -0.001]), (2, [0.5]), (2, [0.25]), (3, [])]
     vectors = quantized(with_clashes(frame(spark, COLUMNS, usable + unusable)).selectExpr("*", "0 AS vector"))
     assert_rows(top_k_neighbours(vectors, vectors), brute_force({1: [256, -1], 2: [128], 3: []}, [1, 2, 3], 5))
