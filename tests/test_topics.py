@@ -52,3 +52,13 @@ def test_a_broker_is_sent_all_of_a_key_by_one_task_in_order(spark):
 
 def test_a_backlog_on_a_broker_is_cut_into_batches(spark):
     assert int(open_topics(spark, "kafka://broker.invalid:9092").read_options(None)["maxOffsetsPerTrigger"]) > 0
+
+
+def test_messages_that_compress_well_are_still_read_by_several_tasks(spark):
+    sent = spark.range(120_000, numPartitions=1).selectExpr("'t' AS topic", "X'00' AS msg_key", "X'01' AS msg_value")
+    topics = FolderTopics.temporary(spark)
+    topics.publish(sent, "backlog")
+    per_file = topics.read().groupBy(F.input_file_name()).count()
+    assert_rows(per_file, [(50_000,), (50_000,), (20_000,)], "count")
+    assert topics.read().select(F.spark_partition_id()).distinct().count() > 1
+    assert topics.read().select("msg_offset").distinct().count() == 120_000
