@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -10,15 +11,16 @@ from pyspark.sql import functions as F
 from rollbook.folders import Folder
 from rollbook.functions.calendar import semester_label, sunday_week
 from rollbook.operators.joins import matching
+from rollbook.operators.layout import by_hash, task_count
 from rollbook.operators.versions import IS_LIVE, NEWEST_MESSAGE_FIRST, current_rows, newest_versions
 from rollbook.plans.weekly import REPORT_KEY, REPORT_SCHEMA, ROSTER_WEEK, report_from_counts, schedule_names
 from rollbook.schemas import ATTENDANCE, ENROLLMENT, PAIR, TABLES, School, stack
 from rollbook.scratch import Scratch
-from rollbook.session import map_concurrently
+from rollbook.session import run_together
 from rollbook.sources.histories import HistoryStore
-from rollbook.sources.indexed_tables import Tally
+from rollbook.sources.indexed_tables import PLACE, Tally
 from rollbook.sources.keyed_tables import DerivedTable, KeyedTable
-from rollbook.sources.tables import Namespace
+from rollbook.sources.tables import Namespace, Table, WritePart
 
 _LOAD_PREFIX = "live-report-"
 # What the report needs of a row: an enrollment has a term and no week, and a check-in a week and no term.
@@ -81,31 +83,45 @@ class LiveReport:
         self.namespace.loads.finish_all(_LOAD_PREFIX)
         if self.namespace.loads.finish(_LOAD_PREFIX + load_id):
             return
-        with Scratch(self.namespace.spark) as scratch:
-            names = schedule_names(current_rows(histories.schedule), current_rows(histories.course))
-            rows, names = map_concurrently(scratch.spark, scratch.materialize, [self._newest_facts(changed), names])
-            facts = scratch.materialize(self._facts.summed(self._rows.effect(rows, "copies")))
-            effects = [self._roster_changes(facts), _affected_courses(histories, changed, facts, names)]
-            rosters, courses = map_concurrently(scratch.spark, scratch.materialize, effects)
-
-            counts = self._rosters.summed(self._rosters.entries.lookup(courses.select("schedule_id")).union(rosters))
-            moved = self._report.differences(report_from_counts(counts, courses), courses.select("course_name"))
-            state = {self._rows.versions: rows, self._facts.entries: facts, self._rosters.entries: rosters}
-            self.namespace.append(_LOAD_PREFIX + load_id, {**state, self._report.versions: self._report.as_load(moved)})
+        tables = [self._rows.versions, self._facts.entries, self._rosters.entries, self._report.versions]
+        self.namespace.append_in_steps(_LOAD_PREFIX + load_id, tables, partial(self._write_update, histories, changed))
         for table in (self._rows, self._facts, self._rosters, self._report):
             table.compact_if_due()
 
-    def _newest_facts(self, changed: School) -> DataFrame:
-        enrolled = changed.enrollment.withColumn("semester_id", semester_label())
-        attended = changed.attendance.withColumn("week_id", sunday_week("attend_dt"))
-        facts = self._rows.versions.typed(stack({ENROLLMENT: enrolled, ATTENDANCE: attended}))
-        return newest_versions(facts, self._rows.key)
+    def _write_update(self, histories: School, changed: School, write_part: WritePart) -> None:
+        """Each large part is shuffled and written once, in its stored order, and the next is computed from that."""
 
-    def _roster_changes(self, facts: DataFrame) -> DataFrame:
+        def store(table: Table, part: DataFrame) -> DataFrame:
+            return table.read(write_part(table, part))
+
+        versions = _versions_with_facts(changed)
+        tasks = task_count(versions)
+        key, entries = self._rows.key, self._facts.entries
+        newest = newest_versions(self._rows.versions.arranged(versions, key, tasks), [PLACE, *key])
+        named = schedule_names(current_rows(histories.schedule), current_rows(histories.course))
+        with Scratch(self.namespace.spark) as scratch:
+            rows, names = run_together(
+                scratch.spark, lambda: store(self._rows.versions, newest), lambda: scratch.materialize(named)
+            )
+            effect = entries.arranged(self._rows.effect(rows, "copies"), self._facts.key, tasks)
+            facts = store(entries, self._facts.summed(effect))
+            rosters, courses = run_together(
+                scratch.spark,
+                lambda: store(self._rosters.entries, self._roster_changes(facts, tasks)),
+                lambda: scratch.materialize(_affected_courses(histories, changed, facts, names)),
+            )
+
+            of_courses = self._rosters.entries.lookup(courses.select("schedule_id")).union(rosters)
+            counts = self._rosters.summed(of_courses.repartition("schedule_id"))
+            moved = self._report.differences(report_from_counts(counts, courses), courses.select("course_name"))
+            write_part(self._report.versions, self._report.as_load(moved))
+
+    def _roster_changes(self, facts: DataFrame, tasks: int | None) -> DataFrame:
         """Each student whose facts changed leaves the rosters as they were, and joins them as they are now."""
         known = self._facts.entries.lookup(facts.select(PAIR)).selectExpr("*", "explode(array(-1, 1)) AS students")
+        # Two states of each student need twice the tasks.
         states = (
-            known.union(facts.selectExpr("*", "1"))
+            by_hash(known.union(facts.selectExpr("*", "1")), PAIR, tasks and 2 * tasks)
             .groupBy(*self._facts.key, "students")
             .agg(F.sum("copies").alias("copies"))
             .where("copies > 0")
@@ -126,6 +142,12 @@ def moved_figures(differences: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     ).where(f"action != 'revised' OR abs(new_pct - old_pct) > {tolerance}")
 
 
+def _versions_with_facts(changed: School) -> DataFrame:
+    enrolled = changed.enrollment.withColumn("semester_id", semester_label())
+    attended = changed.attendance.withColumn("week_id", sunday_week("attend_dt"))
+    return stack({ENROLLMENT: enrolled, ATTENDANCE: attended})
+
+
 def _affected_courses(histories: School, changed: School, facts: DataFrame, present: DataFrame) -> DataFrame:
     """Every name under which a changed course, schedule or roster ever was reported, with its present schedules."""
     schedules = changed.schedule.select("id").union(facts.select("schedule_id")).distinct()

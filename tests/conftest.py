@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 from pyspark.sql import SparkSession
@@ -41,6 +44,51 @@ def namespace(spark: SparkSession) -> Namespace:
     return Namespace.temporary(spark)
 
 
+class Task(NamedTuple):
+    rows_scanned: int
+    bytes_scanned: int
+    rows_shuffled: int
+    rows_written: int
+    # The rows that it took in, if it sorted or grouped them in memory.
+    rows_held: int
+
+    @classmethod
+    def of(cls, metrics: dict) -> Task:
+        scanned, received = metrics["Input Metrics"], metrics["Shuffle Read Metrics"]["Total Records Read"]
+        return cls(
+            scanned["Records Read"],
+            scanned["Bytes Read"],
+            metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
+            metrics["Output Metrics"]["Records Written"],
+            scanned["Records Read"] + received if metrics["Peak Execution Memory"] else 0,
+        )
+
+
+@pytest.fixture
+def tasks_of(spark, tmp_path_factory) -> Callable[[Callable[[], object]], list[Task]]:
+    """What each task of a job did, by an event log of that job alone."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    def measure(job: Callable[[], object]) -> list[Task]:
+        folder = tmp_path_factory.mktemp("events")
+        place = ("job", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()))
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            job()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "job").read_text().splitlines())
+        return [Task.of(event["Task Metrics"]) for event in events if "Task Metrics" in event]
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The realistic data set named by ``TEST_DATA_SET``, in the folder ``TEST_DATA_DIR``."""

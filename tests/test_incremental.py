@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 import pytest
@@ -13,6 +12,8 @@ from rollbook.plans.live_report import LiveReport
 from rollbook.plans.weekly import weekly_report
 from rollbook.schemas import School
 from rollbook.scratch import materialize
+from rollbook.sources.indexed_tables import IndexedTable
+from rollbook.sources.tables import Namespace
 from rollbook.sources.topics import FolderTopics
 from rollbook.streaming.check_ins import EnrichedCheckIns, FirstVisits
 from rollbook.streaming.monitors import LiveHeadcounts
@@ -26,29 +27,9 @@ SMALL_BATCH = f"id >= {STORED - 100} OR id = 7"
 
 
 @pytest.fixture
-def rows_read(spark, tmp_path_factory) -> Callable[[Callable[[], object]], int]:
-    """How many rows the scans of a job returned, by an event log of that job alone."""
-    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
-    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-
-    def measure(job: Callable[[], object]) -> int:
-        folder = tmp_path_factory.mktemp("events")
-        place = ("job", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()))
-        log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, plain)
-        log.start()
-        context.listenerBus().waitUntilEmpty()
-        context.addSparkListener(log)
-        try:
-            job()
-        finally:
-            context.listenerBus().waitUntilEmpty()
-            context.removeSparkListener(log)
-            log.stop()
-        events = map(json.loads, (folder / "job").read_text().splitlines())
-        tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
-
-    return measure
+def rows_read(tasks_of) -> Callable[[Callable[[], object]], int]:
+    """How many rows the scans of a job returned."""
+    return lambda job: sum(task.rows_scanned for task in tasks_of(job))
 
 
 @pytest.fixture(scope="module")
@@ -108,3 +89,20 @@ def test_a_mark_spares_the_scan_the_messages_before_it(spark, years, rows_read,
     mark = frame(spark, "topic string, partition_id int, last_offset bigint", [("course_attendance", 0, STORED - 11)])
     later = after_mark(FolderTopics(spark, f"{tmp_path}/log").read(), mark)
     assert later.count() == 10 and rows_read(later.collect) < STORED / 10
+
+
+def test_keys_scattered_over_all_the_state_shuffle_little_of_it(spark, tasks_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = IndexedTable(Namespace.temporary(session), "numbers", "id bigint", "id")
+    table.append(session.range(STORED), "backlog")
+    found = table.lookup(session.range(0, STORED, 100))
+    assert sum(task.rows_shuffled for task in tasks_of(found.collect)) < STORED / 10
+    assert_rows(found, zip(range(0, STORED, 100)))
+
+
+def test_the_live_report_writes_each_row_of_its_state_once(spark, namespace, years, tasks_of):
+    report = LiveReport(namespace)
+    written = sum(task.rows_written for task in tasks_of(lambda: report.build(as_histories(years))))
+    stored = spark.read.schema("id string").parquet(namespace.folder.path, recursiveFileLookup=True).count()
+    assert 2 * STORED < stored <= written < stored * 1.01
