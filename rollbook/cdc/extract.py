@@ -19,6 +19,7 @@ from rollbook.cdc.envelopes import dead_letters, decode_changes, history_version
 from rollbook.functions.calendar import epoch_millis
 from rollbook.functions.expressions import quoted
 from rollbook.operators.joins import skew_join
+from rollbook.operators.layout import by_hash, task_count
 from rollbook.operators.versions import captured_since
 from rollbook.schemas import POSITION, SourceTable
 from rollbook.scratch import Scratch
@@ -75,7 +76,9 @@ def extract_database(
         arrived = scratch.materialize(after_mark(log.read(), first_mark))
         second_mark = end_offsets(arrived.select(POSITION).union(first_mark))
 
-        decoded = scratch.materialize(without_accepted_bytes(decode_changes(arrived, store.tables)))
+        # The busiest table's messages lie in a few files, whose tasks would do nearly all the parsing.
+        dealt = by_hash(arrived, POSITION, task_count(arrived) or log.spark.sparkContext.defaultParallelism)
+        decoded = scratch.materialize(without_accepted_bytes(decode_changes(dealt, store.tables)))
         # What was captured before the start is in the rows already, and a late copy of it must not undo them.
         meanwhile = captured_since(decoded.where("reason IS NULL"), started_at)
         outputs = {store.handover: second_mark, store.dead_letters: dead_letters(decoded)}
@@ -90,11 +93,17 @@ def _first_versions(rows: DataFrame, changes: DataFrame, table: SourceTable, sta
 
     A change keeps its own time and position, so that the replay of an older one cannot take its place.
     """
-    snapshot = rows.selectExpr(
-        *table.history_casts,
+    as_read = rows.selectExpr(*table.history_casts)
+    if tasks := task_count(rows):
+        as_read = by_hash(as_read, ["id"], tasks)
+    # Spark would move an anti-join ahead of that shuffle, and then shuffle the table for it a second time.
+    touched = changes.select("id").distinct().selectExpr("id", "true AS _touched")
+    untouched = as_read.join(touched, "id", "left").where("_touched IS NULL")
+    snapshot = untouched.selectExpr(
+        *table.columns,
         "'r' AS op",
         f"timestamp_millis({epoch_millis(started_at)}) AS cdc_ts",
         f"{quoted(table.name)} AS source_table",
         "-1L AS cdc_seq",
     )
-    return snapshot.join(changes.select("id").distinct(), "id", "left_anti").unionByName(changes, True)
+    return snapshot.unionByName(changes, True)

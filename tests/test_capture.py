@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from rollbook.cdc import extract
 from rollbook.cdc.capture import encode_changes, net_changes, publish_net_changes, publish_snapshot
 from rollbook.cdc.envelopes import decode_changes
 from rollbook.cdc.extract import extract_database
@@ -101,6 +102,24 @@ def test_an_extract_is_consistent_although_rows_change_while_it_reads(spark, nam
     assert_rows(current_rows(store.read(COURSE)), [("3",), ("4",), ("5",)], "id")
 
 
+def test_an_extract_shares_out_a_burst_of_changes_and_a_large_table(spark, namespace, tasks_of, monkeypatch):
+    log, store, shares = FolderTopics.temporary(spark), HistoryStore(namespace, [COURSE]), []
+
+    def read_during_a_burst(table):
+        burst = messages(spark, [envelope("course", "u", 1_800_000_000_000, id=key, name="new") for key in range(400)])
+        log.publish(forwarded(burst.coalesce(1), F.col("topic")), "burst")
+        return spark.range(600_000, numPartitions=1).selectExpr("id", "'old' AS name")
+
+    def watched(arrived, tables):
+        shares.extend(rows_of(arrived.groupBy(F.spark_partition_id()).count(), "count"))
+        return decode_changes(arrived, tables)
+
+    monkeypatch.setattr(extract, "decode_changes", watched)
+    tasks = tasks_of(lambda: extract_database(read_during_a_burst, log, store, NOW))
+    assert max(shares) < (300,) and max(task.rows_held for task in tasks) <= 500_000
+    assert_rows(store.read(COURSE).groupBy("name").count(), [("new", 400), ("old", 599_600)])
+
+
 def test_a_database_is_read_in_balanced_ranges_despite_outlying_ids(spark):
     # Spark's bundled Derby runs inside the test's own JVM, in memory, and opens no port.
     url = "jdbc:derby:memory:rollbook;create=true"
