@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,7 @@ from rollbook.plans.queries import sorted_table_write
 from rollbook.schemas import ATTENDANCE, COURSE
 from rollbook.scratch import Scratch, shared_root
 from rollbook.sources.dataset import read_source
+from rollbook.sources.indexed_tables import IndexedTable
 from rollbook.sources.keyed_tables import DerivedTable, KeyedTable
 from rollbook.sources.tables import Namespace, Table
 from tests.compare import assert_rows, rows_of
@@ -112,6 +114,21 @@ def test_the_effect_of_a_load_is_what_it_ends_and_what_it_creates(spark, namespa
     assert_rows(table.effect(load, "sign"), expected, "id", "room", "sign")
 
 
+def test_the_effect_of_a_first_load_needs_no_shuffle(spark, namespace, tasks_of):
+    schema = "id bigint, version int, room string"
+    table = KeyedTable(namespace, "seats", schema, ["id"], "version DESC", "room IS NOT NULL", place="id")
+    effect = table.effect(frame(spark, schema, [(1, 1, "new"), (2, 1, None)]), "sign")
+    assert not any(task.rows_shuffled for task in tasks_of(effect.collect))
+    assert_rows(effect, [(1, 1, "new", 1)])
+
+
+def test_the_filter_for_scattered_keys_is_small_enough_for_the_jvm_to_compile(spark, namespace, capsys):
+    table = IndexedTable(namespace, "numbers", "id bigint", "id")
+    table.append(keys := spark.range(0, 100_000, 500), "first")
+    table.near(keys).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_table_is_found_again_by_a_catalog_that_never_knew_it_and_can_be_widened(spark, namespace):
     Table(namespace, "numbers", "id bigint").replace(spark.range(1))
     reopened = Namespace(spark, f"{namespace.name}_again", namespace.folder.path)
