@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.cdc.envelopes import dead_letters, history_versions, is_captured, parse_envelopes, typed_changes
-from rollbook.schemas import Field, Kind, ListOf, Record, SourceTable
-from rollbook.session import cached
+from rollbook.cdc.envelopes import dead_letters, decode_changes, history_versions, is_captured, parse_envelopes
+from rollbook.schemas import POSITION, Field, Kind, ListOf, Record, SourceTable
+from rollbook.scratch import Scratch
+from rollbook.session import map_concurrently
 from rollbook.sources.histories import HistoryStore
 from rollbook.sources.indexed_tables import Tally
 from rollbook.sources.tables import Namespace
@@ -73,13 +74,24 @@ class Onboarding:
         return start_message_job(messages, self.store.namespace, "onboarding", self._apply, every)
 
     def _apply(self, batch: DataFrame, load_id: str) -> None:
-        """Messages are parsed once and typed table by table, so two tables may use one column name differently."""
+        """Messages are sorted out first and then typed table by table, so two tables may use one name differently.
+
+        Both steps are kept as compressed files, since parsed messages take many times their stored size in a cache.
+        Envelopes that are only counted leave their bytes behind.
+        """
         spark, store = batch.sparkSession, self.store
-        with cached(parse_envelopes(batch).drop("before")) as parsed:
+        needed = f"reason IS NOT NULL OR {is_captured(spark, store.tables)}"
+        raw = (f"IF({needed}, {name}, NULL) AS {name}" for name in ("msg_key", "msg_value"))
+        sorted_out = parse_envelopes(batch).selectExpr(*POSITION, "reason", "source_schema", "source_table", *raw)
+        with Scratch(spark) as scratch:
+            parsed = scratch.materialize(sorted_out)
             envelopes = parsed.where("reason IS NULL")
-            decoded = {
-                table: typed_changes(envelopes.where(is_captured(spark, [table])), [table]) for table in store.tables
-            }
+
+            def decode(table: SourceTable) -> DataFrame:
+                own = envelopes.where(is_captured(spark, [table])).select(*POSITION, "msg_key", "msg_value")
+                return scratch.materialize(decode_changes(own, [table]))
+
+            decoded = dict(zip(store.tables, map_concurrently(spark, decode, store.tables)))
             accepted = {table: rows.where("reason IS NULL") for table, rows in decoded.items()}
             self._destination.publish(_together(map(_keyed_by_id, accepted, accepted.values())), load_id)
 

@@ -54,6 +54,17 @@ def test_each_table_gets_its_topic_and_history_and_each_id_keeps_its_order(spark
     assert {places[0][0] for places in by_id.values()} == {0, 1, 2}
 
 
+def test_no_task_reads_a_batch_back_at_its_parsed_size(spark, namespace, tmp_path, tasks_of):
+    sent = [envelope(table, "c", 1, "hr", id=key, note="x" * 5000) for key in range(500) for table in ("room", "desk")]
+    messages(spark, sent).coalesce(1).write.parquet(str(tmp_path / "in"), compression="zstd")
+    [room] = declared_tables({"hr.room": {}})
+    job = Onboarding([room], FolderTopics.temporary(spark), namespace)
+    tasks = tasks_of(lambda: job.start(FolderTopics(spark, str(tmp_path / "in")).stream()).awaitTermination())
+    assert max(task.bytes_scanned for task in tasks) < sum(map(len, sent)) / 10
+    assert job.store.read(room).count() == 500
+    assert_rows(job.skipped.read(), [("hr", "desk", 500)])
+
+
 @pytest.mark.parametrize(
     "settings", [{"room": {}}, *({"a.b": columns} for columns in ({"op": "id"}, {"x y": "id"}, {"x": "?"}, {"x": {}}))]
 )
