@@ -14,7 +14,7 @@ from rollbook.audits.histories import reconcile
 from rollbook.cdc.capture import net_changes
 from rollbook.functions.calendar import as_utc
 from rollbook.functions.expressions import quoted
-from rollbook.operators.layout import clustered
+from rollbook.operators.layout import by_range, task_count
 from rollbook.operators.versions import (
     IS_LIVE,
     NEWEST_MESSAGE_FIRST,
@@ -51,9 +51,11 @@ def compacted(history: DataFrame, cut_off: datetime | None = None) -> DataFrame:
     """A history sorted and with one row per version; with a cut-off, without the versions superseded before it.
 
     Of the rows of one version, which may differ in where they came from, that which readers would pick stays.
+    They meet in the shuffle that orders the history, so it is moved and sorted only once.
     """
     kept = history if cut_off is None else without_superseded(history, cut_off)
-    return clustered(newest_versions(kept, VERSION_KEY), VERSION_KEY)
+    ranges = by_range(kept, VERSION_KEY, task_count(history))
+    return newest_versions(ranges, VERSION_KEY).sortWithinPartitions(*VERSION_KEY)
 
 
 def compact_history(history: Table, cut_off: datetime | None = None) -> None:

@@ -52,6 +52,12 @@ def as_histories(rows: School) -> School:
     )
 
 
+def many_courses(spark: SparkSession, count: int) -> DataFrame:
+    """A course history of one create per id, all in a single split."""
+    version = ("'c' AS op", "timestamp_seconds(id) AS cdc_ts", "'course' AS source_table", "id AS cdc_seq")
+    return spark.range(count, numPartitions=1).selectExpr("string(id) AS id", "'' AS name", *version)
+
+
 def envelope(table: str, op: str, ts_ms: int, schema: str = "school_data", **row: object) -> bytes:
     images = {"before": row, "after": None} if op == "d" else {"before": None, "after": row}
     content = {**images, "source": {"schema": schema, "table": table}, "op": op, "ts_ms": ts_ms}

@@ -16,7 +16,7 @@ from rollbook.sources.histories import HistoryStore
 from rollbook.sources.tables import Namespace, Table
 from rollbook.streaming.ingest import ingest_batch
 from tests.compare import assert_rows
-from tests.samples import day, envelope, frame, history, messages, moment
+from tests.samples import day, envelope, frame, history, many_courses, messages, moment
 
 READ_TIME = moment("2025-01-01")
 
@@ -40,6 +40,15 @@ def test_files_are_sorted_and_a_version_that_came_twice_is_kept_once(spark, name
     assert values_by_file(store.histories[COURSE], "name") == [["b", "b", "seeded"]]
 
 
+def test_a_compaction_moves_each_version_once_and_sorts_it_in_a_small_task(spark, namespace, tasks_of):
+    stored = HistoryStore(namespace, [COURSE]).histories[COURSE]
+    stored.append(many_courses(spark, 600_000), "backlog")
+    tasks = tasks_of(lambda: compact_history(stored))
+    assert sum(task.rows_shuffled for task in tasks) < 601_000
+    assert max(task.rows_held for task in tasks) <= 500_000
+    assert stored.read().count() == 600_000
+
+
 def test_compactions_beside_a_running_ingest_lose_and_repeat_nothing(spark, namespace):
     writer, compactor = (HistoryStore(namespace, [COURSE]).histories[COURSE] for _ in range(2))
 
