@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.cdc.capture import net_changes
 from rollbook.functions.calendar import month_start, utc_date
+from rollbook.operators.layout import by_hash, task_count
 from rollbook.operators.ordered import VERSIONS_OF_ID
 from rollbook.operators.versions import first_by_key, rank_within
 from rollbook.schemas import SourceTable
@@ -29,10 +30,12 @@ def sequence_findings(history: DataFrame, table: SourceTable) -> DataFrame:
 
     Those are 'no_create' (an id begins with an update or delete), 'double_create' and 'after_delete'.
     A replay has the time of its original, so one shuffle into blocks of time finds both replays and predecessors.
+    The history is counted first, so that every step that holds rows in memory has as many tasks as it needs.
     """
-    version = ["id", "cdc_ts", "cdc_seq", "op"]
+    version, tasks = ["id", "cdc_ts", "cdc_seq", "op"], task_count(history)
     versions = history.selectExpr(*version, f"struct({', '.join(table.value_columns)}, source_table) AS content")
-    blocks = versions.distinct().selectExpr("*", f"{VERSIONS_OF_ID.block} AS block").repartition("id", "block")
+    unique = by_hash(versions, version, tasks).distinct()
+    blocks = by_hash(unique.selectExpr("*", f"{VERSIONS_OF_ID.block} AS block"), ["id", "block"], tasks)
     marked = blocks.selectExpr(*version, "block", f"{rank_within(_SAME_CHANGE, 'cdc_seq')} > 1 AS replay")
 
     finding = """CASE
@@ -40,7 +43,7 @@ def sequence_findings(history: DataFrame, table: SourceTable) -> DataFrame:
         WHEN op IN ('u', 'd') AND previous_op IS NULL THEN 'no_create'
         WHEN op IN ('u', 'd') AND previous_op = 'd' THEN 'after_delete'
         WHEN op = 'c' AND previous_op != 'd' THEN 'double_create' END AS finding"""
-    in_order = replace(VERSIONS_OF_ID, keys=["id", "replay"], block="block")
+    in_order = replace(VERSIONS_OF_ID, keys=["id", "replay"], block="block", tasks=tasks)
     return in_order.lag(marked, "op", "previous_op").selectExpr(*version, finding).where("finding IS NOT NULL")
 
 

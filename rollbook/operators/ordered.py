@@ -9,6 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from rollbook.functions.calendar import epoch_minute
+from rollbook.operators.layout import by_hash
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _COMBINE = {
@@ -24,12 +25,14 @@ class BlockedWindow:
 
     ``block`` is a SQL expression that never falls as ``order`` rises, such as the minute of a timestamp. Rows
     are ordered within their block only, and the blocks of a key are stitched together from one or two rows
-    each. Keys and blocks must not be null.
+    each. Keys and blocks must not be null. ``tasks`` is how many tasks do the stitching of :meth:`lag` and
+    :meth:`lead`, if that is not left to Spark.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     block: str
+    tasks: int | None = None
 
     def lag(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add ``name``: the value in the previous row. The order must be free of ties."""
@@ -65,7 +68,10 @@ class BlockedWindow:
             f"lead(_block) OVER ({within}) IS NULL AS _last",
         )
         # The first and last rows of all blocks of a key meet in one group; the others stay in their blocks.
-        across = self._ordered_by("IF(_first OR _last, NULL, _block)")
+        marked = marked.selectExpr("*", "IF(_first OR _last, NULL, _block) AS _group")
+        if self.tasks:
+            marked = by_hash(marked, [*self.keys, "_group"], self.tasks)
+        across = self._ordered_by("_group")
         neighbour = f"IF({looks_outside}, {function}({value}) OVER ({across}), _inner)"
         return marked.selectExpr(*rows.columns, f"{neighbour} AS {name}")
 

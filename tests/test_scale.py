@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.analytics import queries as analytics
 from rollbook.audits import queries as audits
+from rollbook.audits.histories import sequence_findings
 from rollbook.cdc.envelopes import valid_changes
 from rollbook.operators.joins import skew_join
 from rollbook.operators.versions import current_rows
 from rollbook.plans import queries as plans
 from rollbook.plans.csv_exchange import parse_lines
 from rollbook.plans.datamart import attendance_datamart
-from rollbook.schemas import ATTENDANCE
+from rollbook.schemas import ATTENDANCE, COURSE
 from rollbook.sources.dataset import change_topics, read_history, read_sources
+from tests.samples import history, many_courses
 
 LAZY_QUERIES = [
     plans.weekly_report,
@@ -99,3 +101,10 @@ def test_generated_parsing_code_is_small_enough_for_the_jvm_to_compile(cluster,
 def test_the_sequence_audit_scans_each_history_once(cluster, sample_dir, plan_of):
     plan = plan_of(audits.change_sequence_audit(cluster, sample_dir))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (4, 12)
+
+
+def test_no_task_of_the_sequence_audit_holds_a_whole_large_split(spark, tasks_of):
+    again = history(spark, COURSE, [("c", "2024-01-01", 1, "7", "")] * 2)
+    findings, found = sequence_findings(many_courses(spark, 600_000).unionByName(again), COURSE), []
+    assert max(task.rows_held for task in tasks_of(lambda: found.extend(findings.collect()))) <= 500_000
+    assert [(row.id, row.finding) for row in found] == [("7", "double_create")]
