@@ -7,10 +7,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from rollbook.operators.layout import by_range, task_count
 from rollbook.operators.versions import IS_LIVE, NEWEST_MESSAGE_FIRST
 from rollbook.schemas import DEAD_LETTER_SCHEMA, POSITION, POSITION_SCHEMA, TABLES, VERSION_KEY, School, SourceTable
+from rollbook.session import map_concurrently
 from rollbook.sources.keyed_tables import create_newest_view
-from rollbook.sources.tables import Namespace, Table
+from rollbook.sources.tables import Namespace, Table, WritePart
 
 # Which message a version came from and which run stored it; null for versions that came by another way.
 _LINEAGE = "topic string, partition_id int, run_no int"
@@ -56,8 +58,19 @@ class HistoryStore:
         return self.dead_letters.read().join(self.recovered_letters.read(), POSITION, "left_anti")
 
     def seed(self, histories: Mapping[SourceTable, DataFrame]) -> None:
-        """Take over histories that were kept elsewhere until now. Only the first call does anything."""
-        self.namespace.append("seed", {self.histories[table]: rows for table, rows in histories.items()})
+        """Take over histories that were kept elsewhere until now. Only the first call does anything.
+
+        A large history is cut into key ranges first, as one split of its files may hold too many rows to sort at once.
+        """
+
+        def write_all(write_part: WritePart) -> None:
+            def write(table: SourceTable) -> None:
+                rows, tasks = histories[table], task_count(histories[table])
+                write_part(self.histories[table], by_range(rows, VERSION_KEY, tasks) if tasks else rows)
+
+            map_concurrently(self.namespace.spark, write, histories)
+
+        self.namespace.append_in_steps("seed", [self.histories[table] for table in histories], write_all)
 
     def create_current_views(self) -> None:
         """Give SQL users one view ``NAME_current`` per table."""
