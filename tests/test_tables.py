@@ -123,7 +123,8 @@ def test_the_effect_of_a_first_load_needs_no_shuffle(spark, namespace, tasks_of)
 
 
 def test_the_filter_for_scattered_keys_is_small_enough_for_the_jvm_to_compile(spark, namespace, capsys):
-    table = IndexedTable(namespace, "numbers", "id bigint", "id")
+    texts = ", ".join(f"text_{number} string" for number in range(11))
+    table = IndexedTable(namespace, "numbers", f"id bigint, {texts}", "id")
     table.append(keys := spark.range(0, 100_000, 500), "first")
     table.near(keys).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
