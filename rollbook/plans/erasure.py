@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import skew_join
 from rollbook.operators.versions import current_rows, newest_versions
 from rollbook.plans.history_upkeep import compacted
-from rollbook.schemas import ATTENDANCE, ENROLLMENT, VERSION_KEY
+from rollbook.schemas import ATTENDANCE, ENROLLMENT
 from rollbook.scratch import Scratch
 from rollbook.sources.histories import HistoryStore
 from rollbook.sources.tables import Namespace, Table
@@ -64,9 +64,18 @@ def erase_former_students(store: HistoryStore, cut_off: date) -> list[str]:
 
 
 def _erase(history: Table, source_table: str, staying: DataFrame, cut_off: date, log: Table) -> None:
-    """The count is logged under the revision that it describes, so a repeat after a stop does not log it again."""
-    revision, removed = history.revision(), with_erased(history.read(), staying).where("erased")
-    count = removed.select(VERSION_KEY).distinct().agg(F.count("*").alias("removed_versions"))
-    entry = count.withColumns({"cut_off": F.lit(cut_off), "source_table": F.lit(source_table)})
-    with history.rewriting(lambda versions: compacted(with_erased(versions, staying).where("NOT erased"))):
+    """Judge each version once, and count the erased ones just as the rewrite drops them.
+
+    That is after its last shuffle, where Spark counts a task once however often it runs.
+    The count is logged under the revision that it describes, so a repeat after a stop does not log it again.
+    """
+    revision, removed = history.revision(), Observation()
+
+    def remaining(versions: DataFrame) -> DataFrame:
+        judged = compacted(with_erased(versions, staying), apart=["erased"], measured=versions)
+        return judged.observe(removed, F.expr("count_if(erased) AS removed_versions")).where("NOT erased")
+
+    with history.rewriting(remaining):
+        values = {"cut_off": cut_off, "source_table": source_table, **removed.get}
+        entry = log.spark.range(1, numPartitions=1).withColumns({name: F.lit(values[name]) for name in log.columns})
         log.append(entry, f"{source_table}-{cut_off}-{revision}")

student_erasure: judge each version once

Symptom: An erasure scanned each stored history seven times.
Evidence: The joins that decide which versions go ran three times per table: to size the tasks, to rewrite the table and to count for the log. At 10x sf0.1 the query read 39.9M rows for 3.7M versions.
Fix: Size the tasks from the stored table, and count the removed versions in the rewrite itself, after copies are collapsed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3448 -> 2304 s, shuffle 8.67 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.52 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 19025 -> 10080 s, shuffle 87.78 -> 51.09 GB, spill 1.49 -> 0.35 GB, read 33.67 -> 21.08 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 1007 -> 1074 MB; with hot keys, at 1 GB of input CPU 2989 -> 1685 s, shuffle 9.00 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.52 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from uuid import uuid4
@@ -47,15 +47,20 @@ def without_superseded(history: DataFrame, cut_off: datetime) -> DataFrame:
     return captured_since(history, cut_off).unionByName(newest_versions(captured_before(history, cut_off)))
 
 
-def compacted(history: DataFrame, cut_off: datetime | None = None) -> DataFrame:
+def compacted(
+    history: DataFrame, cut_off: datetime | None = None, apart: Sequence[str] = (), measured: DataFrame | None = None
+) -> DataFrame:
     """A history sorted and with one row per version; with a cut-off, without the versions superseded before it.
 
     Of the rows of one version, which may differ in where they came from, that which readers would pick stays.
-    They meet in the shuffle that orders the history, so it is moved and sorted only once.
+    They meet in the shuffle that orders the history, so it is moved and sorted only once. Rows that differ in
+    one of the columns ``apart`` both stay.
+
+    The history is counted first. If it is costly to compute, pass the scan that it comes from as ``measured``.
     """
     kept = history if cut_off is None else without_superseded(history, cut_off)
-    ranges = by_range(kept, VERSION_KEY, task_count(history))
-    return newest_versions(ranges, VERSION_KEY).sortWithinPartitions(*VERSION_KEY)
+    ranges = by_range(kept, VERSION_KEY, task_count(history if measured is None else measured))
+    return newest_versions(ranges, [*VERSION_KEY, *apart]).sortWithinPartitions(*VERSION_KEY)
 
 
 def compact_history(history: Table, cut_off: datetime | None = None) -> None:

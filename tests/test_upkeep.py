@@ -120,3 +120,35 @@ def test_files_of_an_earlier_run_are_named_and_not_deleted(spark, namespace, wit
     remaining = erase_former_students(later, day("2023-01-01"))
     assert len(remaining) == 2 and spark.read.parquet(*remaining, recursiveFileLookup=True).count() == 8
     assert later.read(ENROLLMENT).isEmpty()
+
+
+def test_an_erasure_judges_each_version_once(spark, namespace, tasks_of):
+    versions, store = 10_000, HistoryStore(namespace, [ENROLLMENT, ATTENDANCE])
+    attended = "IF(cdc_seq % 100 < 20, DATE '2020-01-01', DATE '2024-01-01') AS attend_dt"
+    store.seed({ATTENDANCE: many_courses(spark, versions).selectExpr("*", "cdc_seq % 100 AS student_id", attended)})
+    tasks = tasks_of(lambda: erase_former_students(store, day("2023-01-01")))
+    # Who stays, how many versions there are, which of them are the newest, and the rewrite.
+    assert sum(task.rows_scanned for task in tasks) < 4.1 * versions
+    assert store.read(ATTENDANCE).count() == 8_000
+    logged = [(day("2023-01-01"), ENROLLMENT.name, 0), (day("2023-01-01"), ATTENDANCE.name, 2_000)]
+    assert_rows(erasure_log(namespace).read(), logged)
+
+
+def test_an_erasure_counts_null_keys_and_tied_versions_once(spark, namespace):
+    schema = "id string, cdc_seq bigint, topic string, student_id string, attend_dt date, op string"
+    past, recent = day("2020-01-01"), day("2024-01-01")
+    versions = [
+        *[(None, 1, None, "active", past, "c"), *[(None, 2, None, "former", past, "u")] * 2],
+        *[("1", 3, "a", "former", past, "c"), ("1", 3, "b", "active", recent, "c")],
+        *[("2", 4, "a", "active", past, "c"), ("2", 4, "b", "former", past, "c")],
+        *[("3", 5, "a", "active", past, "c"), ("3", 5, "b", "former", past, "c"), ("3", 6, "a", None, None, "u")],
+        *[("4", None, None, "former", None, "c"), ("5", 7, None, "former", recent, None)],
+    ]
+    store = HistoryStore(namespace, [ENROLLMENT, ATTENDANCE])
+    store.seed({ATTENDANCE: frame(spark, schema, versions), ENROLLMENT: history(spark, ENROLLMENT, [])})
+    kept, logged = [(None, 1, "active"), ("1", 3, "active"), ("3", 5, "active"), ("3", 6, None)], []
+    for removed in (6, 0):
+        erase_former_students(store, day("2023-01-01"))
+        logged += [(ENROLLMENT.name, 0), (ATTENDANCE.name, removed)]
+        assert_rows(store.read(ATTENDANCE), kept, "id", "cdc_seq", "student_id")
+        assert_rows(erasure_log(namespace).read(), logged, "source_table", "removed_versions")
