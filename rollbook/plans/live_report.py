@@ -105,11 +105,9 @@ class LiveReport:
             )
             effect = entries.arranged(self._rows.effect(rows, "copies"), self._facts.key, tasks)
             facts = store(entries, self._facts.summed(effect))
-            rosters, courses = run_together(
-                scratch.spark,
-                lambda: store(self._rosters.entries, self._roster_changes(facts, tasks)),
-                lambda: scratch.materialize(_affected_courses(histories, changed, facts, names)),
-            )
+            rosters = store(self._rosters.entries, self._roster_changes(facts, tasks))
+            # Facts reach the report only through the roster counts, which do not grow with the size of a class.
+            courses = scratch.materialize(_affected_courses(histories, changed, rosters, names))
 
             of_courses = self._rosters.entries.lookup(courses.select("schedule_id")).union(rosters)
             counts = self._rosters.summed(of_courses.repartition("schedule_id"))
@@ -148,9 +146,9 @@ def _versions_with_facts(changed: School) -> DataFrame:
     return stack({ENROLLMENT: enrolled, ATTENDANCE: attended})
 
 
-def _affected_courses(histories: School, changed: School, facts: DataFrame, present: DataFrame) -> DataFrame:
+def _affected_courses(histories: School, changed: School, rosters: DataFrame, present: DataFrame) -> DataFrame:
     """Every name under which a changed course, schedule or roster ever was reported, with its present schedules."""
-    schedules = changed.schedule.select("id").union(facts.select("schedule_id")).distinct()
+    schedules = changed.schedule.select("id").union(rosters.select("schedule_id")).distinct()
     courses = changed.course.select("id").union(matching(histories.schedule, schedules).select("course_id")).distinct()
     names = matching(histories.course, courses).selectExpr("coalesce(name, '') AS course_name").distinct()
     # Each name is also listed without a schedule, so that the figures of one that has none left are removed.

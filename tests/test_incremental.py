@@ -106,3 +106,13 @@ def test_the_live_report_writes_each_row_of_its_state_once(spark, namespace, yea
     written = sum(task.rows_written for task in tasks_of(lambda: report.build(as_histories(years))))
     stored = spark.read.schema("id string").parquet(namespace.folder.path, recursiveFileLookup=True).count()
     assert 2 * STORED < stored <= written < stored * 1.01
+
+
+def test_the_live_report_finds_the_affected_courses_without_reading_the_students_again(namespace, years, rows_read):
+    # Each student is in a schedule once, so that there are as many facts as versions.
+    enrolled = years.enrollment.withColumn("student_id", years.enrollment.id)
+    histories = as_histories(years._replace(enrollment=enrolled, attendance=years.attendance.limit(0)))
+    report = LiveReport(namespace)
+    # The versions are counted, sampled and stored, the stored rows sampled and summed, and the facts read once.
+    assert rows_read(lambda: report.build(histories)) < 6.1 * STORED
+    assert_rows(report.read(), weekly_report(histories))

@@ -132,3 +132,21 @@ def test_the_live_report_follows_a_single_change_in_any_table(spark, awkward_dir
             report.update(known, nothing._replace(**{name: changes}), load_id=name)
         assert set(rows_of(report.read())) != before
         assert_rows(report.read(), weekly_report(known))
+
+
+def test_the_live_report_keeps_its_figures_through_changes_that_move_no_roster(spark, namespace):
+    store, report = HistoryStore(namespace), LiveReport(namespace)
+    store.seed(as_histories(one_course(spark, [(1, 1), (2, 1), (None, 1)], [(1, 1, "05-03")])).by_table())
+    report.catch_up(store)
+    tuesday = (day("2021-05-04") - day("1970-01-01")).days
+    # A second visit in one week, a guest, and check-ins without a student or a schedule.
+    idle = [
+        envelope("course_attendance", "c", 5, id=key, student_id=student, schedule_id=schedule, attend_dt=tuesday)
+        for key, (student, schedule) in enumerate([(1, 1), (3, 1), (None, 1), (2, None)], start=2)
+    ]
+    term = {"academic_year": "2020/2021", "semester": 2}
+    guest_enrolls = envelope("enrollment", "u", 6, id=2, student_id=3, schedule_id=1, **term)
+    for load_id, sent, figure in [("idle", idle * 2, 50.0), ("enrolled", [guest_enrolls], 100.0)]:
+        ingest_batch(messages(spark, sent), store, load_id)
+        report.catch_up(store)
+        assert_rows(report.read(), [(TERM, 18, "Optics", figure)])
