@@ -7,18 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def diff_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+def diff_rows(
+    old: DataFrame, new: DataFrame, key: Sequence[str], live: str = "true", carried: Sequence[str] = ()
+) -> DataFrame:
     """One row per key whose states differ: the key, ``op`` ('c', 'u' or 'd') and the rows ``before`` and ``after``.
 
     Each side must hold a key at most once. Null equals null, in values and in the parts of a composite key.
     A single key column is joined as it is, so that a side already partitioned by it is not shuffled again.
+
+    An old row that does not meet the SQL condition ``live`` counts as absent. The columns ``carried`` of the old row,
+    live or not, are added to the result.
     """
     row = f"struct({', '.join(new.columns)})"
     packed, unpacked = (key[0], f"_key AS {key[0]}") if len(key) == 1 else (f"struct({', '.join(key)})", "_key.*")
     op = "CASE WHEN before IS NULL THEN 'c' WHEN after IS NULL THEN 'd' ELSE 'u' END AS op"
     return (
-        old.selectExpr(f"{packed} AS _key", f"{row} AS before")
+        old.selectExpr(f"{packed} AS _key", f"IF({live}, {row}, NULL) AS before", *carried)
         .join(new.selectExpr(f"{packed} AS _key", f"{row} AS after"), "_key", "full")
         .where("before IS DISTINCT FROM after")
-        .selectExpr(unpacked, op, "before", "after")
+        .selectExpr(unpacked, op, "before", "after", *carried)
     )

@@ -80,9 +80,8 @@ def compacting(histories: Collection[Table], cut_off: datetime | None = None) ->
 
 def repair_versions(history: DataFrame, source: DataFrame, table: SourceTable, read_time: datetime) -> DataFrame:
     """The versions that turn a history's current rows into a read of the source. Each outranks all of its id."""
-    latest = history.groupBy("id").agg(F.max("cdc_ts").alias("latest"))
-    later = F.greatest(F.lit(as_utc(read_time)), F.expr("latest + INTERVAL 1 MILLISECOND"))
-    changes = net_changes(history, source, table).join(latest, "id", "left").withColumn("cdc_ts", later)
+    later = F.greatest(F.lit(as_utc(read_time)), F.expr("IF(id IS NULL, NULL, cdc_ts + INTERVAL 1 MILLISECOND)"))
+    changes = net_changes(history, source, table, with_time=True).withColumn("cdc_ts", later)
     return changes.selectExpr("coalesce(after, before) AS kept", "op", "cdc_ts").selectExpr(
         "kept.*", "op", "cdc_ts", f"{quoted(table.name)} AS source_table", "-1L AS cdc_seq"
     )

@@ -10,7 +10,7 @@ import pytest
 
 from rollbook.plans import history_upkeep
 from rollbook.plans.erasure import erase_former_students, erasure_log
-from rollbook.plans.history_upkeep import compact_history, repair_histories
+from rollbook.plans.history_upkeep import compact_history, repair_histories, repair_versions
 from rollbook.schemas import ATTENDANCE, COURSE, ENROLLMENT
 from rollbook.sources.histories import HistoryStore
 from rollbook.sources.tables import Namespace, Table
@@ -79,6 +79,35 @@ def test_a_repair_outranks_even_later_versions_and_is_not_repeated(spark, namesp
         assert_rows(repair_histories(sources, store, READ_TIME)[COURSE], repairs, "id", "op", "name", "cdc_ts")
 
 
+def test_finding_the_repairs_reads_and_moves_each_version_once(spark, namespace, tasks_of):
+    store = HistoryStore(namespace, [COURSE])
+    store.seed({COURSE: many_courses(spark, 1_000)})
+    repairs = repair_versions(store.read(COURSE), frame(spark, COURSE.schema, [(1, "a")]), COURSE, READ_TIME)
+    tasks = tasks_of(repairs.collect)
+    assert sum(task.rows_scanned for task in tasks) < 1_100
+    assert sum(task.rows_shuffled for task in tasks) < 1_100
+
+
+def test_repairs_of_null_repeated_and_deleted_ids(spark):
+    versions = [
+        *[("c", "2030-01-01", 1, None, "no id"), (None, "2030-01-01", 2, "1", "no op")],
+        *[("c", "2024-01-01", 3, "2", "gone"), ("d", "2030-01-01", 4, "2", "gone")],
+        *[("c", "2030-01-01", 5, "3", "twice")] * 2,
+    ]
+    known = history(spark, COURSE, versions)
+    source = frame(spark, COURSE.schema, [(None, "no id"), (1, "no op"), (3, None), (3, None), (4, "new")])
+
+    def assert_repairs(stored, read, *expected: tuple) -> None:
+        assert_rows(repair_versions(stored, read, COURSE, READ_TIME), expected, "id", "op", "name", "cdc_ts")
+
+    just_after = moment("2030-01-01T00:00:00.001")
+    no_id, new = (None, "d", "no id", READ_TIME), ("4", "c", "new", READ_TIME)
+    created = [(None, "c", "no id", READ_TIME), ("1", "c", "no op", just_after), new]
+    assert_repairs(known, source, no_id, *created, *[("3", "u", None, just_after)] * 2)
+    assert_repairs(known, source.limit(0), no_id, ("3", "d", "twice", just_after))
+    assert_repairs(known.limit(0), source.where("id = 4"), new)
+
+
 @pytest.fixture
 def with_former_student(spark, namespace) -> HistoryStore:
     def check_in(seq: int, key: str, student: str | None, attended: str) -> tuple:
